@@ -1,6 +1,7 @@
 """Array helpers that keep per-item work inside the item's row, where it needs no shuffle."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, built with one call to the JVM instead of one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, even where ``body`` uses it for every array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -41,3 +47,14 @@ def element_counts(values: ColumnOrName) -> Column:
 def after(values: ColumnOrName, index: ColumnOrName) -> Column:
     """The elements behind the one at the 0-based ``index``."""
     return F.slice(values, as_column(index) + 2, F.size(values))
+
+
+def dense(entries: str, width: int) -> Column:
+    """The zero-filled array of ``width`` for a non-empty column of (at, value) sorted by ``at``."""
+    # Each entry brings the zeros that lead up to it, so a row is filled in linear time.
+    zero = f"0 * {entries}[0].value"
+    return F.expr(
+        f"concat(flatten(transform({entries}, (entry, i) -> array_append("
+        f"array_repeat({zero}, entry.at - coalesce(get({entries}, i - 1).at, -1) - 1), entry.value"
+        f"))), array_repeat({zero}, {width - 1} - element_at({entries}, -1).at))"
+    )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import groupby
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,10 +15,18 @@ from newstide.functions.arrays import ColumnOrName, as_column
 EXTRA_STOP_WORDS = ("economy", "next", "break", "else", "terms", "while")
 MIN_TERM_LENGTH = 4
 
+# What Spark's English stop list adds to the Snowball list.
+_NOT_IN_SNOWBALL = ("can", "don", "just", "now", "s", "t", "will")
+
 # U+10000 is a letter anyway. Naming it makes Java look behind by code points, not UTF-16 units.
 _WORD_CHARACTER = "[\\p{L}\\p{M}\\p{Nd}_\U00010000]"
 
 
+def english_stop_words() -> list[str]:
+    """The Snowball list, for callers without a stop list of their own. It needs a live session."""
+    return sorted(set(StopWordsRemover.loadDefaultStopWords("english")) - set(_NOT_IN_SNOWBALL))
+
+
 def lowercase(text: ColumnOrName) -> Column:
     return F.lower(text)
 

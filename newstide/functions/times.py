@@ -30,7 +30,7 @@ def publish_weekday(time: ColumnOrName = "publish_date") -> Column:
 
 
 def weekday_name(weekday: ColumnOrName) -> Column:
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), as_column(weekday))
+    return F.get(F.lit(list(WEEKDAY_NAMES)), as_column(weekday) - 1)
 
 
 def micros(span: timedelta) -> int:

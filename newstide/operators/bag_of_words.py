@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.arrays import element_counts
+from newstide.functions.arrays import dense, element_counts, string_array
 from newstide.functions.normalization import MIN_TERM_LENGTH, terms
 from newstide.operators.joins import join_summary
 from newstide.operators.ordering import number_rows, top_rows
@@ -67,6 +67,11 @@ def prune_sparse_terms(bags: DataFrame, one_in: int = SPARSITY) -> DataFrame:
     return join_summary(cells, kept, ["topic", "term"], "left_semi")
 
 
+def drop_empty_documents(cells: DataFrame) -> DataFrame:
+    """The items that have any of the cells, each with its ``total`` of term occurrences."""
+    return cells.groupBy("id_link").agg(F.sum("tf").alias("total"))
+
+
 def chronological_index(news: DataFrame, tie_breakers: Sequence[str] = ("id_link",)) -> DataFrame:
     """Add ``seq``, which numbers each topic's items from 1 in publication order, undated ones last."""
     return number_rows(news, ["topic"], [F.asc_nulls_last("publish_date"), *tie_breakers], "seq")
@@ -95,19 +100,25 @@ def term_list(cells: DataFrame) -> list[str]:
     return sorted(row.term for row in found)
 
 
+def sparse_rows(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per item with its ``entries``: each term's place in ``columns``, and its frequency."""
+    listed = F.posexplode(string_array(columns)).alias("at", "term")
+    placed = cells.join(F.broadcast(cells.sparkSession.range(1).select(listed)), "term")
+    entries = F.sort_array(F.collect_list(F.struct("at", F.col("tf").alias("value"))))
+    return placed.groupBy("seq", *METADATA).agg(entries.alias("entries"))
+
+
+def count_vectors(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The items in ``seq`` order with ``counts``, their zero-filled frequencies of ``columns``."""
+    rows = sparse_rows(cells, columns).orderBy("seq")
+    return rows.withColumn("counts", dense("entries", len(columns))).drop("entries")
+
+
 def document_term_matrix(cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The wide feature table in ``seq`` order: the metadata, then a zero-filled column per term."""
     columns = term_list(cells) if columns is None else list(columns)
-    places = cells.sparkSession.createDataFrame(list(enumerate(columns)), "at int, term string")
-    entries = F.sort_array(F.collect_list(F.struct("at", "tf"))).alias("entries")
-    rows = cells.join(F.broadcast(places), "term").groupBy("seq", *METADATA).agg(entries)
-    # Each entry brings the zeros that lead up to it, so a row is filled in linear time.
-    filled = F.expr(
-        "flatten(transform(entries, (entry, i) -> array_append("
-        "array_repeat(0L, entry.at - coalesce(get(entries, i - 1).at, -1) - 1), entry.tf)))"
-    )
-    counts = [f"coalesce(get(filled, {at}), 0L)" for at in range(len(columns))]
-    wide = rows.orderBy("seq").withColumn("filled", filled).selectExpr("seq", *METADATA, *counts)
+    counts = (f"counts[{at}]" for at in range(len(columns)))
+    wide = count_vectors(cells, columns).selectExpr("seq", *METADATA, *counts)
     return wide.toDF("seq", *METADATA, *term_column_names(columns))
 
 

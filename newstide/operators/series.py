@@ -39,6 +39,18 @@ def wide(series: DataFrame, width: int = SLICE_COUNT) -> DataFrame:
     return series.selectExpr(*others, *(f"get(slices, {at}) AS ts{at + 1}" for at in range(width)))
 
 
+def replace_sentinels(
+    feedback: DataFrame, sentinel: int = NOT_OBSERVED, value: int = 0
+) -> DataFrame:
+    """Replace exactly ``sentinel`` in every slice column. Nulls and other negative levels stay."""
+    return feedback.selectExpr(
+        *(
+            f"if({name} = {sentinel}, {value}, {name}) AS {name}" if name in SLICE_COLUMNS else name
+            for name in feedback.columns
+        )
+    )
+
+
 def merged_series(feedback: DataFrame, columns: Sequence[str] = SLICE_COLUMNS) -> DataFrame:
     """One wide row per item and platform, with each slice's greatest level among repeated rows."""
     greatest = F.expr(f"struct({', '.join(f'max({name}) AS {name}' for name in columns)})")

@@ -2,35 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.functions.normalization import EXTRA_STOP_WORDS, normalize
+from newstide.functions.normalization import normalize
 from newstide.operators import bag_of_words
 from newstide.plans import sql_terms as sql
-from newstide.session import checkpoint, scratch_folder
+from newstide.plans.inputs import feature_cells, feature_stop_words, headline_bags, news_texts
+from newstide.session import scratch_folder
 from newstide.sources.stored import Output
-from newstide.sources.tables import read_stop_words, read_table
-
-
-def _news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news", spread=True)
-
-
-def feature_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return [*read_stop_words(spark, data_dir), *EXTRA_STOP_WORDS]
-
-
-def headline_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bag_of_words.with_bags(_news(spark, data_dir), feature_stop_words(spark, data_dir))
-
-
-def feature_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop_words = feature_stop_words(spark, data_dir)
-    return checkpoint(bag_of_words.feature_cells(_news(spark, data_dir), stop_words))
+from newstide.sources.tables import read_table
 
 
 def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every headline without case, handles, links, tags, stop words, punctuation and digits."""
     normalized = normalize("headline", feature_stop_words(spark, data_dir))
-    return _news(spark, data_dir).select("id_link", normalized.alias("normalized"))
+    return news_texts(spark, data_dir).select("id_link", normalized.alias("normalized"))
 
 
 NORMALIZE_CORPUS_SQL = f"SELECT id_link, {sql.NORMALIZED} AS normalized FROM news"

@@ -11,31 +11,19 @@ from newstide.jobs import early_popularity, exploration, main_batch
 from newstide.jobs.ingest import FeedbackIngest, NewsIngest
 from newstide.plans import features, pairs, popularity, sentiment, volume, words
 from newstide.plans import sql_terms as sql
+from newstide.plans.inputs import restored_files
 from newstide.schemas import NEWS
 from newstide.session import scratch_folder
 from newstide.sources import feedback_files, news_files
-from newstide.sources.archive import restore_feedback_files, restore_news_files
 from newstide.sources.csv_files import read_csv, write_csv
 from newstide.sources.stored import Output
 from newstide.sources.tables import read_stop_words, read_table
 
-_RESTORERS = {"news": restore_news_files, "feedback": restore_feedback_files}
-
-
-def _restored(spark: SparkSession, data_dir: str, output: str, *kinds: str) -> str:
-    """A folder with the archived files of each kind in a subfolder. A rerun finds the same files."""
-
-    def restore(path: str) -> None:
-        for kind in kinds:
-            _RESTORERS[kind](read_table(spark, data_dir, f"{kind}_csv"), f"{path}/{kind}")
-
-    return Output(spark, f"{output}/restored").publish(restore, signature=f"{data_dir} {kinds}")
-
 
 def news_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the raw news files into a typed table, and quarantine the unusable records."""
     output = output or scratch_folder(spark, "news_csv_ingest")
-    return NewsIngest(spark, output).load(f"{_restored(spark, data_dir, output, 'news')}/news")
+    return NewsIngest(spark, output).load(f"{restored_files(spark, data_dir, output, 'news')}/news")
 
 
 NEWS_CSV_INGEST_SQL = f"SELECT * FROM {sql.ACCEPTED_NEWS}"
@@ -46,7 +34,7 @@ def feedback_fileset_ingest(
 ) -> DataFrame:
     """Load the raw feedback files into one table, with platform and topic from the file names."""
     output = output or scratch_folder(spark, "feedback_fileset_ingest")
-    files = _restored(spark, data_dir, output, "feedback")
+    files = restored_files(spark, data_dir, output, "feedback")
     return FeedbackIngest(spark, output).load(f"{files}/feedback")
 
 
@@ -100,7 +88,7 @@ def early_popularity_from_files(
 ) -> DataFrame:
     """Publish first-hour and first-day means straight from the raw feedback files."""
     output = output or scratch_folder(spark, "early_popularity_from_files")
-    files = _restored(spark, data_dir, output, "feedback")
+    files = restored_files(spark, data_dir, output, "feedback")
     return early_popularity.run(spark, f"{files}/feedback", f"{output}/results")
 
 
@@ -119,7 +107,7 @@ WITH news AS MATERIALIZED (SELECT * REPLACE (row_number() OVER () AS id_link) FR
 def main_batch_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run word counts, means, sentiment and co-occurrence on the raw files; measure the outputs."""
     output = output or scratch_folder(spark, "main_batch_run")
-    files = _restored(spark, data_dir, output, "news", "feedback")
+    files = restored_files(spark, data_dir, output, "news", "feedback")
     return main_batch.run(spark, files, f"{output}/results")
 
 
@@ -142,7 +130,7 @@ GROUP BY ALL
 def exploration_batch_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run box statistics, volume, trend and features on the raw news files; measure the tables."""
     output = output or scratch_folder(spark, "exploration_batch_run")
-    files = _restored(spark, data_dir, output, "news")
+    files = restored_files(spark, data_dir, output, "news")
     return exploration.run(spark, files, f"{output}/results", read_stop_words(spark, data_dir))
 
 

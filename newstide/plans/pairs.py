@@ -10,19 +10,16 @@ from newstide.jobs import layouts
 from newstide.operators import cooccurrence, word_sets
 from newstide.operators.word_counts import count_words, sort_within_group
 from newstide.plans import sql_terms as sql
+from newstide.plans.inputs import news_texts
 from newstide.session import checkpoint, scratch_folder
 from newstide.sources.csv_files import write_matrices
 from newstide.sources.stored import Output
-from newstide.sources.tables import read_stop_words, read_table
-
-
-def _news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news", spread=True)
+from newstide.sources.tables import read_stop_words
 
 
 def cooccurrence_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the per-topic word counts, and publish the matrices of the top 100 words found there."""
-    news, output = _news(spark, data_dir), output or scratch_folder(spark, "cooccurrence_matrices")
+    news, output = news_texts(spark, data_dir), output or scratch_folder(spark, "cooccurrence_matrices")
     counts = sort_within_group(count_words(news, ["topic"]), ["topic"])
     saved = Output(spark, f"{output}/word_counts").publish(
         lambda path: layouts.write_counts_by_topic(counts, path)
@@ -53,7 +50,7 @@ SELECT grid.*, coalesce(count, 0) AS count FROM grid LEFT JOIN met USING (field,
 
 def vocabulary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of each topic's top title words, with the co-occurrence that chance would give."""
-    return cooccurrence.chance_pairs(_news(spark, data_dir))
+    return cooccurrence.chance_pairs(news_texts(spark, data_dir))
 
 
 VOCABULARY_PAIRS_SQL = f"""
@@ -77,7 +74,7 @@ def _pairs_sql(title_words: str) -> str:
 
 def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of title words from the whole vocabulary, with their strength relative to chance."""
-    return word_sets.pair_association(word_sets.baskets(_news(spark, data_dir)))
+    return word_sets.pair_association(word_sets.baskets(news_texts(spark, data_dir)))
 
 
 WORD_PAIR_ASSOCIATION_SQL = f"""
@@ -91,7 +88,7 @@ WHERE n_both >= 3
 
 def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four words, without stop words, that often share a title of one topic."""
-    items = word_sets.baskets(_news(spark, data_dir), read_stop_words(spark, data_dir))
+    items = word_sets.baskets(news_texts(spark, data_dir), read_stop_words(spark, data_dir))
     return word_sets.frequent_sets(items)
 
 
@@ -113,7 +110,7 @@ GROUP BY topic, topic_items, words, size HAVING support >= 3 AND 200 * support >
 
 def word_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-occurrence graph of each topic: title words that share at least two titles."""
-    return title_edges(_news(spark, data_dir), read_stop_words(spark, data_dir))
+    return title_edges(news_texts(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 WORD_GRAPH_EDGES_SQL = f"""
@@ -134,7 +131,7 @@ def word_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of title words that are linked by chains of strong co-occurrence."""
-    return components(strong_title_edges(_news(spark, data_dir), read_stop_words(spark, data_dir)))
+    return components(strong_title_edges(news_texts(spark, data_dir), read_stop_words(spark, data_dir)))
 
 
 WORD_GRAPH_COMPONENTS_SQL = f"""

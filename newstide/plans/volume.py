@@ -54,14 +54,16 @@ weighted AS (
     SELECT *, gap / max(abs(gap)) FILTER (place = 3 * n // 4) OVER (PARTITION BY topic, point) AS u,
         pow(greatest(1 - pow(abs(u), 3), 0), 3) AS w
     FROM near),
+centred AS (
+    SELECT *, sum(w * u) OVER (PARTITION BY topic, point) / sum(w) OVER (PARTITION BY topic, point) AS mid,
+        u - mid AS v
+    FROM weighted),
 moments AS (
-    SELECT topic, point, x, sum(w) AS s0, sum(w * u) AS s1, sum(w * u ** 2) AS s2,
-        sum(w * u ** 3) AS s3, sum(w * u ** 4) AS s4,
-        sum(w * y) AS t0, sum(w * u * y) AS t1, sum(w * u ** 2 * y) AS t2
-    FROM weighted GROUP BY ALL)
-SELECT topic, point, x,
-    (t0 * (s2 * s4 - s3 * s3) - t1 * (s1 * s4 - s2 * s3) + t2 * (s1 * s3 - s2 * s2))
-    / (s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2)) AS fit
+    SELECT topic, point, x, min(mid) AS mid, sum(w) AS s0, sum(w * v ** 2) AS s2, sum(w * v ** 3) AS s3,
+        sum(w * v ** 4) AS s4, sum(w * y) AS t0, sum(w * v * y) AS t1, sum(w * v ** 2 * y) AS t2
+    FROM centred GROUP BY topic, point, x)
+SELECT topic, point, x, t0 / s0 - mid * t1 / s2 + (mid * mid + mid * s3 / s2 - s2 / s0)
+    * (t2 - t1 * s3 / s2 - t0 * s2 / s0) / (s4 - s3 * s3 / s2 - s2 * s2 / s0) AS fit
 FROM moments
 """
 
@@ -77,7 +79,7 @@ SELECT (3 - grouping(topic) - grouping(month) - grouping(source))::INT AS level,
     sum(greatest(facebook, 0) + greatest(google_plus, 0) + greatest(linkedin, 0))::BIGINT
         AS total_popularity
 FROM (SELECT *, date_trunc('month', publish_date)::DATE AS month FROM news)
-GROUP BY ROLLUP (topic, month, source)
+GROUP BY ROLLUP (topic, month, source) HAVING nr_news > 0
 """
 
 

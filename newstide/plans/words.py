@@ -6,18 +6,15 @@ from newstide.functions.times import publish_day
 from newstide.jobs import layouts
 from newstide.operators import word_counts, word_trends
 from newstide.plans import sql_terms as sql
+from newstide.plans.inputs import news_texts
 from newstide.session import scratch_folder
 from newstide.sources.stored import Output
-from newstide.sources.tables import read_stop_words, read_table
-
-
-def _news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "news", spread=True)
+from newstide.sources.tables import read_stop_words
 
 
 def clean_and_tokenize_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title and headline cleaned, with the words that are counted and those that are paired."""
-    return word_counts.tokenized(_news(spark, data_dir))
+    return word_counts.tokenized(news_texts(spark, data_dir))
 
 
 CLEAN_AND_TOKENIZE_NEWS_SQL = f"""
@@ -30,7 +27,7 @@ FROM {sql.texts()}
 
 def word_count_total(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the word lists of all titles and of all headlines, most frequent first."""
-    counts = word_counts.sort_by_count(word_counts.count_words(_news(spark, data_dir)))
+    counts = word_counts.sort_by_count(word_counts.count_words(news_texts(spark, data_dir)))
     target = Output(spark, output or scratch_folder(spark, "word_count_total"))
     target.publish(lambda path: layouts.write_total_counts(counts, path))
     return counts
@@ -56,7 +53,7 @@ def word_count_by_publish_time(
 ) -> DataFrame:
     """Publish the ranked word counts of every exact publication time."""
     keys = ["publish_date"]
-    blocks = word_counts.sort_within_group(word_counts.count_words(_news(spark, data_dir), keys), keys)
+    blocks = word_counts.sort_within_group(word_counts.count_words(news_texts(spark, data_dir), keys), keys)
     target = Output(spark, output or scratch_folder(spark, "word_count_by_publish_time"))
     target.publish(lambda path: layouts.write_counts_by_time(blocks, path))
     return word_counts.rank_sorted(blocks, keys)
@@ -68,7 +65,7 @@ WORD_COUNT_BY_PUBLISH_TIME_SQL = _ranked_counts_sql("publish_date", "publish_dat
 def word_count_by_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ranked word counts of every topic, for readers and for later jobs."""
     keys = ["topic"]
-    blocks = word_counts.sort_within_group(word_counts.count_words(_news(spark, data_dir), keys), keys)
+    blocks = word_counts.sort_within_group(word_counts.count_words(news_texts(spark, data_dir), keys), keys)
     target = Output(spark, output or scratch_folder(spark, "word_count_by_topic"))
     target.publish(lambda path: layouts.write_counts_by_topic(blocks, path))
     return word_counts.rank_sorted(blocks, keys)
@@ -79,7 +76,7 @@ WORD_COUNT_BY_TOPIC_SQL = _ranked_counts_sql("topic", "topic")
 
 def word_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked word counts of every calendar day."""
-    news, keys = _news(spark, data_dir).withColumn("day", publish_day()), ["day"]
+    news, keys = news_texts(spark, data_dir).withColumn("day", publish_day()), ["day"]
     blocks = word_counts.sort_within_group(word_counts.count_words(news, keys), keys)
     return word_counts.rank_sorted(blocks, keys)
 
@@ -89,7 +86,7 @@ WORD_COUNT_BY_DAY_SQL = _ranked_counts_sql("publish_date::DATE", "day")
 
 def top_words_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's 100 most frequent title and headline words, and the items that each reaches."""
-    return word_counts.top_words(word_counts.count_words_and_items(_news(spark, data_dir), ["topic"]))
+    return word_counts.top_words(word_counts.count_words_and_items(news_texts(spark, data_dir), ["topic"]))
 
 
 TOP_WORDS_PER_TOPIC_SQL = f"SELECT * FROM {sql.top_words()}"
@@ -97,7 +94,7 @@ TOP_WORDS_PER_TOPIC_SQL = f"SELECT * FROM {sql.top_words()}"
 
 def title_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases of two or three words that recur in a topic's titles."""
-    return word_counts.count_phrases(_news(spark, data_dir))
+    return word_counts.count_phrases(news_texts(spark, data_dir))
 
 
 TITLE_PHRASE_COUNTS_SQL = f"""
@@ -113,7 +110,7 @@ WHERE start + size - 1 <= len(words) GROUP BY ALL HAVING n_items >= 2
 
 def trending_words_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ten title words of the day that surged most against the week before."""
-    return word_trends.trending_words(_news(spark, data_dir), read_stop_words(spark, data_dir))
+    return word_trends.trending_words(news_texts(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 TRENDING_WORDS_DAILY_SQL = f"""
@@ -133,7 +130,7 @@ FROM compared QUALIFY rank <= 10
 
 def distinctive_words_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 headline words that set each topic apart from all others."""
-    return word_trends.distinctive_words(_news(spark, data_dir))
+    return word_trends.distinctive_words(news_texts(spark, data_dir))
 
 
 DISTINCTIVE_WORDS_PER_TOPIC_SQL = f"""
@@ -153,7 +150,7 @@ FROM counts QUALIFY rank <= 100
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each topic uses, and uses for the first time, day by day."""
-    return word_trends.vocabulary_growth(_news(spark, data_dir))
+    return word_trends.vocabulary_growth(news_texts(spark, data_dir))
 
 
 VOCABULARY_GROWTH_SQL = f"""
@@ -170,7 +167,7 @@ SELECT *, sum(new_words) OVER (PARTITION BY topic ORDER BY day)::BIGINT AS vocab
 
 def word_popularity_and_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone and popularity of the items that use each title word, beside the topic's mean."""
-    return word_trends.word_popularity(_news(spark, data_dir))
+    return word_trends.word_popularity(news_texts(spark, data_dir))
 
 
 WORD_POPULARITY_AND_SENTIMENT_SQL = f"""

@@ -69,7 +69,7 @@ def write_matrices(cells: DataFrame, path: str) -> None:
 
 def read_matrix_rows(spark: SparkSession, path: str) -> DataFrame:
     """The data rows of the files of ``write_matrices``, as (field, topic, word, counts)."""
-    lines = spark.read.schema("value string, field string, topic string").text(path)
+    lines = spark.read.csv(path, "value string, field string, topic string", sep="\t")
     cells = F.split("value", ",")
     return lines.where(~F.col("value").startswith(",")).select(
         "field",
