@@ -2,8 +2,7 @@
 
 Nodes move to the neighbouring community that gains most, communities are merged into nodes, and
 the smaller graph is treated alike. While a topic's graph is large, its nodes move all at once in
-joins and aggregations. Once it is counted to have at most ``LINKS_PER_TASK`` links, a task
-finishes it.
+joins and aggregations. Once it is small enough for a task, it is finished there.
 """
 
 from collections import Counter, defaultdict
@@ -13,30 +12,31 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.graph.word_graph import WordGraph
+from newstide.graph.word_graph import WordGraph, both_ways, per_topic, split_topics
 from newstide.operators.joins import join_summary
-from newstide.session import checkpoint
+from newstide.session import checkpoint, materialize
 
-LINKS_PER_TASK = 500_000
-
-# A sweep that adds less modularity than this to every topic ends its level.
+# A level ends when the open moves would add less modularity than this to every topic. The bar
+# rises with each sweep, since simultaneous moves need not settle by themselves.
 MIN_GAIN = 1e-3
+_BAR_GROWTH = 1.2
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """Each word of (topic, word1, word2, weight) with the least word of its ``community``."""
+    small, large = split_topics(edges)
+    words_as_nodes = small.withColumnsRenamed({"word1": "node", "word2": "other"})
+    found = _finish_in_tasks(both_ways(words_as_nodes, "node", "other")).withColumnRenamed("node", "word")
+    return found if large is None else found.unionByName(_coarsen(WordGraph.from_edges(large)))
 
 
-def communities(graph: WordGraph) -> DataFrame:
-    """Each word with the least word of its ``community``."""
-    members, links = graph.nodes.select("topic", "word", "node"), graph.links
-    for level in count():
-        sizes = links.groupBy("topic").count()
-        large = checkpoint(sizes.where(F.col("count") > LINKS_PER_TASK).select("topic"))
-        moves = _finish_in_tasks(join_summary(links, large, ["topic"], "left_anti"))
-        if large.isEmpty():
-            members = checkpoint(_rename(members, moves, "node"))
-            break
-        links = join_summary(links, large, ["topic"], "left_semi")
-        swept = _sweep_until_settled(links, level)
-        members = checkpoint(_rename(members, moves.unionByName(swept), "node"))
-        links = _merge_communities(links, swept)
+def _coarsen(graph: WordGraph) -> DataFrame:
+    members, links, level = graph.nodes.select("topic", "word", "node"), graph.links, 0
+    while links is not None:
+        moves = _sweep_until_settled(links, level)
+        small, links = split_topics(_merge_communities(links, moves))
+        members = checkpoint(_rename(_rename(members, moves, "node"), _finish_in_tasks(small), "node"))
+        level += 1
     names = members.groupBy("node").agg(F.min("word").alias("community"))
     return join_summary(members, names, ["node"]).drop("node")
 
@@ -53,7 +53,7 @@ def _merge_communities(links: DataFrame, moves: DataFrame) -> DataFrame:
     shared = moves.groupBy("topic", "community").count().where(F.col("count") > 1)
     links = join_summary(links, shared.select("topic").distinct(), ["topic"], "left_semi")
     merged = _rename(_rename(links, moves, "node"), moves, "other")
-    return checkpoint(merged.groupBy("topic", "node", "other").agg(F.sum("weight").alias("weight")))
+    return materialize(merged.groupBy("topic", "node", "other").agg(F.sum("weight").alias("weight")))
 
 
 def _sweep_until_settled(links: DataFrame, level: int) -> DataFrame:
@@ -67,9 +67,9 @@ def _sweep_until_settled(links: DataFrame, level: int) -> DataFrame:
     nodes = join_summary(strengths, totals, ["topic"]).withColumn("community", F.col("node"))
     nodes, links = checkpoint(nodes), checkpoint(links.where("node != other").drop("topic"))
     for sweep in count():
-        offers = checkpoint(_best_offers(links, nodes))
+        offers = materialize(_best_offers(links, nodes))
         open_gain = offers.groupBy("topic").agg(F.sum("gain").alias("gain"))
-        if open_gain.where(F.col("gain") > MIN_GAIN * 1.2**sweep).isEmpty():
+        if open_gain.where(F.col("gain") > MIN_GAIN * _BAR_GROWTH**sweep).isEmpty():
             return nodes.select("topic", "node", "community")
         gives, takes = (
             F.xxhash64(name, F.lit(level), F.lit(sweep)) for name in ("community", "target")
@@ -104,7 +104,7 @@ def _best_offers(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _finish_in_tasks(links: DataFrame) -> DataFrame:
-    """Run the remaining levels of each small topic in a task; return (topic, node, community)."""
+    """Run the remaining levels of each small topic in a task; name communities by their least node."""
 
     def move_nodes(graph: dict[int, Counter]) -> dict[int, int]:
         home = {node: node for node in graph}
@@ -130,10 +130,9 @@ def _finish_in_tasks(links: DataFrame) -> DataFrame:
                 graph[node][other] = weight
             home = move_nodes(graph)
             if len(set(home.values())) == len(home):
-                return result
+                return result.assign(community=result.groupby("community")["node"].transform("min"))
             result["community"] = result["community"].map(home)
             topic = topic.assign(node=topic["node"].map(home), other=topic["other"].map(home))
 
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_topic = links.repartition(tasks, "topic").groupBy("topic")
-    return by_topic.applyInPandas(finish, "topic string, node long, community long")
+    kind = dict(links.dtypes)["node"]
+    return per_topic(links, finish, f"topic string, node {kind}, community {kind}")

@@ -1,52 +1,51 @@
 """Connected components by alternating star contraction (Kiveris et al., 2014).
 
 The edges are rewired, keeping every component connected, until each component is a star around
-its least word. That takes a logarithmic number of passes, however long the chains are.
+its least word. That takes a logarithmic number of passes, however long the chains are. Small
+topics take a task each instead.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.graph.word_graph import both_ways
+from newstide.graph.word_graph import both_ways, number_ends, per_topic, split_topics
 from newstide.operators.joins import join_summary
-from newstide.session import checkpoint
-
-_STAR_EDGES = "topic string, word string, hub string"
+from newstide.session import checkpoint, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Each word of (topic, word1, word2) with its ``component``'s least word and ``size``."""
-    stars = checkpoint(_contract_in_tasks(edges))
+    small, large = split_topics(edges)
+    found = _connect_in_tasks(small)
+    return found if large is None else found.unionByName(_connect_by_joins(large))
+
+
+def _connect_in_tasks(edges: DataFrame) -> DataFrame:
+    def connect(topic: pd.DataFrame) -> pd.DataFrame:
+        ends, words = number_ends(topic)
+        hubs = np.arange(len(words))
+        while (hubs[ends[0]] != hubs[ends[1]]).any():
+            np.minimum.at(hubs, hubs[ends].max(axis=0), hubs[ends].min(axis=0))
+            while (hubs != hubs[hubs]).any():
+                hubs = hubs[hubs]
+        found = pd.DataFrame({"word": words, "component": words[hubs], "size": np.bincount(hubs)[hubs]})
+        return found.assign(topic=topic["topic"].iloc[0])
+
+    return per_topic(edges, connect, "topic string, word string, component string, size bigint")
+
+
+def _connect_by_joins(edges: DataFrame) -> DataFrame:
+    stars = edges.selectExpr("topic", "greatest(word1, word2) AS word", "least(word1, word2) AS hub")
     while not _are_stars(stars):
-        stars = checkpoint(_gather_lesser(checkpoint(_gather_greater(stars))))
+        stars = materialize(_gather_lesser(checkpoint(_gather_greater(stars))))
     hubs = stars.select("topic", F.col("hub").alias("word"), "hub").distinct()
     sizes = stars.groupBy("topic", "hub").agg((F.count("*") + 1).alias("size"))
     members = join_summary(stars.unionByName(hubs), sizes, ["topic", "hub"])
     return members.withColumnRenamed("hub", "component")
 
 
-def _contract_in_tasks(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each Arrow batch by stars, which shrinks the graph before any shuffle."""
-
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for topic, part in batch.groupby("topic"):
-                ends, words = pd.factorize(pd.concat([part["word1"], part["word2"]]), sort=True)
-                ends, hubs = ends.reshape(2, -1), np.arange(len(words))
-                while (hubs[ends[0]] != hubs[ends[1]]).any():
-                    np.minimum.at(hubs, hubs[ends].max(axis=0), hubs[ends].min(axis=0))
-                    while (hubs != hubs[hubs]).any():
-                        hubs = hubs[hubs]
-                stars = pd.DataFrame({"topic": topic, "word": words, "hub": words[hubs]})
-                yield stars[stars["word"] != stars["hub"]]
-
-    return edges.select("topic", "word1", "word2").mapInPandas(contract, _STAR_EDGES)
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """True if no word has two hubs, or is a hub while it has one."""
     ends = both_ways(edges, "word", "hub").groupBy("topic", "word")

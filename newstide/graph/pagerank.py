@@ -1,18 +1,20 @@
-"""Weighted PageRank, as repeated joins of the scores with the links."""
+"""Weighted PageRank, as repeated joins of the scores with the links. Small topics take a task each."""
 
 import math
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.graph.word_graph import WordGraph
+from newstide.graph.word_graph import WordGraph, number_ends, per_topic, split_topics
 from newstide.operators.joins import SaltedRows, fits_broadcast, join_summary
 from newstide.session import checkpoint
 
 DAMPING = 0.85
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 4
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -28,13 +30,37 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def pagerank(graph: WordGraph, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
-    """Each word's ``strength`` and ``score``. A topic's scores add up to 1.
+def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
+    """Each word of (topic, word1, word2, weight) with its ``strength`` and ``score``.
 
-    It runs until no score changes by more than the share ``tolerance`` in one step.
+    A topic's scores add up to 1. It runs until no score changes by more than the share
+    ``tolerance`` in one step.
     """
     if not 0 <= damping < 1 or tolerance < math.ulp(1e3):
         raise ValueError("damping must lie in [0, 1), and tolerance well above rounding error")
+    small, large = split_topics(edges)
+    ranked = _rank_in_tasks(small, damping, tolerance)
+    if large is None:
+        return ranked
+    return ranked.unionByName(_rank_by_joins(WordGraph.from_edges(large), damping, tolerance))
+
+
+def _rank_in_tasks(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    def rank(topic: pd.DataFrame) -> pd.DataFrame:
+        ends, words = number_ends(topic)
+        sources, targets, weights = ends.ravel(), ends[::-1].ravel(), np.tile(topic["weight"], 2)
+        strength = np.bincount(sources, weights)
+        previous, score = np.zeros(len(words)), np.full(len(words), 1 / len(words))
+        while (np.abs(score - previous) > (1 - damping) * tolerance * score).any():
+            inflow = np.bincount(targets, weights * (score / strength)[sources])
+            previous, score = score, (1 - damping) / len(words) + damping * inflow
+        ranked = pd.DataFrame({"word": words, "strength": strength.astype("int64"), "score": score})
+        return ranked.assign(topic=topic["topic"].iloc[0])
+
+    return per_topic(edges, rank, "topic string, word string, strength bigint, score double")
+
+
+def _rank_by_joins(graph: WordGraph, damping: float, tolerance: float) -> DataFrame:
     sizes = graph.nodes.groupBy("topic").count()
     nodes = join_summary(graph.nodes, sizes, ["topic"]).withColumn("even", 1 / F.col("count"))
     # A weightless loop at every node carries the node's own values through the same aggregation.

@@ -1,18 +1,21 @@
 """The co-occurrence graphs of title words, one per topic, held together in two tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.operators.joins import join_summary
+from newstide.operators.joins import join_summary, split_by_size
 from newstide.operators.ordering import BLOCK, ROW, sort_into_blocks
 from newstide.operators.selection import with_topic
 from newstide.operators.word_sets import baskets, pair_counts, pair_counts_with_holders
-from newstide.session import checkpoint
+from newstide.session import checkpoint, shuffle_tasks
 
 MIN_SHARED_TITLES = 2
+EDGES_PER_TASK = 250_000
 
 
 def title_edges(news: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -35,6 +38,28 @@ def both_ways(edges: DataFrame, first: str, second: str) -> DataFrame:
     return edges.select(*others, F.inline(F.array(forth, back)))
 
 
+def split_topics(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of topics counted to have at most ``EDGES_PER_TASK``, and those of larger ones.
+
+    Iterating on a small graph in one task is far cheaper than a shuffle for every step.
+    """
+    return split_by_size(checkpoint(edges), ["topic"], EDGES_PER_TASK)
+
+
+def per_topic(
+    small: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply ``solve`` to each of the small topics of ``split_topics``."""
+    spread = small.repartition(shuffle_tasks(small.sparkSession), "topic")
+    return spread.groupBy("topic").applyInPandas(solve, schema)
+
+
+def number_ends(edges: pd.DataFrame) -> tuple[np.ndarray, pd.Index]:
+    """The two ends of the edges as places in the sorted list of their words, and that list."""
+    ends, words = pd.factorize(pd.concat([edges["word1"], edges["word2"]]), sort=True)
+    return ends.reshape(2, -1), words
+
+
 @dataclass(frozen=True)
 class WordGraph:
     """``nodes`` (topic, word, node, strength), and ``links`` (topic, node, other, weight) both ways.
@@ -47,7 +72,6 @@ class WordGraph:
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "WordGraph":
-        edges = checkpoint(edges)
         ends = edges.select("topic", F.explode(F.array("word1", "word2")).alias("word"), "weight")
         strengths = ends.groupBy("topic", "word").agg(F.sum("weight").alias("strength"))
         nodes = sort_into_blocks(strengths, ["topic", "word"])

@@ -1,6 +1,6 @@
 """A folder of raw CSV files as the input of a batch run."""
 
-from functools import cached_property
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +15,30 @@ NEWS_FILES = "News*.csv"
 class Deliveries:
     """Raw files, either in the subfolders ``news`` and ``feedback`` or side by side.
 
-    Side by side, the news files are those named like ``NEWS_FILES``.
+    Side by side, the news files are those named like ``NEWS_FILES``. The ``fingerprint`` is a
+    digest of the names, sizes and times of all files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self._folder = Folder(spark, folder)
+        self._news, self._lock = None, threading.Lock()
+        self.feedback_folder = self._subfolder("feedback") or self._folder.path
+
+        files = spark.read.load(self._folder.path, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        self.fingerprint = "{}:{}".format(*files.agg(F.count("*"), digest).first())
 
     def _subfolder(self, name: str) -> str | None:
         return f"{self._folder.path}/{name}" if self._folder.find(name) else None
 
-    @property
-    def feedback_folder(self) -> str:
-        return self._subfolder("feedback") or self._folder.path
-
-    @cached_property
     def news(self) -> DataFrame:
-        """The accepted news rows, parsed once for all the steps of a run."""
-        subfolder = self._subfolder("news")
-        location = (subfolder, "*") if subfolder else (self._folder.path, NEWS_FILES)
-        news = scan_news_csv(self.spark, *location)
-        # A file whose fields span lines can't be split, so its rows are dealt out after the scan.
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 1)
-        return checkpoint(news.repartition(tasks))
-
-    @cached_property
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and times of all files. Their content isn't read."""
-        files = self.spark.read.load(self._folder.path, "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return "{}:{}".format(*files.agg(F.count("*"), digest).first())
+        """The accepted news rows. They are parsed when first needed, once for all steps of a run."""
+        with self._lock:
+            if self._news is None:
+                subfolder = self._subfolder("news")
+                location = (subfolder, "*") if subfolder else (self._folder.path, NEWS_FILES)
+                # A file whose fields span lines can't be split, so its rows are dealt out afterwards.
+                news = scan_news_csv(self.spark, *location)
+                self._news = checkpoint(news.hint("rebalance"))
+        return self._news

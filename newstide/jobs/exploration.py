@@ -7,6 +7,7 @@ settings is left alone, so a stopped run resumes where it was.
 import hashlib
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from newstide.operators.popularity import box_by_hour, box_by_weekday
 from newstide.operators.selection import STUDY_PERIOD, Period, union_all
 from newstide.operators.trend import volume_trend
 from newstide.operators.volume import count_by_topic, count_by_topic_day
-from newstide.session import checkpoint
+from newstide.session import checkpoint, side_by_side
 from newstide.sources.stored import Output
 
 
@@ -59,7 +60,7 @@ def analyses(stop_words: Collection[str], period: Period, topic: str) -> list[An
 def publish(analysis: Analysis, deliveries: Deliveries, output_folder: str) -> str:
     settings = hashlib.sha256(repr(analysis.settings).encode()).hexdigest()
     return Output(deliveries.spark, f"{output_folder}/{analysis.name}").publish(
-        lambda path: analysis.build(deliveries.news).write.parquet(path),
+        lambda path: analysis.build(deliveries.news()).write.parquet(path),
         signature=f"{deliveries.fingerprint} {settings}",
     )
 
@@ -87,7 +88,9 @@ def run(
 ) -> DataFrame:
     """Run or resume all analyses, and return (output, n_rows, total) for the written tables."""
     deliveries = Deliveries(spark, input_folder)
-    return union_all(
-        measure(analysis, spark.read.parquet(publish(analysis, deliveries, output_folder)))
-        for analysis in analyses(stop_words, period, topic)
-    )
+
+    def publish_and_measure(analysis: Analysis) -> DataFrame:
+        return measure(analysis, spark.read.parquet(publish(analysis, deliveries, output_folder)))
+
+    steps = [partial(publish_and_measure, analysis) for analysis in analyses(stop_words, period, topic)]
+    return union_all(side_by_side(spark, steps))

@@ -3,36 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.operators.ordering import ROW
+from newstide.operators.word_counts import WordLists
+from newstide.schemas import TEXT_FIELDS
+from newstide.session import checkpoint
 from newstide.sources.csv_files import read_csv, write_csv
 
 HORIZONS = ("hour", "day")
 SENTIMENT_HEADER = ("Topic", "Total_Sum_Sentiment", "Avg_Sentiment")
 
 
+def _write_per_field(rows: DataFrame, path: str, **options) -> None:
+    """Write each field's rows to a folder of its own. Partitioned writing would sort them anew."""
+    for field in TEXT_FIELDS:
+        write_csv(rows.where(F.col("field") == field).drop("field"), f"{path}/field={field}", **options)
+
+
 def write_total_counts(positioned: DataFrame, path: str) -> None:
     """One folder per field, in position order, with the position as an unnamed first column."""
-    ordered = positioned.orderBy("field", "position")
-    rows = ordered.select(F.col("position").alias(""), "word", "count", "field")
-    write_csv(rows, path, partition_by=["field"], empty="")
+    ordered = checkpoint(positioned.orderBy("position"))
+    _write_per_field(ordered.withColumnRenamed("position", ""), path, empty="")
 
 
 def read_total_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "position bigint, word string, count bigint, field string")
 
 
-def write_counts_by_time(blocks: DataFrame, path: str) -> None:
-    """Write counts sorted by ``sort_within_group``, one folder per field, as date, word, count."""
-    _write_grouped_counts(blocks.withColumnRenamed("publish_date", "date"), "date", path)
+def write_counts_by_time(lists: WordLists, path: str) -> None:
+    """One folder per field with the columns date, word and count, each time's rows together."""
+    _write_per_field(lists.in_order().withColumnRenamed("publish_date", "date"), path)
 
 
 def read_counts_by_time(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "date timestamp_ntz, word string, count bigint, field string")
 
 
-def write_counts_by_topic(blocks: DataFrame, path: str) -> None:
-    """Write counts sorted by ``sort_within_group``, one folder per field, as topic, word, count."""
-    _write_grouped_counts(blocks, "topic", path)
+def write_counts_by_topic(lists: WordLists, path: str) -> None:
+    """One folder per field with the columns topic, word and count, each topic's rows together."""
+    _write_per_field(lists.in_order(), path)
 
 
 def read_counts_by_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -40,12 +47,6 @@ def read_counts_by_topic(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "topic string, word string, count bigint, field string")
 
 
-def _write_grouped_counts(blocks: DataFrame, key: str, path: str) -> None:
-    # Stating the order keeps the writer from sorting by field alone, which might disturb it.
-    ordered = blocks.sortWithinPartitions("field", ROW)
-    write_csv(ordered.select(key, "word", "count", "field"), path, partition_by=["field"])
-
-
 def write_means(means: DataFrame, path: str) -> None:
     """One headerless folder per platform and horizon, with rows of topic, item id and mean."""
     horizons = [F.col(f"{horizon}_mean").alias(horizon) for horizon in HORIZONS]

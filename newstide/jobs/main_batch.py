@@ -6,6 +6,7 @@ present input files is left alone, so a stopped run resumes and a run on new fil
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,8 @@ from newstide.operators.cooccurrence import cooccurrence_matrix, vocabulary
 from newstide.operators.selection import union_all
 from newstide.operators.sentiment import sentiment_summary
 from newstide.operators.series import early_means
-from newstide.operators.word_counts import (
-    TOP_WORDS,
-    count_words,
-    sort_by_count,
-    sort_within_group,
-)
+from newstide.operators.word_counts import TOP_WORDS, lists_by, lists_by_time, sort_by_count
+from newstide.session import side_by_side
 from newstide.sources.csv_files import read_matrix_rows, write_matrices
 from newstide.sources.feedback_files import scan_feedback_fileset
 from newstide.sources.stored import Output
@@ -38,16 +35,20 @@ class TaskFolders:
 
 
 def write_word_counts(news: DataFrame, path: str) -> None:
-    by_time = sort_within_group(count_words(news, ["publish_date"]), ["publish_date"])
-    by_topic = sort_within_group(count_words(news, ["topic"]), ["topic"])
-    totals = by_topic.groupBy("field", "word").agg(F.sum("count").alias("count"))
-    layouts.write_total_counts(sort_by_count(totals), f"{path}/total")
-    layouts.write_counts_by_time(by_time, f"{path}/per_date")
-    layouts.write_counts_by_topic(by_topic, f"{path}/per_topic")
+    def per_time() -> None:
+        layouts.write_counts_by_time(lists_by_time(news), f"{path}/per_date")
+
+    def per_topic_and_total() -> None:
+        lists = lists_by(news, "topic")
+        layouts.write_counts_by_topic(lists, f"{path}/per_topic")
+        totals = lists.in_order().groupBy("field", "word").agg(F.sum("count").alias("count"))
+        layouts.write_total_counts(sort_by_count(totals), f"{path}/total")
+
+    side_by_side(news.sparkSession, [per_time, per_topic_and_total])
 
 
 def publish_tasks(deliveries: Deliveries, output_folder: str, k: int = TOP_WORDS) -> TaskFolders:
-    """Run the tasks that aren't finished yet."""
+    """Run the tasks that aren't finished yet. Only co-occurrence waits for another, the counts."""
     spark = deliveries.spark
 
     def task(name: str, write: Callable[[str], None], settings: str = "") -> str:
@@ -59,19 +60,24 @@ def publish_tasks(deliveries: Deliveries, output_folder: str, k: int = TOP_WORDS
         layouts.write_means(early_means(series), path)
 
     def write_sentiment(path: str) -> None:
-        layouts.write_sentiment_summary(sentiment_summary(deliveries.news), path)
-
-    def write_cooccurrence(path: str) -> None:
-        saved = layouts.read_counts_by_topic(spark, f"{word_counts}/per_topic")
-        write_matrices(cooccurrence_matrix(deliveries.news, vocabulary(saved, k)), path)
-
-    word_counts = task("word_counts", lambda path: write_word_counts(deliveries.news, path))
-    return TaskFolders(
-        word_counts,
-        task("popularity", write_popularity),
-        task("sentiment", write_sentiment),
-        task("cooccurrence", write_cooccurrence, f" top {k}"),
-    )
+        layouts.write_sentiment_summary(sentiment_summary(deliveries.news()), path)
+
+    def counts_then_cooccurrence() -> tuple[str, str]:
+        counts = task("word_counts", lambda path: write_word_counts(deliveries.news(), path))
+
+        def write_cooccurrence(path: str) -> None:
+            saved = layouts.read_counts_by_topic(spark, f"{counts}/per_topic")
+            write_matrices(cooccurrence_matrix(deliveries.news(), vocabulary(saved, k)), path)
+
+        return counts, task("cooccurrence", write_cooccurrence, f" top {k}")
+
+    steps = [
+        counts_then_cooccurrence,
+        partial(task, "popularity", write_popularity),
+        partial(task, "sentiment", write_sentiment),
+    ]
+    (word_counts, cooccurrence), popularity, sentiment = side_by_side(spark, steps)
+    return TaskFolders(word_counts, popularity, sentiment, cooccurrence)
 
 
 def measure(spark: SparkSession, folders: TaskFolders) -> DataFrame:

@@ -14,6 +14,7 @@ from newstide.operators.selection import with_date
 from newstide.operators.sentiment import daily_summary
 from newstide.operators.word_counts import count_words, occurrences
 from newstide.schemas import NEWS, NEWS_COLUMNS, NEWS_FEED
+from newstide.session import shuffle_tasks
 from newstide.sources.stored import MergedTable, StoredTable
 
 
@@ -122,7 +123,11 @@ class DailySummary(DerivedTable):
         super().__init__(news, StoredTable(news.spark, folder, schema, partition_by=["day"]))
 
     def _build(self, items: DataFrame) -> DataFrame:
-        return daily_summary(items).withColumn("refreshed", F.lit(False))
+        return self._summarize(items, refreshed=False)
+
+    def _summarize(self, items: DataFrame, refreshed: bool) -> DataFrame:
+        rows = daily_summary(items).withColumn("refreshed", F.lit(refreshed))
+        return rows.repartition(shuffle_tasks(self.news.spark), "day")
 
     def _update(self, changes: DataFrame, version: int) -> None:
         # These name the table's partitions: one value per calendar day, whatever the data's size.
@@ -134,5 +139,5 @@ class DailySummary(DerivedTable):
             F.col("publish_date") < F.array_max(dates).cast("timestamp_ntz") + timedelta(days=1)
         )
         items = self.news.read(version).where(in_bounds & F.array_contains(dates, publish_day()))
-        rows = daily_summary(items).withColumn("refreshed", F.lit(True))
+        rows = self._summarize(items, refreshed=True)
         self.table.replace_partitions(rows, [f"day={day}" for day in days], news_version=version)

@@ -23,7 +23,7 @@ _ROWS_PER_PRODUCT = 1_000
 
 
 def learn_vectors(
-    news: DataFrame, dimensions: int = 64, reach: int = 4, n_contexts: int = 1_000, min_uses: int = 5
+    news: DataFrame, dimensions: int = 64, reach: int = 2, n_contexts: int = 1_000, min_uses: int = 5
 ) -> DataFrame:
     """A ``vector`` of length 1 for each word with at least ``min_uses`` in titles and headlines.
 

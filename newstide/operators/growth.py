@@ -1,75 +1,96 @@
 """How popularity grows during the two days after publication."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.arrays import after
 from newstide.functions.levels import first_slice_reaching, gain, level_array, replace_sentinel
 from newstide.functions.times import publish_weekday, time_cell
+from newstide.operators.joins import join_summary
 from newstide.operators.quantiles import median_by_bins
 from newstide.operators.selection import with_date
 from newstide.operators.series import SERIES_KEY, SLICE, merged_series, packed
 from newstide.schemas import SLICE_COLUMNS, SLICE_COUNT, SLICES_PER_DAY, SLICES_PER_HOUR
+from newstide.session import checkpoint
 
 FINAL = SLICE_COLUMNS[-1]
 _SLICES_PER_WEEK = timedelta(weeks=1) // SLICE
-_SHARE_BINS = 256
-_AGE_GROUP = ["platform", "topic", "slice_no"]
-
-
-def _levels_by_age(feedback: DataFrame) -> DataFrame:
-    levels = feedback.select(
-        "platform", "topic", FINAL, F.posexplode(level_array()).alias("at", "level")
+_SHARE_BINS = 32
+
+
+def _per_age(feedback: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarize the levels of each platform, topic and slice.
+
+    ``summarize`` gets rows (cell, level, final, log_final) and groups them by ``cell``. That one
+    number stands for all three keys, since hashing two texts for every slice would double the work.
+    """
+    keys = ["platform", "topic"]
+    numbered = feedback.select(keys).distinct().withColumn("group", F.monotonically_increasing_id())
+    groups = checkpoint(numbered)
+    rows = feedback.select(*keys, level_array().alias("slices"), F.col(FINAL).alias("final"))
+    levels = (
+        join_summary(rows.withColumn("log_final", F.log1p("final")), groups, keys)
+        .select("group", "final", "log_final", F.posexplode_outer("slices").alias("at", "level"))
+        .withColumn("cell", F.col("group") * SLICE_COUNT + F.col("at"))
     )
-    return levels.withColumn("slice_no", F.col("at") + 1)
+    summary = summarize(levels)
+    named = summary.withColumn("group", F.expr(f"cell DIV {SLICE_COUNT}")).join(groups, "group")
+    slice_no = F.expr(f"int(cell % {SLICE_COUNT} + 1) AS slice_no")
+    return named.select(*keys, slice_no, *summary.drop("cell").columns)
 
 
 def growth_curve(feedback: DataFrame) -> DataFrame:
     """Per platform, topic and slice: the mean level, and the median share of the final level."""
-    means = (
-        _levels_by_age(feedback)
-        .groupBy(*_AGE_GROUP)
-        .agg(
+
+    def summarize(levels: DataFrame) -> DataFrame:
+        means = levels.groupBy("cell").agg(
             F.count_if(F.col("level") >= 0).alias("n_seen"),
             F.avg(replace_sentinel("level")).alias("mean_level"),
         )
-    )
-    shares = _levels_by_age(feedback.where(F.col(FINAL) > 0)).where(F.col("level") >= 0)
-    shares = shares.withColumn("share", F.col("level") / F.col(FINAL))
-    share_bin = F.floor(F.least("share", F.lit(2.0)) * _SHARE_BINS)
-    medians = median_by_bins(shares, _AGE_GROUP, "share", share_bin)
-    return means.join(medians.withColumnRenamed("median", "median_share"), _AGE_GROUP, "left")
+        shares = levels.where("level >= 0 AND final > 0").selectExpr("cell", "level / final AS share")
+        share_bin = F.floor(F.least("share", F.lit(2.0)) * _SHARE_BINS)
+        medians = median_by_bins(shares, ["cell"], "share", share_bin)
+        return means.join(medians.withColumnRenamed("median", "median_share"), "cell", "left")
+
+    return _per_age(feedback, summarize)
 
 
 def early_vs_final(feedback: DataFrame) -> DataFrame:
     """Per platform, topic and slice: the correlation of its log level with the final log level."""
-    known = _levels_by_age(feedback.where(F.col(FINAL) >= 0))
-    known = known.where((F.col("level") >= 0) & (F.col("slice_no") < SLICE_COUNT))
-    logs = known.withColumns({"x": F.log1p("level"), "y": F.log1p(FINAL)})
-    varies = (F.min("level") < F.max("level")) & (F.min(FINAL) < F.max(FINAL))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return logs.groupBy(*_AGE_GROUP).agg(
-        F.count("*").alias("n"), F.when(varies, pearson).alias("correlation")
-    )
+
+    def summarize(levels: DataFrame) -> DataFrame:
+        known = levels.where("level >= 0 AND final >= 0").withColumn("log_level", F.log1p("level"))
+        varies = F.expr("min(level) < max(level) AND min(final) < max(final)")
+        spread = F.stddev_pop("log_level") * F.stddev_pop("log_final")
+        pearson = F.when(varies, F.try_divide(F.covar_pop("log_level", "log_final"), spread))
+        return known.groupBy("cell").agg(F.count("*").alias("n"), pearson.alias("correlation"))
+
+    return _per_age(feedback, summarize).where(F.col("slice_no") < SLICE_COUNT)
 
 
 def milestones(feedback: DataFrame) -> DataFrame:
     """When each series was first seen, reached half and 90% of its final level, and grew fastest."""
-    series = merged_series(feedback).where(F.col(FINAL) > 0)
-    series = packed(series.withColumn("final_level", F.col(FINAL)))
-    series = series.withColumn("gains", F.transform("slices", lambda _, at: gain("slices", at)))
-    half = F.expr("final_level - final_level DIV 2")
-    ninety = F.expr("final_level - final_level DIV 10")
-    return series.select(
-        *SERIES_KEY,
-        "final_level",
-        first_slice_reaching("slices", 0).alias("first_seen"),
-        first_slice_reaching("slices", half).alias("half_slice"),
-        first_slice_reaching("slices", ninety).alias("ninety_slice"),
-        F.expr("int(array_position(gains, array_max(gains)))").alias("peak_slice"),
-        F.array_max("gains").alias("peak_gain"),
+    series = merged_series(feedback).where(F.col(FINAL) > 0).withColumn("final_level", F.col(FINAL))
+    # Every milestone lies at a slice with an observed level other than the one before it.
+    steps = (
+        packed(series)
+        .select("*", F.posexplode_outer("slices").alias("at", "level"))
+        .where("level >= 0 AND NOT level <=> get(slices, at - 1)")
+        .withColumns({"slice_no": F.col("at") + 1, "gain": gain("slices", "at")})
+    )
+
+    def first_within(one_in: int) -> Column:
+        return F.expr(f"min(slice_no) FILTER (WHERE level >= final_level - final_level DIV {one_in})")
+
+    return steps.groupBy(*SERIES_KEY, "final_level").agg(
+        F.min("slice_no").alias("first_seen"),
+        first_within(2).alias("half_slice"),
+        first_within(10).alias("ninety_slice"),
+        F.min_by("slice_no", F.struct(-F.col("gain"), "slice_no")).alias("peak_slice"),
+        F.max("gain").alias("peak_gain"),
     )
 
 

@@ -5,7 +5,7 @@ Null is a key like any other in all of them, as a missing topic or outlet is a g
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -63,6 +63,30 @@ def join_salted(
     return SaltedRows(rows, keys).join(table, how)
 
 
+def _keys_above(
+    rows: DataFrame, keys: Sequence[str], limit: int, size: Column | int = 1
+) -> DataFrame | None:
+    """The keys whose rows exceed ``limit`` and the ``_tasks`` that each needs, if there are any."""
+    tasks = F.ceil(F.sum(F.lit(size)) / limit).cast("int").alias("_tasks")
+    large = checkpoint(rows.groupBy(*keys).agg(tasks).where(F.col("_tasks") > 1))
+    if large.isEmpty():
+        return None
+    return F.broadcast(large) if fits_broadcast(large) else large
+
+
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int, size: Column | int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups whose ``size`` adds up to at most ``limit``, and those of larger groups.
+
+    The second is ``None`` if no group is larger.
+    """
+    large = _keys_above(rows, keys, limit, size)
+    if large is None:
+        return rows, None
+    return join_on(rows, large, keys, "left_anti"), join_on(rows, large, keys, "left_semi")
+
+
 class SaltedRows:
     """Rows whose hot keys have been found once, for any number of joins.
 
@@ -72,21 +96,18 @@ class SaltedRows:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows, self._keys, self._hot = rows, list(keys), None
-        salts = F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_salts")
-        hot = checkpoint(rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1))
-        if not hot.isEmpty():
-            self._hot = F.broadcast(hot) if fits_broadcast(hot) else hot
+        self._rows, self._keys = rows, list(keys)
+        self._hot = _keys_above(rows, keys, ROWS_PER_TASK)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
             return join_on(self._rows, table, self._keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        salted = self._with_salts(self._rows.withColumn("_salt", F.spark_partition_id()))
-        salted = salted.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
+        salts = F.coalesce("_tasks", F.lit(1))
+        salted = self._with_tasks(self._rows.withColumn("_salt", F.spark_partition_id()))
+        salted = salted.withColumn("_salt", F.col("_salt") % salts).drop("_tasks")
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        copies = self._with_salts(table).withColumn("_salt", every_salt).drop("_salts")
+        copies = self._with_tasks(table).withColumn("_salt", every_salt).drop("_tasks")
         return join_on(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
+    def _with_tasks(self, rows: DataFrame) -> DataFrame:
         return join_on(rows, self._hot, self._keys, "left")

@@ -78,7 +78,9 @@ def filter_value_range(rows: DataFrame, value: ColumnOrName, low: float, high: f
 def by_field(news: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """One row per item and text column, which are replaced by ``field`` and ``text``."""
     others = [name for name in news.columns if name not in fields]
-    return news.unpivot(others, list(fields), "field", "text")
+    # Unlike an unpivot, a generator lets Spark remember how the items were partitioned.
+    texts = (F.struct(F.lit(field).alias("field"), F.col(field).alias("text")) for field in fields)
+    return news.select(*others, F.inline(F.array(*texts)))
 
 
 def by_platform(news: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:

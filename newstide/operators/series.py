@@ -5,6 +5,7 @@ A series comes wide, with the columns ``ts1`` to ``ts144``, or packed, with one
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,18 +84,18 @@ def early_means(
 
 def period_means(feedback: DataFrame) -> DataFrame:
     """Each row's mean level in every one of its 48 hours and 2 days, by the rules of ``early_means``."""
-    periods = [
-        f"named_struct('horizon', '{horizon}', 'period', {period + 1}, 'width', {width})"
-        for horizon, width in (("hour", SLICES_PER_HOUR), ("day", SLICES_PER_DAY))
-        for period in range(SLICE_COUNT // width)
-    ]
-    rows = packed(feedback).select("*", F.expr(f"inline(array({', '.join(periods)}))"))
-    hour_mean, day_mean = (
-        mean_level([f"slices[(period - 1) * {width} + {at}]" for at in range(width)])
-        for width in (SLICES_PER_HOUR, SLICES_PER_DAY)
+    n_hours, n_days = SLICE_COUNT // SLICES_PER_HOUR, SLICE_COUNT // SLICES_PER_DAY
+    days = F.array(*(mean_level(day) for day in batched(SLICE_COLUMNS, SLICES_PER_DAY)))
+    hour = mean_level([f"slices[at * {SLICES_PER_HOUR} + {step}]" for step in range(SLICES_PER_HOUR)])
+    rows = packed(feedback.withColumn("days", days))
+    rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(n_hours + n_days - 1))))
+    is_hour, period = F.col("at") < n_hours, F.col("at") % n_hours
+    return rows.select(
+        *ROW_KEY,
+        F.when(is_hour, "hour").otherwise("day").alias("horizon"),
+        (period + 1).alias("period"),
+        F.when(is_hour, hour).otherwise(F.get("days", period)).alias("avg_popularity"),
     )
-    mean = F.when(F.col("width") == SLICES_PER_HOUR, hour_mean).otherwise(day_mean)
-    return rows.select(*ROW_KEY, "horizon", "period", mean.alias("avg_popularity"))
 
 
 def long_form(feedback: DataFrame, news: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def vocabulary_sketches(news: DataFrame, log_size: int = 14) -> DataFrame:
     month = F.substring_index(publish_day().cast("string"), "-", 2)
     uses = occurrences(with_date(news).withColumn("period", month), ["topic", "period"])
     return uses.groupBy("field", "topic", "period").agg(
-        F.count("*").alias("n_tokens"), F.hll_sketch_agg("word", log_size).alias("sketch")
+        F.count("*").alias("n_tokens"), F.hll_sketch_agg(F.xxhash64("word"), log_size).alias("sketch")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from newstide.functions.arrays import after
 from newstide.functions.text import word_set
-from newstide.operators.joins import join_summary
+from newstide.operators.joins import broadcast_if_small, join_on, join_summary
 from newstide.operators.selection import union_all
-from newstide.session import checkpoint
+from newstide.session import checkpoint, shuffle_tasks
 
 STRIP_WORDS = 48
 
@@ -44,7 +44,7 @@ def _strips(long_items: DataFrame, holders: DataFrame) -> DataFrame:
     start = F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(STRIP_WORDS)))
     strips = pruned.withColumn("start", start)
     strips = strips.withColumn("words", F.slice("words", F.col("start"), F.size("words")))
-    tasks = int(long_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(long_items.sparkSession)
     return strips.repartition(tasks, "text", "start").select("topic", "words", "weight")
 
 
@@ -88,40 +88,28 @@ def frequent_sets(
 ) -> DataFrame:
     """Sets of 2 to ``max_size`` words in at least ``min_items`` and 1/``one_in`` of a topic's baskets.
 
-    Sets grow by one word per level, for all topics at once. A working row holds a frequent set as
-    its ``prefix`` and the later ``words`` of a basket with that set. Only words that make the
-    prefix frequent again survive a level, so no infrequent set is ever extended.
+    Sets grow by one word per level, for all topics at once. A candidate is a frequent ``prefix``
+    and a later ``word`` of one basket. Two frequent candidates with the same prefix and basket
+    make one of the next level, so no infrequent set is ever extended.
     """
-    sizes = checkpoint(_topic_sizes(items))
-    working = items.select("topic", F.lit(None).cast("string").alias("prefix"), "words")
-    levels = []
+    sizes = broadcast_if_small(_topic_sizes(items))
+    numbered = items.withColumns({"basket": F.monotonically_increasing_id(), "prefix": F.lit("")})
+    candidates = numbered.select("topic", "basket", "prefix", F.explode("words").alias("word"))
+    key, levels = ["topic", "prefix", "word"], []
     for size in range(1, max_size + 1):
-        counts = (
-            working.select("topic", "prefix", F.explode("words").alias("word"))
-            .groupBy("topic", "prefix", "word")
-            .agg(F.count("*").alias("support"))
-            .where(F.col("support") >= min_items)
-        )
-        frequent = join_summary(counts, sizes, ["topic"])
-        frequent = checkpoint(frequent.where(F.col("support") * one_in >= F.col("topic_items")))
+        counts = candidates.groupBy(key).count().where(F.col("count") >= min_items)
+        frequent = checkpoint(join_on(counts, sizes, ["topic"]).where(f"count * {one_in} >= topic_items"))
         levels.append(frequent.withColumn("size", F.lit(size)))
         if size < max_size:
-            working = _extend(working, frequent)
+            candidates = _next_candidates(join_summary(candidates, frequent, key, "left_semi"))
     found = union_all(levels).where(F.col("size") > 1)
-    return found.select("topic", F.concat_ws(" ", "prefix", "word").alias("words"), "size", "support")
+    return found.selectExpr("topic", "prefix || word AS words", "size", "count AS support")
 
 
-def _extend(working: DataFrame, frequent: DataFrame) -> DataFrame:
-    # The support threshold limits a prefix's list to `one_in` times the mean basket size.
-    extensions = frequent.groupBy("topic", "prefix").agg(F.collect_list("word").alias("frequent"))
-    kept = join_summary(working.where(F.size("words") > 1), extensions, ["topic", "prefix"]).select(
-        "topic", "prefix", F.sort_array(F.array_intersect("frequent", "words")).alias("words")
-    )
-    grown = kept.select("*", F.posexplode_outer("words").alias("at", "word"))
-    return checkpoint(
-        grown.where(F.col("at") < F.size("words") - 1).select(
-            "topic",
-            F.concat_ws(" ", "prefix", "word").alias("prefix"),
-            after("words", "at").alias("words"),
-        )
+def _next_candidates(frequent: DataFrame) -> DataFrame:
+    endings = F.sort_array(F.collect_list("word")).alias("words")
+    siblings = frequent.groupBy("basket", "topic", "prefix").agg(endings).where(F.size("words") > 1)
+    firsts = checkpoint(siblings).select("*", F.posexplode("words").alias("at", "first"))
+    return firsts.withColumn("prefix", F.expr("prefix || first || ' '")).select(
+        "topic", "basket", "prefix", F.explode(after("words", "at")).alias("word")
     )

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from newstide.graph.communities import communities
 from newstide.graph.components import components
 from newstide.graph.pagerank import pagerank
-from newstide.graph.word_graph import WordGraph, strong_title_edges, title_edges
+from newstide.graph.word_graph import strong_title_edges, title_edges
 from newstide.jobs import layouts
 from newstide.operators import cooccurrence, word_sets
-from newstide.operators.word_counts import count_words, sort_within_group
+from newstide.operators.word_counts import lists_by
 from newstide.plans import sql_terms as sql
 from newstide.plans.inputs import news_texts
 from newstide.session import checkpoint, scratch_folder
@@ -20,7 +20,7 @@ from newstide.sources.tables import read_stop_words
 def cooccurrence_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the per-topic word counts, and publish the matrices of the top 100 words found there."""
     news, output = news_texts(spark, data_dir), output or scratch_folder(spark, "cooccurrence_matrices")
-    counts = sort_within_group(count_words(news, ["topic"]), ["topic"])
+    counts = lists_by(news, "topic")
     saved = Output(spark, f"{output}/word_counts").publish(
         lambda path: layouts.write_counts_by_topic(counts, path)
     )
@@ -121,12 +121,12 @@ WHERE topic IS NOT NULL AND n_both >= 2
 
 def word_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each title word is in its topic's co-occurrence graph."""
-    return pagerank(WordGraph.from_edges(word_graph_edges(spark, data_dir)))
+    return pagerank(word_graph_edges(spark, data_dir))
 
 
 def word_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Densely linked groups of title words, which suggest each topic's running stories."""
-    return communities(WordGraph.from_edges(word_graph_edges(spark, data_dir)))
+    return communities(word_graph_edges(spark, data_dir))
 
 
 def word_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,9 @@ CAST_COLUMNS_SQL = f"SELECT * FROM {sql.ACCEPTED_NEWS}"
 
 def scan_word_counts_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the per-topic word counts, and return them as a later job reloads them."""
-    counts = word_counts.count_words(inputs.news_texts(spark, data_dir), ["topic"])
-    blocks = word_counts.sort_within_group(counts, ["topic"])
+    lists = word_counts.lists_by(inputs.news_texts(spark, data_dir), "topic")
     target = Output(spark, output or scratch_folder(spark, "scan_word_counts_csv"))
-    saved = target.publish(lambda path: layouts.write_counts_by_topic(blocks, path))
+    saved = target.publish(lambda path: layouts.write_counts_by_topic(lists, path))
     return layouts.read_counts_by_topic(spark, saved)
 
 

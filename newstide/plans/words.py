@@ -9,7 +9,7 @@ from newstide.plans import sql_terms as sql
 from newstide.plans.inputs import news_texts
 from newstide.session import scratch_folder
 from newstide.sources.stored import Output
-from newstide.sources.tables import read_stop_words
+from newstide.sources.tables import read_stop_words, read_table
 
 
 def clean_and_tokenize_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +52,10 @@ def word_count_by_publish_time(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the ranked word counts of every exact publication time."""
-    keys = ["publish_date"]
-    blocks = word_counts.sort_within_group(word_counts.count_words(news_texts(spark, data_dir), keys), keys)
+    lists = word_counts.lists_by_time(read_table(spark, data_dir, "news"))
     target = Output(spark, output or scratch_folder(spark, "word_count_by_publish_time"))
-    target.publish(lambda path: layouts.write_counts_by_time(blocks, path))
-    return word_counts.rank_sorted(blocks, keys)
+    target.publish(lambda path: layouts.write_counts_by_time(lists, path))
+    return lists.ranked()
 
 
 WORD_COUNT_BY_PUBLISH_TIME_SQL = _ranked_counts_sql("publish_date", "publish_date")
@@ -64,11 +63,10 @@ WORD_COUNT_BY_PUBLISH_TIME_SQL = _ranked_counts_sql("publish_date", "publish_dat
 
 def word_count_by_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ranked word counts of every topic, for readers and for later jobs."""
-    keys = ["topic"]
-    blocks = word_counts.sort_within_group(word_counts.count_words(news_texts(spark, data_dir), keys), keys)
+    lists = word_counts.lists_by(news_texts(spark, data_dir), "topic")
     target = Output(spark, output or scratch_folder(spark, "word_count_by_topic"))
-    target.publish(lambda path: layouts.write_counts_by_topic(blocks, path))
-    return word_counts.rank_sorted(blocks, keys)
+    target.publish(lambda path: layouts.write_counts_by_topic(lists, path))
+    return lists.ranked()
 
 
 WORD_COUNT_BY_TOPIC_SQL = _ranked_counts_sql("topic", "topic")
@@ -76,9 +74,8 @@ WORD_COUNT_BY_TOPIC_SQL = _ranked_counts_sql("topic", "topic")
 
 def word_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked word counts of every calendar day."""
-    news, keys = news_texts(spark, data_dir).withColumn("day", publish_day()), ["day"]
-    blocks = word_counts.sort_within_group(word_counts.count_words(news, keys), keys)
-    return word_counts.rank_sorted(blocks, keys)
+    news = news_texts(spark, data_dir).withColumn("day", publish_day())
+    return word_counts.lists_by(news, "day").ranked()
 
 
 WORD_COUNT_BY_DAY_SQL = _ranked_counts_sql("publish_date::DATE", "day")

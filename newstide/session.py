@@ -2,17 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 RUNTIME_DEFAULTS = {
     # The JVM lower-cases Unicode as well, without the seconds that ICU needs to load its tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # HotSpot never compiles a longer method, so sums over many slices would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Texts and series compress well but take much work, so even small shuffles deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few thousand sketches fit in a task; the default starts sorting the input at 128 groups.
@@ -36,7 +43,9 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session each of ``RUNTIME_DEFAULTS`` that its owner has not set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    # Listing many small folders needs one task per core, not one per folder.
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    for key, value in (RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -65,3 +74,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size the optimizer knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins a table with itself
+    those estimates are squared again and again, until computing them stalls the job.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for work whose bytes understate its cost."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps at once, so that one's Spark jobs fill the cores another leaves idle.
+
+    If a step fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

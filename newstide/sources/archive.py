@@ -7,6 +7,8 @@ file. So a large file is written and read by many tasks. The readers accept both
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newstide.session import shuffle_tasks
+
 _RESTORED_PART = "/file=([^/]+)/[^/]+$"
 
 
@@ -21,8 +23,10 @@ def restore_feedback_files(lines: DataFrame, folder: str) -> str:
 
 
 def _restore(rows: DataFrame, position: str, text: str, folder: str) -> str:
-    ordered = rows.withColumnRenamed("file_path", "file").orderBy("file", position)
-    ordered.select("file", text).write.partitionBy("file").text(folder)
+    order = ["file", position]
+    rows = rows.withColumnRenamed("file_path", "file")
+    parts = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order)
+    parts.sortWithinPartitions(order).select("file", text).write.partitionBy("file").text(folder)
     return folder
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Quotes are doubled, backslashes are ordinary, and white space is part of the value. A fixed
+# Quotes are doubled, backslashes and NUL are ordinary, and white space is part of the value. A fixed
 # line separator keeps the parser from rewriting carriage returns inside quoted values.
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -135,12 +135,7 @@ class StoredTable(VersionedFolder):
 
     def _write(self, base: Commit, rows: DataFrame) -> list[str]:
         part, rows = self._new_part(base), rows.to(self.schema)
-        if not self.partition_by:
-            rows.write.parquet(f"{self.path}/{part}")
-            return [part]
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{part}")
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{part}")
         return self._folder.find("/".join([part, *(f"{name}=*" for name in self.partition_by)]))
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:

@@ -10,6 +10,9 @@ ROW_GROUP_BYTES = 128 << 20
 WORTH_SPREADING_BYTES = 1 << 18
 MAX_STOP_WORDS = 100_000
 
+# Hashing a unique id deals rows out evenly, and spares the sort that dealing them in turn needs.
+_ROW_IDS = {"news": ["id_link"], "news_csv": ["record_id"], "feedback_csv": ["line_id"]}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     cores = spark.sparkContext.defaultParallelism
     if spread and len(table.inputFiles()) < cores:
         if WORTH_SPREADING_BYTES < Folder(spark, path).size() < cores * ROW_GROUP_BYTES // 2:
-            return table.repartition(cores)
+            return table.repartition(cores, *_ROW_IDS.get(name, []))
     return table
 
 

@@ -1,7 +1,9 @@
 """Comparing results with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values decide first, so that rounding noise can't reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from newstide.graph import communities
-from newstide.operators import joins
+from newstide.graph import word_graph
+from newstide.operators import joins, word_counts
 
 _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -37,5 +37,6 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     with settings(spark, _SETTINGS), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(joins, "ROWS_PER_TASK", 5)
-        patch.setattr(communities, "LINKS_PER_TASK", 200)
+        patch.setattr(word_counts, "TEXT_BYTES_PER_ROW", 300)
+        patch.setattr(word_graph, "EDGES_PER_TASK", 20)
         yield
