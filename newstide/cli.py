@@ -11,12 +11,36 @@ from newstide.functions.normalization import english_stop_words
 from newstide.jobs import early_popularity, exploration, main_batch
 from newstide.jobs.ingest import FeedbackIngest, NewsIngest
 from newstide.operators.bag_of_words import FEATURE_TOPIC
+from newstide.operators.cooccurrence import title_vocabulary
 from newstide.operators.selection import STUDY_PERIOD, Period
 from newstide.operators.word_counts import TOP_WORDS
 from newstide.plans.catalog import catalog
 from newstide.schemas import PLATFORMS, SLICES_PER_DAY, SLICES_PER_HOUR
 from newstide.session import build_session
-from newstide.sources.tables import read_stop_words
+from newstide.sources.streams import read_inbox
+from newstide.sources.tables import read_stop_words, read_table
+from newstide.streaming.feed import DeliveredCooccurrence, NewsUpsert, RevisedTopicSentiment
+from newstide.streaming.news import PublishingBursts, SlidingVolumeAndSentiment, TopicWordCounts
+from newstide.streaming.readings import (
+    CollectionMonitor,
+    FirstHourPopularity,
+    LatestPopularity,
+    PopularityAlerts,
+)
+
+# Each streaming job, with the tables whose new rows it reads.
+STREAM_JOBS = {
+    "word-counts": (TopicWordCounts, ["news"]),
+    "volume": (SlidingVolumeAndSentiment, ["news"]),
+    "bursts": (PublishingBursts, ["news"]),
+    "news-upsert": (NewsUpsert, ["news_feed"]),
+    "cooccurrence": (DeliveredCooccurrence, ["news_feed"]),
+    "sentiment": (RevisedTopicSentiment, ["news_feed"]),
+    "latest-popularity": (LatestPopularity, ["feedback_readings"]),
+    "collection": (CollectionMonitor, ["feedback_readings"]),
+    "alerts": (PopularityAlerts, ["feedback_readings"]),
+    "first-hour": (FirstHourPopularity, ["news", "feedback_readings"]),
+}
 
 
 def _batch(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -49,6 +73,20 @@ def _ingest_feedback(spark: SparkSession, given: argparse.Namespace) -> DataFram
     return FeedbackIngest(spark, given.output).load(given.input)
 
 
+def _stream(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    job_class, tables = STREAM_JOBS[given.job]
+    fixed_inputs = []
+    if job_class in (NewsUpsert, PopularityAlerts, DeliveredCooccurrence):
+        if given.tables is None:
+            raise SystemExit(f"{given.job} needs --tables, the folder with the news archive")
+        news = read_table(spark, given.tables, "news")
+        fixed_inputs = [title_vocabulary(news) if job_class is DeliveredCooccurrence else news]
+    job = job_class(spark, given.output, *fixed_inputs)
+    streams = (read_inbox(spark, f"{given.inbox}/{table}", table) for table in tables)
+    job.start(*streams, every=given.every).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     query = catalog()[given.name]
     result = query.run(spark, given.tables, *([given.output] if query.writes_files else []))
@@ -89,6 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     news.add_argument("--pattern", default="*", help="glob for the file names")
     job("ingest-feedback", _ingest_feedback, "load new feedback files into a typed table")
 
+    stream = commands.add_parser("stream", help="run a streaming job on arriving Parquet files")
+    stream.add_argument("job", choices=list(STREAM_JOBS))
+    stream.add_argument("inbox", help="folder with a subfolder for each table that the job reads")
+    stream.add_argument("output", help="folder for the job's tables and progress; reuse it to resume")
+    stream.add_argument("--tables", help="folder with news.parquet, for jobs that need the archive")
+    stream.add_argument("--every", help="such as '1 minute'; without it the job stops when caught up")
+    stream.set_defaults(run=_stream)
+
     query = commands.add_parser("query", help="run a ready-made query on the Parquet tables")
     query.add_argument("name", choices=list(catalog()), metavar="name", help="see the list command")
     query.add_argument("tables", help="folder of the Parquet tables")

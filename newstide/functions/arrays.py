@@ -18,6 +18,12 @@ def string_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def is_among(column: str, values: Iterable[str]) -> Column:
+    """``isin`` for a long list of texts, built with one call to the JVM instead of one per text."""
+    listed = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, even where ``body`` uses it for every array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

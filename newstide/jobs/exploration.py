@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 
 from newstide.functions.normalization import EXTRA_STOP_WORDS
 from newstide.jobs.deliveries import Deliveries
-from newstide.operators.bag_of_words import (
-    FEATURE_TOPIC,
-    TERM_PREFIX,
-    document_term_matrix,
-    feature_cells,
-)
+from newstide.operators.bag_of_words import FEATURE_TOPIC, TERM_PREFIX, feature_table
 from newstide.operators.popularity import box_by_hour, box_by_weekday
 from newstide.operators.selection import STUDY_PERIOD, Period, union_all
 from newstide.operators.trend import volume_trend
 from newstide.operators.volume import count_by_topic, count_by_topic_day
-from newstide.session import checkpoint, side_by_side
+from newstide.session import side_by_side
 from newstide.sources.stored import Output
 
 
@@ -45,7 +40,7 @@ def analyses(stop_words: Collection[str], period: Period, topic: str) -> list[An
         return count_by_topic_day(news, period)
 
     def features(news: DataFrame) -> DataFrame:
-        return document_term_matrix(checkpoint(feature_cells(news, dropped, topic)))
+        return feature_table(news, dropped, topic).wide()
 
     return [
         Analysis("popularity_box_by_hour", box_by_hour, "median"),

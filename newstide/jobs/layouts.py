@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from newstide.operators.word_counts import WordLists
 from newstide.schemas import TEXT_FIELDS
-from newstide.session import checkpoint
 from newstide.sources.csv_files import read_csv, write_csv
 
 HORIZONS = ("hour", "day")
@@ -19,9 +18,8 @@ def _write_per_field(rows: DataFrame, path: str, **options) -> None:
 
 
 def write_total_counts(positioned: DataFrame, path: str) -> None:
-    """One folder per field, in position order, with the position as an unnamed first column."""
-    ordered = checkpoint(positioned.orderBy("position"))
-    _write_per_field(ordered.withColumnRenamed("position", ""), path, empty="")
+    """A ``sort_by_count`` result as one folder per field, with the position as an unnamed column."""
+    _write_per_field(positioned.withColumnRenamed("position", ""), path, empty="")
 
 
 def read_total_counts(spark: SparkSession, path: str) -> DataFrame:

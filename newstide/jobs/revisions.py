@@ -1,12 +1,11 @@
 """Keeping the news table, and results derived from it, current under a feed of changes."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.arrays import string_array
+from newstide.functions.arrays import is_among
 from newstide.functions.times import publish_day
 from newstide.operators.joins import broadcast_if_small
 from newstide.operators.merging import adding, current_versions
@@ -133,11 +132,9 @@ class DailySummary(DerivedTable):
         # These name the table's partitions: one value per calendar day, whatever the data's size.
         touched = with_date(changes).select(publish_day().cast("string")).distinct()
         days = sorted(day for (day,) in touched.collect())
-        dates = string_array(days).cast("array<date>")
-        # The bounds reach the scan, which skips the files that lie wholly outside them.
-        in_bounds = (F.col("publish_date") >= F.array_min(dates).cast("timestamp_ntz")) & (
-            F.col("publish_date") < F.array_max(dates).cast("timestamp_ntz") + timedelta(days=1)
-        )
-        items = self.news.read(version).where(in_bounds & F.array_contains(dates, publish_day()))
+        items = self.news.read(version).where(is_among("date(publish_date)", days))
+        if days:
+            # The bounds reach the scan, which skips the files that lie wholly outside them.
+            items = items.where(F.col("publish_date").between(days[0], f"{days[-1]} 23:59:59.999999"))
         rows = self._summarize(items, refreshed=True)
         self.table.replace_partitions(rows, [f"day={day}" for day in days], news_version=version)

@@ -1,6 +1,7 @@
 """Typical growth shapes of popularity, such as a quick flash or a slow burn, found by k-means."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from newstide.operators.series import SERIES_KEY, merged_series
 from newstide.schemas import SLICE_COLUMNS, SLICES_PER_HOUR
-from newstide.session import checkpoint
+from newstide.session import checkpoint, side_by_side
 
 HOUR_ENDS = SLICE_COLUMNS[SLICES_PER_HOUR - 1 :: SLICES_PER_HOUR]
 
@@ -31,14 +32,19 @@ def shapes(feedback: DataFrame, min_final: int = 10) -> DataFrame:
     return series.selectExpr(*SERIES_KEY, f"array({shares}) AS shape")
 
 
-def cluster_shapes(series: DataFrame, k: int = 4, seed: int = 1) -> Clusters:
-    """Group ``shapes`` into at most ``k`` clusters, and measure each one's distance to its mean."""
+def cluster_shapes(series: DataFrame, k: int = 4, attempts: int = 4) -> Clusters:
+    """Group ``shapes`` into at most ``k`` clusters, and measure each one's distance to its mean.
+
+    K-means can settle on a poor grouping, so the tightest of several ``attempts`` is kept.
+    """
     series = checkpoint(series).withColumn("features", array_to_vector(F.col("shape")))
     if series.isEmpty():
         assigned = series.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster")
-        assigned = k_means.fit(series).transform(series)
+        options = {"k": k, "maxIter": 100, "tol": 2e-3, "predictionCol": "cluster"}
+        fits = [partial(KMeans(seed=seed, **options).fit, series) for seed in range(attempts)]
+        models = side_by_side(series.sparkSession, fits)
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(series)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_shape")
     means = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("n_series"), mean))
     squares = F.zip_with("shape", "mean_shape", lambda own, usual: (own - usual) * (own - usual))

@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 
 from newstide.functions.arrays import dense
-from newstide.operators.bag_of_words import sparse_rows, term_list
-from newstide.session import checkpoint
+from newstide.operators.bag_of_words import FeatureTable
 
 # Up to this width the matrix's square has at most 32 MiB.
 MAX_SQUARED_WIDTH = 2_048
@@ -46,12 +45,11 @@ def strongest_directions(rows: DataFrame, width: int, k: int) -> Directions:
     return Directions(np.sqrt(squares[kept]), axes[:, kept])
 
 
-def term_components(cells: DataFrame, k: int = 10) -> DataFrame:
-    """Each term's ``loading`` on the ``k`` strongest directions of a feature table's cells."""
-    terms = term_list(cells)
-    rows = checkpoint(sparse_rows(cells, terms).select("entries"))
-    found = strongest_directions(rows, len(terms), k)
-    loadings = pd.DataFrame(
+def term_components(table: FeatureTable, k: int = 10) -> DataFrame:
+    """Each term's ``loading`` on the ``k`` strongest directions of a feature table."""
+    terms = table.terms
+    found = strongest_directions(table.sparse_rows(), len(terms), k)
+    loadings = pa.table(
         {
             "component": np.repeat(np.arange(1, len(found.values) + 1), len(terms)),
             "term": terms * len(found.values),
@@ -60,4 +58,4 @@ def term_components(cells: DataFrame, k: int = 10) -> DataFrame:
         }
     )
     schema = "component int, term string, singular_value double, loading double"
-    return cells.sparkSession.createDataFrame(loadings, schema)
+    return table.items.sparkSession.createDataFrame(loadings, schema)

@@ -4,15 +4,16 @@ A bag is an array of (term, tf) structs sorted by term. Counting terms and attac
 metadata therefore need no shuffle, and items stay apart even where their ids repeat.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.arrays import dense, element_counts, string_array
-from newstide.functions.normalization import MIN_TERM_LENGTH, terms
+from newstide.functions import normalization
+from newstide.functions.arrays import dense, element_counts, is_among, string_array
 from newstide.operators.joins import join_summary
-from newstide.operators.ordering import number_rows, top_rows
+from newstide.operators.ordering import number_blocks, number_rows, sort_into_blocks, top_rows
 from newstide.operators.selection import filter_topic
 from newstide.session import checkpoint
 
@@ -29,10 +30,10 @@ def with_bags(
     news: DataFrame,
     stop_words: Iterable[str],
     field: str = "headline",
-    min_length: int = MIN_TERM_LENGTH,
+    min_length: int = normalization.MIN_TERM_LENGTH,
 ) -> DataFrame:
     """Add each item's ``bag``, which is empty for a null text."""
-    counted = element_counts(terms(field, stop_words, min_length))
+    counted = element_counts(normalization.terms(field, stop_words, min_length))
     return news.withColumn("bag", counted.cast("array<struct<term:string,tf:bigint>>"))
 
 
@@ -49,22 +50,25 @@ def document_term_counts(bags: DataFrame) -> DataFrame:
     return cells.where(F.col("term").isNotNull())
 
 
-def frequent_terms(bags: DataFrame, one_in: int = SPARSITY) -> DataFrame:
-    """Each topic's terms that more than 1/``one_in`` of its items hold. Empty items count too."""
-    sizes = bags.groupBy("topic").agg(F.count("*").alias("n_docs"))
-    usage = (
+def _term_usage(bags: DataFrame) -> DataFrame:
+    return (
         bags.select("topic", F.inline_outer("bag"))
         .groupBy("topic", "term")
         .agg(F.count("term").alias("doc_freq"), F.sum("tf").alias("occurrences"))
     )
-    return join_summary(usage, sizes, ["topic"]).where(F.col("doc_freq") * one_in > F.col("n_docs"))
+
+
+def frequent_terms(bags: DataFrame, one_in: int = SPARSITY) -> DataFrame:
+    """Each topic's terms that more than 1/``one_in`` of its items hold. Empty items count too."""
+    sizes = bags.groupBy("topic").agg(F.count("*").alias("n_docs"))
+    return join_summary(_term_usage(bags), sizes, ["topic"]).where(f"doc_freq * {one_in} > n_docs")
 
 
 def prune_sparse_terms(bags: DataFrame, one_in: int = SPARSITY) -> DataFrame:
-    """One row per item and frequent term, with ``tf``. Items left without a term drop out."""
+    """The cells (id_link, topic, term, tf) of the terms that are frequent in the item's topic."""
+    bags = checkpoint(bags.select("id_link", "topic", "bag"))
     kept = frequent_terms(bags, one_in).select("topic", "term")
-    cells = bags.select("*", F.inline_outer("bag")).drop("bag")
-    return join_summary(cells, kept, ["topic", "term"], "left_semi")
+    return join_summary(bags.select("id_link", "topic", F.inline("bag")), kept, kept.columns, "left_semi")
 
 
 def drop_empty_documents(cells: DataFrame) -> DataFrame:
@@ -72,54 +76,80 @@ def drop_empty_documents(cells: DataFrame) -> DataFrame:
     return cells.groupBy("id_link").agg(F.sum("tf").alias("total"))
 
 
-def chronological_index(news: DataFrame, tie_breakers: Sequence[str] = ("id_link",)) -> DataFrame:
+def join_doc_metadata(features: DataFrame, news: DataFrame) -> DataFrame:
+    """Attach publication time and both sentiments to feature rows that know only their item's id."""
+    return features.join(news.select(*METADATA), "id_link")
+
+
+def _publication_order() -> list[Column]:
+    return [F.asc_nulls_last("publish_date"), F.asc("id_link")]
+
+
+def chronological_index(news: DataFrame) -> DataFrame:
     """Add ``seq``, which numbers each topic's items from 1 in publication order, undated ones last."""
-    return number_rows(news, ["topic"], [F.asc_nulls_last("publish_date"), *tie_breakers], "seq")
+    return number_rows(news, ["topic"], _publication_order(), "seq")
 
 
-def feature_cells(
-    news: DataFrame,
-    stop_words: Iterable[str],
-    topic: str = FEATURE_TOPIC,
-    field: str = "headline",
-    one_in: int = SPARSITY,
-) -> DataFrame:
-    """The non-zero cells of one topic's feature table, with each item's ``seq`` and metadata."""
-    bags = with_bags(filter_topic(news, topic), stop_words, field)
-    # The input partition breaks ties, so that many copies of one item can span several blocks.
-    bags = checkpoint(bags.select("topic", *METADATA, "bag", F.spark_partition_id().alias("origin")))
-    cells = prune_sparse_terms(chronological_index(bags, ["id_link", "origin"]), one_in)
-    return cells.select("id_link", "seq", "term", "tf", *METADATA[1:])
+@dataclass(frozen=True)
+class FeatureTable:
+    """One topic's sorted feature ``terms``, and its ``items`` in ``seq`` order with metadata and bag.
+
+    Each form of the table leaves out the items that hold none of the terms, and needs no shuffle.
+    """
+
+    terms: list[str]
+    items: DataFrame
 
+    def cells(self) -> DataFrame:
+        """One row per item and term that it holds."""
+        listed = self.items.select("id_link", "seq", F.inline("bag"), *METADATA[1:])
+        return listed.where(is_among("term", self.terms))
 
-def term_list(cells: DataFrame) -> list[str]:
-    """The sorted terms of a feature table, provided they are few enough to be its columns."""
-    found = cells.select("term").distinct().take(MAX_TERM_COLUMNS + 1)
-    if len(found) > MAX_TERM_COLUMNS:
-        raise ValueError(f"more than {MAX_TERM_COLUMNS} terms: prune harder or use the long form")
-    return sorted(row.term for row in found)
+    def sparse_rows(self) -> DataFrame:
+        """One row per item with ``entries``: each term's place ``at`` in ``terms``, and its ``value``."""
+        terms = string_array(self.terms)
 
+        def entry(cell: Column) -> Column:
+            place = F.array_position(terms, cell["term"]).cast("int") - 1
+            return F.struct(place.alias("at"), cell["tf"].alias("value"))
 
-def sparse_rows(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per item with its ``entries``: each term's place in ``columns``, and its frequency."""
-    listed = F.posexplode(string_array(columns)).alias("at", "term")
-    placed = cells.join(F.broadcast(cells.sparkSession.range(1).select(listed)), "term")
-    entries = F.sort_array(F.collect_list(F.struct("at", F.col("tf").alias("value"))))
-    return placed.groupBy("seq", *METADATA).agg(entries.alias("entries"))
+        entries = F.filter(F.transform("bag", entry), lambda placed: placed["at"] >= 0)
+        holders = self.items.where(F.exists("bag.term", lambda term: F.array_contains(terms, term)))
+        return holders.select("seq", *METADATA, entries.alias("entries"))
 
+    def vectors(self) -> DataFrame:
+        """One row per item with ``counts``, its zero-filled frequencies of all terms."""
+        return self.sparse_rows().withColumn("counts", dense("entries", len(self.terms))).drop("entries")
 
-def count_vectors(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The items in ``seq`` order with ``counts``, their zero-filled frequencies of ``columns``."""
-    rows = sparse_rows(cells, columns).orderBy("seq")
-    return rows.withColumn("counts", dense("entries", len(columns))).drop("entries")
+    def wide(self) -> DataFrame:
+        """One row per item with a zero-filled column per term."""
+        counts = (f"counts[{at}]" for at in range(len(self.terms)))
+        columns = self.vectors().selectExpr("seq", *METADATA, *counts)
+        return columns.toDF("seq", *METADATA, *term_column_names(self.terms))
 
 
-def document_term_matrix(cells: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The wide feature table in ``seq`` order: the metadata, then a zero-filled column per term."""
-    columns = term_list(cells) if columns is None else list(columns)
-    counts = (f"counts[{at}]" for at in range(len(columns)))
-    wide = count_vectors(cells, columns).selectExpr("seq", *METADATA, *counts)
-    return wide.toDF("seq", *METADATA, *term_column_names(columns))
+def feature_table(
+    news: DataFrame,
+    stop_words: Iterable[str],
+    topic: str = FEATURE_TOPIC,
+    field: str = "headline",
+    one_in: int = SPARSITY,
+) -> FeatureTable:
+    """The features of one topic: the terms that more than 1/``one_in`` of its items hold.
+
+    There are fewer of those than ``one_in`` times the mean size of a bag, however many items there are.
+    """
+    # The input partition breaks ties, so that many copies of one item can span several blocks.
+    origin = F.spark_partition_id().alias("origin")
+    texts = filter_topic(news, topic).select("topic", *METADATA, field, origin)
+    blocks = sort_into_blocks(texts, [*_publication_order(), "origin"])
+    numbered = number_blocks(blocks, ["topic"], "seq", fixed_groups=True)
+    items = checkpoint(with_bags(numbered, stop_words, field).drop(field, "origin"))
+    kept = _term_usage(items).where(F.col("doc_freq") * one_in > items.count())
+    terms = [row.term for row in kept.orderBy("term").take(MAX_TERM_COLUMNS + 1)]
+    if len(terms) > MAX_TERM_COLUMNS:
+        raise ValueError(f"more than {MAX_TERM_COLUMNS} terms: prune harder or use prune_sparse_terms")
+    return FeatureTable(terms, items)
 
 
 def term_column_names(columns: Iterable[str]) -> list[str]:

@@ -14,7 +14,7 @@ from newstide.functions.arrays import after
 from newstide.functions.text import clean_text, tokenize
 from newstide.operators.joins import join_summary
 from newstide.operators.selection import by_field, with_topic
-from newstide.operators.word_counts import TOP_WORDS, count_words_and_items, top_words
+from newstide.operators.word_counts import TOP_WORDS, count_words, count_words_and_items, top_words
 from newstide.session import checkpoint
 
 GROUP = ["field", "topic"]
@@ -25,6 +25,10 @@ def vocabulary(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     return checkpoint(top_words(with_topic(counts), k))
 
 
+def title_vocabulary(news: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    return vocabulary(count_words(news, ["topic"], ["title"]), k)
+
+
 def distinct_topics(vocabularies: DataFrame) -> DataFrame:
     """The topics that have a vocabulary, and so get a matrix."""
     return vocabularies.select("topic").distinct()

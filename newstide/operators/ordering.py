@@ -26,12 +26,19 @@ def sort_into_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFram
     return checkpoint(rows.orderBy(*order).withColumns(positions))
 
 
-def number_blocks(blocks: DataFrame, keys: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number each group of a ``sort_into_blocks`` result whose order begins with ``keys``."""
+def number_blocks(
+    blocks: DataFrame, keys: Sequence[str], name: str, start: int = 1, fixed_groups: bool = False
+) -> DataFrame:
+    """Number each group of a ``sort_into_blocks`` result whose order begins with ``keys``.
+
+    There is one correction per group and block. With ``fixed_groups``, whose number doesn't depend
+    on the data, they are always few enough to broadcast, and so the rows stay in order.
+    """
     runs = blocks.groupBy(*keys, BLOCK).agg(F.min(ROW).alias("_first"), F.count("*").alias("_size"))
     earlier = F.sum("_size").over(Window.partitionBy(*keys).orderBy(BLOCK)) - F.col("_size")
     shifts = runs.select(*keys, BLOCK, (start + earlier - F.col("_first")).alias("_shift"))
-    numbered = join_on(blocks, broadcast_if_small(shifts), [*keys, BLOCK])
+    shifts = F.broadcast(shifts) if fixed_groups else broadcast_if_small(shifts)
+    numbered = join_on(blocks, shifts, [*keys, BLOCK])
     return numbered.withColumn(name, F.col(ROW) + F.col("_shift")).drop(BLOCK, ROW, "_shift")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.levels import log_popularity
@@ -12,9 +12,11 @@ from newstide.operators.joins import join_summary
 from newstide.operators.ordering import running_totals, top_rows
 from newstide.operators.quantiles import (
     FENCE_TOLERANCE,
+    QUARTILES,
     bounded_histogram,
-    boxes,
     cumulative_histogram,
+    fences,
+    quartiles,
 )
 from newstide.operators.selection import (
     filter_known_popularity,
@@ -55,20 +57,19 @@ def box_statistics(rows: DataFrame, keys: Sequence[str], limits: Limits = LOG_LI
     if limits is not None:
         rows = filter_value_range(rows, value, *limits)
     if limits is not None and limits[1] <= _SMALL_HISTOGRAM_LOG:
-        histogram = checkpoint(bounded_histogram(rows, keys, "popularity"))
+        histogram = bounded_histogram(rows, keys, "popularity")
+        boxed = histogram.select("*", *quartiles(value, Window.partitionBy(*keys)))
     else:
         histogram = cumulative_histogram(rows, keys, "popularity")
-    inside = value.between(F.col("fence_lo") - FENCE_TOLERANCE, F.col("fence_hi") + FENCE_TOLERANCE)
-    return (
-        join_summary(histogram, boxes(histogram, keys, value), keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n"),
-            F.min(F.when(inside, value)).alias("whisker_lo"),
-            *(F.min(quartile).alias(quartile) for quartile in ("q1", "median", "q3")),
-            F.max(F.when(inside, value)).alias("whisker_hi"),
-            F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
-        )
+        boxed = join_summary(histogram, histogram.groupBy(*keys).agg(*quartiles(value)), keys)
+    low, high = fences()
+    inside = value.between(low - FENCE_TOLERANCE, high + FENCE_TOLERANCE)
+    return boxed.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.min(F.when(inside, value)).alias("whisker_lo"),
+        *(F.min(name).alias(name) for name in QUARTILES),
+        F.max(F.when(inside, value)).alias("whisker_hi"),
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
     )
 
 
@@ -93,8 +94,9 @@ def outlier_items(news: DataFrame) -> DataFrame:
     """Items above the upper fence of log popularity for their platform, topic and hour."""
     group = ["platform", "topic", "hour"]
     rows = filter_positive_popularity(with_date(news).withColumn("hour", publish_hour()))
-    fences = boxes(cumulative_histogram(rows, group, "popularity"), group, log_popularity())
-    fenced = join_summary(rows, fences.select(*group, F.col("fence_hi").alias("fence")), group)
+    boxes = cumulative_histogram(rows, group, "popularity").groupBy(group).agg(*quartiles(log_popularity()))
+    _, upper_fence = fences()
+    fenced = join_summary(rows, boxes.select(*group, upper_fence.alias("fence")), group)
     outliers = fenced.where(log_popularity() - F.col("fence") > FENCE_TOLERANCE)
     return outliers.select("id_link", *group, "popularity", "fence")
 

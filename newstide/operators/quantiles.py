@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newstide.functions.arrays import ColumnOrName, as_column
 from newstide.operators.joins import join_summary
 from newstide.operators.ordering import running_totals
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
@@ -28,23 +29,26 @@ def bounded_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     )
 
 
-def quantile(value: ColumnOrName, p: float) -> Column:
+def quantile(value: ColumnOrName, p: float, window: WindowSpec | None = None) -> Column:
     """Aggregate a group's histogram rows to the linear interpolation at position ``p(n-1)``."""
-    position = p * (F.col("n_total") - 1)
-    below = F.min(F.when(F.col("n_so_far") > F.floor(position), as_column(value)))
-    above = F.min(F.when(F.col("n_so_far") > F.ceil(position), as_column(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
-
-
-def boxes(histogram: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """Each group's quartiles, and Tukey's fences beyond which a value is an outlier."""
-    quartiles = histogram.groupBy(*keys).agg(
-        quantile(value, 0.25).alias("q1"),
-        quantile(value, 0.5).alias("median"),
-        quantile(value, 0.75).alias("q3"),
-    )
+
+    def least(values: Column) -> Column:
+        return F.min(values) if window is None else F.min(values).over(window)
+
+    position = f"{p}D * (n_total - 1)"
+    below = least(F.when(F.expr(f"n_so_far > floor({position})"), as_column(value)))
+    above = least(F.when(F.expr(f"n_so_far > ceil({position})"), as_column(value)))
+    return below + (above - below) * least(F.expr(f"{position} % 1"))
+
+
+def quartiles(value: ColumnOrName, window: WindowSpec | None = None) -> list[Column]:
+    return [quantile(value, p, window).alias(name) for name, p in QUARTILES.items()]
+
+
+def fences() -> tuple[Column, Column]:
+    """From the ``quartiles``, Tukey's lower and upper fence, beyond which a value is an outlier."""
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-    return quartiles.withColumns({"fence_lo": F.col("q1") - reach, "fence_hi": F.col("q3") + reach})
+    return F.col("q1") - reach, F.col("q3") + reach
 
 
 def median_by_bins(rows: DataFrame, keys: Sequence[str], value: str, bin_of: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.arrays import element_counts
@@ -102,9 +102,10 @@ def sort_within_group(counts: DataFrame, keys: Sequence[str] = ()) -> WordLists:
 
 
 def sort_by_count(counts: DataFrame) -> DataFrame:
-    """Give overall counts their ``position`` in the field's list, from 0 for the most frequent."""
-    ranked = sort_within_group(counts).ranked()
-    return ranked.select("field", (F.col("rank") - 1).alias("position"), "word", "count")
+    """Sort overall counts, and give each its ``position`` in the field's list, counted from 0."""
+    blocks = sort_within_group(counts).blocks
+    numbered = number_blocks(blocks, ["field"], "position", start=0, fixed_groups=True)
+    return numbered.select("field", "position", "word", "count")
 
 
 def lists_by(news: DataFrame, key: str) -> WordLists:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newstide.functions.normalization import normalize
 from newstide.operators import bag_of_words
 from newstide.plans import sql_terms as sql
-from newstide.plans.inputs import feature_cells, feature_stop_words, headline_bags, news_texts
+from newstide.plans.inputs import feature_stop_words, feature_table, headline_bags, news_texts
 from newstide.session import scratch_folder
 from newstide.sources.stored import Output
 from newstide.sources.tables import read_table
@@ -59,10 +59,10 @@ FROM news
 
 def bag_of_words_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the wide feature table of the economy headlines, and return its non-zero cells."""
-    cells = feature_cells(spark, data_dir)
+    table = feature_table(spark, data_dir)
     target = Output(spark, output or scratch_folder(spark, "bag_of_words_features"))
-    target.publish(bag_of_words.document_term_matrix(cells).write.parquet)
-    return cells
+    target.publish(table.wide().write.parquet)
+    return table.cells()
 
 
 BAG_OF_WORDS_FEATURES_SQL = f"""

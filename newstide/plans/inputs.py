@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newstide.functions.normalization import EXTRA_STOP_WORDS
 from newstide.operators import bag_of_words
-from newstide.session import checkpoint
 from newstide.sources import feedback_files
 from newstide.sources.archive import restore_feedback_files, restore_news_files
 from newstide.sources.stored import Output
@@ -26,9 +25,9 @@ def headline_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return bag_of_words.with_bags(news_texts(spark, data_dir), feature_stop_words(spark, data_dir))
 
 
-def feature_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop_words = feature_stop_words(spark, data_dir)
-    return checkpoint(bag_of_words.feature_cells(news_texts(spark, data_dir), stop_words))
+def feature_table(spark: SparkSession, data_dir: str) -> bag_of_words.FeatureTable:
+    news = read_table(spark, data_dir, "news")
+    return bag_of_words.feature_table(news, feature_stop_words(spark, data_dir))
 
 
 def delivered_series(spark: SparkSession, data_dir: str) -> DataFrame:

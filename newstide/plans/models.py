@@ -12,7 +12,7 @@ from newstide.models.volume_forecast import forecast_volume
 from newstide.operators.ordering import top_rows
 from newstide.operators.selection import with_date
 from newstide.operators.word_counts import TOP_WORDS, most_frequent_first, occurrences
-from newstide.plans.inputs import feature_cells, headline_bags, news_texts
+from newstide.plans.inputs import feature_table, headline_bags, news_texts
 from newstide.session import checkpoint, scratch_folder
 from newstide.sources.stored import Output
 from newstide.sources.tables import read_table
@@ -76,7 +76,7 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_term_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest latent directions of the bag-of-words feature table."""
-    return term_components(feature_cells(spark, data_dir))
+    return term_components(feature_table(spark, data_dir))
 
 
 def discover_headline_themes(

@@ -110,7 +110,8 @@ def whole_number(text: str) -> str:
 
 
 def _decimal_number(text: str) -> str:
-    return f"(CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN {finite(f'try_cast({text} AS DOUBLE)')} END)"
+    value = finite(f"try_cast({text} AS DOUBLE)")
+    return f"(CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN {value} END)"
 
 
 # Every archived news record with its text `fields` and their typed values.

@@ -251,8 +251,7 @@ FROM news
 
 def prune_sparse_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document-term matrix of all topics, without the terms that are rare in an item's topic."""
-    bags = inputs.headline_bags(spark, data_dir).select("id_link", "topic", "bag")
-    return bag_of_words.prune_sparse_terms(bags)
+    return bag_of_words.prune_sparse_terms(inputs.headline_bags(spark, data_dir))
 
 
 PRUNE_SPARSE_TERMS_SQL = f"""
@@ -271,11 +270,21 @@ SELECT id_link, sum(tf)::BIGINT AS total FROM ({PRUNE_SPARSE_TERMS_SQL}) GROUP B
 """
 
 
+def join_doc_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruned cells of all topics, each with its item's publication time and sentiments."""
+    news = read_table(spark, data_dir, "news")
+    return bag_of_words.join_doc_metadata(prune_sparse_terms(spark, data_dir), news)
+
+
+JOIN_DOC_METADATA_SQL = f"""
+SELECT cells.*, publish_date, sentiment_title, sentiment_headline
+FROM ({PRUNE_SPARSE_TERMS_SQL}) cells JOIN news USING (id_link)
+"""
+
+
 def document_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as one zero-filled vector per item, with the terms in sorted order."""
-    cells = inputs.feature_cells(spark, data_dir)
-    vectors = bag_of_words.count_vectors(cells, bag_of_words.term_list(cells))
-    return vectors.select("id_link", "seq", "counts")
+    return inputs.feature_table(spark, data_dir).vectors().select("id_link", "seq", "counts")
 
 
 DOCUMENT_TERM_MATRIX_SQL = f"""

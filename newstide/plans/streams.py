@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.operators.cooccurrence import vocabulary
-from newstide.operators.word_counts import count_words
+from newstide.operators.cooccurrence import title_vocabulary
 from newstide.plans import sql_terms as sql
 from newstide.session import scratch_folder
 from newstide.sources.streams import replay
@@ -79,8 +78,7 @@ def stream_cooccurrence_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count pairs of the archive's top title words in delivered news, each item once per pair."""
-    archive = read_table(spark, data_dir, "news", spread=True)
-    top_words = vocabulary(count_words(archive, ["topic"], ["title"]))
+    top_words = title_vocabulary(read_table(spark, data_dir, "news", spread=True))
     job = DeliveredCooccurrence(spark, output or scratch_folder(spark, "cooccurrence"), top_words)
     return _replayed(job, data_dir, "news_feed")
 

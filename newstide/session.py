@@ -41,11 +41,11 @@ def build_session(
     return apply_defaults(builder.getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give the session each of ``RUNTIME_DEFAULTS`` that its owner has not set."""
+def apply_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Give the session each of ``RUNTIME_DEFAULTS`` and ``more`` that its owner has not set."""
     # Listing many small folders needs one task per core, not one per folder.
     listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    for key, value in (RUNTIME_DEFAULTS | listing).items():
+    for key, value in {**RUNTIME_DEFAULTS, **listing, **(more or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -7,6 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newstide.session import apply_defaults
 
+# State that no watermark ever clears belongs on disk, not on the executors' heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and progress all lie in one folder.
@@ -17,7 +26,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = apply_defaults(spark, STATE_DEFAULTS)
         self.folder = folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ FIRST_ID = 5_000_000_000
 
 _PLAIN = "rates bank growth market vote storm cloud patch trade jobs the of a".split()
 _TRICKY = [
-    *("Bank's", "BOARD'S", "O'Neil’s", "half-year", "wait...what", "café", "café", "$1,200.50"),
+    *("Bank's", "BOARD'S", "O'Neil’s", "half-year", "wait...what", "café", "cafe\u0301", "$1,200.50"),
     *("null", "NA", "\\N", "007", "1e5", "idlink", "a_b", '"quoted"', "back\\", "#tag", "seq"),
     *("don't", "I'm", "it's", "the,", "c++", "axb", "éthe", "𝐀the", "state-of-the-art", "Рынок"),
     *("@desk_7", "me@example.org", "http://example.org/a?b=1", "http", "<b>", "</b>", "<>", "📈📈📈"),

@@ -47,8 +47,8 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 
 def _sort_key(row: Sequence) -> tuple:
     """Exact values decide first, so that rounding noise can't reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.7g}") if value == value else 0 for value in row if isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
 
 
 def _same(actual: object, expected: object) -> bool:

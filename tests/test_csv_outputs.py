@@ -1,5 +1,6 @@
 """The published files, read without Spark: headers, order and layout."""
 
+from collections import Counter
 from datetime import datetime
 from itertools import groupby
 
@@ -15,7 +16,7 @@ from tests.comparison import rows_of
 from tests.frames import frame, local, read_parts
 
 # Made-up fragments that CSV writers and parsers tend to treat specially.
-FRAGMENTS = [*',"\\\t\n\r #\x00﻿￿é📈', "\r\n", '""', "\\N", "NA", "null"]
+FRAGMENTS = [*',"\\\t\n\r #\x00\ufeff\uffffé📈', "\r\n", '""', "\\N", "NA", "null"]
 TEXT = st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=4).map("".join)
 
 
@@ -81,8 +82,8 @@ def test_means_have_one_headerless_output_per_platform_and_horizon(spark, awkwar
     rows, folder = publish(spark, "early_popularity_means", awkward_dir, tmp_path)
     assert len(list(folder.glob("platform=*/horizon=*"))) == 2 * len({row.platform for row in rows})
     _, written = read_parts(folder / "platform=Facebook" / "horizon=day", header=False)
-    expected = [row.day_mean for row in rows if row.platform == "Facebook"]
-    assert sorted((float(mean) if mean else None for *_, mean in written), key=str) == sorted(expected, key=str)
+    expected = Counter(row.day_mean for row in rows if row.platform == "Facebook")
+    assert Counter(float(mean) if mean else None for *_, mean in written) == expected
 
 
 def test_a_rerun_replaces_the_sentiment_summary(spark, awkward_dir, sample_dir, tmp_path):
@@ -97,6 +98,6 @@ def test_the_wide_feature_table_holds_the_cells_in_seq_order(spark, awkward_dir,
     cells, folder = publish(spark, "bag_of_words_features", awkward_dir, tmp_path)
     wide = [row for part in sorted(folder.glob("part-*")) for row in pq.read_table(part).to_pylist()]
     assert [row["seq"] for row in wide] == sorted({cell.seq for cell in cells})
-    found = {(row["id_link"], name): tf for row in wide for name, tf in row.items() if name.startswith("term_")}
+    found = {(row["id_link"], name): row[name] for row in wide for name in row if name.startswith("term_")}
     expected = {(cell.id_link, f"term_{cell.term}"): cell.tf for cell in cells}
     assert found == dict.fromkeys(found, 0) | expected

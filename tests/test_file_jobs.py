@@ -55,7 +55,8 @@ def test_news_ingest_types_quarantines_and_loads_each_file_once(spark, tmp_path)
 
 
 def test_news_files_may_have_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    write_files(tmp_path, {"News.csv": f'﻿{NEWS_HEADER}\r\n1,a,b,c,d,,,,1,2,3\r\n2,a,b,c,d,,,,1,2,"4"\r\n'})
+    text = f'\ufeff{NEWS_HEADER}\r\n1,a,b,c,d,,,,1,2,3\r\n2,a,b,c,d,,,,1,2,"4"\r\n'
+    write_files(tmp_path, {"News.csv": text})
     assert_rows(scan_news_csv(spark, f"{tmp_path}/News.csv").select("id_link", "linkedin"), [(1, 3), (2, 4)])
 
 
@@ -66,7 +67,8 @@ def test_feedback_ingest_takes_keys_from_names_and_widths_from_headers(spark, tm
     assert series.count() == 5
     assert_rows(series.where("platform = 'LinkedIn'"), [("LinkedIn", "economy", 10, [None, 12])])
     assert any("/platform=Facebook/topic=software/" in path for path in series.inputFiles())
-    rejected = [("wrong_width", "5,1"), ("bad_id", "x,1,2"), ("unknown_file", "IDLink,TS1"), ("unknown_file", "1,1")]
+    rejected = [("wrong_width", "5,1"), ("bad_id", "x,1,2")]
+    rejected += [("unknown_file", "IDLink,TS1"), ("unknown_file", "1,1")]
     assert_rows(job.quarantine.read().select("reason", "record"), rejected)
 
 
@@ -107,7 +109,9 @@ def test_the_main_run_resumes_and_notices_new_input(spark, inbox, tmp_path):
         main_batch.run(spark, inbox, f"{tmp_path}/out"),
         [
             *((1, f"{kind}_headline", 2, 2.0) for kind in ("total", "per_date", "per_topic")),
-            *((1, f"{kind}_title", rows, 5.0) for kind, rows in (("total", 3), ("per_date", 5), ("per_topic", 3))),
+            (1, "total_title", 3, 5.0),
+            (1, "per_date_title", 5, 5.0),
+            (1, "per_topic_title", 3, 5.0),
             (2, "Facebook_hour", 4, 5.0),
             (2, "Facebook_day", 4, 0.0),
             (2, "LinkedIn_hour", 1, 0.0),
@@ -128,7 +132,7 @@ def test_the_exploration_resumes_and_redoes_only_what_a_setting_touches(spark, i
     output = f"{tmp_path}/out"
     with stopped_before_commit("news_volume_trend", 1):
         exploration.run(spark, inbox, output, ["the"])
-    tables = {name: (n_rows, total) for name, n_rows, total in exploration.run(spark, inbox, output, ["the"]).collect()}
+    tables = {row.output: row[1:] for row in exploration.run(spark, inbox, output, ["the"]).collect()}
     assert tables["bag_of_words_features"] == (1, 2.0) and tables["news_volume_trend"] == (0, 0.0)
     assert {Output(spark, f"{output}/{name}").state().version for name in tables} == {1}
 

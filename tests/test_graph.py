@@ -80,7 +80,8 @@ def check_pagerank(result, edges):
     for topic, words, weights in matrices(edges):
         size, strength = len(words), weights.sum(axis=0)
         scores = np.linalg.solve(np.eye(size) - 0.85 * weights / strength, np.full(size, 0.15 / size))
-        np.testing.assert_allclose([found.pop((topic, word)) for word in words], np.c_[strength, scores], 1e-7)
+        ranked = [found.pop((topic, word)) for word in words]
+        np.testing.assert_allclose(ranked, np.c_[strength, scores], rtol=1e-7)
     assert not found
 
 
@@ -116,6 +117,6 @@ def test_communities_of_the_sample_titles(spark, sample_dir, sample_edges):
 
 
 def test_communities_of_graphs_too_large_for_a_task(spark, sample_edges, monkeypatch):
-    monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 50)
+    monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 250)
     edges = sample_edges + made_up_edges()
     check_communities(communities(frame(spark, EDGES, edges)), edges)

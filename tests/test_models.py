@@ -6,12 +6,11 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from newstide.models import latent, word_vectors
 from newstide.models.themes import discover_themes
 from newstide.models.volume_forecast import forecast_volume
-from newstide.operators.bag_of_words import with_bags
+from newstide.operators.bag_of_words import feature_table, with_bags
 from newstide.operators.selection import Period
 from newstide.plans import features, models
 from newstide.plans import sql_terms as sql
@@ -19,10 +18,14 @@ from newstide.schemas import SLICE_COLUMNS
 from newstide.session import checkpoint
 from newstide.sources.stored import Output
 from tests.comparison import connect
-from tests.frames import frame, news_frame
+from tests.frames import news_frame
 
 EARLY = "coalesce(publish_date < '2016-05-01', false)"
-STORIES = [["flood", "river", "dike", "rain"], ["merger", "bidder", "shares", "board"], ["virus", "clinic", "dose", "fever"]]
+STORIES = [
+    ["flood", "river", "dike", "rain"],
+    ["merger", "bidder", "shares", "board"],
+    ["virus", "clinic", "dose", "fever"],
+]
 
 
 def table(data_dir, statement):
@@ -38,8 +41,9 @@ def altered(data_dir, folder, **statements):
     return str(folder)
 
 
-def held_out(result, cases, keys):
+def held_out(result, cases):
     """The result in key order, after checking that it has exactly the cases that don't train."""
+    keys = [name for name in ("id_link", "platform") if name in cases]
     result = result.toPandas().sort_values(keys, ignore_index=True)
     expected = cases[~cases["trains"]].drop(columns="trains").sort_values(keys, ignore_index=True)
     pd.testing.assert_frame_equal(result[expected.columns], expected, check_dtype=False)
@@ -59,7 +63,7 @@ def final_from_early(spark, data_dir):
         f"""SELECT id_link, platform, ln(1 + max(ts144)) AS actual, {EARLY} AS trains
         FROM feedback JOIN news USING (id_link) WHERE publish_date IS NOT NULL AND ts144 >= 0 GROUP BY ALL""",
     )
-    return held_out(models.predict_final_from_early_slices(spark, data_dir), cases, ["id_link", "platform"]), cases
+    return held_out(models.predict_final_from_early_slices(spark, data_dir), cases), cases
 
 
 def at_publication(spark, data_dir):
@@ -68,29 +72,30 @@ def at_publication(spark, data_dir):
         f"""SELECT id_link, platform, ln(1 + popularity) AS actual, {EARLY} AS trains
         FROM {sql.BY_PLATFORM} WHERE publish_date IS NOT NULL AND popularity >= 0""",
     )
-    return held_out(models.predict_popularity_at_publication(spark, data_dir), cases, ["id_link", "platform"]), cases
+    return held_out(models.predict_popularity_at_publication(spark, data_dir), cases), cases
 
 
 def topics(spark, data_dir):
     cases = table(data_dir, f"SELECT id_link, topic, {EARLY} AND topic IS NOT NULL AS trains FROM news")
-    return held_out(models.classify_topic_from_text(spark, data_dir), cases, ["id_link"]), cases
+    return held_out(models.classify_topic_from_text(spark, data_dir), cases), cases
 
 
 def sentiments(spark, data_dir):
-    actual = sql.finite("sentiment_headline")
-    cases = table(data_dir, f"SELECT id_link, {actual} AS actual, {EARLY} AND actual IS NOT NULL AS trains FROM news")
-    return held_out(models.predict_headline_sentiment(spark, data_dir), cases, ["id_link"]), cases
+    actual, trains = sql.finite("sentiment_headline"), f"{EARLY} AND actual IS NOT NULL"
+    cases = table(data_dir, f"SELECT id_link, {actual} AS actual, {trains} AS trains FROM news")
+    return held_out(models.predict_headline_sentiment(spark, data_dir), cases), cases
 
 
 def test_final_popularity_follows_from_early_slices_alone(spark, sample_dir, tmp_path):
     result, cases = final_from_early(spark, sample_dir)
     assert error_ratio(result, cases, "from_hour") <= 0.95 and error_ratio(result, cases, "from_day") <= 0.6
 
+    factor = f"if(id_link IN (SELECT id_link FROM news WHERE NOT {EARLY}), 7, 1) AS factor"
     for column, known in (("from_hour", 3), ("from_day", 72)):
-        tested = f"id_link IN (SELECT id_link FROM news WHERE NOT {EARLY})"
         later = ", ".join(f"{name} * factor AS {name}" for name in SLICE_COLUMNS[known:])
-        feedback = f"SELECT * EXCLUDE (factor) REPLACE ({later}) FROM (SELECT *, if({tested}, 7, 1) factor FROM feedback)"
-        changed, _ = final_from_early(spark, altered(sample_dir, tmp_path, feedback=feedback, news="FROM news"))
+        feedback = f"SELECT * EXCLUDE (factor) REPLACE ({later}) FROM (SELECT *, {factor} FROM feedback)"
+        data_dir = altered(sample_dir, tmp_path, feedback=feedback, news="FROM news")
+        changed, _ = final_from_early(spark, data_dir)
         np.testing.assert_allclose(changed[column], result[column], atol=1e-8)
 
 
@@ -136,7 +141,8 @@ def test_growth_shapes_form_tight_clusters(spark, request, tmp_path, tables, une
     data_dir = request.getfixturevalue(tables)
     series = table(
         data_dir,
-        f"""SELECT id_link, platform, list(least(greatest(level, 0) / last_level, 1) ORDER BY slice_no) AS shares
+        f"""SELECT id_link, platform,
+            list(least(greatest(level, 0) / last_level, 1) ORDER BY slice_no) AS shares
         FROM {sql.SERIES_LEVELS} WHERE last_level >= 10 AND slice_no % 3 = 0 GROUP BY ALL""",
     )
     result = models.cluster_growth_shapes(spark, data_dir, str(tmp_path)).toPandas()
@@ -156,7 +162,7 @@ def test_the_forecast_beats_each_topics_mean(spark, data_root):
     means = table(
         data_dir,
         """SELECT topic, count(*) / 213 AS mean FROM news
-        WHERE topic IS NOT NULL AND publish_date::DATE BETWEEN '2015-11-10' AND '2016-06-09' GROUP BY topic""",
+        WHERE topic IS NOT NULL AND publish_date::DATE BETWEEN '2015-11-10' AND '2016-06-09' GROUP BY ALL""",
     )
     result = models.forecast_daily_volume(spark, data_dir).toPandas().merge(means)
     assert len(result) == 28 * len(means)
@@ -184,7 +190,9 @@ def check_components(result, cells, rank):
     np.testing.assert_allclose(matrix.T @ matrix @ vectors / values**2, vectors, atol=1e-6)
 
 
-@pytest.mark.parametrize(("tables", "squared_width"), [("sample_dir", latent.MAX_SQUARED_WIDTH), ("awkward_dir", 0)])
+@pytest.mark.parametrize(
+    ("tables", "squared_width"), [("sample_dir", latent.MAX_SQUARED_WIDTH), ("awkward_dir", 0)]
+)
 def test_latent_components_are_singular_vectors(spark, request, monkeypatch, tables, squared_width):
     monkeypatch.setattr(latent, "MAX_SQUARED_WIDTH", squared_width)
     data_dir = request.getfixturevalue(tables)
@@ -193,10 +201,10 @@ def test_latent_components_are_singular_vectors(spark, request, monkeypatch, tab
 
 
 def test_there_are_no_more_components_than_the_rank(spark):
-    rows = [(item, item, term, item) for item in (1, 2, 3) for term in ("abc" if item < 3 else "cd")]
-    cells = frame(spark, "id_link long, seq long, term string, tf long", rows)
-    described = cells.withColumns(dict.fromkeys(["publish_date", "sentiment_title", "sentiment_headline"], F.lit(0)))
-    check_components(latent.term_components(described), cells.toPandas(), rank=2)
+    headlines = ["bank rates vote", "bank rates vote " * 2, "vote storm", None]
+    news = news_frame(spark, *({"headline": text} for text in headlines), topic="economy")
+    built = feature_table(news, [])
+    check_components(latent.term_components(built), built.cells().toPandas(), rank=2)
 
 
 @pytest.fixture(scope="module")
@@ -226,7 +234,8 @@ def test_words_of_one_story_are_each_others_neighbours(story_news, as_if_large,
 
 def test_neighbours_equal_a_full_comparison(spark, awkward_dir, tmp_path):
     found = models.word_embedding_neighbours(spark, awkward_dir, str(tmp_path)).toPandas()
-    vectors = spark.read.parquet(Output(spark, str(tmp_path)).current()).toPandas().set_index("word")["vector"]
+    published = spark.read.parquet(Output(spark, str(tmp_path)).current())
+    vectors = published.toPandas().set_index("word")["vector"]
     assert found["topic"].nunique(dropna=False) == len(table(awkward_dir, "SELECT DISTINCT topic FROM news"))
     for (_, word), rows in found.sort_values("rank").groupby(["topic", "word"], dropna=False):
         best = np.sort(np.stack(vectors.drop(word)) @ vectors[word])[::-1][:10]

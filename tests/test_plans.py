@@ -30,7 +30,8 @@ def test_only_the_needed_columns_are_read(spark, sample_dir, name, columns):
 
 def test_the_study_period_reaches_the_scan(spark, sample_dir):
     plan = plan_of(catalog()["news_count_by_topic"].run(spark, sample_dir), "formatted")
-    assert "GreaterThanOrEqual(publish_date,2015-11-10T00:00), LessThan(publish_date,2016-07-08T00:00)" in plan
+    assert "GreaterThanOrEqual(publish_date,2015-11-10T00:00)" in plan
+    assert "LessThan(publish_date,2016-07-08T00:00)" in plan
 
 
 def test_early_means_need_no_shuffle_and_only_the_first_day(spark, sample_dir):

@@ -91,7 +91,7 @@ def test_quantiles_equal_numpy(skewed, either_size):
     for _, key, value in rows_of(skewed):
         groups.setdefault(key, []).append(value)
     histogram = quantiles.cumulative_histogram(skewed, ["key"], "value")
-    boxes = quantiles.boxes(histogram, ["key"], "value").select("key", "q1", "median", "q3")
+    boxes = histogram.groupBy("key").agg(*quantiles.quartiles("value"))
     assert_rows(boxes, [(key, *np.quantile(values, [0.25, 0.5, 0.75])) for key, values in groups.items()])
     medians = quantiles.median_by_bins(skewed, ["key"], "value", F.expr("value DIV 10"))
     assert_rows(medians, [(key, np.median(values)) for key, values in groups.items()])

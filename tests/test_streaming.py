@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pytest
 
+from newstide import cli
 from newstide.plans.catalog import catalog
 from newstide.schemas import TABLES
 from newstide.sources.streams import read_inbox, replay
@@ -70,6 +71,13 @@ def test_a_running_job_can_be_read_between_batches(spark, tmp_path):
         query.stop()
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path, capsys):
+    Inbox(spark, tmp_path, "feedback_readings").deliver(reading(1, at(5), 4321), reading(2, at(4), 8765))
+    cli.main(["stream", "latest-popularity", str(tmp_path), f"{tmp_path}/job"])
+    printed = capsys.readouterr().out
+    assert "4321" in printed and "8765" not in printed
+
+
 def test_a_late_item_joins_two_bursts_that_a_full_gap_had_parted(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "news"), PublishingBursts(spark, f"{tmp_path}/job")
 

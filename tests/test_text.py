@@ -13,9 +13,9 @@ from tests.frames import evaluate
 STOP_WORDS = ["the", "of", "up", "i", "i'm", "don't", "c++"]
 
 # Made-up fragments that sit on the edges of the cleaning rules.
-FRAGMENTS = [*STOP_WORDS, *"aS7_-'’@<>. \t\n\x0b\xa0éİΣ́٣𝐀📈", "'s", "http", "..."]
+FRAGMENTS = [*STOP_WORDS, *"aS7_-'’@<>. \t\n\x0b\xa0éİΣ\u0301\u0663𝐀📈", "'s", "http", "..."]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=60, max_size=60)
-few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+few_examples = settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 
 
 def test_words_of_worked_examples(spark):

@@ -12,7 +12,7 @@ EPOCH = date(1970, 1, 1)
 
 
 def daily(spark, **topics):
-    rows = [(topic, EPOCH + timedelta(day), n) for topic, counts in topics.items() for day, n in counts.items()]
+    rows = [(topic, EPOCH + timedelta(day), n) for topic in topics for day, n in topics[topic].items()]
     return frame(spark, "topic string, day date, nr_news bigint", rows)
 
 
@@ -55,5 +55,5 @@ def test_the_band_follows_its_definition(spark, request, tables):
             f"""SELECT topic, list(day - DATE '1970-01-01'), list(nr_news)
             FROM ({volume.NEWS_COUNT_BY_TOPIC_DAY_SQL}) GROUP BY topic HAVING count(*) >= 8"""
         ).fetchall()
-    expected = [row for topic, *series in topics for row in band_by_definition(topic, *np.array(series, float))]
-    assert_rows(volume.news_volume_trend_band(spark, data_dir), expected)
+    bands = (band_by_definition(topic, *np.array(series, float)) for topic, *series in topics)
+    assert_rows(volume.news_volume_trend_band(spark, data_dir), [row for band in bands for row in band])

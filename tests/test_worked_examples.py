@@ -73,7 +73,7 @@ def test_a_recovery_after_a_fall_is_no_gain(spark):
 def test_three_of_two_hundred_items_keep_a_term_and_two_do_not(spark):
     headlines = ["rare kept kept", "rare kept", "kept", *[None] * 197]
     news = news_frame(spark, *({"headline": text} for text in headlines), topic="economy")
-    cells = bag_of_words.feature_cells(news, []).select("id_link", "term", "tf")
+    cells = bag_of_words.feature_table(news, []).cells().select("id_link", "term", "tf")
     assert_rows(cells, [(1, "kept", 2), (2, "kept", 1), (3, "kept", 1)])
 
 
@@ -85,6 +85,6 @@ def test_the_wide_table_keeps_repeated_ids_and_lookalike_terms_apart(spark):
         {"headline": "stop stop", "publish_date": datetime(2016, 1, 1), "id_link": 1},
         topic="economy",
     )
-    wide = bag_of_words.document_term_matrix(bag_of_words.feature_cells(news, []))
+    wide = bag_of_words.feature_table(news, []).wide()
     assert wide.columns == ["seq", *bag_of_words.METADATA, "term_idlink", "term_stop", "term_ſtop_2"]
     assert [(*row[:2], *row[5:]) for row in rows_of(wide)] == [(1, 1, 0, 2, 0), (3, 1, 1, 0, 1)]
