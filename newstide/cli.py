@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--top", type=int, default=TOP_WORDS, help="words per matrix")
 
     means = job("means", _means, "first-hour and first-day mean popularity")
-    means.add_argument("--platforms", nargs="+", choices=PLATFORMS, default=PLATFORMS)
+    means.add_argument("--platforms", nargs="+", default=PLATFORMS, help="as written in the file names")
     means.add_argument("--topics", nargs="+", help="all by default")
     means.add_argument("--hour-slices", type=int, default=SLICES_PER_HOUR)
     means.add_argument("--day-slices", type=int, default=SLICES_PER_DAY)

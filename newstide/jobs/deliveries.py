@@ -30,7 +30,7 @@ class Deliveries:
         self.fingerprint = "{}:{}".format(*files.agg(F.count("*"), digest).first())
 
     def _subfolder(self, name: str) -> str | None:
-        return f"{self._folder.path}/{name}" if self._folder.find(name) else None
+        return f"{self._folder.path}/{name}" if self._folder.has(name) else None
 
     def news(self) -> DataFrame:
         """The accepted news rows. They are parsed when first needed, once for all steps of a run."""

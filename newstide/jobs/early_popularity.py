@@ -35,10 +35,8 @@ def run(
     day_slices: int = SLICES_PER_DAY,
 ) -> DataFrame:
     """Publish ``means`` and the report ``narrow_files``, and return the means of every line."""
-    if unknown := set(platforms) - set(PLATFORMS):
-        raise ValueError(f"unknown platforms {sorted(unknown)}; choose from {PLATFORMS}")
     lines = feedback_files.scan_lines(apply_defaults(spark), input_folder, platforms, topics)
-    series = feedback_files.accepted(feedback_files.screen(lines)).drop("file_path", "line_id")
+    series = feedback_files.accepted(feedback_files.screen(lines, platforms)).drop("file_path", "line_id")
     means = checkpoint(early_means(series, hour_slices, day_slices))
     narrow = checkpoint(narrow_files(lines, hour_slices, day_slices))
 
@@ -47,6 +45,8 @@ def run(
         write_csv(narrow, f"{path}/narrow_files")
 
     path = Output(spark, output_folder).publish(write)
+    if means.isEmpty():
+        log.warning("No usable line for the requested platforms and topics in %s", input_folder)
     if not narrow.isEmpty():
         log.warning("Some files have too few slices for a mean; see %s/narrow_files", path)
     return means

@@ -88,7 +88,7 @@ def _best_in_tasks(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFra
                 part = batch.iloc[start : start + _ROWS_PER_PRODUCT]
                 scores = np.hstack([scores, directions @ np.stack(part["vector"]).T])
                 found = np.hstack([found, np.tile(part["word"].to_numpy(), (len(names), 1))])
-                best = np.argsort(-scores, axis=1)[:, : k + 1]
+                best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
                 scores, found = (np.take_along_axis(table, best, 1) for table in (scores, found))
         yield pd.DataFrame(
             {

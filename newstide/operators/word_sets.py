@@ -12,6 +12,7 @@ from newstide.operators.selection import union_all
 from newstide.session import checkpoint, shuffle_tasks
 
 STRIP_WORDS = 48
+_BASKET = ("basket", "topic", "weight")
 
 
 def baskets(news: DataFrame, stop_words: Collection[str] = (), field: str = "title") -> DataFrame:
@@ -23,14 +24,17 @@ def _topic_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy("topic").agg(F.count("*").alias("topic_items"))
 
 
+def _without_copies(items: DataFrame) -> DataFrame:
+    return items.groupBy("topic", "words").agg(F.count("*").alias("weight"))
+
+
 def _strips(long_items: DataFrame, holders: DataFrame) -> DataFrame:
     """Cut long texts into strips, each of which pairs its first ``STRIP_WORDS`` with all later ones.
 
     Pairing is quadratic in a text's words. So copies are paired once with a weight, words that
     are too rare for any pair are dropped first, and the strips of one text go to different tasks.
     """
-    texts = long_items.groupBy("topic", "words").agg(F.count("*").alias("weight"))
-    members = texts.select(
+    members = _without_copies(long_items).select(
         "topic",
         "weight",
         F.sha2(F.array_join("words", " "), 256).alias("text"),
@@ -90,14 +94,14 @@ def frequent_sets(
 
     Sets grow by one word per level, for all topics at once. A candidate is a frequent ``prefix``
     and a later ``word`` of one basket. Two frequent candidates with the same prefix and basket
-    make one of the next level, so no infrequent set is ever extended.
+    make one of the next level, so no infrequent set is ever extended. Copies are extended once.
     """
     sizes = broadcast_if_small(_topic_sizes(items))
-    numbered = items.withColumns({"basket": F.monotonically_increasing_id(), "prefix": F.lit("")})
-    candidates = numbered.select("topic", "basket", "prefix", F.explode("words").alias("word"))
+    distinct = checkpoint(_without_copies(items).withColumn("basket", F.monotonically_increasing_id()))
+    candidates = distinct.select(*_BASKET, F.lit("").alias("prefix"), F.explode("words").alias("word"))
     key, levels = ["topic", "prefix", "word"], []
     for size in range(1, max_size + 1):
-        counts = candidates.groupBy(key).count().where(F.col("count") >= min_items)
+        counts = candidates.groupBy(key).agg(F.sum("weight").alias("count")).where(F.col("count") >= min_items)
         frequent = checkpoint(join_on(counts, sizes, ["topic"]).where(f"count * {one_in} >= topic_items"))
         levels.append(frequent.withColumn("size", F.lit(size)))
         if size < max_size:
@@ -108,8 +112,8 @@ def frequent_sets(
 
 def _next_candidates(frequent: DataFrame) -> DataFrame:
     endings = F.sort_array(F.collect_list("word")).alias("words")
-    siblings = frequent.groupBy("basket", "topic", "prefix").agg(endings).where(F.size("words") > 1)
+    siblings = frequent.groupBy(*_BASKET, "prefix").agg(endings).where(F.size("words") > 1)
     firsts = checkpoint(siblings).select("*", F.posexplode("words").alias("at", "first"))
     return firsts.withColumn("prefix", F.expr("prefix || first || ' '")).select(
-        "topic", "basket", "prefix", F.explode(after("words", "at")).alias("word")
+        *_BASKET, "prefix", F.explode(after("words", "at")).alias("word")
     )

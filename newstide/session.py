@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from newstide.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 RUNTIME_DEFAULTS = {
     # The JVM lower-cases Unicode as well, without the seconds that ICU needs to load its tables.
@@ -43,14 +42,24 @@ def build_session(
 
 def apply_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
     """Give the session each of ``RUNTIME_DEFAULTS`` and ``more`` that its owner has not set."""
-    # Listing many small folders needs one task per core, not one per folder.
-    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    for key, value in {**RUNTIME_DEFAULTS, **listing, **(more or {})}.items():
+    for key, value in {**RUNTIME_DEFAULTS, **_task_counts(spark), **(more or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _task_counts(spark: SparkSession) -> dict[str, str]:
+    """One task per core is enough for listing folders, and for any shuffle on a single machine."""
+    settings = ["spark.sql.sources.parallelPartitionDiscovery.parallelism"]
+    if _is_single_machine(spark):
+        settings.append("spark.sql.shuffle.partitions")
+    return dict.fromkeys(settings, str(spark.sparkContext.defaultParallelism))
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -59,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="newstide-"))
     return context.getCheckpointDir()

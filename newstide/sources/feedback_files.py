@@ -18,11 +18,11 @@ from newstide.session import checkpoint
 from newstide.sources import outcomes
 from newstide.sources.archive import delivered_path
 
-_FILE_NAME = rf"(?:\A|/)({'|'.join(PLATFORMS)})_([A-Za-z]+)\.csv\z"
+_FILE_NAME = r"(?:\A|/)([A-Za-z]+)_([A-Za-z]+)\.csv\z"
 
 
 def _platform() -> Column:
-    return F.nullif(F.regexp_extract("file_path", _FILE_NAME, 1), F.lit(""))
+    return F.regexp_extract("file_path", _FILE_NAME, 1)
 
 
 def _topic() -> Column:
@@ -64,18 +64,18 @@ def scan_lines(
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
-    """Per file: its header's id, ``n_slices``, platform (null for an unknown name) and topic."""
+    """Per file: its header's id, ``n_slices``, and the platform and topic in its name."""
     files = lines.select("file_path", "line_id", _commas().alias("commas")).groupBy("file_path")
     return files.agg(
         F.min("line_id").alias("header_id"), F.min_by("commas", "line_id").alias("n_slices")
     ).withColumns({"platform": _platform(), "topic": _topic()})
 
 
-def screen(lines: DataFrame) -> DataFrame:
+def screen(lines: DataFrame, platforms: Collection[str] = PLATFORMS) -> DataFrame:
     """Add to each line its file's description, and the ``reason`` if it is not to be loaded."""
     described = join_summary(lines, describe_files(lines), ["file_path"])
     reason = (
-        F.when(F.col("platform").isNull(), outcomes.UNKNOWN_FILE)
+        F.when(~F.col("platform").isin(*platforms), outcomes.UNKNOWN_FILE)
         .when(F.col("line_id") == F.col("header_id"), outcomes.HEADER)
         .when(_commas() != F.col("n_slices"), outcomes.WRONG_WIDTH)
         .when(F.col("id_link").isNull(), outcomes.BAD_ID)
@@ -120,5 +120,17 @@ def scan_feedback_fileset(
     platforms: Collection[str] = PLATFORMS,
     topics: Collection[str] | None = None,
 ) -> DataFrame:
-    """The packed series in one feedback file, or in the requested files below a folder."""
-    return accepted(screen(scan_lines(spark, folder, platforms, topics))).drop("file_path", "line_id")
+    """The packed series in the requested files below a folder."""
+    lines = scan_lines(spark, folder, platforms, topics)
+    return accepted(screen(lines, platforms)).drop("file_path", "line_id")
+
+
+def scan_feedback_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One feedback file of any name as (id_link, ts1, ts2, ...), as wide as its header."""
+    lines = number_lines(scan_text(spark.read, path))
+    files = describe_files(lines).take(2)
+    if len(files) != 1:
+        raise ValueError(f"{path} is not a single file with a header")
+    (file,) = files
+    levels = (f"slices[{at}] AS ts{at + 1}" for at in range(file.n_slices))
+    return accepted(screen(lines, [file.platform])).selectExpr("id_link", *levels)

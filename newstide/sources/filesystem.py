@@ -22,6 +22,9 @@ class Folder:
         """Bytes in all files below this path."""
         return self._fs.getContentSummary(self._root).getLength()
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """Sorted relative names of the entries that match a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern)) or []

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newstide.sources.filesystem import Folder
@@ -37,28 +37,39 @@ class VersionedFolder:
 
     def state(self, version: int | None = None) -> Commit:
         """The newest commit, or the one with the given version."""
-        if version is None:
-            names = self._commits.find("[0-9]*.json")
-            version = int(names[-1].removesuffix(".json")) if names else 0
+        version = self._newest_version() if version is None else version
         if version == 0:
             return Commit()
-        return Commit(**json.loads(self._commits.read_text(f"{version:010d}.json")))
+        return Commit(**json.loads(self._commits.read_text(_commit_name(version))))
 
     def exists(self) -> bool:
         return self.state().version > 0
 
     def superseded(self) -> list[str]:
-        """Paths of earlier or unfinished writes of which nothing is in force."""
+        """Paths of the writes of which nothing is in force, that of a job still running included.
+
+        Earlier versions can be read only as long as these are kept.
+        """
         in_force = {part.split("/")[0] for part in self.state().parts}
         writes = self._folder.find("write=*")
         return [f"{self.path}/{name}" for name in writes if name not in in_force]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however long a stream has run."""
+        newest, step = 0, 1
+        while step:
+            if self._commits.has(_commit_name(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return newest
+
     def _new_part(self, base: Commit) -> str:
         return f"write={base.version + 1:06d}_{uuid.uuid4().hex[:8]}"
 
     def _commit(self, base: Commit, parts: list[str], notes: dict) -> None:
         state = Commit(base.version + 1, parts, notes)
-        self._commits.create_text(f"{state.version:010d}.json", json.dumps(asdict(state)))
+        self._commits.create_text(_commit_name(state.version), json.dumps(asdict(state)))
 
 
 class Output(VersionedFolder):
@@ -167,12 +178,17 @@ class MergedTable(StoredTable):
         self._merge = merge
         self._fan_in = fan_in
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The merged rows, or only those that match a row of ``keys`` in all its columns."""
+    def read(
+        self, version: int | None = None, keys: DataFrame | None = None, on: Column | None = None
+    ) -> DataFrame:
+        """The merged rows. With ``keys``, only stored rows that match one of them are merged.
+
+        They match ``on`` a condition, or else by being equal in all columns of ``keys``.
+        """
         parts = self.state(version).parts
         rows = self._scan(parts)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(keys, keys.columns if on is None else on, "left_semi")
         return self._merge(rows) if len(parts) > 1 else rows
 
     def written_since(self, version: int) -> DataFrame:
@@ -189,6 +205,10 @@ class MergedTable(StoredTable):
         return base.parts[:keep], self._merge(rows)
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _holds_batch(state: Commit, batch: int | None) -> bool:
     return batch is not None and state.notes.get("batch", -1) >= batch
 

@@ -10,6 +10,7 @@ from newstide.functions.times import time_cell
 from newstide.operators.merging import adding, keeping_last
 from newstide.operators.selection import with_date
 from newstide.operators.word_counts import occurrences
+from newstide.session import checkpoint
 from newstide.sources.stored import MergedTable
 from newstide.streaming.job import StreamJob
 
@@ -105,9 +106,18 @@ class PublishingBursts(StreamJob):
             F.max("publish_date").alias("last_published"),
             F.count("*").alias("n_items"),
         )
-        known = self.runs.read(keys=rows.select(self.GROUP).distinct()).where("n_items > 0")
-        pieces = known.unionByName(cells.drop("cell").withColumn("batch", F.lit(batch)))
-        self.runs.append(self._changed_runs(pieces, batch), batch)
+        cells = checkpoint(cells.drop("cell").withColumn("batch", F.lit(batch)))
+        self.runs.append(self._changed_runs(self._runs_near(cells).unionByName(cells), batch), batch)
+
+    def _runs_near(self, cells: DataFrame) -> DataFrame:
+        """The stored runs that don't end too early to meet one of the cells.
+
+        A newer version of a run never ends earlier, so none is missed for a stale one.
+        """
+        earliest = cells.groupBy(self.GROUP).agg(F.min("first_published") - F.lit(self.gap))
+        reaches = F.expr("source = new_source AND topic = new_topic AND last_published > horizon")
+        near = self.runs.read(keys=earliest.toDF("new_source", "new_topic", "horizon"), on=reaches)
+        return near.where(F.col("n_items") > 0)
 
     def _changed_runs(self, pieces: DataFrame, batch: int) -> DataFrame:
         """Join pieces into runs. Return those with a new piece, and empty rows for absorbed ones."""

@@ -7,7 +7,7 @@ import pytest
 from newstide import cli
 from newstide.jobs import early_popularity, exploration, main_batch
 from newstide.jobs.ingest import FeedbackIngest, NewsIngest
-from newstide.sources.feedback_files import scan_feedback_fileset
+from newstide.sources.feedback_files import scan_feedback_csv, scan_feedback_fileset
 from newstide.sources.news_files import scan_news_csv
 from newstide.sources.stored import Output
 from tests.awkward_tables import NEWS_HEADER
@@ -72,6 +72,17 @@ def test_feedback_ingest_takes_keys_from_names_and_widths_from_headers(spark, tm
     assert_rows(job.quarantine.read().select("reason", "record"), rejected)
 
 
+def test_files_of_other_platforms_are_read_on_request(spark, inbox):
+    single = scan_feedback_csv(spark, f"{inbox}/Preview_Economy.csv")
+    assert (single.columns, rows_of(single)) == (["id_link", "ts1"], [(1, 1)])
+    assert_rows(scan_feedback_fileset(spark, inbox, ["Preview"]), [("Preview", "economy", 1, 1, [1])])
+
+
+def test_files_that_are_not_requested_are_never_opened(spark, tmp_path):
+    inbox = write_files(tmp_path, {"Facebook_Economy.csv": "IDLink\n1\n", "broken.gz": "no gzip data"})
+    assert scan_feedback_fileset(spark, inbox).count() == 1
+
+
 def test_a_feedback_file_that_is_split_over_tasks_has_one_header(spark, tmp_path):
     lines = "".join(f"{id_link},1,2\n" for id_link in range(-1, 3000))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
