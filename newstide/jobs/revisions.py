@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.arrays import is_among
 from newstide.functions.times import publish_day
-from newstide.operators.joins import broadcast_if_small
+from newstide.operators.joins import id_lookup
 from newstide.operators.merging import adding, current_versions
 from newstide.operators.selection import with_date
 from newstide.operators.sentiment import daily_summary
@@ -46,19 +46,21 @@ class RevisedNews:
     def merge(self, deliveries: DataFrame, batch: int | None = None) -> None:
         self.log.append(deliveries, batch)
 
-    def read(self, version: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        """The items as they are now or were at ``version``; with ``ids``, only those items."""
-        revised, archive = self.log.read(version, ids), self.archive
-        if ids is not None:
-            archive = archive.join(ids, "id_link", "left_semi")
+    def read(self, version: int | None = None) -> DataFrame:
+        """The items as they are now, or as they were at ``version``."""
+        return self._overlay(self.archive, self.log.read(version))
+
+    @staticmethod
+    def _overlay(archive: DataFrame, revised: DataFrame) -> DataFrame:
         untouched = archive.join(revised.select("id_link"), "id_link", "left_anti")
         return untouched.unionByName(revised.where(~F.col("retracted")).select(*NEWS_COLUMNS))
 
     def changes(self, since: int, until: int) -> DataFrame:
         """The items delivered after ``since``: as they were (``sign`` -1) and as of ``until`` (+1)."""
-        ids = broadcast_if_small(self.log.written_since(since).select("id_link").distinct())
-        before = self.read(since, ids).withColumn("sign", F.lit(-1))
-        return before.unionByName(self.read(until, ids).withColumn("sign", F.lit(1)))
+        changed = id_lookup(self.log.written_between(since, until))
+        before = self._overlay(changed(self.archive), self.log.read(since, changed))
+        after = self._overlay(self.archive.where("false"), self.log.read(until, changed))
+        return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
 
 
 class DerivedTable(ABC):

@@ -49,5 +49,6 @@ def cluster_shapes(series: DataFrame, k: int = 4, attempts: int = 4) -> Clusters
     means = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("n_series"), mean))
     squares = F.zip_with("shape", "mean_shape", lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There are at most k means.
     members = assigned.join(F.broadcast(means), "cluster")
     return Clusters(means, members.select(*SERIES_KEY, "cluster", distance.alias("distance")))

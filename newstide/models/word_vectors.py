@@ -38,6 +38,7 @@ def learn_vectors(
 
     before = f"slice(words, greatest(place - {reach}, 0) + 1, least(place, {reach}))"
     around = F.expr(f"explode(concat({before}, slice(words, place + 2, {reach}))) AS context")
+    # Both broadcasts below have one row for each of the `n_contexts`.
     met = uses.select("word", around).join(F.broadcast(places), "context")
     met = checkpoint(met.groupBy("word", "at").agg(F.count("*").alias("n")))
 

@@ -3,7 +3,7 @@
 Null is a key like any other in all of them, as a missing topic or outlet is a group of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def id_lookup(rows: DataFrame, column: str = "id_link") -> Callable[[DataFrame], DataFrame]:
+    """A filter that finds, in any large table, the rows with one of the ids in ``rows``.
+
+    The range of the ids reaches the table's scan, which skips the files outside it. Ids that are
+    counted to be few are broadcast, so the table isn't shuffled either.
+    """
+    ids = checkpoint(rows.select(column).distinct())
+    n_ids, lowest, highest = ids.agg(F.count("*"), F.min(column), F.max(column)).first()
+    if n_ids * (_ROW_OVERHEAD_BYTES + 8) <= BROADCAST_BYTES:
+        ids = F.broadcast(ids)
+    return lambda table: table.where(F.col(column).between(lowest, highest)).join(ids, column, "left_semi")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -99,10 +99,11 @@ def frequent_sets(
     sizes = broadcast_if_small(_topic_sizes(items))
     distinct = checkpoint(_without_copies(items).withColumn("basket", F.monotonically_increasing_id()))
     candidates = distinct.select(*_BASKET, F.lit("").alias("prefix"), F.explode("words").alias("word"))
+    is_frequent = f"count >= {min_items} AND count * {one_in} >= topic_items"
     key, levels = ["topic", "prefix", "word"], []
     for size in range(1, max_size + 1):
-        counts = candidates.groupBy(key).agg(F.sum("weight").alias("count")).where(F.col("count") >= min_items)
-        frequent = checkpoint(join_on(counts, sizes, ["topic"]).where(f"count * {one_in} >= topic_items"))
+        counts = candidates.groupBy(key).agg(F.sum("weight").alias("count"))
+        frequent = checkpoint(join_on(counts, sizes, ["topic"]).where(is_frequent))
         levels.append(frequent.withColumn("size", F.lit(size)))
         if size < max_size:
             candidates = _next_candidates(join_summary(candidates, frequent, key, "left_semi"))

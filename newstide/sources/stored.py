@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newstide.sources.filesystem import Folder
@@ -179,22 +179,17 @@ class MergedTable(StoredTable):
         self._fan_in = fan_in
 
     def read(
-        self, version: int | None = None, keys: DataFrame | None = None, on: Column | None = None
+        self, version: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        """The merged rows. With ``keys``, only stored rows that match one of them are merged.
-
-        They match ``on`` a condition, or else by being equal in all columns of ``keys``.
-        """
+        """The merged rows. The filter ``only`` is applied first, so that fewer need merging."""
         parts = self.state(version).parts
-        rows = self._scan(parts)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns if on is None else on, "left_semi")
+        rows = self._scan(parts) if only is None else only(self._scan(parts))
         return self._merge(rows) if len(parts) > 1 else rows
 
-    def written_since(self, version: int) -> DataFrame:
-        """Unmerged rows that include every update made after ``version``."""
-        earlier = set(self.state(version).parts)
-        return self._scan([part for part in self.state().parts if part not in earlier])
+    def written_between(self, since: int, until: int) -> DataFrame:
+        """Unmerged rows that include every update after version ``since``, up to version ``until``."""
+        earlier = set(self.state(since).parts)
+        return self._scan([part for part in self.state(until).parts if part not in earlier])
 
     def _prepare_append(self, base: Commit, rows: DataFrame) -> tuple[list[str], DataFrame]:
         keep, updates = len(base.parts), base.version + 1

@@ -7,11 +7,11 @@ from newstide.functions.scores import pooled_count, pooled_mean, pooled_sum
 from newstide.functions.text import words
 from newstide.jobs.revisions import RevisedNews
 from newstide.operators.cooccurrence import sorted_pairs, word_lists
-from newstide.operators.joins import broadcast_if_small
+from newstide.operators.joins import broadcast_if_small, id_lookup
 from newstide.operators.merging import adding, current_versions
 from newstide.session import checkpoint
 from newstide.sources.stored import MergedTable
-from newstide.streaming.job import StreamJob
+from newstide.streaming.job import StreamJob, first_sightings
 
 
 class NewsUpsert(StreamJob):
@@ -50,7 +50,7 @@ class DeliveredCooccurrence(StreamJob):
         lists = broadcast_if_small(word_lists(self.vocabularies))
         titles = deliveries.where(~F.col("retracted")).join(lists, "topic")
         items = titles.withColumn("tokens", F.array_intersect("known", words("title")))
-        return sorted_pairs(items, ["id_link", "topic"]).dropDuplicates()
+        return first_sightings(sorted_pairs(items, ["id_link", "topic"]))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # The state store commits only if the batch is computed, even where the table skips it.
@@ -90,7 +90,7 @@ class RevisedTopicSentiment(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         delivered = checkpoint(current_versions(rows))
-        before = checkpoint(self.items.read(keys=broadcast_if_small(delivered.select("id_link"))))
+        before = checkpoint(self.items.read(only=id_lookup(delivered)))
         after = current_versions(before.unionByName(delivered))
         # Totals go first: until the items are stored too, a repeated batch finds the same change.
         self.totals.append(self._share(after, 1).unionByName(self._share(before, -1)), batch)

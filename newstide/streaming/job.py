@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newstide.session import apply_defaults
@@ -17,6 +18,17 @@ STATE_DEFAULTS = {
 }
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send every copy of a row to one task. This aggregate merges copies
+    before the shuffle, and keeps in the state store the times of a row's first and last batch.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(rows.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 class StreamJob(ABC):
     """A streaming job whose tables and progress all lie in one folder.
 
@@ -46,7 +58,7 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``1 minute``, or else until no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.store).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""

@@ -116,7 +116,8 @@ class PublishingBursts(StreamJob):
         """
         earliest = cells.groupBy(self.GROUP).agg(F.min("first_published") - F.lit(self.gap))
         reaches = F.expr("source = new_source AND topic = new_topic AND last_published > horizon")
-        near = self.runs.read(keys=earliest.toDF("new_source", "new_topic", "horizon"), on=reaches)
+        horizons = earliest.toDF("new_source", "new_topic", "horizon")
+        near = self.runs.read(only=lambda runs: runs.join(horizons, reaches, "left_semi"))
         return near.where(F.col("n_items") > 0)
 
     def _changed_runs(self, pieces: DataFrame, batch: int) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.times import cell_start, time_cell
-from newstide.operators.joins import broadcast_if_small
+from newstide.operators.joins import id_lookup, join_summary
 from newstide.operators.merging import adding, keeping_first, keeping_last
-from newstide.operators.selection import with_date
-from newstide.operators.series import SERIES_KEY, SLICE
+from newstide.operators.series import ROW_KEY, SERIES_KEY, SLICE
 from newstide.schemas import FEEDBACK_READINGS
 from newstide.session import checkpoint
 from newstide.sources.stored import MergedTable, StoredTable
-from newstide.streaming.job import StreamJob
+from newstide.streaming.job import StreamJob, first_sightings
 
 ALERT_THRESHOLDS = (100, 1_000, 10_000)
 
@@ -74,8 +73,7 @@ class PopularityAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         reached = checkpoint(self.earliest(rows))
-        ids = broadcast_if_small(reached.select("id_link").distinct())
-        items = self.items.join(ids, "id_link", "left_semi")
+        items = self.items.transform(id_lookup(reached))
         self.alerts.append(reached.join(items, "id_link", "left"), batch)
 
     def result(self) -> DataFrame:
@@ -86,7 +84,8 @@ class CollectionMonitor(StreamJob):
     """Readings, failures and items per platform and window, with late readings set aside.
 
     A reading is late if it was received more than ``patience`` after it was read. The state store
-    passes on each reading once, and each item once per window, so all counts simply add up.
+    passes on each reading once, and each item once per window as a row without a reading id. So
+    all counts simply add up.
     """
 
     WINDOW = ["platform", "window_start"]
@@ -116,8 +115,8 @@ class CollectionMonitor(StreamJob):
                 "is_late": F.col("received_at") > F.col("read_at") + F.lit(self.patience),
             }
         )
-        new_items = placed.where(~F.col("is_late")).select(*self.WINDOW, "id_link").dropDuplicates()
-        return placed.dropDuplicates(["reading_id"]).unionByName(new_items, allowMissingColumns=True)
+        items = placed.where(~F.col("is_late")).select(*self.WINDOW, "id_link")
+        return first_sightings(placed.unionByName(items, allowMissingColumns=True))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         rows = checkpoint(rows)
@@ -139,47 +138,51 @@ class CollectionMonitor(StreamJob):
 class FirstHourPopularity(StreamJob):
     """Joins the news stream with the readings stream, whichever of the two comes first.
 
-    The join key holds the reading's clock hour and one of ``salts`` values besides the item, so
-    the readings of a viral item lie in many state partitions. An item is entered under each key
-    that its first hour can meet. ``salts`` must stay the same for the life of the folder.
+    A stream-stream join without a watermark would keep every reading for ever, and all those of a
+    viral item in one state partition. Here a table keeps the items, and only the readings that
+    match or whose item is still unknown. Each batch recomputes the items that it touches from
+    there, with a join that copes with hot keys.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        horizon: timedelta = timedelta(hours=1),
-        salts: int = 1,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
-        self.horizon, self.salts = horizon, salts
+        self.horizon = horizon
+        self.history = StoredTable(
+            spark,
+            f"{folder}/history",
+            "id_link bigint, item struct<topic: string, publish_date: timestamp_ntz>, "
+            "reading_id bigint, platform string, read_at timestamp_ntz, popularity bigint",
+        )
+        # More readings move each of these figures one way only, so the extreme value is the newest.
         self.popularity = MergedTable(
             spark,
             f"{folder}/popularity",
             "id_link bigint, platform string, topic string, n_readings bigint, "
             "first_read_at timestamp_ntz, max_popularity bigint",
-            adding([*SERIES_KEY, "topic"], greatest=["max_popularity"], least=["first_read_at"]),
+            adding(ROW_KEY, greatest=["n_readings", "max_popularity"], least=["first_read_at"]),
         )
 
     def prepare(self, news: DataFrame, readings: DataFrame) -> DataFrame:
-        first_cell = time_cell("publish_date", self.horizon) * self.salts
-        cells = F.explode(F.sequence(first_cell, first_cell + 2 * self.salts - 1))
-        items = with_date(news).select("id_link", "topic", "publish_date", cells.alias("cell"))
-        salt = F.pmod(F.xxhash64("reading_id"), F.lit(self.salts))
+        items = news.select("id_link", F.struct("topic", "publish_date").alias("item"))
         usable = readings.where(F.col("popularity") >= 0).drop("received_at")
-        usable = usable.withColumn("cell", time_cell("read_at", self.horizon) * self.salts + salt)
-        age = F.col("read_at") - F.col("publish_date")
-        matches = usable.join(items, ["id_link", "cell"])
-        return matches.where(age.between(timedelta(0), self.horizon)).dropDuplicates(["reading_id"])
+        return items.unionByName(usable, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        found = rows.groupBy(*SERIES_KEY, "topic").agg(
-            F.count("*").alias("n_readings"),
+        earlier = self.history.read().transform(id_lookup(rows)).withColumn("is_new", F.lit(False))
+        known, is_item = earlier.unionByName(rows.withColumn("is_new", F.lit(True))), F.isnotnull("item")
+        items = known.where(is_item).select("id_link", "item")
+        joined = join_summary(known.where(~is_item).drop("item"), items, ["id_link"], "left")
+        matches = (F.col("read_at") - F.col("item.publish_date")).between(timedelta(0), self.horizon)
+        kept = checkpoint(joined.where(matches | F.isnull("item")))
+        figures = kept.where(matches).groupBy(*SERIES_KEY, "item.topic").agg(
+            F.count_distinct("reading_id").alias("n_readings"),
             F.min("read_at").alias("first_read_at"),
             F.max("popularity").alias("max_popularity"),
         )
-        # The state store commits only if the batch is computed, even where the table skips it.
-        self.popularity.append(checkpoint(found), batch)
+        self.popularity.append(figures, batch)
+        new_readings = kept.where("is_new").drop("item", "is_new")
+        additions = rows.where(is_item).unionByName(new_readings, allowMissingColumns=True)
+        self.history.append(additions.hint("rebalance"), batch)
 
     def result(self) -> DataFrame:
         return self.popularity.read()

@@ -65,7 +65,7 @@ def test_updates_are_folded_into_few_parts(spark, tmp_path):
         table.append(frame(spark, SCHEMA, [("a", update), (None, 1), (None, 1)]))
         assert len(table.state().parts) == update.bit_count()
     assert_rows(table.read(), [("a", 28), (None, 14)])
-    assert_rows(table.read(version=4, keys=frame(spark, "key string", [("a",)])), [("a", 10)])
+    assert_rows(table.read(version=4, only=lambda rows: rows.where("key = 'a'")), [("a", 10)])
 
 
 def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
