@@ -67,7 +67,7 @@ def _rank_by_joins(graph: WordGraph, damping: float, tolerance: float) -> DataFr
     loops = nodes.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
     links = checkpoint(graph.links.drop("topic").unionByName(loops).hint("rebalance", "other"))
     scores = checkpoint(nodes.selectExpr("node", "strength", "even", "even score", "even previous"))
-    salted = None if fits_broadcast(scores) else SaltedRows(links, ["node"])
+    salted = None if fits_broadcast(scores) else SaltedRows(links, ["node"], reused=True)
 
     weights = _chebyshev_weights(damping)
     while True:

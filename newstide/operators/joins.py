@@ -108,19 +108,21 @@ class SaltedRows:
     even identical rows and is the same when a lost task runs again.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], reused: bool = False):
         self._rows, self._keys = rows, list(keys)
         self._hot = _keys_above(rows, keys, ROWS_PER_TASK)
+        if self._hot is not None:
+            salted = self._with_tasks(rows.withColumn("_salt", F.spark_partition_id()))
+            salted = salted.withColumn("_salt", F.col("_salt") % F.col("_tasks")).drop("_tasks")
+            # Once their salts are frozen, several joins of one plan can share a shuffle of the rows.
+            self._rows = checkpoint(salted) if reused else salted
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
             return join_on(self._rows, table, self._keys, how)
-        salts = F.coalesce("_tasks", F.lit(1))
-        salted = self._with_tasks(self._rows.withColumn("_salt", F.spark_partition_id()))
-        salted = salted.withColumn("_salt", F.col("_salt") % salts).drop("_tasks")
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
         copies = self._with_tasks(table).withColumn("_salt", every_salt).drop("_tasks")
-        return join_on(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
+        return join_on(self._rows, copies, [*self._keys, "_salt"], how).drop("_salt")
 
     def _with_tasks(self, rows: DataFrame) -> DataFrame:
-        return join_on(rows, self._hot, self._keys, "left")
+        return join_on(rows, self._hot, self._keys, "left").fillna(1, "_tasks")

@@ -1,9 +1,8 @@
 """Comparing results with each other and with DuckDB."""
 
-import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,9 +39,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    """The text that ``explain`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
+def _tally(rows: Iterable[Sequence]) -> Counter:
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -59,12 +61,13 @@ def _same(actual: object, expected: object) -> bool:
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Both hold the same rows, equally often, in any order."""
-    actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
-    expected = sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
+    """Both hold the same rows, equally often and in any order, up to rounding in the ninth digit."""
+    actual, expected = _tally(rows_of(actual) if isinstance(actual, DataFrame) else actual), _tally(expected)
+    extra = sorted((actual - expected).elements(), key=_sort_key)
+    missing = sorted((expected - actual).elements(), key=_sort_key)
+    for got, wanted in zip(extra, missing):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(extra) == len(missing), f"{actual.total()} rows instead of {expected.total()}"
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:

@@ -99,7 +99,10 @@ def test_pagerank_solves_its_equation(spark, either_size):
     check_pagerank(pagerank(frame(spark, EDGES, made_up_edges())), made_up_edges())
 
 
-def test_pagerank_of_the_sample_titles(spark, sample_dir, sample_edges):
+def test_pagerank_of_the_sample_titles_with_small_and_large_topics(
+    spark, sample_dir, sample_edges, monkeypatch
+):
+    monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 2_000)
     check_pagerank(pairs.word_graph_pagerank(spark, sample_dir), sample_edges)
 
 

@@ -1,13 +1,25 @@
 """Every query that SQL can state is compared with that SQL, columns and types included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from newstide.plans.catalog import catalog
 from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, plan_of
+from tests.large_paths import large_data_paths
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
+WITH_STEPS_THAT_NEED_ROWS = [
+    "main_batch_run",
+    "exploration_batch_run",
+    "news_csv_ingest",
+    "feedback_upsert",
+    "daily_summary_backfill",
+    "distinctive_words_per_topic",
+    "stream_first_hour_join",
+]
 
 
 def check(spark, name, data_dir):
@@ -17,30 +29,43 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, QUERIES[name].sql, data_dir)
 
 
+def check_selected(spark, request, data_dir):
+    """Run the checks of all selected tests that use this fixture. Small queries leave most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(spark, request, sample_dir):
+    return check_selected(spark, request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(spark, request, awkward_dir):
+    with large_data_paths(spark):
+        return check_selected(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(spark, request, tmp_path_factory):
+    return check_selected(spark, request, write_tables(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_the_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_by_the_routes_for_large_data(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "main_batch_run",
-        "exploration_batch_run",
-        "news_csv_ingest",
-        "feedback_upsert",
-        "daily_summary_backfill",
-        "distinctive_words_per_topic",
-        "stream_first_hour_join",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path))
+def test_on_awkward_rows_by_the_routes_for_large_data(awkward_checks, name):
+    awkward_checks[name].result()
+
+
+@pytest.mark.parametrize("name", WITH_STEPS_THAT_NEED_ROWS)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()
 
 
 def test_every_query_states_its_purpose():
