@@ -19,7 +19,7 @@ def whole_number(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     before, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(before, fraction), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(before, fraction), "(?<!0)0+$", ""))
     point = F.length(before) + F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     return (
         F.when(text.rlike(_INTEGER), text.try_cast("long"))

@@ -3,10 +3,9 @@
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newstide.session import apply_defaults, checkpoint
-from newstide.sources.filesystem import Folder
+from newstide.sources.filesystem import Folder, fingerprint
 from newstide.sources.news_files import scan_news_csv
 
 NEWS_FILES = "News*.csv"
@@ -15,19 +14,17 @@ NEWS_FILES = "News*.csv"
 class Deliveries:
     """Raw files, either in the subfolders ``news`` and ``feedback`` or side by side.
 
-    Side by side, the news files are those named like ``NEWS_FILES``. The ``fingerprint`` is a
-    digest of the names, sizes and times of all files.
+    Side by side, the news files are those named like ``NEWS_FILES``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, output_folder: str):
         self.spark = apply_defaults(spark)
         self._folder = Folder(spark, folder)
+        if f"{Folder(spark, output_folder).path}/".startswith(f"{self._folder.path}/"):
+            raise ValueError("the output folder must lie outside the input folder, or it counts as input")
         self._news, self._lock = None, threading.Lock()
         self.feedback_folder = self._subfolder("feedback") or self._folder.path
-
-        files = spark.read.load(self._folder.path, "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        self.fingerprint = "{}:{}".format(*files.agg(F.count("*"), digest).first())
+        self.fingerprint = fingerprint(spark, self._folder.path)
 
     def _subfolder(self, name: str) -> str | None:
         return f"{self._folder.path}/{name}" if self._folder.has(name) else None

@@ -82,7 +82,7 @@ def run(
     topic: str = FEATURE_TOPIC,
 ) -> DataFrame:
     """Run or resume all analyses, and return (output, n_rows, total) for the written tables."""
-    deliveries = Deliveries(spark, input_folder)
+    deliveries = Deliveries(spark, input_folder, output_folder)
 
     def publish_and_measure(analysis: Analysis) -> DataFrame:
         return measure(analysis, spark.read.parquet(publish(analysis, deliveries, output_folder)))

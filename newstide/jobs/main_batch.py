@@ -110,4 +110,5 @@ def measure(spark: SparkSession, folders: TaskFolders) -> DataFrame:
 
 def run(spark: SparkSession, input_folder: str, output_folder: str, k: int = TOP_WORDS) -> DataFrame:
     """Run or resume all tasks, and return (task, output, n_rows, total) for what was written."""
-    return measure(spark, publish_tasks(Deliveries(spark, input_folder), output_folder, k))
+    deliveries = Deliveries(spark, input_folder, output_folder)
+    return measure(spark, publish_tasks(deliveries, output_folder, k))

@@ -17,6 +17,15 @@ from newstide.session import shuffle_tasks
 from newstide.sources.stored import MergedTable, StoredTable
 
 
+def _standing(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("retracted")).select(*NEWS_COLUMNS)
+
+
+def _overlay(archive: DataFrame, versions: DataFrame) -> DataFrame:
+    untouched = archive.join(versions.select("id_link"), "id_link", "left_anti")
+    return untouched.unionByName(_standing(versions))
+
+
 class RevisedNews:
     """An archive of news with a stored log of the deliveries that have changed it since.
 
@@ -48,18 +57,13 @@ class RevisedNews:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The items as they are now, or as they were at ``version``."""
-        return self._overlay(self.archive, self.log.read(version))
-
-    @staticmethod
-    def _overlay(archive: DataFrame, revised: DataFrame) -> DataFrame:
-        untouched = archive.join(revised.select("id_link"), "id_link", "left_anti")
-        return untouched.unionByName(revised.where(~F.col("retracted")).select(*NEWS_COLUMNS))
+        return _overlay(self.archive, self.log.read(version))
 
     def changes(self, since: int, until: int) -> DataFrame:
         """The items delivered after ``since``: as they were (``sign`` -1) and as of ``until`` (+1)."""
         changed = id_lookup(self.log.written_between(since, until))
-        before = self._overlay(changed(self.archive), self.log.read(since, changed))
-        after = self._overlay(self.archive.where("false"), self.log.read(until, changed))
+        before = _overlay(changed(self.archive), self.log.read(since, changed))
+        after = _standing(self.log.read(until, changed))
         return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
 
 

@@ -21,6 +21,10 @@ from newstide.session import checkpoint
 
 MAX_TOPICS = 1_000
 _WORD_SLOTS = 1 << 16
+
+# Weights of all topics together, which keeps the classifier within 32 MiB.
+_MAX_WEIGHTS = 1 << 22
+
 _SMOOTHING = 0.1
 _SENTIMENT_PENALTY = 0.5
 
@@ -37,7 +41,8 @@ def train_topic_classifier(news: DataFrame) -> PipelineModel:
     if not 0 < len(topics) <= MAX_TOPICS:
         raise ValueError(f"a classifier needs from 1 to {MAX_TOPICS} topics to learn")
     numbering = StringIndexerModel.from_labels(topics, inputCol="topic", outputCol="label")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS)
+    slots = min(_WORD_SLOTS, _MAX_WEIGHTS // len(topics))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
     cases = numbering.transform(hashing.transform(_all_words(labelled)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
     return PipelineModel([hashing, NaiveBayes(smoothing=_SMOOTHING).fit(cases), naming])

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of all rows.
 
-Null is a key like any other in all of them, as a missing topic or outlet is a group of its own.
+Null is a join key like any other here, as a missing topic or outlet is a group of its own.
 """
 
 from collections.abc import Callable, Sequence

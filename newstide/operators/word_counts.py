@@ -50,23 +50,19 @@ def count_words(
 def count_words_and_items(
     news: DataFrame, keys: Sequence[str] = (), fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
-    """``count_words`` with ``n_items``, the number of items that hold the word."""
-    texts = by_field(news, fields).select("field", *keys, words("text").alias("tokens"))
-    return count_tokens(texts, ["field", *keys]).withColumnRenamed("token", "word")
+    """``count_words`` with ``n_items``, the number of items that hold the word.
 
-
-def count_tokens(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and ``token``, its ``count`` in the ``tokens`` arrays and the ``n_items`` with it.
-
-    Each item lists its distinct tokens ahead of all its tokens, so both numbers are plain sums
-    that shrink before the shuffle, where a distinct count of ids would not.
+    Each text lists its distinct words ahead of all its words, so both numbers are plain sums that
+    shrink before the shuffle, where a distinct count of ids would not.
     """
-    listed = items.select(*keys, "tokens", F.array_distinct("tokens").alias("distinct")).select(
-        *keys,
+    group = ["field", *keys]
+    texts = by_field(news, fields).select(*group, words("text").alias("words"))
+    listed = texts.withColumn("distinct", F.array_distinct("words")).select(
+        *group,
         F.size("distinct").alias("n_distinct"),
-        F.posexplode(F.concat("distinct", "tokens")).alias("at", "token"),
+        F.posexplode(F.concat("distinct", "words")).alias("at", "word"),
     )
-    return listed.groupBy(*keys, "token").agg(
+    return listed.groupBy(*group, "word").agg(
         F.count_if(F.col("at") >= F.col("n_distinct")).alias("count"),
         F.count_if(F.col("at") < F.col("n_distinct")).alias("n_items"),
     )

@@ -20,10 +20,16 @@ from newstide.sources.stored import Output
 from newstide.sources.tables import read_stop_words, read_table
 
 
+def _loaded_from(files: str, output: str) -> str:
+    """Each restoration holds the whole archive, so it is loaded into tables of its own."""
+    return f"{output}/loaded/{files.rpartition('=')[2]}"
+
+
 def news_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the raw news files into a typed table, and quarantine the unusable records."""
     output = output or scratch_folder(spark, "news_csv_ingest")
-    return NewsIngest(spark, output).load(f"{restored_files(spark, data_dir, output, 'news')}/news")
+    files = restored_files(spark, data_dir, output, "news")
+    return NewsIngest(spark, _loaded_from(files, output)).load(f"{files}/news")
 
 
 NEWS_CSV_INGEST_SQL = f"SELECT * FROM {sql.ACCEPTED_NEWS}"
@@ -35,7 +41,7 @@ def feedback_fileset_ingest(
     """Load the raw feedback files into one table, with platform and topic from the file names."""
     output = output or scratch_folder(spark, "feedback_fileset_ingest")
     files = restored_files(spark, data_dir, output, "feedback")
-    return FeedbackIngest(spark, output).load(f"{files}/feedback")
+    return FeedbackIngest(spark, _loaded_from(files, output)).load(f"{files}/feedback")
 
 
 FEEDBACK_FILESET_INGEST_SQL = f"SELECT platform, topic, id_link, slices FROM {sql.ACCEPTED_FEEDBACK}"

@@ -6,8 +6,9 @@ from newstide.functions.normalization import EXTRA_STOP_WORDS
 from newstide.operators import bag_of_words
 from newstide.sources import feedback_files
 from newstide.sources.archive import restore_feedback_files, restore_news_files
+from newstide.sources.filesystem import fingerprint
 from newstide.sources.stored import Output
-from newstide.sources.tables import read_stop_words, read_table
+from newstide.sources.tables import read_stop_words, read_table, table_path
 
 _RESTORERS = {"news": restore_news_files, "feedback": restore_feedback_files}
 
@@ -37,10 +38,14 @@ def delivered_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_files(spark: SparkSession, data_dir: str, output: str, *kinds: str) -> str:
-    """A folder with the archived files of each kind in a subfolder. A rerun finds the same files."""
+    """A folder with the archived files of each kind in a subfolder.
+
+    A rerun finds the same folder again, unless the archive has changed.
+    """
 
     def restore(path: str) -> None:
         for kind in kinds:
             _RESTORERS[kind](read_table(spark, data_dir, f"{kind}_csv"), f"{path}/{kind}")
 
-    return Output(spark, f"{output}/restored").publish(restore, signature=f"{data_dir} {kinds}")
+    archive = fingerprint(spark, *(table_path(data_dir, f"{kind}_csv") for kind in kinds))
+    return Output(spark, f"{output}/restored").publish(restore, signature=archive)

@@ -5,6 +5,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files below the paths. No content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(digest).first()[0]
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. It is meant for metadata, not for rows."""
 

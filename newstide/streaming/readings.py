@@ -169,16 +169,19 @@ class FirstHourPopularity(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         earlier = self.history.read().transform(id_lookup(rows)).withColumn("is_new", F.lit(False))
-        known, is_item = earlier.unionByName(rows.withColumn("is_new", F.lit(True))), F.isnotnull("item")
+        known = earlier.unionByName(rows.withColumn("is_new", F.lit(True)))
+        is_item = F.col("reading_id").isNull()
         items = known.where(is_item).select("id_link", "item")
         joined = join_summary(known.where(~is_item).drop("item"), items, ["id_link"], "left")
         matches = (F.col("read_at") - F.col("item.publish_date")).between(timedelta(0), self.horizon)
-        kept = checkpoint(joined.where(matches | F.isnull("item")))
+        kept = checkpoint(joined.where(matches | F.col("item").isNull()))
+
         figures = kept.where(matches).groupBy(*SERIES_KEY, "item.topic").agg(
             F.count_distinct("reading_id").alias("n_readings"),
             F.min("read_at").alias("first_read_at"),
             F.max("popularity").alias("max_popularity"),
         )
+        # The figures go first: until the history is stored too, a repeated batch finds the same rows.
         self.popularity.append(figures, batch)
         new_readings = kept.where("is_new").drop("item", "is_new")
         additions = rows.where(is_item).unionByName(new_readings, allowMissingColumns=True)

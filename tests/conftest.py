@@ -18,7 +18,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -7,10 +7,11 @@ import pytest
 from newstide import cli
 from newstide.jobs import early_popularity, exploration, main_batch
 from newstide.jobs.ingest import FeedbackIngest, NewsIngest
+from newstide.plans import files
 from newstide.sources.feedback_files import scan_feedback_csv, scan_feedback_fileset
 from newstide.sources.news_files import scan_news_csv
 from newstide.sources.stored import Output
-from tests.awkward_tables import NEWS_HEADER
+from tests.awkward_tables import NEWS_HEADER, write_tables
 from tests.comparison import assert_rows, rows_of
 from tests.frames import local, read_parts, write_files
 from tests.large_paths import settings
@@ -139,6 +140,19 @@ def test_the_main_run_resumes_and_notices_new_input(spark, inbox, tmp_path):
     assert versions() == [2, 2, 2, 2]
 
 
+def test_results_may_not_be_written_among_the_input_files(spark, inbox):
+    with pytest.raises(ValueError, match="outside the input folder"):
+        main_batch.run(spark, inbox, f"{inbox}/out")
+
+
+def test_a_grown_archive_is_loaded_whole_and_once(spark, tmp_path):
+    records = [(number, f"{number}/News.csv", f"{number},a,b,c,d,,,,,,") for number in (1, 2)]
+    for archived in (1, 2):
+        tables = write_tables(tmp_path, news_csv=records[:archived])
+        assert files.news_csv_ingest(spark, tables, f"{tmp_path}/out").count() == archived
+    assert files.news_csv_ingest(spark, tables, f"{tmp_path}/out").count() == 2
+
+
 def test_the_exploration_resumes_and_redoes_only_what_a_setting_touches(spark, inbox, tmp_path):
     output = f"{tmp_path}/out"
     with stopped_before_commit("news_volume_trend", 1):
