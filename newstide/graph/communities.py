@@ -105,34 +105,42 @@ def _best_offers(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _finish_in_tasks(links: DataFrame) -> DataFrame:
     """Run the remaining levels of each small topic in a task; name communities by their least node."""
+    kind = dict(links.dtypes)["node"]
+    return per_topic(links, _finish_topic, f"topic string, node {kind}, community {kind}")
 
-    def move_nodes(graph: dict[int, Counter]) -> dict[int, int]:
-        home = {node: node for node in graph}
-        strength = {node: around.total() for node, around in graph.items()}
-        mass, total, moved = dict(strength), sum(strength.values()), True
-        while moved:
-            moved = False
-            for node in sorted(graph):
-                pull = defaultdict(int, {home[node]: -graph[node][node]})
-                for other, weight in graph[node].items():
-                    pull[home[other]] += weight
-                mass[home[node]] -= strength[node]
-                best = max(pull, key=lambda to: pull[to] * total - mass[to] * strength[node])
-                mass[best] += strength[node]
-                moved, home[node] = moved or best != home[node], best
-        return home
-
-    def finish(topic: pd.DataFrame) -> pd.DataFrame:
-        result = topic[["topic", "node"]].drop_duplicates().assign(community=lambda rows: rows.node)
-        while True:
-            graph = defaultdict(Counter)
-            for (node, other), weight in topic.groupby(["node", "other"])["weight"].sum().items():
-                graph[node][other] = weight
-            home = move_nodes(graph)
-            if len(set(home.values())) == len(home):
-                return result.assign(community=result.groupby("community")["node"].transform("min"))
-            result["community"] = result["community"].map(home)
-            topic = topic.assign(node=topic["node"].map(home), other=topic["other"].map(home))
 
-    kind = dict(links.dtypes)["node"]
-    return per_topic(links, finish, f"topic string, node {kind}, community {kind}")
+def _finish_topic(links: pd.DataFrame) -> pd.DataFrame:
+    members = links[["topic", "node"]].drop_duplicates().assign(community=lambda rows: rows["node"])
+    while True:
+        neighbours = defaultdict(Counter)
+        for (node, other), weight in links.groupby(["node", "other"])["weight"].sum().items():
+            neighbours[node][other] = weight
+        home = _move_in_turn(neighbours)
+        if len(set(home.values())) == len(home):
+            return members.assign(community=members.groupby("community")["node"].transform("min"))
+        members["community"] = members["community"].map(home)
+        links = links.assign(node=links["node"].map(home), other=links["other"].map(home))
+
+
+def _move_in_turn[Node](neighbours: dict[Node, Counter]) -> dict[Node, Node]:
+    """Move one node after another to its best community until none moves; return their communities.
+
+    Gains are whole numbers and a node stays on a tie, so every move is a real gain and this ends.
+    """
+    home = {node: node for node in neighbours}
+    strength = {node: around.total() for node, around in neighbours.items()}
+    mass, total = dict(strength), sum(strength.values())
+    moved = True
+    while moved:
+        moved = False
+        for node in sorted(neighbours):
+            pull = defaultdict(int, {home[node]: 0})
+            for other, weight in neighbours[node].items():
+                if other != node:
+                    pull[home[other]] += weight
+            mass[home[node]] -= strength[node]
+            best = max(pull, key=lambda target: pull[target] * total - mass[target] * strength[node])
+            mass[best] += strength[node]
+            moved |= best != home[node]
+            home[node] = best
+    return home

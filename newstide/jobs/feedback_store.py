@@ -10,6 +10,7 @@ from newstide.operators.merging import keeping_last
 from newstide.operators.series import packed
 from newstide.schemas import SLICE_COUNT
 from newstide.session import checkpoint
+from newstide.sources import feedback_files
 from newstide.sources.stored import StoredTable
 
 PARTITION = ["platform", "topic"]
@@ -36,6 +37,11 @@ class FeedbackStore:
         # A folder name can't tell an empty text from null, and these two are never null.
         return self.table.read().fillna("", PARTITION)
 
+    def merge_files(self, folder: str) -> None:
+        """Merge the feedback files below ``folder``. Of equally wide files, the last by path wins."""
+        lines = feedback_files.screen(feedback_files.scan_lines(self.table.spark, folder))
+        self.merge(feedback_files.accepted(lines), order=["file_path", "line_id"])
+
     def merge(self, lines: DataFrame, order: Sequence[str] = ("line_id",)) -> None:
         """Let accepted lines replace all stored rows of their platform, topic and item.
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newstide.graph.word_graph import number_ends
 from newstide.operators.joins import join_summary
 from newstide.operators.ordering import top_rows
 from newstide.operators.word_sets import pair_association
@@ -64,45 +65,47 @@ def discover_themes(bags: DataFrame, n_themes: int = 12, n_terms: int = 500) ->
     pairs = pair_association(checkpoint(baskets), _MIN_SHARED_ITEMS).where(F.col("lift") > 1)
     excess = F.col("n_both") * (1 - 1 / F.col("lift"))
     pairs = pairs.withColumn("affinity", excess / F.sqrt(F.col("n1") + F.col("n2")))
-    terms = checkpoint(_factorize(pairs.select("topic", "word1", "word2", "affinity"), n_themes))
+    terms = checkpoint(_theme_terms(pairs.select("topic", "word1", "word2", "affinity"), n_themes))
     return Themes(terms, _mixes(cells, terms))
 
 
-def _factorize(pairs: DataFrame, n_themes: int) -> DataFrame:
-    """Write each topic's affinity matrix as a non-negative factor times its own transpose."""
-
-    def factorize(topic: pd.DataFrame) -> pd.DataFrame:
-        ends, terms = pd.factorize(pd.concat([topic["word1"], topic["word2"]]), sort=True)
+def _theme_terms(pairs: DataFrame, n_themes: int) -> DataFrame:
+    def of_topic(topic: pd.DataFrame) -> pd.DataFrame:
+        ends, terms = number_ends(topic)
         affinity = np.zeros((len(terms), len(terms)))
-        affinity[tuple(ends.reshape(2, -1))] = topic["affinity"]
-        affinity += affinity.T
+        affinity[tuple(ends)] = affinity[tuple(ends[::-1])] = topic["affinity"]
         np.fill_diagonal(affinity, affinity.max(axis=1))
-
-        # Each theme starts from the term whose company the earlier themes explain least.
-        seeds, rest = [], affinity.copy()
-        while len(seeds) < n_themes and rest.max() > 1e-6:
-            company = rest[np.argmax(np.sum(rest**2, axis=1))]
-            seeds.append(company / np.sqrt(company.max()))
-            rest = np.maximum(rest - np.outer(seeds[-1], seeds[-1]), 0)
-        factor = np.transpose(seeds) + 1e-3
-        for _ in range(_UPDATES):
-            factor *= 0.5 + 0.5 * (affinity @ factor) / (factor @ (factor.T @ factor) + 1e-12)
-
-        factor = factor[:, np.argsort(-np.sum(factor**2, axis=0), kind="stable")]
+        factor = _factorize(affinity, n_themes)
         term, theme = np.nonzero(factor > _MEMBERSHIP * factor.max(axis=0))
         found = pd.DataFrame({"theme": theme + 1, "term": terms[term], "weight": factor[term, theme]})
         return found.assign(topic=topic["topic"].iloc[0])
 
     schema = "topic string, theme int, term string, weight double"
-    weights, theme = pairs.groupBy("topic").applyInPandas(factorize, schema), ["topic", "theme"]
+    weights = pairs.groupBy("topic").applyInPandas(of_topic, schema)
+    within_theme = Window.partitionBy("topic", "theme")
     return weights.withColumns(
         {
-            "weight": F.col("weight") / F.sum("weight").over(Window.partitionBy(theme)),
-            "rank": F.row_number().over(Window.partitionBy(theme).orderBy(F.desc("weight"), "term")),
+            "weight": F.col("weight") / F.sum("weight").over(within_theme),
+            "rank": F.row_number().over(within_theme.orderBy(F.desc("weight"), "term")),
         }
     )
 
 
+def _factorize(affinity: np.ndarray, n_themes: int) -> np.ndarray:
+    """A non-negative factor that, times its own transpose, is close to ``affinity``; strongest first."""
+    # Each theme starts from the term whose company the earlier themes explain least.
+    seeds, rest = [], affinity
+    while len(seeds) < n_themes and rest.max() > 1e-6 * affinity.max():
+        company = rest[np.argmax(np.sum(rest**2, axis=1))]
+        seeds.append(company / np.sqrt(company.max()))
+        rest = np.maximum(rest - np.outer(seeds[-1], seeds[-1]), 0)
+    # Updates multiply, so no weight may start at 0.
+    factor = np.transpose(seeds) + 1e-3
+    for _ in range(_UPDATES):
+        factor *= 0.5 + 0.5 * (affinity @ factor) / (factor @ (factor.T @ factor) + 1e-12)
+    return factor[:, np.argsort(-np.sum(factor**2, axis=0), kind="stable")]
+
+
 def _mixes(cells: DataFrame, terms: DataFrame) -> DataFrame:
     evidence = (
         join_summary(cells, terms.drop("rank"), ["topic", "term"], "left")

@@ -32,28 +32,36 @@ def learn_vectors(
     texts = checkpoint(by_field(news).select(words("text").alias("words")))
     uses = texts.select("words", F.posexplode("words").alias("place", "word"))
     counts = checkpoint(uses.groupBy("word").count())
-    contexts = counts.orderBy(most_frequent_first()).limit(n_contexts)
-    listed = contexts.agg(F.sort_array(F.collect_list("word")).alias("all"))
-    places = listed.select(F.posexplode("all").alias("at", "context"))
+    meetings = checkpoint(_meetings(uses, counts.orderBy(most_frequent_first()).limit(n_contexts), reach))
+    profiles = checkpoint(_profiles(meetings, counts.where(F.col("count") >= min_uses)))
+    found = strongest_directions(profiles, n_contexts, dimensions)
+    return _project(profiles, found.vectors / np.sqrt(found.values))
+
 
+def _meetings(uses: DataFrame, contexts: DataFrame, reach: int) -> DataFrame:
+    """How often (``n``) each word has near it the context word with the number ``at``."""
+    listed = contexts.agg(F.sort_array(F.collect_list("word")).alias("all"))
+    numbered = listed.select(F.posexplode("all").alias("at", "context"))
     before = f"slice(words, greatest(place - {reach}, 0) + 1, least(place, {reach}))"
     around = F.expr(f"explode(concat({before}, slice(words, place + 2, {reach}))) AS context")
-    # Both broadcasts below have one row for each of the `n_contexts`.
-    met = uses.select("word", around).join(F.broadcast(places), "context")
-    met = checkpoint(met.groupBy("word", "at").agg(F.count("*").alias("n")))
+    # The number of contexts is fixed, so tables with a row for each can always be broadcast.
+    met = uses.select("word", around).join(F.broadcast(numbered), "context")
+    return met.groupBy("word", "at").agg(F.count("*").alias("n"))
+
 
-    context_share = (F.sum("n") / F.lit(met.agg(F.sum("n")).first()[0])).alias("context_share")
+def _profiles(meetings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted word's ``entries``: the contexts it meets more than by chance, and by what log ratio."""
+    (all_meetings,) = meetings.agg(F.sum("n")).first()
+    chances = meetings.groupBy("at").agg((F.sum("n") / F.lit(all_meetings)).alias("chance"))
     own_share = F.col("n") / F.sum("n").over(Window.partitionBy("word"))
-    rows = checkpoint(
-        met.join(counts.where(F.col("count") >= min_uses), "word", "left_semi")
-        .join(F.broadcast(met.groupBy("at").agg(context_share)), "at")
-        .withColumn("value", F.ln(own_share / F.col("context_share")))
+    return (
+        meetings.join(wanted, "word", "left_semi")
+        .join(F.broadcast(chances), "at")
+        .withColumn("value", F.ln(own_share / F.col("chance")))
         .where(F.col("value") > 0)
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("entries"))
     )
-    found = strongest_directions(rows, n_contexts, dimensions)
-    return _project(rows, found.vectors / np.sqrt(found.values))
 
 
 def _project(rows: DataFrame, axes: np.ndarray) -> DataFrame:

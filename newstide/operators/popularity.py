@@ -130,12 +130,14 @@ def concentration(news: DataFrame, top_one_in: int = 100) -> DataFrame:
     ranked = running_totals(histogram, group, [F.desc("popularity")], ["n", "mass"])
 
     def from_this_row(wanted: Column) -> Column:
+        """How many of the items that are still wanted this row of the histogram can supply."""
         return F.greatest(F.least(wanted, n), F.lit(0))
 
     n_above, n_below = F.col("n_so_far") - n, F.col("n_total") - F.col("n_so_far")
     top_size = F.expr(f"(n_total + {top_one_in - 1}) DIV {top_one_in}")
     short_of_half = "mass_total - mass_total DIV 2 - (mass_so_far - mass)"
     to_reach_half = F.expr(f"({short_of_half} + popularity - 1) DIV popularity")
+    # In the sum of all differences, an item is added once per lesser item and taken off once per greater.
     sums = ranked.groupBy(*group).agg(
         F.sum("n").alias("n"),
         F.sum("mass").alias("total"),

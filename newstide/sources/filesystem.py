@@ -16,7 +16,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. It is meant for metadata, not for rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
@@ -34,8 +35,8 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """Sorted relative names of the entries that match a glob pattern."""
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._child(pattern))) or []
+        return sorted(paths[at].toString().removeprefix(f"{self.path}/") for at in range(len(paths)))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

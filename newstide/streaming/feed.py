@@ -10,7 +10,7 @@ from newstide.operators.cooccurrence import sorted_pairs, word_lists
 from newstide.operators.joins import broadcast_if_small, id_lookup
 from newstide.operators.merging import adding, current_versions
 from newstide.session import checkpoint
-from newstide.sources.stored import MergedTable
+from newstide.sources.stored import MergedTable, StoredTable
 from newstide.streaming.job import StreamJob, first_sightings
 
 
@@ -83,6 +83,11 @@ class RevisedTopicSentiment(StreamJob):
             "topic string, magnitude bigint, n_items bigint, score_sum double, n_scores bigint",
             adding(["topic", "magnitude"]),
         )
+        self.summary = StoredTable(
+            spark,
+            f"{folder}/summary",
+            "topic string, n_items bigint, total_sum_sentiment double, avg_sentiment double",
+        )
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         scored = deliveries.withColumns({"score_sum": pooled_sum(), "n_scores": pooled_count()})
@@ -95,6 +100,7 @@ class RevisedTopicSentiment(StreamJob):
         # Totals go first: until the items are stored too, a repeated batch finds the same change.
         self.totals.append(self._share(after, 1).unionByName(self._share(before, -1)), batch)
         self.items.append(delivered, batch)
+        self.summary.replace(self._summarize())
 
     @staticmethod
     def _share(versions: DataFrame, sign: int) -> DataFrame:
@@ -106,13 +112,12 @@ class RevisedTopicSentiment(StreamJob):
             (sign * F.col("n_scores")).alias("n_scores"),
         )
 
-    def result(self) -> DataFrame:
+    def _summarize(self) -> DataFrame:
         in_use = self.totals.read().where(F.col("n_items") > 0).drop("magnitude")
-        return adding(["topic"])(in_use).select(
-            "topic",
-            "n_items",
-            F.when(F.col("n_scores") > 0, F.col("score_sum"))
-            .otherwise(0.0)
-            .alias("total_sum_sentiment"),
-            pooled_mean().alias("avg_sentiment"),
+        total = F.when(F.col("n_scores") > 0, F.col("score_sum")).otherwise(0.0)
+        return adding(["topic"])(in_use).withColumns(
+            {"total_sum_sentiment": total, "avg_sentiment": pooled_mean()}
         )
+
+    def result(self) -> DataFrame:
+        return self.summary.read()

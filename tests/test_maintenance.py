@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from newstide.jobs.feedback_store import FeedbackStore
 from newstide.jobs.revisions import DailySummary, RevisedNews, SavedWordCounts
 from newstide.plans.catalog import catalog
-from newstide.schemas import NEWS_FEED
+from newstide.schemas import FEEDBACK, NEWS_FEED
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.frames import frame, news_frame
+from tests.frames import frame, news_frame, write_files
 from tests.stops import stopped_before_commit
 
 
@@ -53,6 +54,25 @@ def test_a_backfill_rewrites_only_touched_days_and_drops_emptied_ones(spark, tmp
     assert ["day=2016-01-02" in path for path in files & set(summary.table.read().inputFiles())] == [True]
 
 
+def test_merging_files_rewrites_only_the_partitions_that_get_a_line(spark, tmp_path):
+    stored = [{"id_link": id_link, "platform": "Facebook", "topic": "a", "ts1": 1} for id_link in (1, 1, 2)]
+    store = FeedbackStore(spark, f"{tmp_path}/store")
+    store.initialize(frame(spark, FEEDBACK, [*stored, {**stored[0], "topic": "b"}]))
+    earlier_files = set(store.read().inputFiles())
+    # The feedback files are made up for the test.
+    delivered = {
+        "1/Facebook_A.csv": "IDLink,TS1,TS2\n1,20,21\n3,30,31\n",
+        "2/Facebook_A.csv": "IDLink,TS1,TS2\n3,40,41\n3,50,51\n",
+        "3/Facebook_A.csv": "IDLink,TS1\n1,60\n",
+    }
+    store.merge_files(write_files(tmp_path / "in", delivered))
+    assert_rows(
+        store.read().selectExpr("topic", "id_link", "slices[0]", "origin"),
+        [("a", 1, 20, "updated"), ("a", 2, 1, "kept"), ("a", 3, 50, "inserted"), ("b", 1, 1, "kept")],
+    )
+    assert ["topic=b" in path for path in earlier_files & set(store.read().inputFiles())] == [True]
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
