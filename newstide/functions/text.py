@@ -56,5 +56,6 @@ def word_set(text: ColumnOrName, stop_words: Collection[str] = ()) -> Column:
 
 def phrases(tokens: ColumnOrName, size: int) -> Column:
     """Every run of ``size`` consecutive tokens, joined by spaces. Runs may overlap."""
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0)))
-    return F.transform(starts, lambda _, at: F.array_join(F.slice(tokens, at + 1, size), " "))
+    # The look-ahead captures a whole run while only its first token is consumed.
+    run = " ".join([r"\S+"] * size)
+    return F.regexp_extract_all(F.array_join(tokens, " "), F.lit(rf"(?<!\S)(?=({run}))\S+"), 1)

@@ -1,6 +1,7 @@
 """How much is published: per topic, day, month and outlet, and around each item."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from newstide.operators.selection import (
 )
 from newstide.operators.time_ranges import totals_around
 from newstide.schemas import PLATFORM_COLUMNS
+from newstide.session import side_by_side
 
 
 def count_by_topic(news: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -60,8 +62,11 @@ def rollup(news: DataFrame) -> DataFrame:
 def competing_news(news: DataFrame, reach: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per item, the other items of its topic within ``reach``, and how many are from other outlets."""
     items = with_date(with_topic(news))
-    in_topic = totals_around(items, ["topic"], -reach, reach, {"n_topic": F.lit(1)})
-    in_outlet = totals_around(items, ["topic", "source"], -reach, reach, {"n_outlet": F.lit(1)})
+    counts = [
+        partial(totals_around, items, ["topic"], -reach, reach, {"n_topic": F.lit(1)}),
+        partial(totals_around, items, ["topic", "source"], -reach, reach, {"n_outlet": F.lit(1)}),
+    ]
+    in_topic, in_outlet = side_by_side(news.sparkSession, counts)
     return in_topic.join(in_outlet, "id_link").select(
         "id_link",
         (F.col("n_topic") - 1).alias("n_competing"),

@@ -50,19 +50,23 @@ def count_words(
 def count_words_and_items(
     news: DataFrame, keys: Sequence[str] = (), fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
-    """``count_words`` with ``n_items``, the number of items that hold the word.
+    """``count_words`` with ``n_items``, the number of items that hold the word."""
+    return _count_with_items(by_field(news, fields), ["field", *keys], words("text"), "word")
 
-    Each text lists its distinct words ahead of all its words, so both numbers are plain sums that
+
+def _count_with_items(items: DataFrame, keys: Sequence[str], tokens: Column, name: str) -> DataFrame:
+    """Per ``keys`` and token: its ``count``, and the ``n_items`` whose ``tokens`` include it.
+
+    Each item lists its distinct tokens ahead of all its tokens, so both numbers are plain sums that
     shrink before the shuffle, where a distinct count of ids would not.
     """
-    group = ["field", *keys]
-    texts = by_field(news, fields).select(*group, words("text").alias("words"))
-    listed = texts.withColumn("distinct", F.array_distinct("words")).select(
-        *group,
+    arrays = items.select(*keys, tokens.alias("tokens")).withColumn("distinct", F.array_distinct("tokens"))
+    listed = arrays.select(
+        *keys,
         F.size("distinct").alias("n_distinct"),
-        F.posexplode(F.concat("distinct", "words")).alias("at", "word"),
+        F.posexplode(F.concat("distinct", "tokens")).alias("at", name),
     )
-    return listed.groupBy(*group, "word").agg(
+    return listed.groupBy(*keys, name).agg(
         F.count_if(F.col("at") >= F.col("n_distinct")).alias("count"),
         F.count_if(F.col("at") < F.col("n_distinct")).alias("n_items"),
     )
@@ -139,12 +143,6 @@ def count_phrases(
 ) -> DataFrame:
     """Runs of consecutive words that at least ``min_items`` of a topic's items hold."""
     all_phrases = F.concat(*(phrases("words", size) for size in sizes))
-    found = news.select("topic", words(field).alias("words")).select(
-        "topic", F.inline(element_counts(all_phrases))
-    )
-    return (
-        found.groupBy("topic", F.col("value").alias("phrase"))
-        .agg(F.sum("count").alias("count"), F.count("*").alias("n_items"))
-        .where(F.col("n_items") >= min_items)
-        .select("topic", "phrase", F.size(F.split("phrase", " ")).alias("size"), "count", "n_items")
-    )
+    counts = _count_with_items(news.withColumn("words", words(field)), ["topic"], all_phrases, "phrase")
+    size = F.size(F.split("phrase", " ")).alias("size")
+    return counts.where(F.col("n_items") >= min_items).select("topic", "phrase", size, "count", "n_items")

@@ -1,6 +1,8 @@
 """Every query that SQL can state is compared with that SQL, columns and types included."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -68,5 +70,7 @@ def test_on_empty_tables(empty_checks, name):
     empty_checks[name].result()
 
 
-def test_every_query_states_its_purpose():
-    assert all(query.purpose.endswith(".") for query in QUERIES.values())
+def test_the_documented_list_has_every_query_with_its_purpose():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)`.*? \| (.+) \|$", text, re.MULTILINE)
+    assert dict(listed) == {name: query.purpose for name, query in QUERIES.items()}
