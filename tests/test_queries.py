@@ -40,34 +40,34 @@ def check_selected(spark, request, data_dir):
 
 
 @pytest.fixture(scope="module")
-def sample_checks(spark, request, sample_dir):
+def sample_outcomes(spark, request, sample_dir):
     return check_selected(spark, request, sample_dir)
 
 
 @pytest.fixture(scope="module")
-def awkward_checks(spark, request, awkward_dir):
+def awkward_outcomes(spark, request, awkward_dir):
     with large_data_paths(spark):
         return check_selected(spark, request, awkward_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_checks(spark, request, tmp_path_factory):
+def empty_outcomes(spark, request, tmp_path_factory):
     return check_selected(spark, request, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(sample_checks, name):
-    sample_checks[name].result()
+def test_on_the_sample_tables(sample_outcomes, name):
+    sample_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_by_the_routes_for_large_data(awkward_checks, name):
-    awkward_checks[name].result()
+def test_on_awkward_rows_by_the_routes_for_large_data(awkward_outcomes, name):
+    awkward_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_STEPS_THAT_NEED_ROWS)
-def test_on_empty_tables(empty_checks, name):
-    empty_checks[name].result()
+def test_on_empty_tables(empty_outcomes, name):
+    empty_outcomes[name].result()
 
 
 def test_the_documented_list_has_every_query_with_its_purpose():
