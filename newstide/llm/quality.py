@@ -26,7 +26,8 @@ _CHARACTER_CLASSES = {
     "symbols": "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS),
     "line_breaks": "\n",
 }
-STATISTICS = ("words", "word_length", *_CHARACTER_CLASSES, "short_words", "top_word", "repeated_trigrams")
+_WORD_CLASSES = ("short_words", "doubled_words", "top_word", "worn_trigrams")
+STATISTICS = ("words", "word_length", *_CHARACTER_CLASSES, *_WORD_CLASSES)
 
 _SHORT_WORD = 3
 # Keeps a covariance invertible where a statistic is the same in all training rows.
@@ -55,10 +56,12 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
         for number in range(1, len(_CHARACTER_CLASSES) + 1)
     ]
 
-    ends_trigram = (ranges(0, n_words) >= 2)[2:]
+    places = ranges(0, n_words)
+    ends_trigram = places[2:] >= 2
     trigrams = gram_hashes(words.slots.astype(np.uint64), 3)[ends_trigram]
     word_counts = [
         reduce_lists(np.add, word_lengths <= _SHORT_WORD, n_words),
+        reduce_lists(np.add, (places > 0) & (words.slots == np.roll(words.slots, 1)), n_words),
         _repeats(np.maximum, words.slots, owners, len(texts)),
         _repeats(np.add, trigrams.astype(np.uint32), owners[2:][ends_trigram], len(texts)),
     ]
@@ -68,10 +71,13 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def _repeats(how: np.ufunc, values: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text, the sum or maximum of how often each 32-bit value recurs after its first use."""
+    """Per text, the sum or maximum of how often each 32-bit value recurs after its second use.
+
+    Good texts say things twice as well, such as a title that comes again as a footer.
+    """
     keys = np.sort(owners << 32 | values)
     starts, counts = runs(keys)
-    return reduce_lists(how, counts - 1, np.bincount(keys[starts] >> 32, minlength=n_texts))
+    return reduce_lists(how, np.maximum(counts - 2, 0), np.bincount(keys[starts] >> 32, minlength=n_texts))
 
 
 @dataclass(frozen=True)
@@ -110,7 +116,7 @@ class QualityModel:
         return text_function(text, self.probabilities, "double")
 
 
-def fit_quality(labelled: DataFrame, pooling: float = 0.25, shrinkage: float = 0.1) -> QualityModel:
+def fit_quality(labelled: DataFrame, pooling: float = 0.75, shrinkage: float = 0.02) -> QualityModel:
     """Learn from rows of ``text`` and ``label``, which is 1 for good and 0 for bad.
 
     ``pooling`` moves each class's covariance towards the mean of both, and ``shrinkage`` then moves it

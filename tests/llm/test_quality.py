@@ -26,11 +26,12 @@ def fitted(spark, rows, **options):
 
 
 def test_statistics_of_a_worked_example():
-    [row] = document_statistics(pa.array(["padding", "Go on, 4 go on, 4\n#hash"])[1:])
+    [row] = document_statistics(pa.array(["padding", "Go go go go go, on 4 go go go\n#hash"])[1:])
     values = dict(zip(STATISTICS, [*np.expm1(row[:2]), *np.sin(row[2:]) ** 2]))
-    of_characters = {"capitals": 1, "digits": 2, "prose_marks": 2, "symbols": 1, "line_breaks": 1}
-    of_words = {"words": 49, "word_length": 17, "short_words": 6, "top_word": 1, "repeated_trigrams": 1}
-    expected = {name: n / 23 for name, n in of_characters.items()} | {name: n / 7 for name, n in of_words.items()}
+    of_characters = {"capitals": 1, "digits": 1, "prose_marks": 1, "symbols": 1, "line_breaks": 1}
+    of_words = {"word_length": 25, "short_words": 10, "doubled_words": 5, "top_word": 5, "worn_trigrams": 1}
+    expected = {"words": 11} | {name: n / 35 for name, n in of_characters.items()}
+    expected |= {name: n / 11 for name, n in of_words.items()}
     assert values == pytest.approx(expected)
 
 
