@@ -49,7 +49,8 @@ class SubsequenceKernel:
             yield powers.reshape(len(landmarks), len(some)).T
 
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        return np.concatenate([np.empty((0, len(landmarks)), np.float32), *self.blocks(words, landmarks)])
+        blocks = [np.empty((0, len(landmarks)), np.float32), *self.blocks(words, landmarks)]
+        return np.ascontiguousarray(np.concatenate(blocks))
 
     def _subsequences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' unit vectors as entries of (subsequence, word, weight), sorted by subsequence."""

@@ -6,12 +6,12 @@ margin is a sum over its words, and each distinct word of a batch is evaluated o
 as its worst sentence, so an insult isn't diluted by a long text around it.
 
 Labels may belong to single sentences or to longer texts. All sentences of a clean text are clean. Of a
-toxic text, the sentences with words that give it away are toxic, and at least its most suspicious one.
+toxic text, the only sentence is toxic, or else those with words that give it away.
 """
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from random import Random
 from typing import Protocol
 
@@ -33,13 +33,16 @@ SENTENCES_PER_TEXT = 3
 
 _MINING_PASSES = 2
 _TELLING_PRECISION = 0.8
+_DISGUISE_WEIGHT = 0.2
+_SENTENCES_AT_ONCE = 1000
+_TOLERANCE = 1e-4
 # The more text a task takes at once, the fewer of its words are distinct.
 _SCORING_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """The sentences of some texts as ``words``, and how many of them each text has."""
+    """The distinct ``words`` of each sentence of some texts, and how many sentences each text has."""
 
     words: Words
     per_text: np.ndarray
@@ -58,7 +61,14 @@ class Sentences:
         letters = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"\PL+", "").dictionary_encode()
         lengths = np.diff(starts, append=len(raw.slots))
         words = Words(letters.dictionary, np.asarray(letters.indices)[raw.slots], lengths)
-        return cls(words, np.diff(np.searchsorted(starts, offsets_of(raw.lengths))))
+        return cls(_each_once(words), np.diff(np.searchsorted(starts, offsets_of(raw.lengths))))
+
+
+def _each_once(words: Words) -> Words:
+    """Without repeats, so that the faint likeness of a harmless word can't add up to an insult."""
+    uses = np.sort(owners_of(words.lengths) << 32 | words.slots)
+    uses = uses[runs(uses)[0]]
+    return Words(words.distinct, uses.astype(np.int32), np.bincount(uses >> 32, minlength=len(words.lengths)))
 
 
 def _join_spelled_out(words: Words) -> Words:
@@ -95,7 +105,8 @@ class ToxicityModel:
     bias: float
 
     def word_margins(self, words: pa.Array) -> np.ndarray:
-        return np.concatenate([[], *(block @ self.weights for block in self.kernel.blocks(words, self.landmarks))])
+        weights = self.weights.astype(np.float32)
+        return np.concatenate([[], *(block @ weights for block in self.kernel.blocks(words, self.landmarks))])
 
     def margins(self, sentences: Words) -> np.ndarray:
         by_word = self.word_margins(sentences.distinct)[sentences.slots]
@@ -128,7 +139,7 @@ def fit_toxicity(
     labelled: DataFrame,
     max_rows: int = 12_000,
     n_landmarks: int = 384,
-    cost: float = 1.0,
+    cost: float = 10.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` rows of ``text`` and ``label``, which is 1 for toxic and 0 for clean.
@@ -149,11 +160,12 @@ def fit_toxicity(
 
         landmarks, rater = _choose_landmarks(work.store(_word_counts(sample)), n_toxic, n_clean, n_landmarks)
         toxic, clean = _telling_sentences(sample, rater)
-        model = _train(toxic, clean, kernel, landmarks, cost)
+        model = _train([(toxic, cost), (clean, -cost)], kernel, landmarks)
         for _ in range(_MINING_PASSES):
             more_toxic, more_clean = _telling_sentences(sample, model)
             toxic, clean = toxic | more_toxic, clean | more_clean
-            model = _train(toxic | _disguised(toxic, model), clean, kernel, landmarks, cost)
+            disguised = (_disguised(toxic, model), _DISGUISE_WEIGHT * cost)
+            model = _train([(toxic, cost), disguised, (clean, -cost)], kernel, landmarks)
         return model
 
 
@@ -167,17 +179,17 @@ def _draw(labelled: DataFrame, max_rows: int) -> DataFrame:
 
 def _word_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and clean texts each word occurs."""
+    counts = map_texts(sample, _count_words, "word string, toxic long, clean long").where("word != ''")
+    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        sentences = Sentences.of(batch["text"])
-        words = sentences.words
-        uses = np.sort(np.repeat(owners_of(sentences.per_text), words.lengths) << 32 | words.slots)
-        texts, slots = np.divmod(uses[runs(uses)[0]], 1 << 32)
-        toxic = np.asarray(batch["toxic"])[texts]
-        return [words.distinct, *(np.bincount(slots[of], minlength=len(words.distinct)) for of in (toxic, ~toxic))]
 
-    counts = map_texts(sample, count, "word string, toxic long, clean long").where("word != ''")
-    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+def _count_words(batch: pa.RecordBatch) -> Columns:
+    sentences = Sentences.of(batch["text"])
+    text_lengths = reduce_lists(np.add, sentences.words.lengths, sentences.per_text)
+    words = _each_once(replace(sentences.words, lengths=text_lengths))
+    toxic = np.repeat(batch["toxic"], words.lengths)
+    counts = (np.bincount(words.slots[among], minlength=len(words.distinct)) for among in (toxic, ~toxic))
+    return [words.distinct, *counts]
 
 
 def _choose_landmarks(counts: DataFrame, n_toxic: int, n_clean: int, n: int) -> tuple[pa.Array, _TellingWords]:
@@ -204,22 +216,22 @@ def _choose_landmarks(counts: DataFrame, n_toxic: int, n_clean: int, n: int) ->
 
 def _telling_sentences(sample: DataFrame, rater: _SentenceRater) -> tuple[set[str], set[str]]:
     """The toxic and the clean sentences to train on: those of each text that look most toxic."""
-
-    def pick(batch: pa.RecordBatch) -> Columns:
-        sentences = Sentences.of(batch["text"])
-        words, texts = sentences.words, owners_of(sentences.per_text)
-        margins, toxic = rater.margins(words), np.asarray(batch["toxic"])[texts]
-        order, ranks = np.lexsort((-margins, texts)), ranges(0, sentences.per_text)
-        is_sure = ~toxic | (sentences.per_text[texts] == 1)
-        picked = order[(ranks < SENTENCES_PER_TEXT) & (margins[order] > 0) | (ranks == 0) & is_sure]
-        slots = words.slots[ranges(offsets_of(words.lengths)[picked], words.lengths[picked])]
-        return [pc.binary_join(to_lists(words.distinct.take(slots), words.lengths[picked]), " "), toxic[picked]]
-
-    rows = map_texts(sample, pick, "sentence string, toxic boolean").collect()
+    rows = map_texts(sample, lambda batch: _pick(batch, rater), "sentence string, toxic boolean").collect()
     clean = {row.sentence for row in rows if not row.toxic}
     return {row.sentence for row in rows} - clean, clean
 
 
+def _pick(batch: pa.RecordBatch, rater: _SentenceRater) -> Columns:
+    sentences = Sentences.of(batch["text"])
+    words, texts = sentences.words, owners_of(sentences.per_text)
+    margins, toxic = rater.margins(words), np.asarray(batch["toxic"])[texts]
+    order, ranks = np.lexsort((-margins, texts)), ranges(0, sentences.per_text)
+    is_sure = ~toxic | (sentences.per_text[texts] == 1)
+    picked = order[(ranks < SENTENCES_PER_TEXT) & (margins[order] > 0) | (ranks == 0) & is_sure]
+    slots = words.slots[ranges(offsets_of(words.lengths)[picked], words.lengths[picked])]
+    return [pc.binary_join(to_lists(words.distinct.take(slots), words.lengths[picked]), " "), toxic[picked]]
+
+
 def _disguised(sentences: set[str], model: ToxicityModel) -> set[str]:
     """The sentences with a letter slipped into their worst word, from which the machine learns its tolerance."""
     lists = [sentence.split(" ") for sentence in sorted(sentences)]
@@ -234,42 +246,41 @@ def _disguised(sentences: set[str], model: ToxicityModel) -> set[str]:
     return disguised
 
 
-def _train(
-    toxic: set[str], clean: set[str], kernel: SubsequenceKernel, landmarks: pa.Array, cost: float
-) -> ToxicityModel:
+def _train(examples: list[tuple[set[str], float]], kernel: SubsequenceKernel, landmarks: pa.Array) -> ToxicityModel:
+    """Fit sets of sentences, each with its cost, which is negative for clean ones."""
     eigenvalues, eigenvectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
     independent = eigenvalues > 1e-6
     projection = eigenvectors[:, independent] / np.sqrt(eigenvalues[independent])
 
-    sentences = pa.array([*sorted(toxic), *sorted(clean)], pa.string())
+    sentences = pa.array([sentence for some, _ in examples for sentence in sorted(some)], pa.string())
     features = np.ones((len(sentences), projection.shape[1] + 1), np.float32)
-    for start in range(0, len(sentences), 1000):
-        words = Words.of(pc.split_pattern(sentences[start : start + 1000], " "))
+    for start in range(0, len(sentences), _SENTENCES_AT_ONCE):
+        some = slice(start, start + _SENTENCES_AT_ONCE)
+        words = Words.of(pc.split_pattern(sentences[some], " "))
         by_word = kernel.matrix(words.distinct, landmarks)[words.slots]
-        features[start : start + 1000, :-1] = np.add.reduceat(by_word, offsets_of(words.lengths)[:-1]) @ projection
-    solution = _solve_svm(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]), cost)
+        features[some, :-1] = np.add.reduceat(by_word, offsets_of(words.lengths)[:-1]) @ projection
+    signed_costs = np.array([cost for some, cost in examples for _ in some], np.float32)
+    solution = _solve_svm(features, np.sign(signed_costs), np.abs(signed_costs))
     return ToxicityModel(kernel, landmarks, projection @ solution[:-1], float(solution[-1]))
 
 
-def _solve_svm(features: np.ndarray, signs: np.ndarray, cost: float, max_steps: int = 50) -> np.ndarray:
-    """Minimise ``|w|² / 2 + cost × Σ max(0, 1 - sign × w·x)²`` by Newton's method (Keerthi and DeCoste, 2005)."""
+def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimise ``|w|² / 2 + Σ cost × max(0, 1 - sign × w·x)²`` by Newton steps (Keerthi and DeCoste, 2005)."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(0, 1 - signs * (features @ weights.astype(np.float32)))
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * np.square(shortfalls(weights)).sum()
+        return weights @ weights / 2 + costs @ np.square(shortfalls(weights))
 
     weights = np.zeros(features.shape[1])
-    for _ in range(max_steps):
+    while True:
         inside = shortfalls(weights) > 0
-        support = features[inside]
-        curvature = np.eye(len(weights)) / (2 * cost) + support.T @ support
-        step = np.linalg.solve(curvature, support.T @ signs[inside].astype(np.float32)) - weights
-        before = objective(weights)
-        while objective(weights + step) > before and np.abs(step).max() > 1e-4:
-            step /= 2
-        weights = weights + step
-        if np.abs(step).max() <= 1e-4:
-            break
-    return weights
+        roots = np.sqrt(costs[inside])
+        support = features[inside] * roots[:, None]
+        curvature = np.eye(len(weights)) / 2 + support.T @ support
+        step = np.linalg.solve(curvature, support.T @ (roots * signs[inside])) - weights
+        best = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
+        if objective(best) >= (1 - _TOLERANCE) * objective(weights):
+            return best
+        weights = best
