@@ -1,55 +1,80 @@
 """Models that read only an item's text: its topic, and its headline's sentiment."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    HashingTF,
-    IndexToString,
-    Normalizer,
-    StringIndexerModel,
-)
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.scores import finite
 from newstide.functions.text import word_set, words
 from newstide.models.training import fit_ridge
+from newstide.operators.joins import join_summary
 from newstide.operators.selection import with_topic
-from newstide.operators.word_counts import most_frequent_first
 from newstide.session import checkpoint
 
-MAX_TOPICS = 1_000
-_WORD_SLOTS = 1 << 16
-
-# Weights of all topics together, which keeps the classifier within 32 MiB.
-_MAX_WEIGHTS = 1 << 22
+_WORD_SLOTS = 1 << 18
+_SENTIMENT_PENALTY = 0.5
 
+# The share of a topic's word distribution that is borrowed from all topics together.
 _SMOOTHING = 0.1
-_SENTIMENT_PENALTY = 0.5
+
+# Evidence is counted in whole millionths of a nat, so that equal texts get exactly equal sums.
+_PRECISION = 1_000_000
 
 
-def _all_words(news: DataFrame) -> DataFrame:
+def _all_words() -> Column:
     # Sets rather than counts, so that a very long text doesn't drown the others of its topic.
-    return news.withColumn("words", F.concat(word_set("title"), word_set("headline")))
+    return F.concat(word_set("title"), word_set("headline"))
+
+
+def _as_evidence(nats: Column) -> Column:
+    return F.round(nats * _PRECISION).cast("long")
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """Naive Bayes as two tables of any size: ``priors`` (label, prior) and ``words`` (word, label, evidence).
+
+    A word that a topic has never used is equally likely under all such topics, so it needs no row.
+    """
+
+    priors: DataFrame
+    words: DataFrame
 
+    @classmethod
+    def train(cls, news: DataFrame) -> "TopicModel":
+        """Learn from the items that have a topic, in one pass over their texts."""
+        labelled = with_topic(news).withColumnRenamed("topic", "label")
+        priors = labelled.groupBy("label").agg(_as_evidence(F.ln(F.count("*"))).alias("prior"))
+        uses = labelled.select("label", F.explode(_all_words()).alias("word"))
+        cells = counts = checkpoint(uses.groupBy("label", "word").count())
+        for key in ("label", "word"):
+            cells = join_summary(cells, counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), [key])
+        (overall,) = counts.agg(F.sum("count")).first()
+        lift = F.col("count") / F.col("of_label") * overall / F.col("of_word")
+        evidence = _as_evidence(F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING)).alias("evidence")
+        return cls(priors, cells.select("word", "label", evidence))
 
-def train_topic_classifier(news: DataFrame) -> PipelineModel:
-    """Naive Bayes on hashed words, learned in one pass from the items that have a topic."""
-    labelled = with_topic(news)
-    topics = sorted(row.topic for row in labelled.select("topic").distinct().take(MAX_TOPICS + 1))
-    if not 0 < len(topics) <= MAX_TOPICS:
-        raise ValueError(f"a classifier needs from 1 to {MAX_TOPICS} topics to learn")
-    numbering = StringIndexerModel.from_labels(topics, inputCol="topic", outputCol="label")
-    slots = min(_WORD_SLOTS, _MAX_WEIGHTS // len(topics))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
-    cases = numbering.transform(hashing.transform(_all_words(labelled)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics)
-    return PipelineModel([hashing, NaiveBayes(smoothing=_SMOOTHING).fit(cases), naming])
+    def predict(self, news: DataFrame) -> DataFrame:
+        """Each item's ``predicted_topic``. It is null only if the model has learned no topic at all."""
+        # Of the topics that share no word with an item only the commonest can win, so all items meet it.
+        commonest = self.priors.orderBy(F.desc("prior"), F.desc("label")).limit(1)
+        known = self.words.unionByName(commonest.selectExpr("'' AS word", "label", "0L AS evidence"))
+        uses = news.select("id_link", F.explode(F.array_append(_all_words(), "")).alias("word"))
+        totals = join_summary(uses, known, ["word"]).groupBy("id_link", "label").agg(F.sum("evidence").alias("sum"))
+        best = F.max(F.struct(F.col("sum") + F.col("prior"), "label"))["label"].alias("predicted_topic")
+        predicted = join_summary(totals, self.priors, ["label"]).groupBy("id_link").agg(best)
+        return news.select("id_link", "topic").join(predicted, "id_link", "left")
 
+    def save(self, path: str) -> None:
+        self.priors.write.parquet(f"{path}/priors")
+        self.words.write.parquet(f"{path}/words")
 
-def predict_topics(model: PipelineModel, news: DataFrame) -> DataFrame:
-    return model.transform(_all_words(news)).select("id_link", "topic", "predicted_topic")
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TopicModel":
+        return cls(spark.read.parquet(f"{path}/priors"), spark.read.parquet(f"{path}/words"))
 
 
 def has_sentiment() -> Column:
@@ -61,16 +86,14 @@ def _headline_cases(news: DataFrame) -> DataFrame:
     return news.select("id_link", actual, words("headline").alias("words"))
 
 
-def train_sentiment_model(news: DataFrame, n_words: int = 1_000) -> PipelineModel:
-    """Learn a weight for each of the ``n_words`` commonest words, from the items with a score."""
-    cases = checkpoint(_headline_cases(news.where(has_sentiment())))
-    counts = cases.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = [row.word for row in counts.orderBy(most_frequent_first()).take(n_words)]
+def train_sentiment_model(news: DataFrame) -> PipelineModel:
+    """Learn a weight for every word, by its hash, from the items with a score."""
     stages = [
-        CountVectorizerModel.from_vocabulary(common or [""], inputCol="words", outputCol="counts"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_SLOTS),
         Normalizer(inputCol="counts", outputCol="features"),
     ]
-    fitted = fit_ridge(PipelineModel(stages).transform(cases), _SENTIMENT_PENALTY)
+    cases = PipelineModel(stages).transform(_headline_cases(news.where(has_sentiment())))
+    fitted = fit_ridge(checkpoint(cases.select("actual", "features")), _SENTIMENT_PENALTY)
     return PipelineModel([*stages, fitted])
 
 

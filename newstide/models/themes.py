@@ -1,37 +1,34 @@
 """Themes within each topic, for all topics at once.
 
-A headline is too short to show its themes by itself. So themes are learned from how much more
-often a topic's terms meet than by chance (Yan et al., 2013), and each item is then described by
-the themes of its terms. The items are read a fixed number of times. The iterations touch only one
-matrix of ``n_terms`` squared per topic, whose size doesn't depend on the data.
+A theme starts from a seed: a term whose company exceeds chance more than that of any term close to it.
+Soft spherical k-means (Dhillon and Modha, 2001) on the whole document-term matrix then lets items choose
+themes by their terms, and themes weigh terms by their items. Every step is a join or a grouping, so
+there is no limit on the terms or the items.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.graph.word_graph import number_ends
-from newstide.operators.joins import join_summary
-from newstide.operators.ordering import top_rows
+from newstide.graph.word_graph import both_ways
+from newstide.operators.joins import join_on, join_summary
+from newstide.operators.ordering import number_rows, top_rows
 from newstide.operators.word_sets import pair_association
-from newstide.session import checkpoint
+from newstide.session import checkpoint, materialize
 
-_UPDATES = 100
 _MIN_SHARED_ITEMS = 2
 
-# A term belongs to a theme if it has at least this share of the weight of the theme's top term.
-_MEMBERSHIP = 0.1
+# Two terms are close if the items that they share beyond chance are this part of the rarer one's.
+_CLOSENESS = 0.2
 
 
 @dataclass(frozen=True)
 class Themes:
     """``terms`` (topic, theme, term, weight, rank) and ``mixes`` (id_link, topic, theme, share).
 
-    A theme's weights and an item's shares each add up to 1. Themes are numbered from 1, strongest
-    first. An item without any theme's terms has a single row, with a null theme.
+    A theme's weights and an item's shares each add up to 1. Themes are numbered from 1, that with the
+    strongest seed first. An item without any term has a single row, with a null theme.
     """
 
     terms: DataFrame
@@ -52,67 +49,82 @@ class Themes:
         return join_summary(self.mixes, top.agg(in_order.alias("top_terms")), ["topic", "theme"], "left")
 
 
-def discover_themes(bags: DataFrame, n_themes: int = 12, n_terms: int = 500) -> Themes:
-    """Find up to ``n_themes`` per topic among its ``n_terms`` most widespread terms."""
+def discover_themes(bags: DataFrame, n_themes: int = 12, passes: int = 3) -> Themes:
+    """Find up to ``n_themes`` per topic. Every term gets a weight, and every item with a term a mix."""
     bags = checkpoint(bags.select("id_link", "topic", "bag"))
-    cells = bags.select("id_link", "topic", F.inline_outer("bag"))
-    usage = cells.where(F.col("term").isNotNull()).groupBy("topic", "term").count()
-    common = top_rows(usage, ["topic"], [F.desc("count"), "term"], n_terms)
-    lists = common.groupBy("topic").agg(F.sort_array(F.collect_list("term")).alias("common"))
-    baskets = join_summary(bags, lists, ["topic"]).select(
-        "topic", F.array_intersect("common", "bag.term").alias("words")
-    )
-    pairs = pair_association(checkpoint(baskets), _MIN_SHARED_ITEMS).where(F.col("lift") > 1)
-    excess = F.col("n_both") * (1 - 1 / F.col("lift"))
-    pairs = pairs.withColumn("affinity", excess / F.sqrt(F.col("n1") + F.col("n2")))
-    terms = checkpoint(_theme_terms(pairs.select("topic", "word1", "word2", "affinity"), n_themes))
-    return Themes(terms, _mixes(cells, terms))
-
-
-def _theme_terms(pairs: DataFrame, n_themes: int) -> DataFrame:
-    def of_topic(topic: pd.DataFrame) -> pd.DataFrame:
-        ends, terms = number_ends(topic)
-        affinity = np.zeros((len(terms), len(terms)))
-        affinity[tuple(ends)] = affinity[tuple(ends[::-1])] = topic["affinity"]
-        np.fill_diagonal(affinity, affinity.max(axis=1))
-        factor = _factorize(affinity, n_themes)
-        term, theme = np.nonzero(factor > _MEMBERSHIP * factor.max(axis=0))
-        found = pd.DataFrame({"theme": theme + 1, "term": terms[term], "weight": factor[term, theme]})
-        return found.assign(topic=topic["topic"].iloc[0])
-
-    schema = "topic string, theme int, term string, weight double"
-    weights = pairs.groupBy("topic").applyInPandas(of_topic, schema)
-    within_theme = Window.partitionBy("topic", "theme")
-    return weights.withColumns(
-        {
-            "weight": F.col("weight") / F.sum("weight").over(within_theme),
-            "rank": F.row_number().over(within_theme.orderBy(F.desc("weight"), "term")),
-        }
+    cells = bags.select("id_link", "topic", F.inline("bag"))
+    usage = checkpoint(cells.groupBy("topic", "term").agg(F.count("*").alias("n_holders")))
+    sized = join_summary(usage, bags.groupBy("topic").count(), ["topic"])
+    rarities = sized.selectExpr("topic", "term", "ln(1 + count / n_holders) AS rarity")
+    cells = join_summary(cells, rarities, ["topic", "term"])
+    cells = materialize(cells.selectExpr("id_link", "topic", "term", "tf * rarity AS value"))
+
+    # While they are learned, the weights of a term and the shares of an item are a column per theme.
+    columns = [f"theme{number}" for number in range(1, n_themes + 1)]
+    seeds = materialize(_seeds(bags, usage, n_themes))
+    n_seeds = seeds.groupBy("topic").agg(F.count("*").alias("n_seeds"))
+    weights = seeds.selectExpr("topic", "term", *(f"double(rank = {n}) {name}" for n, name in enumerate(columns, 1)))
+    for _ in range(passes):
+        weights = _term_weights(_item_shares(cells, weights, n_seeds, columns), columns)
+
+    mixes = _by_theme(_item_shares(cells, weights, n_seeds, columns), ["id_link", "topic"], columns, "share")
+    without_terms = bags.where(F.size("bag") == 0).selectExpr("id_link", "topic", "int(NULL)", "1D")
+    terms = _by_theme(weights, ["topic", "term"], columns, "weight")
+    totals = terms.groupBy("topic", "theme").agg(F.sum("weight").alias("total"))
+    terms = join_summary(terms, totals, ["topic", "theme"])
+    terms = terms.selectExpr("topic", "theme", "term", "weight / total AS weight")
+    ranked = number_rows(terms, ["topic", "theme"], [F.desc("weight"), "term"], "rank")
+    return Themes(ranked, mixes.union(without_terms))
+
+
+def _seeds(bags: DataFrame, usage: DataFrame, n_themes: int) -> DataFrame:
+    """Each topic's strongest terms among those that are close to no stronger one, with their ``rank``."""
+    pairs = pair_association(bags.select("topic", F.col("bag.term").alias("words")), _MIN_SHARED_ITEMS)
+    pairs = pairs.where("lift > 1").withColumn("excess", F.expr("n_both * (1 - 1 / lift)"))
+    links = pairs.selectExpr(
+        *("topic", "word1 AS term", "word2 AS other", "excess * excess / (n1 + n2) AS affinity"),
+        f"excess >= {_CLOSENESS} * least(n1, n2) AS is_close",
     )
+    links = checkpoint(both_ways(links, "term", "other"))
+    strengths = checkpoint(links.groupBy("topic", "term").agg(F.sum("affinity").alias("strength")))
+    rivals = join_summary(links.where("is_close"), strengths.toDF("topic", "other", "strength"), ["topic", "other"])
+    rivals = rivals.groupBy("topic", "term").agg(F.expr("max(struct(strength, other AS term)) AS rival"))
+    rated = join_on(join_on(usage, strengths, ["topic", "term"], "left"), rivals, ["topic", "term"], "left")
+    leaders = rated.where("rival IS NULL OR rival < struct(strength, term)")
+    return top_rows(leaders, ["topic"], [F.desc("strength"), F.desc("n_holders"), "term"], n_themes)
+
 
+def _item_shares(cells: DataFrame, weights: DataFrame, n_seeds: DataFrame, columns: list[str]) -> DataFrame:
+    """Each item with its ``cells``, and shares that follow its squared likeness to each theme.
 
-def _factorize(affinity: np.ndarray, n_themes: int) -> np.ndarray:
-    """A non-negative factor that, times its own transpose, is close to ``affinity``; strongest first."""
-    # Each theme starts from the term whose company the earlier themes explain least.
-    seeds, rest = [], affinity
-    while len(seeds) < n_themes and rest.max() > 1e-6 * affinity.max():
-        company = rest[np.argmax(np.sum(rest**2, axis=1))]
-        seeds.append(company / np.sqrt(company.max()))
-        rest = np.maximum(rest - np.outer(seeds[-1], seeds[-1]), 0)
-    # Updates multiply, so no weight may start at 0.
-    factor = np.transpose(seeds) + 1e-3
-    for _ in range(_UPDATES):
-        factor *= 0.5 + 0.5 * (affinity @ factor) / (factor @ (factor.T @ factor) + 1e-12)
-    return factor[:, np.argsort(-np.sum(factor**2, axis=0), kind="stable")]
-
-
-def _mixes(cells: DataFrame, terms: DataFrame) -> DataFrame:
-    evidence = (
-        join_summary(cells, terms.drop("rank"), ["topic", "term"], "left")
-        .groupBy("id_link", "topic", "theme")
-        .agg(F.sum(F.col("tf") * F.col("weight")).alias("evidence"))
-        .withColumn("total", F.sum("evidence").over(Window.partitionBy("id_link")))
+    An item that is like no theme yet is lent to one, from which its terms can draw others.
+    """
+    likenesses = (F.expr(f"coalesce(pow(sum(value * {name}), 2), 0) AS {name}") for name in columns)
+    items = join_summary(cells, weights, ["topic", "term"], "left").groupBy("id_link", "topic")
+    items = items.agg(
+        *likenesses,
+        F.collect_list(F.struct("term", "value")).alias("cells"),
+        F.expr("sqrt(sum(value * value)) AS length"),
+    )
+    items = join_summary(items, n_seeds, ["topic"]).withColumn("total", F.expr(" + ".join(columns)))
+    shares = (
+        f"if(total > 0, {name} / total, double(pmod(hash(id_link), n_seeds) = {at})) AS {name}"
+        for at, name in enumerate(columns)
     )
-    share = F.coalesce(F.col("evidence") / F.col("total"), F.lit(1.0)).alias("share")
-    themed = evidence.where(F.col("theme").isNotNull() | F.col("total").isNull())
-    return themed.select("id_link", "topic", "theme", share)
+    return items.selectExpr("id_link", "topic", "cells", "length", *shares)
+
+
+def _term_weights(items: DataFrame, columns: list[str]) -> DataFrame:
+    """Each theme as the direction of its items' sum, every item scaled to length 1 and by its share."""
+    cells = items.select("topic", "length", *columns, F.inline("cells"))
+    sums = cells.groupBy("topic", "term").agg(*(F.expr(f"sum({name} * value / length) {name}") for name in columns))
+    sums = materialize(sums)
+    lengths = sums.groupBy("topic").agg(*(F.expr(f"sqrt(sum({name} * {name})) of_{name}") for name in columns))
+    scaled = (f"coalesce(try_divide({name}, of_{name}), 0) AS {name}" for name in columns)
+    return join_summary(sums, lengths, ["topic"]).selectExpr("topic", "term", *scaled)
+
+
+def _by_theme(rows: DataFrame, keys: list[str], columns: list[str], name: str) -> DataFrame:
+    """A row for each theme whose column is above 0."""
+    listed = rows.select(*keys, F.posexplode(F.array(*columns)).alias("theme", name))
+    return listed.where(F.col(name) > 0).withColumn("theme", F.col("theme") + 1)

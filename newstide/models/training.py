@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from newstide.schemas import PLATFORMS
 from newstide.sources.stored import Output
 
 TRAIN_BEFORE = date(2016, 5, 1)
+_MAX_PASSES = 40
 
 
 def is_early(cutoff: date = TRAIN_BEFORE) -> Column:
@@ -35,21 +37,23 @@ def vector(terms: Sequence[str]) -> Column:
 
 def fit_ridge(
     cases: DataFrame, penalty: float, features: str = "features", prediction: str = "predicted"
-) -> LinearRegressionModel:
+) -> Transformer:
     """Fit ``actual`` by least squares plus ``penalty`` times the squared coefficients.
 
     The penalty doesn't grow with the cases, so it matters only where evidence is thin. Up to 4,096
-    features, Spark solves this from sums that take a single pass.
+    features, Spark solves this from sums that take a single pass, and beyond that by L-BFGS.
+    Without any cases, the prediction is 0.
     """
     n_cases, spread = cases.agg(F.count("*"), F.stddev_pop("actual")).first()
     if n_cases == 0:
-        raise ValueError("there are no cases to learn from")
+        return SQLTransformer(statement=f"SELECT *, 0D AS {prediction} FROM __THIS__")
     regression = LinearRegression(
         featuresCol=features,
         labelCol="actual",
         predictionCol=prediction,
         regParam=penalty * spread / n_cases,
         standardization=False,
+        maxIter=_MAX_PASSES,
     )
     return regression.fit(cases)
 

@@ -1,64 +1,58 @@
 """Word vectors from counts: positive mutual information, reduced by SVD (Levy and Goldberg, 2014).
 
-Every step is a grouping or a join, and the vectors stay in a table. So the vocabulary may be of
-any size; only the list of context words is fixed.
+Every word is described by all the words that it meets. Those contexts are hashed into a fixed number of
+signed slots before the SVD, which keeps inner products (Weinberger et al., 2009). Every other step is a
+grouping or a join, and the vectors stay in a table, so the vocabulary may be of any size.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.text import words
 from newstide.models.latent import strongest_directions
-from newstide.operators.ordering import number_rows, top_rows
-from newstide.operators.selection import by_field, union_all
-from newstide.operators.word_counts import most_frequent_first
-from newstide.session import checkpoint
+from newstide.operators.joins import join_summary
+from newstide.operators.ordering import top_rows
+from newstide.operators.selection import by_field
+from newstide.session import checkpoint, materialize
 
-QUERIES_PER_PASS = 10_000
-_ROWS_PER_PRODUCT = 1_000
+QUERIES_PER_TASK = 1_000
+WORDS_PER_TASK = 10_000
+_CONTEXT_SLOTS = 1_024
 
 
-def learn_vectors(
-    news: DataFrame, dimensions: int = 64, reach: int = 2, n_contexts: int = 1_000, min_uses: int = 5
-) -> DataFrame:
-    """A ``vector`` of length 1 for each word with at least ``min_uses`` in titles and headlines.
-
-    A word is described by which of the ``n_contexts`` commonest words stand within ``reach`` of it.
-    """
-    texts = checkpoint(by_field(news).select(words("text").alias("words")))
-    uses = texts.select("words", F.posexplode("words").alias("place", "word"))
-    counts = checkpoint(uses.groupBy("word").count())
-    meetings = checkpoint(_meetings(uses, counts.orderBy(most_frequent_first()).limit(n_contexts), reach))
-    profiles = checkpoint(_profiles(meetings, counts.where(F.col("count") >= min_uses)))
-    found = strongest_directions(profiles, n_contexts, dimensions)
+def learn_vectors(news: DataFrame, dimensions: int = 64, reach: int = 2) -> DataFrame:
+    """A ``vector`` of length 1 for each word, from the words within ``reach`` in titles and headlines."""
+    profiles = checkpoint(_profiles(checkpoint(_meetings(news, reach))))
+    found = strongest_directions(profiles, _CONTEXT_SLOTS, dimensions)
     return _project(profiles, found.vectors / np.sqrt(found.values))
 
 
-def _meetings(uses: DataFrame, contexts: DataFrame, reach: int) -> DataFrame:
-    """How often (``n``) each word has near it the context word with the number ``at``."""
-    listed = contexts.agg(F.sort_array(F.collect_list("word")).alias("all"))
-    numbered = listed.select(F.posexplode("all").alias("at", "context"))
+def _meetings(news: DataFrame, reach: int) -> DataFrame:
+    """How often (``n``) each word has each ``context`` word near it, or null if it stands alone."""
+    texts = by_field(news).select(words("text").alias("words"))
+    uses = texts.select("words", F.posexplode_outer("words").alias("place", "word"))
     before = f"slice(words, greatest(place - {reach}, 0) + 1, least(place, {reach}))"
-    around = F.expr(f"explode(concat({before}, slice(words, place + 2, {reach}))) AS context")
-    # The number of contexts is fixed, so tables with a row for each can always be broadcast.
-    met = uses.select("word", around).join(F.broadcast(numbered), "context")
-    return met.groupBy("word", "at").agg(F.count("*").alias("n"))
+    around = F.expr(f"explode_outer(concat({before}, slice(words, place + 2, {reach}))) AS context")
+    met = uses.where(F.col("word").isNotNull()).select("word", around)
+    return met.groupBy("word", "context").agg(F.count("*").alias("n"))
 
 
-def _profiles(meetings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted word's ``entries``: the contexts it meets more than by chance, and by what log ratio."""
+def _profiles(meetings: DataFrame) -> DataFrame:
+    """Each word's ``entries``: by what log ratio it meets the contexts of each slot more than by chance."""
     (all_meetings,) = meetings.agg(F.sum("n")).first()
-    chances = meetings.groupBy("at").agg((F.sum("n") / F.lit(all_meetings)).alias("chance"))
-    own_share = F.col("n") / F.sum("n").over(Window.partitionBy("word"))
+    cells = meetings
+    for side in ("word", "context"):
+        cells = join_summary(cells, meetings.groupBy(side).agg(F.sum("n").alias(f"of_{side}")), [side])
+    ratio = F.col("n") / F.col("of_word") * all_meetings / F.col("of_context")
+    slot, sign = F.pmod(F.hash("context"), F.lit(_CONTEXT_SLOTS)), F.signum(F.xxhash64("context"))
     return (
-        meetings.join(wanted, "word", "left_semi")
-        .join(F.broadcast(chances), "at")
-        .withColumn("value", F.ln(own_share / F.col("chance")))
-        .where(F.col("value") > 0)
+        cells.where(ratio > 1)
+        .groupBy("word", slot.alias("at"))
+        .agg(F.sum(sign * F.ln(ratio)).alias("value"))
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("entries"))
     )
@@ -67,8 +61,12 @@ def _profiles(meetings: DataFrame, wanted: DataFrame) -> DataFrame:
 def _project(rows: DataFrame, axes: np.ndarray) -> DataFrame:
     @F.pandas_udf("array<double>")
     def project(places: pd.Series, values: pd.Series) -> pd.Series:
-        vectors = (value @ axes[at] for at, value in zip(places, values))
-        return pd.Series([vector / (np.linalg.norm(vector) or 1) for vector in vectors])
+        profiles = np.zeros((len(places), len(axes)))
+        owners = np.repeat(np.arange(len(places)), places.str.len())
+        profiles[owners, np.concatenate(places.array)] = np.concatenate(values.array)
+        vectors = profiles @ axes
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return pd.Series(list(vectors / np.where(lengths > 0, lengths, 1)))
 
     return rows.select("word", project("entries.at", "entries.value").alias("vector"))
 
@@ -76,36 +74,34 @@ def _project(rows: DataFrame, axes: np.ndarray) -> DataFrame:
 def nearest_words(vectors: DataFrame, wanted: DataFrame, k: int = 10) -> DataFrame:
     """For each ``word`` of ``wanted``, the ``k`` others with the most similar vectors.
 
-    The search is exact. Each pass sends at most ``QUERIES_PER_PASS`` vectors to all tasks, which
-    compare them with their share of the vocabulary and keep only their own best.
+    The search is exact. Each task compares one block of the wanted words with one shard of the
+    vocabulary, and hands on only its own best.
     """
-    queries = number_rows(vectors.join(wanted, "word", "left_semi"), [], ["word"], "number", start=0)
-    passes = []
-    for first in range(0, max(queries.count(), 1), QUERIES_PER_PASS):
-        chosen = queries.where(F.col("number").between(first, first + QUERIES_PER_PASS - 1))
-        passes.append(_best_in_tasks(vectors, chosen.toPandas(), k))
-    return top_rows(union_all(passes), ["word"], [F.desc("similarity"), "neighbour"], k)
-
-
-def _best_in_tasks(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
-    names, directions = queries["word"].to_numpy(), np.array(queries["vector"].tolist())
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scores, found = np.empty((len(names), 0)), np.empty((len(names), 0), dtype=object)
-        for batch in batches if len(names) else ():
-            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-                part = batch.iloc[start : start + _ROWS_PER_PRODUCT]
-                scores = np.hstack([scores, directions @ np.stack(part["vector"]).T])
-                found = np.hstack([found, np.tile(part["word"].to_numpy(), (len(names), 1))])
-                best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
-                scores, found = (np.take_along_axis(table, best, 1) for table in (scores, found))
-        yield pd.DataFrame(
+
+    def search(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or shard.empty:
+            return pd.DataFrame()
+        scores = np.stack(block["vector"]) @ np.stack(shard["vector"]).T
+        best = np.argpartition(-scores, min(k, len(shard) - 1), axis=1)[:, : k + 1]
+        return pd.DataFrame(
             {
-                "word": np.repeat(names, scores.shape[1]),
-                "neighbour": found.ravel(),
-                "similarity": scores.ravel(),
+                "word": np.repeat(block["word"].to_numpy(), best.shape[1]),
+                "neighbour": shard["word"].to_numpy()[best.ravel()],
+                "similarity": np.take_along_axis(scores, best, 1).ravel(),
             }
         )
 
-    candidates = vectors.mapInPandas(search, "word string, neighbour string, similarity double")
-    return candidates.where(F.col("word") != F.col("neighbour"))
+    queries = materialize(vectors.join(wanted, "word", "left_semi"))
+    counts = {
+        "block": math.ceil((queries.count() or 1) / QUERIES_PER_TASK),
+        "shard": math.ceil((vectors.count() or 1) / WORDS_PER_TASK),
+    }
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash("word"), F.lit(counts[own])))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
+
+    blocks, shards = dealt(queries, "block", "shard"), dealt(vectors, "shard", "block")
+    tiles = blocks.groupBy(*counts).cogroup(shards.groupBy(*counts))
+    found = tiles.applyInPandas(search, "word string, neighbour string, similarity double")
+    return top_rows(found.where("word != neighbour"), ["word"], [F.desc("similarity"), "neighbour"], k)

@@ -46,8 +46,8 @@ def classify_topic_from_text(
     """Learn topics from early labelled items, and assign one to every other item from its text."""
     news, output = news_texts(spark, data_dir), output or scratch_folder(spark, "topic_model")
     trains = is_early() & F.col("topic").isNotNull()
-    save_pipeline(spark, text_models.train_topic_classifier(news.where(trains)), output)
-    return text_models.predict_topics(load_pipeline(spark, output), news.where(~trains))
+    saved = Output(spark, output).publish(text_models.TopicModel.train(news.where(trains)).save)
+    return text_models.TopicModel.load(spark, saved).predict(news.where(~trains))
 
 
 def predict_headline_sentiment(
@@ -98,5 +98,5 @@ def word_embedding_neighbours(
     counts = occurrences(news, ["topic"]).groupBy("topic", "word").count()
     top = checkpoint(top_rows(counts, ["topic"], most_frequent_first(), TOP_WORDS))
     neighbours = word_vectors.nearest_words(vectors, top)
-    listed = top.select("topic", "word", F.col("rank").alias("word_rank")).join(neighbours, "word")
+    listed = top.select("topic", "word", F.col("rank").alias("word_rank")).join(neighbours, "word", "left")
     return listed.select("topic", "word", "word_rank", "neighbour", "similarity", "rank")

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from newstide.models import latent, word_vectors
-from newstide.models.themes import discover_themes
+from newstide.models import latent, text_models, word_vectors
+from newstide.models.themes import Themes, discover_themes
 from newstide.models.volume_forecast import forecast_volume
 from newstide.operators.bag_of_words import feature_table, with_bags
 from newstide.operators.selection import Period
@@ -17,7 +17,7 @@ from newstide.plans import sql_terms as sql
 from newstide.schemas import SLICE_COLUMNS
 from newstide.session import checkpoint
 from newstide.sources.stored import Output
-from tests.comparison import connect
+from tests.comparison import assert_matches_sql, connect
 from tests.frames import news_frame
 
 EARLY = "coalesce(publish_date < '2016-05-01', false)"
@@ -136,6 +136,26 @@ def test_awkward_rows_all_get_sound_predictions(spark, awkward_dir):
     assert np.isfinite(result["predicted"]).all() and by_text.nunique().max() == 1
 
 
+def test_every_case_gets_a_prediction_when_nothing_trains(spark, awkward_dir, tmp_path):
+    data_dir = altered(awkward_dir, tmp_path, news=f"FROM news WHERE NOT {EARLY}", feedback="FROM feedback")
+    assert (final_from_early(spark, data_dir)[0][["from_hour", "from_day"]] == 0).all(axis=None)
+    assert (at_publication(spark, data_dir)[0]["predicted"] == 0).all()
+    assert (sentiments(spark, data_dir)[0]["predicted"] == 0).all()
+    assert topics(spark, data_dir)[0]["predicted_topic"].isna().all()
+
+
+def test_any_number_of_topics_is_learned(spark):
+    news = news_frame(spark, *({"topic": f"topic {n}", "title": f"the w{n}"} for n in range(1_001)))
+    assert text_models.TopicModel.train(news).predict(news).where("topic = predicted_topic").count() == 1_001
+
+
+def test_a_rare_word_moves_the_predicted_sentiment(spark):
+    common = [{"headline": f"w{n}", "sentiment_headline": 0.0} for n in range(1_200)] * 3
+    news = news_frame(spark, *common, *[{"headline": "splendid", "sentiment_headline": 1.0}] * 2)
+    predicted = text_models.predict_sentiment(text_models.train_sentiment_model(news), news)
+    assert predicted.where("(predicted > 0.5) != (actual > 0.5)").isEmpty()
+
+
 @pytest.mark.parametrize(("tables", "unexplained"), [("sample_dir", 0.35), ("awkward_dir", 1)])
 def test_growth_shapes_form_tight_clusters(spark, request, tmp_path, tables, unexplained):
     data_dir = request.getfixturevalue(tables)
@@ -225,7 +245,8 @@ def test_planted_stories_are_found_as_themes(story_news, either_size):
 
 
 def test_words_of_one_story_are_each_others_neighbours(story_news, as_if_large, monkeypatch):
-    monkeypatch.setattr(word_vectors, "QUERIES_PER_PASS", 7)
+    monkeypatch.setattr(word_vectors, "QUERIES_PER_TASK", 7)
+    monkeypatch.setattr(word_vectors, "WORDS_PER_TASK", 5)
     vectors = checkpoint(word_vectors.learn_vectors(story_news, dimensions=3))
     found = word_vectors.nearest_words(vectors, vectors.select("word"), k=3).toPandas()
     neighbours = found.groupby("word")["neighbour"].agg(set)
@@ -242,6 +263,25 @@ def test_neighbours_equal_a_full_comparison(spark, awkward_dir, tmp_path):
         np.testing.assert_allclose(rows["similarity"], best, atol=1e-9)
 
 
-def test_every_awkward_item_gets_a_whole_mix_of_themes(spark, awkward_dir):
-    shares = models.discover_headline_themes(spark, awkward_dir).toPandas().groupby("id_link")["share"].sum()
+def test_every_top_word_is_listed_however_rare(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    found = models.word_embedding_neighbours(spark, data_dir).select("topic", "word").distinct()
+    top_words = f"""SELECT topic, word FROM {sql.uses()} GROUP BY topic, word
+        QUALIFY row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, word) <= 100"""
+    assert_matches_sql(found, top_words, data_dir)
+
+
+def test_words_that_share_only_a_rare_context_are_neighbours(spark):
+    titles = [*(f"w{n} w{n * 7 % 1_500}" for n in list(range(1_500)) * 2), "lark seldom", "wren seldom"]
+    vectors = word_vectors.learn_vectors(news_frame(spark, *({"title": title} for title in titles)))
+    assert word_vectors.nearest_words(vectors, spark.sql("SELECT 'lark' AS word"), k=1).first().neighbour == "wren"
+
+
+def test_every_awkward_item_with_a_term_gets_a_whole_mix_of_themes(spark, awkward_dir, tmp_path):
+    mixes = models.discover_headline_themes(spark, awkward_dir, str(tmp_path)).toPandas()
+    shares = mixes.groupby("id_link")["share"].sum()
     np.testing.assert_allclose(shares, np.ones(len(table(awkward_dir, "SELECT id_link FROM news"))))
+    cells = table(awkward_dir, features.DOCUMENT_TERM_COUNTS_SQL)
+    assert set(mixes.dropna(subset=["theme", "top_terms"])["id_link"]) == set(cells["id_link"])
+    weighted = Themes.load(spark, Output(spark, str(tmp_path)).current()).terms.toPandas()
+    assert set(weighted["term"]) == set(cells["term"])
