@@ -1,50 +1,56 @@
-"""Communities of high modularity, by the Louvain scheme (Blondel et al., 2008).
+"""Communities of high modularity, by the Louvain scheme (Blondel et al., 2008) with simultaneous moves.
 
-Nodes move to the neighbouring community that gains most, communities are merged into nodes, and
-the smaller graph is treated alike. While a topic's graph is large, its nodes move all at once in
-joins and aggregations. Once it is small enough for a task, it is finished there.
+In a sweep, every node finds the neighbouring community that would gain most from it. A coin marks each
+community as one that gives or one that takes nodes, so no two nodes swap places and none follows a
+neighbour that is just leaving. When the open moves are worth too little, communities are merged into
+nodes and the smaller graph is treated alike.
+
+A large graph is swept by joins, and one that has become small enough within a task. Both toss the same
+coins and do the same arithmetic, so where a level is computed never changes the result.
 """
 
-from collections import Counter, defaultdict
+import hashlib
 from itertools import count
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.graph.word_graph import WordGraph, both_ways, per_topic, split_topics
+from newstide.graph.word_graph import both_ways, per_topic, split_topics
 from newstide.operators.joins import join_summary
 from newstide.session import checkpoint, materialize
 
-# A level ends when the open moves would add less modularity than this to every topic. The bar
-# rises with each sweep, since simultaneous moves need not settle by themselves.
-MIN_GAIN = 1e-3
-_BAR_GROWTH = 1.2
+# A topic's level ends when its open moves would add no more modularity than this, in billionths.
+# Simultaneous moves need not settle by themselves, so it also ends after so many sweeps.
+MIN_GAIN = 2_000_000
+MAX_SWEEPS = 16
+
+_BILLION = 1e9
 
 
 def communities(edges: DataFrame) -> DataFrame:
     """Each word of (topic, word1, word2, weight) with the least word of its ``community``."""
-    small, large = split_topics(edges)
-    words_as_nodes = small.withColumnsRenamed({"word1": "node", "word2": "other"})
-    found = _finish_in_tasks(both_ways(words_as_nodes, "node", "other")).withColumnRenamed("node", "word")
-    return found if large is None else found.unionByName(_coarsen(WordGraph.from_edges(large)))
+    links = both_ways(edges.withColumnsRenamed({"word1": "node", "word2": "other"}), "node", "other")
+    small, large = split_topics(links)
+    found = _finish_in_tasks(small, level=0).withColumnRenamed("node", "word")
+    return found if large is None else found.unionByName(_coarsen(materialize(large)))
 
 
-def _coarsen(graph: WordGraph) -> DataFrame:
-    members, links, level = graph.nodes.select("topic", "word", "node"), graph.links, 0
+def _coarsen(links: DataFrame | None) -> DataFrame:
+    members, level = links.selectExpr("topic", "node AS word", "node").distinct(), 0
     while links is not None:
-        moves = _sweep_until_settled(links, level)
+        moves, level = _sweep_by_joins(links, level), level + 1
         small, links = split_topics(_merge_communities(links, moves))
-        members = checkpoint(_rename(_rename(members, moves, "node"), _finish_in_tasks(small), "node"))
-        level += 1
-    names = members.groupBy("node").agg(F.min("word").alias("community"))
-    return join_summary(members, names, ["node"]).drop("node")
+        members = materialize(_rename(_rename(members, moves, "node"), _finish_in_tasks(small, level), "node"))
+    names = members.groupBy("topic", "node").agg(F.min("word").alias("community"))
+    return join_summary(members, names, ["topic", "node"]).drop("node")
 
 
 def _rename(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their communities, where ``moves`` names one."""
-    renamed = moves.select(F.col("node").alias(column), "community")
-    joined = join_summary(rows, renamed, [column], "left")
+    renamed = moves.select("topic", F.col("node").alias(column), "community")
+    joined = join_summary(rows, renamed, ["topic", column], "left")
     return joined.withColumn(column, F.coalesce("community", column)).drop("community")
 
 
@@ -56,91 +62,93 @@ def _merge_communities(links: DataFrame, moves: DataFrame) -> DataFrame:
     return materialize(merged.groupBy("topic", "node", "other").agg(F.sum("weight").alias("weight")))
 
 
-def _sweep_until_settled(links: DataFrame, level: int) -> DataFrame:
-    """Let nodes move at the same time, and return (topic, node, community).
+def _sweep_by_joins(links: DataFrame, level: int) -> DataFrame:
+    """One level of all large topics; returns (topic, node, community)."""
+
+    def gives(community: str, sweep: int) -> Column:
+        return F.md5(F.concat(community, F.lit(f" {level} {sweep}"))) < "8"
 
-    In each sweep a coin marks every community as one that gives or one that takes nodes. So no
-    two nodes swap places, and none follows a neighbour that is just leaving.
-    """
     strengths = links.groupBy("topic", "node").agg(F.sum("weight").cast("double").alias("strength"))
     totals = links.groupBy("topic").agg(F.sum("weight").alias("total"))
-    nodes = join_summary(strengths, totals, ["topic"]).withColumn("community", F.col("node"))
-    nodes, links = checkpoint(nodes), checkpoint(links.where("node != other").drop("topic"))
-    for sweep in count():
-        offers = materialize(_best_offers(links, nodes))
-        open_gain = offers.groupBy("topic").agg(F.sum("gain").alias("gain"))
-        if open_gain.where(F.col("gain") > MIN_GAIN * _BAR_GROWTH**sweep).isEmpty():
-            return nodes.select("topic", "node", "community")
-        gives, takes = (
-            F.xxhash64(name, F.lit(level), F.lit(sweep)) for name in ("community", "target")
-        )
-        chosen = F.when((F.col("gain") > 0) & (gives < 0) & (takes >= 0), F.col("target"))
-        nodes = offers.withColumn("community", F.coalesce(chosen, "community")).select(nodes.columns)
+    nodes = checkpoint(join_summary(strengths, totals, ["topic"]).withColumn("community", F.col("node")))
+    for sweep in range(MAX_SWEEPS):
+        offers = materialize(_best_offers(links.where("node != other"), nodes))
+        open_gains = offers.groupBy("topic").agg(F.sum("gain").alias("open_gain"))
+        unsettled = checkpoint(open_gains.where(F.col("open_gain") > MIN_GAIN))
+        if unsettled.isEmpty():
+            break
+        moves = F.expr("open_gain > 0 AND gain > 0") & gives("community", sweep) & ~gives("target", sweep)
+        moved = join_summary(offers, unsettled, ["topic"], "left")
+        moved = moved.withColumn("community", F.when(moves, F.col("target")).otherwise(F.col("community")))
+        nodes = moved.select(nodes.columns)
+    return nodes.select("topic", "node", "community")
 
 
 def _best_offers(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add each node's best other community as ``target``, and the modularity ``gain`` of moving."""
-    masses = nodes.groupBy("community").agg(F.sum("strength").alias("mass"))
-    nodes = checkpoint(join_summary(nodes, masses, ["community"]))
-    neighbours = nodes.selectExpr("node AS other", "community AS target", "mass AS target_mass")
+    masses = nodes.groupBy("topic", "community").agg(F.sum("strength").alias("mass"))
+    nodes = checkpoint(join_summary(nodes, masses, ["topic", "community"]))
+    neighbours = nodes.selectExpr("topic", "node AS other", "community AS target", "mass AS target_mass")
     pulls = (
-        join_summary(links, neighbours, ["other"])
-        .groupBy("node", "target", "target_mass")
+        join_summary(links, neighbours, ["topic", "other"])
+        .groupBy("topic", "node", "target", "target_mass")
         .agg(F.sum("weight").alias("pull"))
     )
     appeal = "if(target = community, NULL, pull - strength * target_mass / total)"
     best = (
-        join_summary(pulls, nodes.select("node", "community", "strength", "total"), ["node"])
-        .groupBy("node")
+        join_summary(pulls, nodes.drop("mass"), ["topic", "node"])
+        .groupBy("topic", "node")
         .agg(
             F.expr(f"max(named_struct('appeal', {appeal}, 'target', target)) AS best"),
             F.expr("sum(if(target = community, pull, 0)) AS own_pull"),
         )
     )
     staying = "own_pull - strength * (mass - strength) / total"
-    gain = F.expr(f"greatest(2 * (best.appeal - ({staying})) / total, 0)")
-    offers = nodes.join(best, "node", "left")
+    gain = F.expr(f"ceil(greatest(best.appeal - ({staying}), 0) * {2 * _BILLION}D / total)")
+    offers = nodes.join(best, ["topic", "node"], "left")
     return offers.withColumns({"target": F.col("best.target"), "gain": gain})
 
 
-def _finish_in_tasks(links: DataFrame) -> DataFrame:
-    """Run the remaining levels of each small topic in a task; name communities by their least node."""
-    kind = dict(links.dtypes)["node"]
-    return per_topic(links, _finish_topic, f"topic string, node {kind}, community {kind}")
-
-
-def _finish_topic(links: pd.DataFrame) -> pd.DataFrame:
-    members = links[["topic", "node"]].drop_duplicates().assign(community=lambda rows: rows["node"])
-    while True:
-        neighbours = defaultdict(Counter)
-        for (node, other), weight in links.groupby(["node", "other"])["weight"].sum().items():
-            neighbours[node][other] = weight
-        home = _move_in_turn(neighbours)
-        if len(set(home.values())) == len(home):
-            return members.assign(community=members.groupby("community")["node"].transform("min"))
-        members["community"] = members["community"].map(home)
-        links = links.assign(node=links["node"].map(home), other=links["other"].map(home))
-
-
-def _move_in_turn[Node](neighbours: dict[Node, Counter]) -> dict[Node, Node]:
-    """Move one node after another to its best community until none moves; return their communities.
-
-    Gains are whole numbers and a node stays on a tie, so every move is a real gain and this ends.
-    """
-    home = {node: node for node in neighbours}
-    strength = {node: around.total() for node, around in neighbours.items()}
-    mass, total = dict(strength), sum(strength.values())
-    moved = True
-    while moved:
-        moved = False
-        for node in sorted(neighbours):
-            pull = defaultdict(int, {home[node]: 0})
-            for other, weight in neighbours[node].items():
-                if other != node:
-                    pull[home[other]] += weight
-            mass[home[node]] -= strength[node]
-            best = max(pull, key=lambda target: pull[target] * total - mass[target] * strength[node])
-            mass[best] += strength[node]
-            moved |= best != home[node]
-            home[node] = best
+def _finish_in_tasks(links: DataFrame, level: int) -> DataFrame:
+    """Run the levels from ``level`` on in a task per small topic; name communities by their least node."""
+
+    def finish(topic: pd.DataFrame) -> pd.DataFrame:
+        ends, names = pd.factorize(pd.concat([topic["node"], topic["other"]]), sort=True)
+        graph = pd.DataFrame({"node": ends[: len(topic)], "other": ends[len(topic) :], "weight": topic["weight"]})
+        members = np.arange(len(names))
+        for current in count(level):
+            home = _sweep_in_task(graph, names, current)
+            if len(set(home[members])) == len(set(members)):
+                least = pd.Series(names).groupby(members).transform("min")
+                return pd.DataFrame({"topic": topic["topic"].iloc[0], "node": names, "community": least})
+            members, merged = home[members], graph.assign(node=home[graph["node"]], other=home[graph["other"]])
+            graph = merged.groupby(["node", "other"], as_index=False).sum()
+
+    return per_topic(links, finish, "topic string, node string, community string")
+
+
+def _sweep_in_task(graph: pd.DataFrame, names: pd.Index, level: int) -> np.ndarray:
+    """``_sweep_by_joins`` for one graph whose nodes are places in the sorted ``names``."""
+    size, total = len(names), graph["weight"].sum()
+    home, strength = np.arange(size), np.bincount(graph["node"], graph["weight"], size)
+    ends, others, weights = graph.query("node != other").to_numpy().T
+    for sweep in range(MAX_SWEEPS):
+        mass = np.bincount(home, strength, size)
+        pairs, pair_of = np.unique(ends * size + home[others], return_inverse=True)
+        (node, target), pull = np.divmod(pairs, size), np.bincount(pair_of, weights)
+        away = target != home[node]
+        staying = np.bincount(node[~away], pull[~away], size) - strength * (mass[home] - strength) / total
+        appeal = pull - strength[node] * mass[target] / total
+
+        offers = pd.DataFrame({"node": node, "appeal": appeal, "target": target})[away]
+        best = offers.sort_values(["appeal", "target"]).drop_duplicates("node", keep="last")
+        node, appeal, target = (best[name].to_numpy() for name in best)
+        gain = np.ceil(np.maximum(appeal - staying[node], 0) * (2 * _BILLION) / total)
+        if gain.sum() <= MIN_GAIN:
+            break
+        gives = np.zeros(size, bool)
+        for community in np.flatnonzero(mass):
+            gives[community] = hashlib.md5(f"{names[community]} {level} {sweep}".encode()).hexdigest() < "8"
+        moves = (gain > 0) & gives[home[node]] & ~gives[target]
+        home[node[moves]] = target[moves]
     return home

@@ -119,7 +119,9 @@ def test_communities_of_the_sample_titles(spark, sample_dir, sample_edges):
     check_communities(pairs.word_graph_communities(spark, sample_dir), sample_edges)
 
 
-def test_communities_of_graphs_too_large_for_a_task(spark, sample_edges, monkeypatch):
-    monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 250)
+def test_communities_are_the_same_whatever_fits_in_a_task(spark, sample_edges, monkeypatch):
     edges = sample_edges + made_up_edges()
-    check_communities(communities(frame(spark, EDGES, edges)), edges)
+    in_tasks = communities(frame(spark, EDGES, edges))
+    check_communities(in_tasks, edges)
+    monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 500)
+    assert_rows(communities(frame(spark, EDGES, edges)), in_tasks.collect())
