@@ -56,6 +56,7 @@ def _means(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         topics=given.topics,
         hour_slices=given.hour_slices,
         day_slices=given.day_slices,
+        values_only=given.values_only,
     )
 
 
@@ -116,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     means.add_argument("--topics", nargs="+", help="all by default")
     means.add_argument("--hour-slices", type=int, default=SLICES_PER_HOUR)
     means.add_argument("--day-slices", type=int, default=SLICES_PER_DAY)
+    means.add_argument("--values-only", action="store_true", help="write the means without topic and id")
 
     explore = job("explore", _explore, "box statistics, volume, trend and feature table")
     explore.add_argument("--after", type=date.fromisoformat, default=STUDY_PERIOD.after)
@@ -153,4 +155,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{query.name}: {query.purpose}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("newstide").setLevel(logging.INFO)
     given.run(build_session(), given).show(given.show, truncate=40)

@@ -4,7 +4,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.session import apply_defaults, checkpoint
+from newstide.session import checkpoint
 from newstide.sources.filesystem import Folder, fingerprint
 from newstide.sources.news_files import scan_news_csv
 
@@ -18,7 +18,7 @@ class Deliveries:
     """
 
     def __init__(self, spark: SparkSession, folder: str, output_folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self._folder = Folder(spark, folder)
         if f"{Folder(spark, output_folder).path}/".startswith(f"{self._folder.path}/"):
             raise ValueError("the output folder must lie outside the input folder, or it counts as input")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from newstide.jobs.layouts import HORIZONS, write_means
 from newstide.operators.series import early_means
 from newstide.schemas import PLATFORMS, SLICES_PER_DAY, SLICES_PER_HOUR
-from newstide.session import apply_defaults, checkpoint
+from newstide.session import checkpoint
 from newstide.sources import feedback_files
 from newstide.sources.csv_files import write_csv
 from newstide.sources.stored import Output
@@ -33,15 +34,16 @@ def run(
     topics: Collection[str] | None = None,
     hour_slices: int = SLICES_PER_HOUR,
     day_slices: int = SLICES_PER_DAY,
+    values_only: bool = False,
 ) -> DataFrame:
     """Publish ``means`` and the report ``narrow_files``, and return the means of every line."""
-    lines = feedback_files.scan_lines(apply_defaults(spark), input_folder, platforms, topics)
-    series = feedback_files.accepted(feedback_files.screen(lines, platforms)).drop("file_path", "line_id")
-    means = checkpoint(early_means(series, hour_slices, day_slices))
+    to_means = partial(early_means, hour_slices=hour_slices, day_slices=day_slices)
+    lines = feedback_files.scan_lines(spark, input_folder, platforms, topics, to_means)
+    means = feedback_files.accepted(feedback_files.screen(lines, platforms)).drop("file_path", "line_id")
     narrow = checkpoint(narrow_files(lines, hour_slices, day_slices))
 
     def write(path: str) -> None:
-        write_means(means, f"{path}/means")
+        write_means(means, f"{path}/means", values_only)
         write_csv(narrow, f"{path}/narrow_files")
 
     path = Output(spark, output_folder).publish(write)

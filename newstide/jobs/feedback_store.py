@@ -9,9 +9,8 @@ from newstide.operators.joins import join_summary
 from newstide.operators.merging import keeping_last
 from newstide.operators.series import packed
 from newstide.schemas import SLICE_COUNT
-from newstide.session import checkpoint
 from newstide.sources import feedback_files
-from newstide.sources.stored import StoredTable
+from newstide.sources.stored import MergedTable, StoredTable
 
 PARTITION = ["platform", "topic"]
 KEY = [*PARTITION, "id_link"]
@@ -20,40 +19,47 @@ KEY = [*PARTITION, "id_link"]
 class FeedbackStore:
     """Packed series divided by platform and topic.
 
-    ``origin`` tells whether a row is ``kept`` from the first load, has replaced rows of that load
-    (``updated``) or is new since (``inserted``).
+    The first load is never rewritten. Merged lines are stored beside it and take the place of its rows
+    on reading, so a merge costs only as much as its own lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "platform string, topic string, id_link bigint, slices array<bigint>, origin string"
-        self.table = StoredTable(spark, folder, schema, partition_by=PARTITION)
+        schema = "platform string, topic string, id_link bigint, slices array<bigint>"
+        self.loaded = StoredTable(spark, f"{folder}/loaded", schema, partition_by=PARTITION)
+        self.merged = MergedTable(
+            spark,
+            f"{folder}/merged",
+            f"{schema}, merge_no bigint",
+            keeping_last(KEY, ["merge_no"]),
+            partition_by=PARTITION,
+            sort_by=["id_link"],
+        )
 
     def initialize(self, feedback: DataFrame) -> None:
         """Load wide feedback rows, unless the table exists already."""
-        if not self.table.exists():
-            self.table.replace(packed(feedback).withColumn("origin", F.lit("kept")))
+        if not self.loaded.exists():
+            self.loaded.replace(packed(feedback))
 
     def read(self) -> DataFrame:
+        """All series with their ``origin``: ``kept`` from the first load, ``updated`` or ``inserted``."""
         # A folder name can't tell an empty text from null, and these two are never null.
-        return self.table.read().fillna("", PARTITION)
+        loaded, merged = (table.read().fillna("", PARTITION) for table in (self.loaded, self.merged))
+        kept = join_summary(loaded, merged.select(KEY), KEY, "left_anti").withColumn("origin", F.lit("kept"))
+        known = loaded.select(KEY).distinct().withColumn("origin", F.lit("updated"))
+        return kept.unionByName(merged.drop("merge_no").join(known, KEY, "left").fillna("inserted", "origin"))
 
     def merge_files(self, folder: str) -> None:
         """Merge the feedback files below ``folder``. Of equally wide files, the last by path wins."""
-        lines = feedback_files.screen(feedback_files.scan_lines(self.table.spark, folder))
+        lines = feedback_files.screen(feedback_files.scan_lines(self.loaded.spark, folder))
         self.merge(feedback_files.accepted(lines), order=["file_path", "line_id"])
 
     def merge(self, lines: DataFrame, order: Sequence[str] = ("line_id",)) -> None:
         """Let accepted lines replace all stored rows of their platform, topic and item.
 
-        Among the lines of one key the widest wins, then the last by ``order``. Only partitions
-        that receive a line are rewritten, and merging the same lines again changes nothing.
+        Among the lines of one key the widest wins, then the last by ``order``. Merging the same lines
+        again changes nothing.
         """
-        winners = checkpoint(keeping_last(KEY, ["n_slices", *order])(lines).select(*KEY, "slices"))
-        touched = join_summary(self.read(), winners.select(PARTITION).distinct(), PARTITION)
-        kept = join_summary(touched, winners.select(KEY), KEY, "left_anti")
-
-        loaded = touched.where(F.col("origin") != "inserted").select(KEY).distinct()
-        marked = winners.join(loaded.withColumn("origin", F.lit("updated")), KEY, "left")
+        winners = keeping_last(KEY, ["n_slices", *order])(lines)
         padding = F.array_repeat(F.lit(None).cast("long"), SLICE_COUNT)
-        fitted = marked.withColumn("slices", F.slice(F.concat("slices", padding), 1, SLICE_COUNT))
-        self.table.replace_partitions(kept.unionByName(fitted.fillna("inserted", "origin")))
+        fitted = F.slice(F.concat("slices", padding), 1, SLICE_COUNT).alias("slices")
+        self.merged.append(winners.select(*KEY, fitted, F.lit(self.merged.state().version).alias("merge_no")))

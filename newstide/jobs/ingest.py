@@ -1,62 +1,84 @@
 """Loading raw CSV deliveries into typed tables, with unusable records kept in quarantine.
 
 Spark's file stream remembers which files a job's folder has taken in. So a run loads only files
-that are new since the last one, and a repeated or resumed run adds no row twice.
+that are new since the last one, and a repeated or resumed run adds no row twice. A backlog is loaded in
+batches of bounded size, and a stop loses the work of one at most.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from newstide.schemas import NEWS
-from newstide.session import checkpoint
-from newstide.sources import feedback_files, news_files
+from newstide.sources import feedback_files, news_files, outcomes
 from newstide.sources.stored import StoredTable
 from newstide.streaming.job import StreamJob
 
-QUARANTINE = "file_path string, reason string, record string"
+QUARANTINE = ("file_path", "reason", "record")
+BATCH_BYTES_PER_CORE = 1 << 30
+
+
+class Ingest(StreamJob):
+    """Writes each record once: typed under ``outcome=loaded``, or as text under ``outcome=quarantined``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, typed: StructType, partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, folder)
+        self._typed = typed.names
+        schema = ", ".join([typed.toDDL(), *(f"{column} string" for column in (*QUARANTINE, "outcome"))])
+        self.records = StoredTable(spark, f"{folder}/{name}", schema, ["outcome", *partition_by])
+
+    def reader(self) -> DataStreamReader:
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Store screened records that have both the typed columns and those of the quarantine."""
+        loaded, rejected = outcomes.is_accepted(), outcomes.is_rejected()
+        records = rows.where(loaded | rejected).select(
+            *(F.when(loaded, F.col(name)).alias(name) for name in self._typed),
+            *(F.when(rejected, F.col(name)).alias(name) for name in QUARANTINE),
+            F.when(loaded, "loaded").otherwise("quarantined").alias("outcome"),
+        )
+        self.records.append(records, batch)
+
+    def result(self) -> DataFrame:
+        return self.records.read().where("outcome = 'loaded'").select(self._typed)
 
-class NewsIngest(StreamJob):
+    def quarantined(self) -> DataFrame:
+        """The unusable records as (file_path, reason, record)."""
+        return self.records.read().where("outcome = 'quarantined'").select(*QUARANTINE)
+
+
+class NewsIngest(Ingest):
     """Loads news files into ``news``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.news = StoredTable(spark, f"{folder}/news", NEWS)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE)
+        super().__init__(spark, folder, "news", NEWS)
 
     def load(self, input_folder: str, pattern: str = "*") -> DataFrame:
         """Load the new files below ``input_folder``, and return the whole table."""
-        return self.catch_up(news_files.scan_records(self.spark.readStream, input_folder, pattern))
+        return self.catch_up(news_files.scan_records(self.reader(), input_folder, pattern))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        records = checkpoint(rows)
-        self.quarantine.append(news_files.rejected(records), batch)
-        self.news.append(news_files.accepted(records), batch)
-
-    def result(self) -> DataFrame:
-        return self.news.read()
+        super().store(news_files.typed_with_text(rows), batch)
 
 
-class FeedbackIngest(StreamJob):
+class FeedbackIngest(Ingest):
     """Loads feedback files into ``series``, which is divided by platform and topic."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.series = StoredTable(
-            spark,
-            f"{folder}/series",
-            "platform string, topic string, id_link bigint, slices array<bigint>",
-            partition_by=["platform", "topic"],
-        )
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE)
+        typed = StructType.fromDDL("platform string, topic string, id_link bigint, slices array<bigint>")
+        super().__init__(spark, folder, "series", typed, partition_by=["platform", "topic"])
 
     def load(self, input_folder: str) -> DataFrame:
         """Load the new files below ``input_folder``, and return the whole table."""
-        return self.catch_up(feedback_files.scan_text(self.spark.readStream, input_folder))
+        return self.catch_up(feedback_files.scan_text(self.reader(), input_folder))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        lines = feedback_files.screen(feedback_files.number_lines(rows))
-        self.quarantine.append(feedback_files.rejected(lines), batch)
-        self.series.append(feedback_files.accepted(lines), batch)
-
-    def result(self) -> DataFrame:
-        return self.series.read()
+        lines = feedback_files.screen(feedback_files.parse(feedback_files.number_lines(rows)))
+        super().store(lines.withColumnRenamed("line_text", "record"), batch)

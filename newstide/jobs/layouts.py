@@ -45,10 +45,16 @@ def read_counts_by_topic(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "topic string, word string, count bigint, field string")
 
 
-def write_means(means: DataFrame, path: str) -> None:
-    """One headerless folder per platform and horizon, with rows of topic, item id and mean."""
+def write_means(means: DataFrame, path: str, values_only: bool = False) -> None:
+    """One headerless folder per platform and horizon, with rows of topic, item id and mean.
+
+    With ``values_only`` a row is just the mean, or an empty quoted field, in order of topic and item id.
+    """
     horizons = [F.col(f"{horizon}_mean").alias(horizon) for horizon in HORIZONS]
     rows = means.unpivot(["platform", "topic", "id_link"], horizons, "horizon", "mean")
+    if values_only:
+        value = F.coalesce(F.col("mean").cast("string"), F.lit("")).alias("mean")
+        rows = rows.orderBy("platform", "horizon", "topic", "id_link").select("platform", "horizon", value)
     write_csv(rows, path, header=False, partition_by=["platform", "horizon"])
 
 

@@ -17,7 +17,7 @@ from newstide.operators.cooccurrence import cooccurrence_matrix, vocabulary
 from newstide.operators.selection import union_all
 from newstide.operators.sentiment import sentiment_summary
 from newstide.operators.series import early_means
-from newstide.operators.word_counts import TOP_WORDS, lists_by, lists_by_time, sort_by_count
+from newstide.operators.word_counts import TOP_WORDS, lists_by, sort_by_count
 from newstide.session import side_by_side
 from newstide.sources.csv_files import read_matrix_rows, write_matrices
 from newstide.sources.feedback_files import scan_feedback_fileset
@@ -36,7 +36,7 @@ class TaskFolders:
 
 def write_word_counts(news: DataFrame, path: str) -> None:
     def per_time() -> None:
-        layouts.write_counts_by_time(lists_by_time(news), f"{path}/per_date")
+        layouts.write_counts_by_time(lists_by(news, "publish_date"), f"{path}/per_date")
 
     def per_topic_and_total() -> None:
         lists = lists_by(news, "topic")
@@ -56,8 +56,8 @@ def publish_tasks(deliveries: Deliveries, output_folder: str, k: int = TOP_WORDS
         return output.publish(write, signature=deliveries.fingerprint + settings)
 
     def write_popularity(path: str) -> None:
-        series = scan_feedback_fileset(spark, deliveries.feedback_folder)
-        layouts.write_means(early_means(series), path)
+        means = scan_feedback_fileset(spark, deliveries.feedback_folder, summarize=early_means)
+        layouts.write_means(means, path)
 
     def write_sentiment(path: str) -> None:
         layouts.write_sentiment_summary(sentiment_summary(deliveries.news()), path)

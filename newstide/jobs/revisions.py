@@ -37,7 +37,9 @@ class RevisedNews:
     def __init__(self, archive: DataFrame, folder: str):
         self.spark = archive.sparkSession
         self.archive = archive
-        self.log = MergedTable(self.spark, f"{folder}/revisions", NEWS_FEED, current_versions)
+        self.log = MergedTable(
+            self.spark, f"{folder}/revisions", NEWS_FEED, current_versions, sort_by=["id_link"]
+        )
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str, news: DataFrame | None = None) -> "RevisedNews":

@@ -123,6 +123,8 @@ class FeatureTable:
 
     def wide(self) -> DataFrame:
         """One row per item with a zero-filled column per term."""
+        if len(self.terms) > MAX_TERM_COLUMNS:
+            raise ValueError(f"more than {MAX_TERM_COLUMNS} columns: prune harder, or use cells or vectors")
         counts = (f"counts[{at}]" for at in range(len(self.terms)))
         columns = self.vectors().selectExpr("seq", *METADATA, *counts)
         return columns.toDF("seq", *METADATA, *term_column_names(self.terms))
@@ -146,10 +148,7 @@ def feature_table(
     numbered = number_blocks(blocks, ["topic"], "seq", fixed_groups=True)
     items = checkpoint(with_bags(numbered, stop_words, field).drop(field, "origin"))
     kept = _term_usage(items).where(F.col("doc_freq") * one_in > items.count())
-    terms = [row.term for row in kept.orderBy("term").take(MAX_TERM_COLUMNS + 1)]
-    if len(terms) > MAX_TERM_COLUMNS:
-        raise ValueError(f"more than {MAX_TERM_COLUMNS} terms: prune harder or use prune_sparse_terms")
-    return FeatureTable(terms, items)
+    return FeatureTable(sorted(row.term for row in kept.select("term").collect()), items)
 
 
 def term_column_names(columns: Iterable[str]) -> list[str]:

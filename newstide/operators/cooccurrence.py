@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.arrays import after
-from newstide.functions.text import clean_text, tokenize
+from newstide.functions.text import clean_text, tokenize, words
 from newstide.operators.joins import join_summary
 from newstide.operators.selection import by_field, with_topic
 from newstide.operators.word_counts import TOP_WORDS, count_words, count_words_and_items, top_words
+from newstide.schemas import TEXT_FIELDS
 from newstide.session import checkpoint
 
 GROUP = ["field", "topic"]
@@ -29,9 +30,10 @@ def title_vocabulary(news: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     return vocabulary(count_words(news, ["topic"], ["title"]), k)
 
 
-def distinct_topics(vocabularies: DataFrame) -> DataFrame:
-    """The topics that have a vocabulary, and so get a matrix."""
-    return vocabularies.select("topic").distinct()
+def distinct_topics(news: DataFrame) -> DataFrame:
+    """The topics that have a word, and so get a vocabulary and a matrix."""
+    has_word = F.size(words(F.concat_ws(" ", *TEXT_FIELDS))) > 0
+    return with_topic(news).where(has_word).select("topic").distinct()
 
 
 def word_lists(vocabularies: DataFrame) -> DataFrame:

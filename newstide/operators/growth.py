@@ -46,13 +46,20 @@ def growth_curve(feedback: DataFrame) -> DataFrame:
     """Per platform, topic and slice: the mean level, and the median share of the final level."""
 
     def summarize(levels: DataFrame) -> DataFrame:
-        means = levels.groupBy("cell").agg(
+        shares = levels.withColumn("share", F.expr("if(level >= 0 AND final > 0, level / final, NULL)"))
+        share_bin = F.when(F.isnotnull("share"), F.floor(F.least("share", F.lit(2.0)) * _SHARE_BINS))
+        bins = shares.groupBy("cell", share_bin.alias("bin")).agg(
+            F.count("level").alias("n_levels"),
             F.count_if(F.col("level") >= 0).alias("n_seen"),
-            F.avg(replace_sentinel("level")).alias("mean_level"),
+            F.sum(replace_sentinel("level").cast("double")).alias("total"),
         )
-        shares = levels.where("level >= 0 AND final > 0").selectExpr("cell", "level / final AS share")
-        share_bin = F.floor(F.least("share", F.lit(2.0)) * _SHARE_BINS)
-        medians = median_by_bins(shares, ["cell"], "share", share_bin)
+        bins = checkpoint(bins)
+        means = bins.groupBy("cell").agg(
+            F.sum("n_seen").alias("n_seen"),
+            F.try_divide(F.sum("total"), F.sum("n_levels")).alias("mean_level"),
+        )
+        bin_sizes = bins.select("cell", "bin", "n_levels").dropna()
+        medians = median_by_bins(shares.where(F.isnotnull("share")), ["cell"], "share", share_bin, bin_sizes)
         return means.join(medians.withColumnRenamed("median", "median_share"), "cell", "left")
 
     return _per_age(feedback, summarize)

@@ -4,6 +4,7 @@ Null is a join key like any other here, as a missing topic or outlet is a group
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from newstide.session import checkpoint
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 500_000
 _ROW_OVERHEAD_BYTES = 32
+_ID_RANGES, _ID_CELLS = 16, 4096
 
 
 def join_on(
@@ -45,14 +47,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def id_lookup(rows: DataFrame, column: str = "id_link") -> Callable[[DataFrame], DataFrame]:
     """A filter that finds, in any large table, the rows with one of the ids in ``rows``.
 
-    The range of the ids reaches the table's scan, which skips the files outside it. Ids that are
-    counted to be few are broadcast, so the table isn't shuffled either.
+    A few ranges that cover the ids reach the table's scan, which skips the row groups outside them, so
+    one old id among new ones doesn't make it read all that lies between. Ids that are counted to be
+    few are broadcast, so the table isn't shuffled either.
     """
-    ids = checkpoint(rows.select(column).distinct())
+    ids = checkpoint(rows.select(column).dropna().distinct())
     n_ids, lowest, highest = ids.agg(F.count("*"), F.min(column), F.max(column)).first()
+    if n_ids == 0:
+        return lambda table: table.where("false")
+    cell = F.expr(f"{column} DIV {(highest - lowest) // _ID_CELLS + 1}").alias("cell")
+    occupied = sorted(ids.groupBy(cell).agg(F.min(column), F.max(column)).drop("cell").collect())
+    within = " OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in _covering(occupied))
     if n_ids * (_ROW_OVERHEAD_BYTES + 8) <= BROADCAST_BYTES:
         ids = F.broadcast(ids)
-    return lambda table: table.where(F.col(column).between(lowest, highest)).join(ids, column, "left_semi")
+    return lambda table: table.where(within).join(ids, column, "left_semi")
+
+
+def _covering(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted ranges until only the widest gaps between them are left."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    cuts = [0, *sorted(by_gap[: _ID_RANGES - 1]), len(ranges)]
+    return [(ranges[first][0], ranges[beyond - 1][1]) for first, beyond in pairwise(cuts)]
 
 
 def join_summary(
@@ -61,7 +76,7 @@ def join_summary(
     """Attach a per-key summary, such as a vocabulary or group statistics, to many rows.
 
     A summary that proves small is broadcast, and ``rows`` stay where they are. A large one takes
-    the salted join.
+    the salted join, which reads ``rows`` twice; keep them first if they are costly to compute.
     """
     summary = checkpoint(summary)
     if fits_broadcast(summary):

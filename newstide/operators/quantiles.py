@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newstide.functions.arrays import ColumnOrName, as_column
-from newstide.operators.joins import join_summary
+from newstide.operators.joins import broadcast_if_small, join_on
 from newstide.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,8 +22,11 @@ def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 
 def bounded_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """A cheaper ``cumulative_histogram`` for a ``value`` known to have few distinct values."""
+    return _accumulated(rows.groupBy(*keys, value).agg(F.count("*").alias("n")), keys, value)
+
+
+def _accumulated(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*keys)
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
     return counts.withColumns(
         {"n_so_far": F.sum("n").over(group.orderBy(value)), "n_total": F.sum("n").over(group)}
     )
@@ -51,16 +54,20 @@ def fences() -> tuple[Column, Column]:
     return F.col("q1") - reach, F.col("q3") + reach
 
 
-def median_by_bins(rows: DataFrame, keys: Sequence[str], value: str, bin_of: Column) -> DataFrame:
+def median_by_bins(
+    rows: DataFrame, keys: Sequence[str], value: str, bin_of: Column, bin_sizes: DataFrame | None = None
+) -> DataFrame:
     """Each group's exact ``median``, for values that are too varied to shuffle as a histogram.
 
     ``bin_of`` maps values to a limited number of bins and never falls as the value rises. A first
     pass counts the bins and finds the middle ones; a second looks only at the values in those.
+    A caller that has the counts already passes them as ``bin_sizes`` (keys, bin, rows), and saves a pass.
     """
     binned = rows.select(*keys, value, bin_of.alias("_bin"))
+    counts = binned.groupBy(*keys, "_bin").count() if bin_sizes is None else bin_sizes
     position, before = (F.col("n_total") - 1) / 2, F.col("n_so_far") - F.col("n")
     middle_bins = (
-        bounded_histogram(binned, keys, "_bin")
+        _accumulated(counts.toDF(*keys, "_bin", "n"), keys, "_bin")
         .where((F.col("n_so_far") > F.floor(position)) & (before <= F.ceil(position)))
         .select(
             *keys,
@@ -69,7 +76,7 @@ def median_by_bins(rows: DataFrame, keys: Sequence[str], value: str, bin_of: Col
             F.col("n_total").alias("_size"),
         )
     )
-    middle = join_summary(binned, middle_bins, [*keys, "_bin"])
+    middle = join_on(binned, broadcast_if_small(middle_bins), [*keys, "_bin"])
     histogram = cumulative_histogram(middle, [*keys, "_skipped", "_size"], value).withColumns(
         {"n_so_far": F.col("n_so_far") + F.col("_skipped"), "n_total": F.col("_size")}
     )

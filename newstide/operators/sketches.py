@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.times import publish_day
@@ -13,6 +13,13 @@ from newstide.schemas import SLICE_COLUMNS
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
+# The sketches of all tasks are merged in this many groups first, so no task receives them all.
+_MERGE_GROUPS = 512
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
 
 def vocabulary_sketches(news: DataFrame, log_size: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the words per field, topic and month.
@@ -44,32 +51,40 @@ def heavy_words(news: DataFrame, share: float = 0.002) -> DataFrame:
     It is sized to a fifth of ``share``, so a cut at three quarters of ``share`` is always right.
     """
     counters, candidates = math.ceil(5 * 3.5 / share), math.ceil(2 / share)
-    sketched = (
-        occurrences(news, ["topic"])
-        .groupBy("field", "topic")
-        .agg(
-            F.expr(f"approx_top_k(word, {candidates}, {counters})").alias("top"),
-            F.count("*").alias("n_tokens"),
-        )
+    uses = occurrences(news, ["topic"]).withColumn("group", _merge_group())
+    partial = uses.groupBy("field", "topic", "group").agg(
+        F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("*").alias("n")
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    sketched = partial.groupBy("field", "topic").agg(top.alias("top"), F.sum("n").alias("n_tokens"))
     estimates = F.inline("top").alias("word", "approx_count")
     listed = sketched.select("field", "topic", estimates, "n_tokens")
     return listed.where(F.col("approx_count") >= 0.75 * share * F.col("n_tokens"))
 
 
 def level_quantiles(
-    feedback: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000
+    feedback: DataFrame, percentiles: Sequence[int] = PERCENTILES, size: int = 2000
 ) -> DataFrame:
-    """Percentiles of the observed levels per platform and slice, off by ``n / accuracy`` places."""
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    """Percentiles of the observed levels per platform and slice, from KLL sketches.
+
+    With the default size, 99 of 100 estimates are off by less than 0.15% of the levels' number.
+    """
     # One sketch per slice column, so the rows need not be multiplied by their 144 slices.
     per_slice = [
-        f"named_struct('slice_no', {number}, 'n', count_if({name} >= 0), 'levels', "
-        f"percentile_approx(if({name} >= 0, {name}, NULL), array({fractions}), {accuracy}))"
+        f"named_struct('slice_no', {number}, 'n', count_if({name} >= 0), "
+        f"'sketch', kll_sketch_agg_bigint(if({name} >= 0, {name}, NULL), {size}))"
         for number, name in enumerate(SLICE_COLUMNS, start=1)
     ]
-    sketched = feedback.groupBy("platform").agg(F.expr(f"array({', '.join(per_slice)}) AS slices"))
-    slices = sketched.select("platform", F.inline_outer("slices")).where(F.col("n") > 0)
+    grouped = feedback.withColumn("group", _merge_group()).groupBy("platform", "group")
+    partial = grouped.agg(F.expr(f"array({', '.join(per_slice)}) AS slices"))
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", size), fractions)
+    slices = (
+        partial.select("platform", F.inline_outer("slices"))
+        .where(F.col("n") > 0)
+        .groupBy("platform", "slice_no")
+        .agg(F.sum("n").alias("n"), estimates.alias("levels"))
+    )
     levels = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "levels"))
     listed = slices.select("*", levels.alias("percentile", "approx_level"))
     return listed.select("platform", "slice_no", "percentile", "n", "approx_level")

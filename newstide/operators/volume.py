@@ -43,14 +43,18 @@ def rollup(news: DataFrame) -> DataFrame:
         F.count("*").alias("nr_news"), F.sum(popularity).alias("total_popularity"), *pooled_totals()
     )
     amounts = ("nr_news", "total_popularity", "score_sum", "n_scores")
+    # A row without items gives even an empty table its grand total.
+    nothing = news.sparkSession.sql("SELECT 0L AS nr_news, 0L AS total_popularity")
     totals = (
-        finest.withColumn("outlet", F.col("source"))
+        finest.unionByName(nothing, allowMissingColumns=True)
+        .withColumn("outlet", F.col("source"))
         .rollup("topic", "month", "source")
         .agg(
             (3 - F.bit_count(F.grouping_id())).alias("level"),
             F.count_distinct("outlet").alias("n_sources"),
             *(F.sum(amount).alias(amount) for amount in amounts),
         )
+        .where("nr_news > 0 OR level = 0")
         .withColumn("avg_sentiment", pooled_mean())
     )
     return totals.select(

@@ -6,17 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.arrays import element_counts
 from newstide.functions.text import clean_text, distinct_token_set, phrases, tokenize, words
-from newstide.operators.joins import split_by_size
 from newstide.operators.ordering import number_blocks, sort_into_blocks, top_rows
-from newstide.operators.selection import by_field, filter_text_not_null, union_all
+from newstide.operators.selection import by_field, filter_text_not_null
 from newstide.schemas import TEXT_FIELDS
-from newstide.session import checkpoint
 
 TOP_WORDS = 100
-TEXT_BYTES_PER_ROW = 2 << 20
-_ITEM_BYTES = 16
 
 
 def most_frequent_first() -> list[Column]:
@@ -74,26 +69,18 @@ def _count_with_items(items: DataFrame, keys: Sequence[str], tokens: Column, nam
 
 @dataclass(frozen=True)
 class WordLists:
-    """Word counts that are sorted and kept: each group's words together, most frequent first.
-
-    ``blocks`` holds groups of any size, and ``small`` already ranked groups that fit in a task.
-    """
+    """Word counts that are sorted and kept: each group's words together, most frequent first."""
 
     keys: Sequence[str]
-    blocks: DataFrame | None
-    small: DataFrame | None = None
+    blocks: DataFrame
 
     def in_order(self) -> DataFrame:
         """The rows (field, keys, word, count). Filtering and writing them keeps their order."""
-        parts = (part for part in (self.small, self.blocks) if part is not None)
-        return union_all(part.select("field", *self.keys, "word", "count") for part in parts)
+        return self.blocks.select("field", *self.keys, "word", "count")
 
     def ranked(self) -> DataFrame:
         """The rows with each word's ``rank`` in its field and group."""
-        parts = [] if self.small is None else [self.small]
-        if self.blocks is not None:
-            parts.append(number_blocks(self.blocks, ["field", *self.keys], "rank"))
-        return union_all(parts)
+        return number_blocks(self.blocks, ["field", *self.keys], "rank")
 
 
 def sort_within_group(counts: DataFrame, keys: Sequence[str] = ()) -> WordLists:
@@ -109,30 +96,10 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
 
 
 def lists_by(news: DataFrame, key: str) -> WordLists:
-    """The word lists for a key with many items per value, where counts shrink before the shuffle."""
+    """The word lists of every value of ``key``. The texts are read once, and only counts are shuffled."""
     return sort_within_group(count_words(news, [key]), [key])
 
 
-def lists_by_time(news: DataFrame) -> WordLists:
-    """The word lists of every exact publication time.
-
-    Most times have so few items that their counts are larger than their texts. For these the texts
-    are shuffled and joined into one, whose words are counted and ranked within its row. Only times
-    with more than ``TEXT_BYTES_PER_ROW`` go through ``lists_by``.
-    """
-    key, size = "publish_date", F.octet_length(F.concat_ws(" ", *TEXT_FIELDS)) + _ITEM_BYTES
-    quiet, crowded = split_by_size(news.select(key, *TEXT_FIELDS), [key], TEXT_BYTES_PER_ROW, size)
-    joined = (F.array_join(F.collect_list(field), " ").alias(field) for field in TEXT_FIELDS)
-    texts = by_field(checkpoint(quiet.repartition(key).groupBy(key).agg(*joined)))
-    sortable = F.transform(
-        element_counts(words("text")),
-        lambda entry: F.struct((-entry["count"]).alias("negated"), entry["value"].alias("word")),
-    )
-    listed = texts.select("field", key, F.posexplode(F.sort_array(sortable)).alias("at", "entry"))
-    small = listed.selectExpr("field", key, "entry.word", "-entry.negated AS count", "at + 1L AS rank")
-    return WordLists([key], None if crowded is None else lists_by(crowded, key).blocks, small)
-
-
 def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """The ``k`` most frequent words of each field and topic, with their ``rank``."""
     return top_rows(counts, ["field", "topic"], most_frequent_first(), k)

@@ -73,7 +73,8 @@ def pair_counts(items: DataFrame, min_items: int) -> DataFrame:
 
 def pair_counts_with_holders(items: DataFrame, min_items: int) -> DataFrame:
     """``pair_counts`` with ``n1`` and ``n2``, the baskets that hold each of the two words."""
-    pairs, holders = pair_counts(items, min_items), checkpoint(word_holders(items, min_items))
+    # Pairing is the costliest step, and a salted join would repeat it.
+    pairs, holders = checkpoint(pair_counts(items, min_items)), checkpoint(word_holders(items, min_items))
     for side in "12":
         named = holders.withColumnsRenamed({"word": f"word{side}", "n": f"n{side}"})
         pairs = join_summary(pairs, named, ["topic", f"word{side}"])

@@ -22,7 +22,7 @@ from newstide.sources.tables import read_stop_words, read_table
 
 def _loaded_from(files: str, output: str) -> str:
     """Each restoration holds the whole archive, so it is loaded into tables of its own."""
-    return f"{output}/loaded/{files.rpartition('=')[2]}"
+    return f"{output}/loaded/{files.rpartition('/')[2]}"
 
 
 def news_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ FEEDBACK_FILESET_INGEST_SQL = f"SELECT platform, topic, id_link, slices FROM {sq
 def csv_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived record: loaded cleanly, loaded with damage, or rejected and why."""
     records = news_files.split_records(read_table(spark, data_dir, "news_csv", spread=True))
-    lines = feedback_files.screen(read_table(spark, data_dir, "feedback_csv", spread=True))
+    parsed = feedback_files.parse(read_table(spark, data_dir, "feedback_csv", spread=True))
+    lines = feedback_files.screen(parsed)
     news = news_files.count_outcomes(records).select(F.lit("news").alias("kind"), "*")
     feedback = feedback_files.count_outcomes(lines).select(F.lit("feedback").alias("kind"), "*")
     return news.unionByName(feedback).withColumnRenamed("count", "n_records")

@@ -34,7 +34,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> bag_of_words.FeatureTab
 def delivered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of the archived feedback files."""
     lines = read_table(spark, data_dir, "feedback_csv", spread=True)
-    return feedback_files.accepted(feedback_files.screen(lines))
+    return feedback_files.accepted(feedback_files.screen(feedback_files.parse(lines)))
 
 
 def restored_files(spark: SparkSession, data_dir: str, output: str, *kinds: str) -> str:

@@ -18,7 +18,7 @@ from newstide.plans.files import EARLY_POPULARITY_FROM_FILES_SQL
 from newstide.plans.pairs import COOCCURRENCE_MATRICES_SQL
 from newstide.plans.series import EARLY_POPULARITY_MEANS_SQL
 from newstide.plans.words import WORD_COUNT_TOTAL_SQL
-from newstide.schemas import SLICE_COLUMNS
+from newstide.schemas import SLICE_COLUMNS, SLICE_COUNT
 from newstide.session import scratch_folder
 from newstide.sources import feedback_files, news_files
 from newstide.sources.csv_files import read_matrix_rows, write_matrices
@@ -31,13 +31,17 @@ def scan_feedback_csv(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or scratch_folder(spark, "scan_feedback_csv")
     files = inputs.restored_files(spark, data_dir, output, "feedback")
     scanned = feedback_files.scan_feedback_fileset(spark, files)
-    return series.wide(scanned.select(*series.ROW_KEY, "slices"))
+    (widest,) = scanned.agg(F.greatest(F.max("n_slices"), F.lit(SLICE_COUNT))).first()
+    return series.wide(scanned.select(*series.ROW_KEY, "slices"), widest)
 
 
-SCAN_FEEDBACK_CSV_SQL = f"""
-SELECT id_link, platform, topic,
-    {", ".join(f"slices[{at}] AS {name}" for at, name in enumerate(SLICE_COLUMNS, start=1))}
-FROM {sql.ACCEPTED_FEEDBACK}
+SCAN_FEEDBACK_CSV_SQL = rf"""
+SELECT id_link, platform, topic, COLUMNS('^0*(\d+)$') AS 'ts\1' FROM (
+    PIVOT (
+        SELECT * EXCLUDE (slices, slice_no), printf('%06d', slice_no) AS place, slices[slice_no] AS level
+        FROM (SELECT *, unnest(generate_series(1, greatest(len(slices), {SLICE_COUNT}))) AS slice_no
+            FROM (SELECT line_id, id_link, platform, topic, slices FROM {sql.ACCEPTED_FEEDBACK})))
+    ON place USING first(level))
 """
 
 
@@ -187,8 +191,7 @@ FROM (({EARLY_POPULARITY_MEANS_SQL}) UNION ALL BY NAME ({EARLY_POPULARITY_FROM_F
 
 def distinct_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics that have a vocabulary, and so get co-occurrence matrices."""
-    _, vocabularies = _with_vocabularies(spark, data_dir)
-    return cooccurrence.distinct_topics(vocabularies)
+    return cooccurrence.distinct_topics(read_table(spark, data_dir, "news"))
 
 
 DISTINCT_TOPICS_SQL = f"SELECT DISTINCT topic FROM {sql.uses()} WHERE topic IS NOT NULL"

@@ -76,10 +76,10 @@ def news_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 NEWS_ROLLUP_SQL = f"""
 SELECT (3 - grouping(topic) - grouping(month) - grouping(source))::INT AS level, topic, month, source,
     count(*) AS nr_news, count(DISTINCT source) AS n_sources, {sql.POOLED_MEAN} AS avg_sentiment,
-    sum(greatest(facebook, 0) + greatest(google_plus, 0) + greatest(linkedin, 0))::BIGINT
+    coalesce(sum(greatest(facebook, 0) + greatest(google_plus, 0) + greatest(linkedin, 0)), 0)::BIGINT
         AS total_popularity
 FROM (SELECT *, date_trunc('month', publish_date)::DATE AS month FROM news)
-GROUP BY ROLLUP (topic, month, source) HAVING nr_news > 0
+GROUP BY ROLLUP (topic, month, source)
 """
 
 

@@ -9,7 +9,7 @@ from newstide.plans import sql_terms as sql
 from newstide.plans.inputs import news_texts
 from newstide.session import scratch_folder
 from newstide.sources.stored import Output
-from newstide.sources.tables import read_stop_words, read_table
+from newstide.sources.tables import read_stop_words
 
 
 def clean_and_tokenize_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def word_count_by_publish_time(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the ranked word counts of every exact publication time."""
-    lists = word_counts.lists_by_time(read_table(spark, data_dir, "news"))
+    lists = word_counts.lists_by(news_texts(spark, data_dir), "publish_date")
     target = Output(spark, output or scratch_folder(spark, "word_count_by_publish_time"))
     target.publish(lambda path: layouts.write_counts_by_time(lists, path))
     return lists.ranked()

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,6 @@ from newstide.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RUNTIME_DEFAULTS = {
-    # The JVM lower-cases Unicode as well, without the seconds that ICU needs to load its tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # HotSpot never compiles a longer method, so sums over many slices would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Texts and series compress well but take much work, so even small shuffles deserve all cores.
@@ -38,18 +37,30 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return apply_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    _fill_in(spark, {**RUNTIME_DEFAULTS, **task_counts(spark)})
+    return spark
 
 
-def apply_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
-    """Give the session each of ``RUNTIME_DEFAULTS`` and ``more`` that its owner has not set."""
-    for key, value in {**RUNTIME_DEFAULTS, **_task_counts(spark), **(more or {})}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def temporary_defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session, for the length of the block, those of ``values`` that its owner has not set."""
+    added = _fill_in(spark, values)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    return unset
 
 
-def _task_counts(spark: SparkSession) -> dict[str, str]:
+def task_counts(spark: SparkSession) -> dict[str, str]:
     """One task per core is enough for listing folders, and for any shuffle on a single machine."""
     settings = ["spark.sql.sources.parallelPartitionDiscovery.parallelism"]
     if _is_single_machine(spark):

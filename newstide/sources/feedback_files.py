@@ -5,7 +5,7 @@ line. Files of different widths are therefore read together as lines, which also
 a large file over many tasks.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ from newstide.sources.archive import delivered_path
 
 _FILE_NAME = r"(?:\A|/)([A-Za-z]+)_([A-Za-z]+)\.csv\z"
 
+Summary = Callable[[DataFrame], DataFrame]
+
+
+def _whole_series(lines: DataFrame) -> DataFrame:
+    return lines
+
 
 def _platform() -> Column:
     return F.regexp_extract("file_path", _FILE_NAME, 1)
@@ -29,10 +35,6 @@ def _topic() -> Column:
     return F.lower(F.regexp_extract("file_path", _FILE_NAME, 2))
 
 
-def _commas() -> Column:
-    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
-
-
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all files below ``folder``, each with its file and the split that it is in."""
     split = F.struct("_metadata.file_name", "_metadata.file_block_start")
@@ -42,9 +44,30 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Read a ``scan_text`` once, into (file_path, line_id, line_text). Line ids rise within a file."""
+    """A ``scan_text`` as (file_path, line_id, line_text). Line ids rise within a file.
+
+    They depend on how the scan is split, so two passes agree only on a kept result or a stream's batch.
+    """
     line_id = F.struct("split", F.monotonically_increasing_id().alias("row"))
-    return checkpoint(text.select("file_path", line_id.alias("line_id"), "line_text"))
+    return text.select("file_path", line_id.alias("line_id"), "line_text")
+
+
+def parse(lines: DataFrame) -> DataFrame:
+    """Add what a line says by itself: its ``id_link``, its ``n_cells`` after that, and their ``slices``."""
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    id_link = whole_number(F.substring_index("line_text", ",", 1))
+    return lines.withColumns({"id_link": id_link, "n_cells": commas}).withColumn("slices", _levels())
+
+
+def _cells() -> Column:
+    return F.slice(F.split("line_text", ","), 2, F.col("n_cells"))
+
+
+def _levels() -> Column:
+    # Nearly all lines hold plain integers only, which one cast of the whole array reads far faster.
+    unusual = F.col("line_text").rlike("[^0123456789,-]")
+    careful = F.transform(_cells(), lambda cell: whole_number(cell))
+    return F.when(unusual, careful).otherwise(_cells().try_cast("array<bigint>"))
 
 
 def scan_lines(
@@ -52,60 +75,44 @@ def scan_lines(
     folder: str,
     platforms: Collection[str] = PLATFORMS,
     topics: Collection[str] | None = None,
+    summarize: Summary = _whole_series,
 ) -> DataFrame:
-    """The numbered lines of the requested files. Other files are never opened.
+    """The parsed lines of the requested files, which are read once. Other files are never opened.
 
-    Topics match in any case and default to all. Naming one twice doesn't read it twice.
+    Only what ``summarize`` makes of a line's ``slices`` is kept, and never its text. Topics match in
+    any case and default to all. Naming one twice doesn't read it twice.
     """
     wanted = _platform().isin(*platforms)
     if topics is not None:
         wanted &= _topic().isin([topic.lower() for topic in topics])
-    return number_lines(scan_text(spark.read, folder).where(wanted))
+    lines = parse(number_lines(scan_text(spark.read, folder).where(wanted)))
+    return checkpoint(summarize(lines.drop("line_text")))
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
-    """Per file: its header's id, ``n_slices``, and the platform and topic in its name."""
-    files = lines.select("file_path", "line_id", _commas().alias("commas")).groupBy("file_path")
-    return files.agg(
-        F.min("line_id").alias("header_id"), F.min_by("commas", "line_id").alias("n_slices")
-    ).withColumns({"platform": _platform(), "topic": _topic()})
+    """Per file of parsed lines: its header's id, ``n_slices``, and the platform and topic in its name."""
+    files = lines.groupBy("file_path").agg(
+        F.min("line_id").alias("header_id"), F.min_by("n_cells", "line_id").alias("n_slices")
+    )
+    return files.withColumns({"platform": _platform(), "topic": _topic()})
 
 
 def screen(lines: DataFrame, platforms: Collection[str] = PLATFORMS) -> DataFrame:
-    """Add to each line its file's description, and the ``reason`` if it is not to be loaded."""
-    described = join_summary(lines, describe_files(lines), ["file_path"])
+    """Add to each parsed line its file's description, and the ``reason`` if it is not to be loaded."""
     reason = (
         F.when(~F.col("platform").isin(*platforms), outcomes.UNKNOWN_FILE)
         .when(F.col("line_id") == F.col("header_id"), outcomes.HEADER)
-        .when(_commas() != F.col("n_slices"), outcomes.WRONG_WIDTH)
+        .when(F.col("n_cells") != F.col("n_slices"), outcomes.WRONG_WIDTH)
         .when(F.col("id_link").isNull(), outcomes.BAD_ID)
     )
-    id_link = whole_number(F.substring_index("line_text", ",", 1))
-    return described.withColumn("id_link", id_link).withColumn("reason", reason)
-
-
-def _cells() -> Column:
-    return F.slice(F.split("line_text", ","), 2, F.col("n_slices"))
-
-
-def _levels() -> Column:
-    # Nearly all lines hold plain integers only, which one cast of the whole array reads far faster.
-    unusual = F.col("line_text").rlike("[^0123456789,-]")
-    careful = F.transform(_cells(), lambda cell: whole_number(cell))
-    return F.when(unusual, careful).otherwise(_cells().try_cast("array<bigint>"))
+    return join_summary(lines, describe_files(lines), ["file_path"]).withColumn("reason", reason)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """Each accepted line as a packed series, with its place in the files. Unreadable levels are null."""
-    return screened.where(outcomes.is_accepted()).select(
-        "platform", "topic", "id_link", "n_slices", _levels().alias("slices"), "file_path", "line_id"
-    )
-
-
-def rejected(screened: DataFrame) -> DataFrame:
-    """The unusable lines as (file_path, reason, record)."""
-    unusable = screened.where(outcomes.is_rejected())
-    return unusable.select("file_path", "reason", F.col("line_text").alias("record"))
+    keys = ["platform", "topic", "id_link", "n_slices"]
+    others = screened.drop(*keys, "line_text", "n_cells", "header_id", "reason").columns
+    return screened.where(outcomes.is_accepted()).select(*keys, *others)
 
 
 def count_outcomes(screened: DataFrame) -> DataFrame:
@@ -119,15 +126,16 @@ def scan_feedback_fileset(
     folder: str,
     platforms: Collection[str] = PLATFORMS,
     topics: Collection[str] | None = None,
+    summarize: Summary = _whole_series,
 ) -> DataFrame:
-    """The packed series in the requested files below a folder."""
-    lines = scan_lines(spark, folder, platforms, topics)
+    """The packed series in the requested files below a folder, or what ``summarize`` makes of each."""
+    lines = scan_lines(spark, folder, platforms, topics, summarize)
     return accepted(screen(lines, platforms)).drop("file_path", "line_id")
 
 
 def scan_feedback_csv(spark: SparkSession, path: str) -> DataFrame:
     """One feedback file of any name as (id_link, ts1, ts2, ...), as wide as its header."""
-    lines = number_lines(scan_text(spark.read, path))
+    lines = checkpoint(parse(number_lines(scan_text(spark.read, path))).drop("line_text"))
     files = describe_files(lines).take(2)
     if len(files) != 1:
         raise ValueError(f"{path} is not a single file with a header")

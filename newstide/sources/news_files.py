@@ -70,10 +70,10 @@ def accepted(records: DataFrame) -> DataFrame:
     return cast_columns(records.where(outcomes.is_accepted()))
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """The unusable records as (file_path, reason, record)."""
+def typed_with_text(records: DataFrame) -> DataFrame:
+    """The records with their columns typed, and with the ``record`` as it was delivered."""
     record = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*NEWS_COLUMNS), _RECORD_OPTIONS))
-    return records.where(outcomes.is_rejected()).select("file_path", "reason", record.alias("record"))
+    return records.withColumns({"record": record, **_typed_columns()})
 
 
 def count_outcomes(records: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ A write goes to a new subfolder and then adds a numbered JSON file to ``_commits
 subfolders now in force. Readers follow the newest commit, so they see a change whole or not at
 all. Nothing is overwritten or removed in place; ``superseded`` lists what a retention job may
 clear away. Each folder has one writer at a time.
+
+The subfolders aren't named like partitions, so a plain read of the folder can't mix two versions.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -16,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from newstide.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -50,8 +55,8 @@ class VersionedFolder:
 
         Earlier versions can be read only as long as these are kept.
         """
-        in_force = {part.split("/")[0] for part in self.state().parts}
-        writes = self._folder.find("write=*")
+        in_force = set(map(_write_of, self.state().parts))
+        writes = self._folder.find("write-*")
         return [f"{self.path}/{name}" for name in writes if name not in in_force]
 
     def _newest_version(self) -> int:
@@ -65,7 +70,7 @@ class VersionedFolder:
         return newest
 
     def _new_part(self, base: Commit) -> str:
-        return f"write={base.version + 1:06d}_{uuid.uuid4().hex[:8]}"
+        return f"write-{base.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, base: Commit, parts: list[str], notes: dict) -> None:
         state = Commit(base.version + 1, parts, notes)
@@ -89,10 +94,12 @@ class Output(VersionedFolder):
         """
         base = self.state()
         if signature is not None and base.notes.get("signature") == signature:
-            return f"{self.path}/{base.parts[0]}"
-        part = self._new_part(base)
-        write(f"{self.path}/{part}")
-        self._commit(base, [part], {"signature": signature})
+            (part,) = base.parts
+        else:
+            part = self._new_part(base)
+            write(f"{self.path}/{part}")
+            self._commit(base, [part], {"signature": signature})
+        log.info("Current files: %s/%s", self.path, part)
         return f"{self.path}/{part}"
 
 
@@ -152,7 +159,7 @@ class StoredTable(VersionedFolder):
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema).where("false")
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
         return reader.parquet(*(f"{self.path}/{part}" for part in parts)).select(self.schema.names)
 
 
@@ -163,7 +170,8 @@ class MergedTable(StoredTable):
     version, and must give the same result however the rows are ordered or grouped. An update is
     stored beside the earlier ones and merged with them on reading. Every ``fan_in`` updates are
     folded into one part, every ``fan_in`` such parts into a larger one and so on, so the number
-    of parts and the times that a row is rewritten both grow only logarithmically.
+    of parts and the times that a row is rewritten both grow only logarithmically. Folded parts are
+    sorted by ``sort_by``, so that a lookup by those columns skips most of their rows.
     """
 
     def __init__(
@@ -173,8 +181,11 @@ class MergedTable(StoredTable):
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
+        self._order = [*partition_by, *sort_by]
         self._merge = merge
         self._fan_in = fan_in
 
@@ -184,7 +195,7 @@ class MergedTable(StoredTable):
         """The merged rows. The filter ``only`` is applied first, so that fewer need merging."""
         parts = self.state(version).parts
         rows = self._scan(parts) if only is None else only(self._scan(parts))
-        return self._merge(rows) if len(parts) > 1 else rows
+        return self._merge(rows) if len(set(map(_write_of, parts))) > 1 else rows
 
     def written_between(self, since: int, until: int) -> DataFrame:
         """Unmerged rows that include every update after version ``since``, up to version ``until``."""
@@ -192,12 +203,17 @@ class MergedTable(StoredTable):
         return self._scan([part for part in self.state(until).parts if part not in earlier])
 
     def _prepare_append(self, base: Commit, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        keep, updates = len(base.parts), base.version + 1
-        while updates % self._fan_in == 0:
-            keep, updates = max(0, keep - self._fan_in + 1), updates // self._fan_in
-        if base.parts[keep:]:
-            rows = rows.unionByName(self._scan(base.parts[keep:]))
-        return base.parts[:keep], self._merge(rows)
+        # Version 24 folds the updates since version 16, version 64 all since the start, and so on.
+        version, span = base.version + 1, 1
+        while version % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        settled = set(self.state(version - span).parts)
+        folded = [part for part in base.parts if part not in settled]
+        if not folded:
+            return base.parts, self._merge(rows)
+        merged = self._merge(rows.unionByName(self._scan(folded)))
+        kept = [part for part in base.parts if part in settled]
+        return kept, merged.orderBy(self._order) if self._order else merged
 
 
 def _commit_name(version: int) -> str:
@@ -208,5 +224,9 @@ def _holds_batch(state: Commit, batch: int | None) -> bool:
     return batch is not None and state.notes.get("batch", -1) >= batch
 
 
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def _partition(part: str) -> str:
     return part.partition("/")[2]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.schemas import TABLES
-from newstide.session import apply_defaults
 from newstide.sources.filesystem import Folder
 
 ROW_GROUP_BYTES = 128 << 20
@@ -26,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     table that is large enough to occupy them is never shuffled.
     """
     path = table_path(data_dir, name)
-    table = apply_defaults(spark).read.schema(TABLES[name]).parquet(path)
+    table = spark.read.schema(TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and len(table.inputFiles()) < cores:
         if WORTH_SPREADING_BYTES < Folder(spark, path).size() < cores * ROW_GROUP_BYTES // 2:

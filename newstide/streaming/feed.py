@@ -32,13 +32,16 @@ class DeliveredCooccurrence(StreamJob):
     """The items whose delivered titles hold each pair of words of a fixed per-topic vocabulary.
 
     The state store remembers which pairs an item has shown, so replays and revisions add nothing.
+    The job keeps the vocabulary with which it was first started, whatever it is given later.
     """
 
     PAIR = ["topic", "word1", "word2"]
 
     def __init__(self, spark: SparkSession, folder: str, vocabularies: DataFrame):
         super().__init__(spark, folder)
-        self.vocabularies = vocabularies.where(F.col("field") == "title")
+        self.vocabulary = StoredTable(spark, f"{folder}/vocabulary", "topic string, known array<string>")
+        if not self.vocabulary.exists():
+            self.vocabulary.replace(word_lists(vocabularies.where(F.col("field") == "title")))
         self.counts = MergedTable(
             spark,
             f"{folder}/counts",
@@ -47,7 +50,7 @@ class DeliveredCooccurrence(StreamJob):
         )
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        lists = broadcast_if_small(word_lists(self.vocabularies))
+        lists = broadcast_if_small(self.vocabulary.read())
         titles = deliveries.where(~F.col("retracted")).join(lists, "topic")
         items = titles.withColumn("tokens", F.array_intersect("known", words("title")))
         return first_sightings(sorted_pairs(items, ["id_link", "topic"]))
@@ -76,6 +79,7 @@ class RevisedTopicSentiment(StreamJob):
             "id_link bigint, revised_at timestamp_ntz, delivery_id bigint, retracted boolean, "
             "topic string, score_sum double, n_scores bigint",
             current_versions,
+            sort_by=["id_link"],
         )
         self.totals = MergedTable(
             spark,

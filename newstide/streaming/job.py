@@ -1,12 +1,13 @@
 """The frame that all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newstide.session import apply_defaults
+from newstide.session import task_counts, temporary_defaults
 
 # State that no watermark ever clears belongs on disk, not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -16,6 +17,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark, STATE_DEFAULTS)
+        self.spark = spark
         self.folder = folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -58,7 +60,9 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``1 minute``, or else until no input is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.store).trigger(**trigger)
-        return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/progress")
+        # A query keeps a copy of the settings with which it was started.
+        with _STARTING, temporary_defaults(self.spark, {**STATE_DEFAULTS, **task_counts(self.spark)}):
+            return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return the result."""

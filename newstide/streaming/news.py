@@ -93,6 +93,7 @@ class PublishingBursts(StreamJob):
             "source string, topic string, first_published timestamp_ntz, "
             "last_published timestamp_ntz, n_items bigint, batch bigint",
             keeping_last([*self.GROUP, "first_published"], ["batch"]),
+            sort_by=["last_published"],
         )
 
     def prepare(self, news: DataFrame) -> DataFrame:
@@ -114,10 +115,13 @@ class PublishingBursts(StreamJob):
 
         A newer version of a run never ends earlier, so none is missed for a stale one.
         """
-        earliest = cells.groupBy(self.GROUP).agg(F.min("first_published") - F.lit(self.gap))
+        per_group = cells.groupBy(self.GROUP).agg(F.min("first_published") - F.lit(self.gap))
         reaches = F.expr("source = new_source AND topic = new_topic AND last_published > horizon")
-        horizons = earliest.toDF("new_source", "new_topic", "horizon")
-        near = self.runs.read(only=lambda runs: runs.join(horizons, reaches, "left_semi"))
+        horizons = per_group.toDF("new_source", "new_topic", "horizon")
+        # The earliest horizon, as a constant, reaches the scan, which skips the runs that ended before it.
+        (earliest,) = horizons.agg(F.min("horizon").cast("string")).first()
+        is_recent = F.col("last_published") > F.lit(earliest).cast("timestamp_ntz")
+        near = self.runs.read(only=lambda runs: runs.where(is_recent).join(horizons, reaches, "left_semi"))
         return near.where(F.col("n_items") > 0)
 
     def _changed_runs(self, pieces: DataFrame, batch: int) -> DataFrame:

@@ -147,11 +147,13 @@ class FirstHourPopularity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=1)):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.history = StoredTable(
+        self.history = MergedTable(
             spark,
             f"{folder}/history",
             "id_link bigint, item struct<topic: string, publish_date: timestamp_ntz>, "
             "reading_id bigint, platform string, read_at timestamp_ntz, popularity bigint",
+            merge=lambda rows: rows,
+            sort_by=["id_link"],
         )
         # More readings move each of these figures one way only, so the extreme value is the newest.
         self.popularity = MergedTable(
@@ -168,7 +170,7 @@ class FirstHourPopularity(StreamJob):
         return items.unionByName(usable, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        earlier = self.history.read().transform(id_lookup(rows)).withColumn("is_new", F.lit(False))
+        earlier = self.history.read(only=id_lookup(rows)).withColumn("is_new", F.lit(False))
         known = earlier.unionByName(rows.withColumn("is_new", F.lit(True)))
         is_item = F.col("reading_id").isNull()
         items = known.where(is_item).select("id_link", "item")

@@ -1,13 +1,17 @@
-"""The jobs that start from a folder of CSV files. All records, sound or corrupt, are made up."""
+"""The jobs that start from a folder of CSV files.
+
+The four six-slice series and their means are published sample values. All other records, sound or
+corrupt, are made up.
+"""
 
 from datetime import datetime
 
 import pytest
 
 from newstide import cli
-from newstide.jobs import early_popularity, exploration, main_batch
+from newstide.jobs import early_popularity, exploration, ingest, main_batch
 from newstide.jobs.ingest import FeedbackIngest, NewsIngest
-from newstide.plans import files
+from newstide.plans import files, steps
 from newstide.sources.feedback_files import scan_feedback_csv, scan_feedback_fileset
 from newstide.sources.news_files import scan_news_csv
 from newstide.sources.stored import Output
@@ -48,13 +52,30 @@ def test_news_ingest_types_quarantines_and_loads_each_file_once(spark, tmp_path)
         job.load(inbox)
     assert_rows(job.load(inbox), expected)
     assert_rows(job.load(inbox), expected)
-    quarantined = [(path.endswith("/a/News.csv"), *rest) for path, *rest in rows_of(job.quarantine.read())]
+    quarantined = [(path.endswith("/a/News.csv"), *rest) for path, *rest in rows_of(job.quarantined())]
     assert_rows(quarantined, [(True, "wrong_width", "3,too,few"), (True, "bad_id", "x,a,b,c,d,,,,,,")])
 
     write_files(tmp_path / "in", {"b/News.csv": NEWS_FILE})
     assert_rows(job.load(inbox), expected * 2)
 
 
+def test_a_backlog_is_loaded_in_bounded_batches_without_a_raw_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.delattr(type(spark.range(0)), "checkpoint")
+    inbox = write_files(tmp_path / "in", {f"{drop}/News.csv": NEWS_FILE for drop in range(3)})
+    job = NewsIngest(spark, f"{tmp_path}/out")
+    with stopped_before_commit("news", 3):
+        job.load(inbox)
+    assert job.result().count() == 4
+    assert job.load(inbox).count() == job.quarantined().count() == 6
+
+
+def test_a_file_wider_than_two_days_keeps_all_its_slices(spark, tmp_path):
+    lines = [(line, "Facebook_A.csv", ",".join(map(str, range(151)))) for line in (1, 2)]
+    (series,) = steps.scan_feedback_csv(spark, write_tables(tmp_path, feedback_csv=lines)).collect()
+    assert (series.ts1, series.ts150) == (1, 150)
+
+
 def test_news_files_may_have_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     text = f'\ufeff{NEWS_HEADER}\r\n1,a,b,c,d,,,,1,2,3\r\n2,a,b,c,d,,,,1,2,"4"\r\n'
     write_files(tmp_path, {"News.csv": text})
@@ -70,7 +91,7 @@ def test_feedback_ingest_takes_keys_from_names_and_widths_from_headers(spark, tm
     assert any("/platform=Facebook/topic=software/" in path for path in series.inputFiles())
     rejected = [("wrong_width", "5,1"), ("bad_id", "x,1,2")]
     rejected += [("unknown_file", "IDLink,TS1"), ("unknown_file", "1,1")]
-    assert_rows(job.quarantine.read().select("reason", "record"), rejected)
+    assert_rows(job.quarantined().select("reason", "record"), rejected)
 
 
 def test_files_of_other_platforms_are_read_on_request(spark, inbox):
@@ -102,6 +123,20 @@ def test_means_of_the_requested_files_with_a_six_slice_day(spark, inbox, tmp_pat
     ]
 
 
+def test_the_means_command_writes_bare_values_on_request_and_names_its_folder(spark, inbox, tmp_path, caplog):
+    cli.main(["means", inbox, f"{tmp_path}/out", "--day-slices", "6", "--values-only"])
+    current = Output(spark, f"{tmp_path}/out").current()
+    assert current in caplog.text
+
+    def values(platform, horizon):
+        _, rows = read_parts(local(current) / f"means/platform={platform}/horizon={horizon}", header=False)
+        return [value for (value,) in rows]
+
+    assert values("Facebook", "hour") == ["2.0", "0.0", "1.6666666666666667", "1.3333333333333333"]
+    days = ["29.666666666666668", "28.666666666666668", "29.5", "29.333333333333332"]
+    assert values("Facebook", "day") == days and values("LinkedIn", "day") == [""]
+
+
 def test_the_means_command_reports_narrow_files(spark, inbox, tmp_path, caplog):
     cli.main(["means", inbox, f"{tmp_path}/out", "--hour-slices", "2", "--day-slices", "6"])
     _, report = read_parts(local(Output(spark, f"{tmp_path}/out").current()) / "narrow_files")

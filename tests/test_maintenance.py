@@ -54,7 +54,7 @@ def test_a_backfill_rewrites_only_touched_days_and_drops_emptied_ones(spark, tmp
     assert ["day=2016-01-02" in path for path in files & set(summary.table.read().inputFiles())] == [True]
 
 
-def test_merging_files_rewrites_only_the_partitions_that_get_a_line(spark, tmp_path):
+def test_merging_files_leaves_the_stored_files_alone(spark, tmp_path):
     stored = [{"id_link": id_link, "platform": "Facebook", "topic": "a", "ts1": 1} for id_link in (1, 1, 2)]
     store = FeedbackStore(spark, f"{tmp_path}/store")
     store.initialize(frame(spark, FEEDBACK, [*stored, {**stored[0], "topic": "b"}]))
@@ -70,21 +70,26 @@ def test_merging_files_rewrites_only_the_partitions_that_get_a_line(spark, tmp_p
         store.read().selectExpr("topic", "id_link", "slices[0]", "origin"),
         [("a", 1, 20, "updated"), ("a", 2, 1, "kept"), ("a", 3, 50, "inserted"), ("b", 1, 1, "kept")],
     )
-    assert ["topic=b" in path for path in earlier_files & set(store.read().inputFiles())] == [True]
+    assert earlier_files < set(store.read().inputFiles())
+
+    earlier_files = set(store.read().inputFiles())
+    store.merge_files(write_files(tmp_path / "later", {"Facebook_A.csv": "IDLink,TS1\n3,70\n"}))
+    assert_rows(store.read().where("id_link = 3").selectExpr("slices[0]", "origin"), [(70, "inserted")])
+    assert len(set(store.read().inputFiles()) ^ earlier_files) == 1
 
 
 @pytest.mark.parametrize(
-    ("name", "table"),
+    ("name", "table", "version"),
     [
-        ("news_upsert", "revisions"),
-        ("feedback_upsert", "out"),
-        ("word_counts_incremental_update", "word_counts"),
-        ("daily_summary_backfill", "daily_summary"),
+        ("news_upsert", "revisions", 2),
+        ("feedback_upsert", "merged", 1),
+        ("word_counts_incremental_update", "word_counts", 2),
+        ("daily_summary_backfill", "daily_summary", 2),
     ],
 )
-def test_a_stopped_or_finished_merge_can_be_repeated(spark, awkward_dir, tmp_path, name, table):
+def test_a_stopped_or_finished_merge_can_be_repeated(spark, awkward_dir, tmp_path, name, table, version):
     query = catalog()[name]
-    with stopped_before_commit(table, 2):
+    with stopped_before_commit(table, version):
         query.run(spark, awkward_dir, f"{tmp_path}/out")
     for _ in range(2):
         assert_matches_sql(query.run(spark, awkward_dir, f"{tmp_path}/out"), query.sql, awkward_dir)

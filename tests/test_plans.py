@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from newstide.operators import bag_of_words, series, word_counts
+from newstide.operators import bag_of_words, joins, series, word_counts
 from newstide.plans.catalog import catalog
 from newstide.sources.tables import read_table
 from tests.comparison import plan_of
@@ -49,3 +49,47 @@ def test_the_document_term_matrix_needs_no_shuffle_and_normalises_once(spark, sa
 def test_both_fields_are_counted_in_one_scan_and_one_shuffle(spark, sample_dir):
     plan = plan_of(word_counts.count_words_and_items(read_table(spark, sample_dir, "news"), ["topic"]))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("regexp_replace")) == (1, 1, 1)
+
+
+@pytest.fixture
+def plans_run(spark, awkward_dir, as_if_large, monkeypatch):
+    """The plans of a query's result and of all that it keeps on the way, by the routes for large data."""
+
+    def run(name):
+        plans, frame_class = [], type(spark.range(0))
+        keep = frame_class.checkpoint
+        monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(plan_of(rows)) or keep(rows))
+        result = catalog()[name].run(spark, awkward_dir)
+        return [*plans, plan_of(result)]
+
+    return run
+
+
+def test_counts_per_time_scan_the_texts_once_and_never_join_them(plans_run):
+    (counting,) = (plan for plan in plans_run("word_count_by_publish_time") if "FileScan" in plan)
+    assert counting.count("FileScan") == 1 and "Join" not in counting
+
+
+def test_pairs_are_made_once(plans_run):
+    pairing = re.compile(r"Generate .*word2#\d+\]$", re.MULTILINE)
+    assert sum(bool(pairing.search(plan)) for plan in plans_run("word_pair_association")) == 1
+
+
+def test_the_growth_curve_unfolds_the_series_twice(plans_run):
+    assert sum(plan.count("posexplode(slices") for plan in plans_run("popularity_growth_curve")) == 2
+
+
+def test_listing_topics_counts_no_words(plans_run):
+    (plan,) = plans_run("distinct_topics")
+    assert "Generate" not in plan and plan.count("Exchange") == 1
+
+
+def test_sketches_are_merged_in_two_levels(plans_run):
+    for name in ("approx_top_words", "approx_popularity_quantiles"):
+        assert plans_run(name)[-1].count("Exchange") == 2
+
+
+def test_a_lookup_skips_what_lies_between_an_old_id_and_new_ones(spark, sample_dir):
+    ids = spark.sql("SELECT explode(array(5L, 9000000000L, 9000000001L)) AS id_link")
+    plan = plan_of(read_table(spark, sample_dir, "news").transform(joins.id_lookup(ids)), "formatted")
+    assert "LessThanOrEqual(id_link,5)" in plan and "GreaterThanOrEqual(id_link,9000000000)" in plan

@@ -21,6 +21,7 @@ WITH_STEPS_THAT_NEED_ROWS = [
     "daily_summary_backfill",
     "distinctive_words_per_topic",
     "stream_first_hour_join",
+    "news_rollup",
 ]
 
 

@@ -1,11 +1,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from newstide import session
 from newstide.operators.merging import adding
 from newstide.sources.filesystem import Folder
 from newstide.sources.stored import MergedTable, Output, StoredTable
+from newstide.sources.tables import read_table
 from tests.comparison import assert_rows
 from tests.frames import frame, local
 from tests.stops import stopped_before_commit
@@ -26,6 +28,13 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     assert len(output.superseded()) == 2 and first in output.superseded()
 
 
+def test_a_plain_read_cannot_mix_two_versions(spark, tmp_path):
+    for _ in range(2):
+        Output(spark, str(tmp_path)).publish(spark.range(3).write.csv)
+    with pytest.raises(AnalysisException):
+        spark.read.csv(str(tmp_path))
+
+
 def test_an_output_is_redone_only_for_a_new_signature(spark, tmp_path):
     output, written = Output(spark, str(tmp_path)), []
     paths = [output.publish(written.append, signature) for signature in ("a", "a", "b")]
@@ -68,6 +77,21 @@ def test_updates_are_folded_into_few_parts(spark, tmp_path):
     assert_rows(table.read(version=4, only=lambda rows: rows.where("key = 'a'")), [("a", 10)])
 
 
+def test_partitioned_updates_are_folded_too(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA, adding(["key"]), fan_in=2, partition_by=["key"])
+    for update in range(1, 4):
+        table.append(frame(spark, SCHEMA, [("a", update), ("b", 1)]))
+    assert len(table.state().parts) == 4
+    assert_rows(table.read(), [("a", 6), ("b", 3)])
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, sample_dir):
+    other = spark.newSession()
+    before = other.conf.getAll
+    read_table(other, sample_dir, "news", spread=True)
+    assert other.conf.getAll == before
+
+
 def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "é")

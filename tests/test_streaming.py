@@ -1,14 +1,16 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from newstide import cli
 from newstide.plans.catalog import catalog
 from newstide.schemas import TABLES
 from newstide.sources.streams import read_inbox, replay
-from newstide.streaming.feed import RevisedTopicSentiment
+from newstide.streaming.feed import DeliveredCooccurrence, RevisedTopicSentiment
 from newstide.streaming.news import PublishingBursts, TopicWordCounts
 from newstide.streaming.readings import CollectionMonitor, FirstHourPopularity, PopularityAlerts
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.frames import frame, news_frame
 from tests.stops import stopped_after_commit, stopped_before_commit
@@ -133,3 +135,40 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     query = catalog()["stream_hourly_volume_sentiment"]
     assert_matches_sql(query.run(spark, str(tmp_path), f"{tmp_path}/job"), query.sql, awkward_dir)
     assert not list(tmp_path.glob("job/replay_*"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_word_counts_by_topic", "news"), ("stream_revised_topic_sentiment", "news_feed")]
+)
+def test_a_resumed_replay_takes_in_each_added_file_once(spark, awkward_dir, tmp_path, name, table):
+    rows, query = pq.read_table(f"{awkward_dir}/{table}.parquet"), catalog()[name]
+    folder = tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    for part in range(3):
+        pq.write_table(rows[part::3], folder / f"{part}.parquet")
+        assert_matches_sql(query.run(spark, str(tmp_path), f"{tmp_path}/job"), query.sql, str(tmp_path))
+
+
+def test_a_file_that_changes_under_a_resumed_replay_is_an_error(spark, tmp_path):
+    readings = [reading(number, at(number), 5) for number in range(9)]
+    replay(spark, write_tables(tmp_path, feedback_readings=readings[:1]), "feedback_readings", f"{tmp_path}/job")
+    with pytest.raises(ValueError, match="has changed"):
+        replay(spark, write_tables(tmp_path, feedback_readings=readings), "feedback_readings", f"{tmp_path}/job")
+
+
+def test_pairs_are_counted_under_the_first_vocabulary_after_a_restart(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "news_feed")
+    for id_link, known in enumerate(["ab", "bc"]):
+        vocabulary = frame(spark, "field string, topic string, word string", [("title", "t", w) for w in known])
+        job = DeliveredCooccurrence(spark, f"{tmp_path}/job", vocabulary)
+        job.catch_up(inbox.deliver({"id_link": id_link, "retracted": False, "topic": "t", "title": "a b c"}))
+    assert_rows(job.result(), [("t", "a", "b", 2)])
+
+
+def test_the_history_of_the_first_hour_join_is_folded_as_it_grows(spark, tmp_path):
+    job, news = FirstHourPopularity(spark, str(tmp_path)), news_frame(spark, {"publish_date": at(5)})
+    for batch in range(9):
+        readings = frame(spark, TABLES["feedback_readings"], [reading(batch, at(5, batch), batch)])
+        job.store(job.prepare(news.limit(int(batch == 8)), readings), batch)
+    assert len(job.history.state().parts) == 2
+    assert_rows(job.result(), [(1, "Facebook", None, 9, at(5), 8)])
