@@ -1,12 +1,10 @@
 """Intermediate tables in the shared folder. They cut lineage and survive the loss of any executor."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newstide.session import scratch_folder, shuffle_tasks
+from newstide.session import scratch_folder, shuffle_tasks, temporary_defaults
 
 _WHILE_WRITING = {
     # Once a table is written, the shuffle files behind it only take up disk.
@@ -41,7 +39,7 @@ class Workspace:
         name = f"step_{uuid.uuid4().hex}"
         path = f"{self._folder}/{name}"
         writer = rows.write.format("parquet").option("compression", "zstd").option("path", path)
-        with _settings(self._spark, _WHILE_WRITING):
+        with temporary_defaults(self._spark, _WHILE_WRITING):
             if bucket_by is None:
                 writer.save()
                 return self._spark.read.schema(rows.schema).parquet(path)
@@ -51,16 +49,3 @@ class Workspace:
         table = self._spark.table(name)
         self._spark.sql(f"DROP TABLE {name}")
         return table
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Fill in, for the length of the block, those settings that the session's owner has left unset."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

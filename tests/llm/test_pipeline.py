@@ -66,4 +66,5 @@ def test_a_workspace_leaves_nothing_behind(spark):
         files = [local(name) for name in stored.inputFiles()]
         assert stored.count() == 10 and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
-    assert spark.conf.getAll == settings and not any(table.name.startswith("step_") for table in spark.catalog.listTables())
+    assert spark.conf.getAll == settings
+    assert not any(table.name.startswith("step_") for table in spark.catalog.listTables())

@@ -56,7 +56,8 @@ def test_scores_are_the_posteriors_of_the_shrunk_gaussians_and_separate_new_text
 def test_odd_texts(spark):
     score = fitted(spark, labelled_texts(1, 300)).score("value")
     long_prose = Prose(3).sentences(5000)
-    *blank, good, again, spoilt = evaluate(spark, score, [*BLANK_TEXTS, *[long_prose] * 2, long_prose + " BUY!!" * 10**5])
+    texts = [*BLANK_TEXTS, long_prose, long_prose, long_prose + " BUY!!" * 10**5]
+    *blank, good, again, spoilt = evaluate(spark, score, texts)
     assert blank == [0, 0, 0] and spoilt < 0.5 < good == pytest.approx(again)
     assert evaluate(spark, score, []) == []
 

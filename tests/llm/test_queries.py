@@ -56,7 +56,8 @@ def test_held_out_accuracy(spark, data_root, query, label):
     scored = query(spark, str(data_root / "sf0.1")).collect()
     assert all(row.held_out == (remainder(row.doc_id, 5) == 0) and 0 <= row.score <= 1 for row in scored)
     for truth in (0, 1):
-        assert np.mean([row.predicted == truth for row in scored if row.held_out and labels.get(row.doc_id) == truth]) > 0.9
+        right = [row.predicted == truth for row in scored if row.held_out and labels.get(row.doc_id) == truth]
+        assert np.mean(right) > 0.9
 
 
 def test_license_findings(spark, sample_dir, texts):

@@ -20,8 +20,9 @@ RULES = [
     *((f"site{n}.example", "/", ("allow", "block")[n % 2]) for n in range(200)),
 ]
 HOSTS = ["test", "Shop.TEST", "a.shop.test", "workshop.test", "x.y.ads.example", "bÜro.example", "büro.example"]
+PATHS = ["", "/", "/en/", "/EN/", "/en/private/1", "/é?x", "#/en/"]
 URLS = [
-    *(f"https://{host}{rest}" for host, rest in product(HOSTS, ["", "/", "/en/", "/EN/", "/en/private/1", "/é?x", "#/en/"])),
+    *(f"https://{host}{rest}" for host, rest in product(HOSTS, PATHS)),
     *(f"http://www.site{n}.example/{n}" for n in range(0, 400, 7)),
     *(None, "", "shop.test/en/", "://", "a?b://shop.test/en/://c", "http://shop.test:80/", "http://a\n.test/\n"),
     *["http://" + "deep." * 5000 + "test/" + "x" * 50_000] * 2,
