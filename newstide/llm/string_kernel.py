@@ -18,6 +18,11 @@ from newstide.llm.arrays import bytes_of, owners_of, ranges, runs
 _CHARACTER_BITS, _WORD_BITS, _GAP_BITS = 15, 12, 6
 WORDS_AT_ONCE = 1 << _WORD_BITS
 
+# Few enough for their products with a block of words to stay in the processor's cache.
+_LANDMARKS_AT_ONCE = 8
+
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -33,26 +38,24 @@ class SubsequenceKernel:
 
     def blocks(self, words: pa.Array, landmarks: pa.Array) -> Iterator[np.ndarray]:
         """The kernel of each word with each of at most ``WORDS_AT_ONCE`` landmarks, some words at a time."""
-        their_codes, their_owners, their_weights = self._subsequences(landmarks)
+        codes, owners, weights = self._subsequences(landmarks)
+        groups, places = np.divmod(owners, _LANDMARKS_AT_ONCE)
+        by_group = {n: (codes[groups == n], places[groups == n], weights[groups == n]) for n in np.unique(groups)}
         for start in range(0, len(words), WORDS_AT_ONCE):
             some = words[start : start + WORDS_AT_ONCE]
-            codes, owners, weights = self._subsequences(some)
-            first = np.searchsorted(codes, their_codes)
-            n_sharing = np.searchsorted(codes, their_codes, "right") - first
-            shared = ranges(first, n_sharing)
-            cells = np.repeat(their_owners * len(some), n_sharing) + owners[shared]
-            products = np.repeat(their_weights, n_sharing) * weights[shared]
-            cosines = np.bincount(cells, products, len(landmarks) * len(some)).astype(np.float32)
-            powers = cosines.copy()
-            for _ in range(1, self.degree):
-                powers *= cosines
-            yield powers.reshape(len(landmarks), len(some)).T
+            own, block = self._subsequences(some), np.zeros((len(landmarks), len(some)), np.float32)
+            for group, theirs in by_group.items():
+                rows = block[group * _LANDMARKS_AT_ONCE :][:_LANDMARKS_AT_ONCE]
+                rows[:] = cosines = _inner_products(theirs, own, rows.shape)
+                for _ in range(1, self.degree):
+                    rows *= cosines
+            yield block.T
 
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         blocks = [np.empty((0, len(landmarks)), np.float32), *self.blocks(words, landmarks)]
         return np.ascontiguousarray(np.concatenate(blocks))
 
-    def _subsequences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _subsequences(self, words: pa.Array) -> Entries:
         """The words' unit vectors as entries of (subsequence, word, weight), sorted by subsequence."""
         framed = pc.binary_join_element_wise(" ", words, " ", "")
         characters = np.frombuffer(bytes_of(framed)[0].tobytes().decode().encode("utf-32-le"), "<u4")
@@ -70,3 +73,14 @@ class SubsequenceKernel:
         entries = keys[starts] >> _GAP_BITS
         owners = entries & WORDS_AT_ONCE - 1
         return entries >> _WORD_BITS, owners, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+
+def _inner_products(rows: Entries, columns: Entries, shape: tuple[int, int]) -> np.ndarray:
+    """The products of two sets of sparse vectors, by joining their entries on the subsequence."""
+    (row_codes, row_numbers, row_weights), (codes, numbers, weights) = rows, columns
+    first = np.searchsorted(codes, row_codes)
+    n_sharing = np.searchsorted(codes, row_codes, "right") - first
+    shared = ranges(first, n_sharing)
+    cells = np.repeat(row_numbers * shape[1], n_sharing) + numbers.take(shared)
+    products = np.repeat(row_weights, n_sharing) * weights.take(shared)
+    return np.bincount(cells, products, shape[0] * shape[1]).astype(np.float32).reshape(shape)

@@ -78,7 +78,9 @@ def test_odd_texts(spark, model):
     assert evaluate(spark, model.score("value"), []) == []
 
 
-@pytest.mark.parametrize("rows", [[], [("kind words", 0)] * 2, [("same", 0), ("same", 1), ("other", 0)], [("1", 0), ("2. 3", 1)]])
+@pytest.mark.parametrize(
+    "rows", [[], [("kind words", 0)] * 2, [("same", 0), ("same", 1), ("other", 0)], [("1", 0), ("2. 3", 1)]]
+)
 def test_without_anything_to_learn_nothing_is_toxic(spark, rows):
     [score] = evaluate(spark, fitted(spark, rows).score("value"), ["a plain text"])
     assert 0 < score < 0.5
