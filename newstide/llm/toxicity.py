@@ -217,8 +217,10 @@ def _choose_landmarks(counts: DataFrame, n_toxic: int, n_clean: int, n: int) ->
 def _telling_sentences(sample: DataFrame, rater: _SentenceRater) -> tuple[set[str], set[str]]:
     """The toxic and the clean sentences to train on: those of each text that look most toxic."""
     rows = map_texts(sample, lambda batch: _pick(batch, rater), "sentence string, toxic boolean").collect()
-    clean = {row.sentence for row in rows if not row.toxic}
-    return {row.sentence for row in rows} - clean, clean
+    # The order of a sentence's words depends on its batch, which the model must not.
+    found = {(" ".join(sorted(sentence.split(" "))), toxic) for sentence, toxic in rows}
+    clean = {sentence for sentence, toxic in found if not toxic}
+    return {sentence for sentence, _ in found} - clean, clean
 
 
 def _pick(batch: pa.RecordBatch, rater: _SentenceRater) -> Columns:
