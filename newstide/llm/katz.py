@@ -6,32 +6,35 @@
 The backoff weight hands exactly the mass that discounting has freed to the words not seen after the
 context, so every distribution sums to 1. Below the unigrams, all mass belongs to the unknown word.
 
-Every n-gram of the training corpus is counted and kept, under a 64-bit hash. The model is two tables per
-order, each cut into shards by ranges of that hash, and no task or application ever holds more than a shard.
+Every n-gram of the training corpus is counted and kept, under a 64-bit hash. The model is a table of
+counts per order and one of weights per order of context. Each is cut into shards by ranges of that hash,
+and no task holds more than a shard.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.llm.arrays import elements_of, lengths_of, offsets_of, reduce_lists, to_lists
 from newstide.llm.tasks import Columns, map_cogroups, map_groups
-from newstide.llm.word_blocks import WordBlocks, parcels
-from newstide.llm.words import Words, extend_hashes, split_lower_case
+from newstide.llm.word_blocks import Block, WordBlocks
+from newstide.llm.words import extend_hashes, split_lower_case
 from newstide.llm.workspace import Workspace
 
 TOKENS_PER_BLOCK = 1_200_000
 TOKENS_PER_SHARD = 1_500_000
 
-# These stand in the place of word hashes.
-_START, _END = 1, 2
+# These stand in the place of word hashes; the start sorts before all of them.
+_START, _END = np.iinfo(np.int64).min, 0
+_LEARNS = "_learns"
+_PARCEL = "block long, shard long, keys array<long>"
 
 
 def good_turing_discounts(n_with_count: dict[int, int], reliable: int) -> np.ndarray:
@@ -47,44 +50,63 @@ def good_turing_discounts(n_with_count: dict[int, int], reliable: int) -> np.nda
     return np.concatenate([[1.0], np.where((0 < factors) & (factors < 1), factors, 1.0), [1.0]])
 
 
-class _Tokens:
-    """The tokens of one block, with what the model's tables have answered about them."""
+def _normalised(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Columns:
+    """The total and backoff weight of contexts whose successors have ``covered`` of the lower order's mass."""
+    # Where discounting frees nothing, one more occurrence is set aside, or unseen words would be impossible.
+    set_aside = freed == 0
+    return [total + set_aside, (freed + set_aside) / (total + set_aside) / (1 - covered)]
 
-    def __init__(self, words: Words, answers: pa.Table | None = None, discounts: Sequence[np.ndarray] = ()):
-        self._hashes = np.insert(words.hashes(), offsets_of(words.lengths)[1:], _END)
-        self._answers, self._discounts = answers, discounts
-        self._slots: dict[tuple[str, int], np.ndarray] = {}
-        self.lengths = words.lengths + 1
 
-    def keys(self, kind: str, order: int) -> np.ndarray:
-        """For each token, the hash of the ``gram`` that ends in it, or of that gram's ``context``."""
-        if kind == "gram":
-            return extend_hashes(self.keys("context", order).view(np.uint64), self._hashes).view(np.int64)
-        if order == 1:
-            return np.zeros(len(self._hashes), np.int64)
-        contexts = np.roll(self.keys("gram", order - 1), 1)
-        contexts[offsets_of(self.lengths)[:-1]] = _START
-        return contexts
-
-    def stored(self, kind: str, order: int, column: str) -> np.ndarray:
-        """For each token, a value from one of the tables; 0 where the table lacks the key."""
-        if (kind, order) not in self._slots:
-            self._slots[kind, order] = np.unique(self.keys(kind, order), return_inverse=True)[1].astype(np.int32)
-        of_order = self._answers[column].filter(pc.equal(self._answers["order"], order))
-        return elements_of(of_order)[self._slots[kind, order]]
+@dataclass(frozen=True)
+class Smoothing:
+    """The discounts of each order, and the total and backoff weight of the empty context."""
+
+    discounts: tuple[np.ndarray, ...]
+    total: int
+    unknown: float
 
     def discount(self, counts: np.ndarray, order: int) -> np.ndarray:
-        return self._discounts[order - 1].take(counts, mode="clip")
+        return self.discounts[order - 1].take(counts, mode="clip")
 
-    def probability(self, order: int) -> np.ndarray:
+
+class _Tokens:
+    """The tokens of one block, with what the model's tables have answered about them."""
+
+    def __init__(self, block: Block, answers: pa.Table | None = None):
+        keys, ranks = np.unique(np.append(block.distinct, _END), return_inverse=True)
+        self._grams = [(keys, ranks[np.insert(block.slots, offsets_of(block.lengths)[1:], len(block.distinct))])]
+        self._answers = answers
+        self.lengths = block.lengths + 1
+
+    def keys(self, kind: str, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct hashes of the tokens' ``gram`` or ``context``, and each token's place in them."""
+        if kind == "context":
+            keys, slots = self.keys("gram", order - 1)
+            slots = np.roll(slots, 1) + 1
+            slots[offsets_of(self.lengths)[:-1]] = 0
+            return np.append(_START, keys), slots
+        if len(self._grams) < order:
+            parts = self.keys("context", order), self.keys("gram", 1)
+            hashes = extend_hashes(*(keys.view(np.uint64)[slots] for keys, slots in parts))
+            self._grams.append(np.unique(hashes.view(np.int64), return_inverse=True))
+        return self._grams[order - 1]
+
+    def stored(self, kind: str, order: int, *columns: str) -> list[np.ndarray]:
+        """For each token, its values in one of the tables; 0 where the table lacks the key."""
+        _, slots = self.keys(kind, order)
+        of_order = self._answers.select(columns).filter(pc.equal(self._answers["order"], order))
+        return [elements_of(column)[slots] for column in of_order.columns]
+
+    def probability(self, order: int, smoothing: Smoothing) -> np.ndarray:
         """The probability of each token after its ``order - 1`` predecessors."""
-        if order == 0:
-            return (self.stored("gram", 1, "count") == 0).astype(float)
-        probability = self.probability(order - 1)
-        totals = self.stored("context", order, "total")
-        np.multiply(probability, self.stored("context", order, "backoff"), out=probability, where=totals > 0)
-        counts = self.stored("gram", order, "count")
-        return np.divide(counts * self.discount(counts, order), totals, out=probability, where=counts > 0)
+        if order == 1:
+            total, backed_off = smoothing.total, np.full(self.lengths.sum(), smoothing.unknown)
+        else:
+            backed_off = self.probability(order - 1, smoothing)
+            total, backoff = self.stored("context", order, "total", "backoff")
+            np.multiply(backed_off, backoff, out=backed_off, where=total > 0)
+        (counts,) = self.stored("gram", order, "count")
+        return np.divide(counts * smoothing.discount(counts, order), total, out=backed_off, where=counts > 0)
 
 
 @dataclass(frozen=True)
@@ -101,9 +123,9 @@ class ModelTable:
         kind, order, n_shards = self.kind, self.order, self.n_shards
         values = self.rows.drop("shard", "keys").schema
 
-        def ask(words: Words) -> Columns:
-            keys, _ = np.unique(_Tokens(words).keys(kind, order), return_counts=True)
-            return parcels(keys, n_shards, keys)
+        def ask(block: Block) -> Columns:
+            keys, _ = _Tokens(block).keys(kind, order)
+            return block.parcels(keys, n_shards, keys)
 
         def answer(asked: pa.Table, shard: pa.Table) -> Columns:
             wanted, lengths, keys = elements_of(asked["keys"]), lengths_of(asked["keys"]), elements_of(shard["keys"])
@@ -112,17 +134,17 @@ class ModelTable:
             found = [to_lists(np.append(elements_of(shard[name]), 0)[at], lengths) for name in values.names]
             return [asked["block"], asked["shard"], *found]
 
-        asked = blocks.ask(ask, "shard long, keys array<long>")
+        asked = blocks.ask(ask, _PARCEL)
         answers = map_cogroups(asked, self.rows, ["shard"], answer, f"block long, shard long, {values.toDDL()}")
         return answers.withColumn("order", F.lit(order))
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The tables, the discounts of each order, and the size of the training corpus."""
+    """The tables, which last until the application ends, and the size of the training corpus."""
 
     tables: tuple[ModelTable, ...]
-    discounts: tuple[np.ndarray, ...]
+    smoothing: Smoothing
     n_tokens: int
     n_distinct: int
 
@@ -134,20 +156,9 @@ class KatzModel:
         A null text is empty, and so has the end token alone. Scores are always finite. Rows aren't
         matched by any key, so ids may be null or repeated.
         """
-        discounts, add_one_total = self.discounts, self.n_tokens + self.n_distinct + 1
-
-        def evaluate(words: Words, answers: pa.Table) -> Columns:
-            tokens = _Tokens(words, answers, discounts)
-            score = reduce_lists(np.add, np.log10(tokens.probability(len(discounts))), tokens.lengths)
-            counts = tokens.stored("gram", 1, "count")
-            base_score = reduce_lists(np.add, np.log10((counts + 1) / add_one_total), tokens.lengths)
-            return [tokens.lengths, reduce_lists(np.add, counts > 0, tokens.lengths), base_score, score]
-
         with Workspace(docs.sparkSession, "scoring") as work:
-            blocks = WordBlocks.store(docs, carried, split_lower_case, TOKENS_PER_BLOCK, work)
-            answers = _together([work.store(table.answers(blocks)) for table in self.tables])
-            schema = "n_tokens long, n_known long, base_score double, score double"
-            return Workspace(docs.sparkSession, "scores").store(blocks.per_document(answers, evaluate, schema))
+            blocks = WordBlocks.store(docs, carried, split_lower_case, TOKENS_PER_BLOCK, work, hashed=True)
+            return _evaluate(self, blocks, [work.store(table.answers(blocks)) for table in self.tables])
 
 
 def fit_katz(docs: DataFrame, order: int = 2, reliable: int = 5) -> KatzModel:
@@ -155,29 +166,73 @@ def fit_katz(docs: DataFrame, order: int = 2, reliable: int = 5) -> KatzModel:
 
     Tokens are the words between ASCII whitespace, with A to Z in lower case, and an end token after each
     text. A null text is empty, and a repeated row counts each time. Without any rows, every token is the
-    unknown word and has probability 1. The tables last until the application ends.
+    unknown word and has probability 1.
+    """
+    with Workspace(docs.sparkSession, "counting") as work:
+        return _learn(_marked_blocks(docs, F.lit(True), (), work), order, reliable)[0]
+
+
+def fit_and_score(
+    docs: DataFrame, learns: Column, carried: Sequence[str] = ("doc_id",), order: int = 2, reliable: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """``fit_katz`` on the rows for which ``learns`` is true, and that model's ``score`` of all rows.
+
+    The texts are split, and their n-grams shuffled, once for both.
     """
+    with Workspace(docs.sparkSession, "counting") as work:
+        blocks = _marked_blocks(docs, learns, carried, work)
+        model, answers = _learn(blocks, order, reliable)
+        return model, _evaluate(model, blocks, answers).drop(_LEARNS)
+
+
+def _marked_blocks(docs: DataFrame, learns: Column, carried: Sequence[str], work: Workspace) -> WordBlocks:
+    marked = docs.withColumn(_LEARNS, learns.eqNullSafe(True))
+    return WordBlocks.store(marked, [*carried, _LEARNS], split_lower_case, TOKENS_PER_BLOCK, work, hashed=True)
+
+
+def _learns(block: Block) -> np.ndarray:
+    """For each token, whether the model learns from it."""
+    return np.repeat(block.rows.field(_LEARNS), block.lengths + 1)
+
+
+def _learn(blocks: WordBlocks, order: int, reliable: int) -> tuple[KatzModel, list[DataFrame]]:
+    """The model, and the answers of all its tables to the blocks."""
     if order < 1:
         raise ValueError("the order must be at least 1")
-    model = Workspace(docs.sparkSession, "katz-model")
-    with Workspace(docs.sparkSession, "counting") as work:
-        texts = docs.select("text", F.lit(0).alias("nothing"))
-        blocks = WordBlocks.store(texts, ["nothing"], split_lower_case, TOKENS_PER_BLOCK, work)
-        n_shards = max(1, math.ceil(blocks.total("n_words") / TOKENS_PER_SHARD))
-        tables, discounts, answers, sizes = [], [], [], []
-        for n in range(1, order + 1):
-            grams = ModelTable("gram", n, n_shards, model.store(_gram_counts(blocks, n, n_shards), "shard"))
-            n_with_count, n_tokens = _counts_of_counts(grams.rows, reliable + 2)
-            sizes.append((n_tokens, sum(n_with_count.values())))
-            discounts.append(good_turing_discounts(n_with_count, reliable))
-
-            answers.append(work.store(grams.answers(blocks)))
-            weights = _context_weights(blocks, _together(answers), tuple(discounts), n_shards)
-            contexts = ModelTable("context", n, n_shards, model.store(weights, "shard"))
-            tables += [grams, contexts]
-            if n < order:
-                answers.append(work.store(contexts.answers(blocks)))
-    return KatzModel(tuple(tables), tuple(discounts), *sizes[0])
+    kept = Workspace(blocks.table.sparkSession, "katz-model")
+    n_shards = max(1, math.ceil(blocks.total("n_words") / TOKENS_PER_SHARD))
+    tables, answers = [], []
+
+    def store(kind: str, n: int, tallies: DataFrame) -> DataFrame:
+        stored = kept.store(tallies, bucket_by="shard")
+        tables.append(ModelTable(kind, n, n_shards, stored.where("block IS NULL").drop("block")))
+        answers.append(stored.where("block IS NOT NULL").drop("keys").withColumn("order", F.lit(n)))
+        return tables[-1].rows
+
+    n_with_count, n_tokens = _counts_of_counts(store("gram", 1, _gram_counts(blocks, 1, n_shards)), reliable + 2)
+    discounts = good_turing_discounts(n_with_count, reliable)
+    freed = sum(n_with_count.get(count, 0) * count * (1 - factor) for count, factor in enumerate(discounts))
+    smoothing, n_distinct = Smoothing((discounts,), *_normalised(n_tokens, freed, 0)), sum(n_with_count.values())
+    for n in range(2, order + 1):
+        n_with_count, _ = _counts_of_counts(store("gram", n, _gram_counts(blocks, n, n_shards)), reliable + 2)
+        smoothing = replace(smoothing, discounts=(*smoothing.discounts, good_turing_discounts(n_with_count, reliable)))
+        store("context", n, _context_weights(blocks, _together(answers), smoothing, n_shards))
+    return KatzModel(tuple(tables), smoothing, n_tokens, n_distinct), answers
+
+
+def _evaluate(model: KatzModel, blocks: WordBlocks, answers: list[DataFrame]) -> DataFrame:
+    smoothing, add_one_total = model.smoothing, model.n_tokens + model.n_distinct + 1
+
+    def evaluate(block: Block, own: pa.Table) -> Columns:
+        tokens = _Tokens(block, own)
+        score = reduce_lists(np.add, np.log10(tokens.probability(len(smoothing.discounts), smoothing)), tokens.lengths)
+        (counts,) = tokens.stored("gram", 1, "count")
+        base_score = reduce_lists(np.add, np.log10((counts + 1) / add_one_total), tokens.lengths)
+        return [tokens.lengths, reduce_lists(np.add, counts > 0, tokens.lengths), base_score, score]
+
+    schema = "n_tokens long, n_known long, base_score double, score double"
+    scores = blocks.per_document(_together(answers), evaluate, schema)
+    return Workspace(scores.sparkSession, "scores").store(scores)
 
 
 def _together(answers: list[DataFrame]) -> DataFrame:
@@ -185,29 +240,35 @@ def _together(answers: list[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), answers)
 
 
-def _sums_by_key(keys: np.ndarray, amounts: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    distinct, slots = np.unique(keys, return_inverse=True)
-    return distinct, [np.bincount(slots, amount).astype(amount.dtype) for amount in amounts]
+def _tally(parcels: DataFrame, finish: Callable[..., Columns], values: str) -> DataFrame:
+    """Add up the blocks' amounts key by key, and make the table's ``values`` of the sums with ``finish``.
 
+    Each shard gives its row of the table, which has no ``block``, and a row of answers per block. A key
+    whose first amount is 0 has occurred only in rows that the model doesn't learn from, and is left out.
+    """
+    amounts = parcels.drop("block", "shard", "keys").columns
 
-def _merge_shards(partial_sums: DataFrame, finish: Callable[..., Columns], schema: str) -> DataFrame:
-    """Add up the blocks' sums key by key, and make a shard's values of the totals with ``finish``."""
-    amounts = partial_sums.drop("shard", "keys").columns
-
-    def merge(shard: pa.Table) -> Columns:
-        keys, totals = _sums_by_key(elements_of(shard["keys"]), [elements_of(shard[name]) for name in amounts])
-        return [shard["shard"][:1], *(to_lists(column, [len(keys)]) for column in (keys, *finish(*totals)))]
+    def tally(shard: pa.Table) -> Columns:
+        keys, slots = np.unique(elements_of(shard["keys"]), return_inverse=True)
+        sums = [np.bincount(slots, elements_of(shard[name])) for name in amounts]
+        learned = np.flatnonzero(sums[0])
+        slots, lengths = np.append(slots, learned), np.append(lengths_of(shard["keys"]), len(learned))
+        return [
+            [*shard["block"].to_pylist(), None],
+            np.full(len(lengths), shard["shard"][0].as_py()),
+            to_lists(keys[learned], np.append(np.zeros(len(shard), int), len(learned))),
+            *(to_lists(np.where(sums[0] > 0, column, 0)[slots], lengths) for column in finish(*sums)),
+        ]
 
-    return map_groups(partial_sums, ["shard"], merge, f"shard long, keys array<long>, {schema}")
+    return map_groups(parcels, ["shard"], tally, f"{_PARCEL}, {values}")
 
 
 def _gram_counts(blocks: WordBlocks, order: int, n_shards: int) -> DataFrame:
-    def count(words: Words) -> Columns:
-        keys, counts = np.unique(_Tokens(words).keys("gram", order), return_counts=True)
-        return parcels(keys, n_shards, keys, counts)
+    def count(block: Block) -> Columns:
+        keys, slots = _Tokens(block).keys("gram", order)
+        return block.parcels(keys, n_shards, keys, np.bincount(slots[_learns(block)], minlength=len(keys)))
 
-    partial_counts = blocks.ask(count, "shard long, keys array<long>, count array<long>").drop("block")
-    return _merge_shards(partial_counts, lambda counts: [counts], "count array<long>")
+    return _tally(blocks.ask(count, f"{_PARCEL}, count array<int>"), lambda counts: [counts], "count array<long>")
 
 
 def _counts_of_counts(grams: DataFrame, highest: int) -> tuple[dict[int, int], int]:
@@ -217,30 +278,22 @@ def _counts_of_counts(grams: DataFrame, highest: int) -> tuple[dict[int, int], i
     return {count: n_grams for count, n_grams, _ in rows}, sum(total for _, _, total in rows)
 
 
-def _context_weights(
-    blocks: WordBlocks, answers: DataFrame, discounts: tuple[np.ndarray, ...], n_shards: int
-) -> DataFrame:
-    """The ``total`` and ``backoff`` of each context of the highest order that has ``discounts``.
+def _context_weights(blocks: WordBlocks, answers: DataFrame, smoothing: Smoothing, n_shards: int) -> DataFrame:
+    """The ``total`` and ``backoff`` of each context of the highest order that ``smoothing`` has.
 
     Both come from sums over the context's occurrences, which every block makes for itself first. A
     frequent context's successors are thus never gathered.
     """
-    order = len(discounts)
+    order = len(smoothing.discounts)
 
-    def add_up(words: Words, own: pa.Table) -> Columns:
-        tokens = _Tokens(words, own, discounts)
-        counts = tokens.stored("gram", order, "count")
+    def add_up(block: Block, own: pa.Table) -> Columns:
+        tokens, learns = _Tokens(block, own), _learns(block)
+        keys, slots = tokens.keys("context", order)
+        slots, counts = slots[learns], tokens.stored("gram", order, "count")[0][learns]
         # A gram occurs ``count`` times, so these shares add up to its lower-order probability once.
-        covered = tokens.probability(order - 1) / counts
-        amounts = [np.ones_like(counts), 1 - tokens.discount(counts, order), covered]
-        keys, sums = _sums_by_key(tokens.keys("context", order), amounts)
-        return parcels(keys, n_shards, keys, *sums)
-
-    def normalise(total: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> Columns:
-        # Where discounting frees nothing, one more occurrence is set aside, or unseen words would be impossible.
-        set_aside = freed == 0
-        return [total + set_aside, (freed + set_aside) / (total + set_aside) / (1 - covered)]
-
-    schema = "shard long, keys array<long>, total array<long>, freed array<double>, covered array<double>"
-    sums = blocks.combine(answers, add_up, schema)
-    return _merge_shards(sums, normalise, "total array<long>, backoff array<double>")
+        covered = tokens.probability(order - 1, smoothing)[learns] / counts
+        amounts = [None, 1 - smoothing.discount(counts, order), covered]
+        return block.parcels(keys, n_shards, keys, *(np.bincount(slots, amount, len(keys)) for amount in amounts))
+
+    sums = blocks.combine(answers, add_up, f"{_PARCEL}, total array<int>, freed array<double>, covered array<double>")
+    return _tally(sums, _normalised, "total array<long>, backoff array<double>")

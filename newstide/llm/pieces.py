@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from newstide.functions.arrays import ColumnOrName
 from newstide.llm.arrays import bytes_of, elements_of, lengths_of, offsets_of, reduce_lists, to_lists
 from newstide.llm.tasks import Columns, map_groups
-from newstide.llm.word_blocks import WordBlocks, parcels
+from newstide.llm.word_blocks import Block, WordBlocks
 from newstide.llm.words import Words, hash_strings
 from newstide.llm.workspace import Workspace
 
@@ -60,11 +60,11 @@ class PieceTokenizer:
         blocks = WordBlocks.store(docs, carried, lambda texts: _chunks(processor, texts), CHUNKS_PER_BLOCK, work)
         n_shards = max(1, math.ceil(blocks.total("n_distinct") / CHUNKS_PER_SHARD))
 
-        def ask(chunks: Words) -> Columns:
+        def ask(chunks: Block) -> Columns:
             keys, order = _in_shard_order(chunks)
-            return parcels(keys, n_shards, chunks.distinct.take(order))
+            return chunks.parcels(keys, n_shards, chunks.distinct.take(order))
 
-        asked = blocks.ask(ask, "shard long, chunks array<string>")
+        asked = blocks.ask(ask, "block long, shard long, chunks array<string>")
         schema = "block long, shard long, lengths array<int>, ids array<int>"
         answers = map_groups(asked, ["shard"], lambda shard: _segment(segmenter, shard), schema)
         encoded = blocks.per_document(answers, _ids_by_position, "ids array<int>")

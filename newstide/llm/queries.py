@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newstide.llm.bottom_k import Resemblance
 from newstide.llm.decontamination import contamination_report
-from newstide.llm.katz import fit_katz
+from newstide.llm.katz import fit_and_score
 from newstide.llm.licenses import find_licenses
 from newstide.llm.near_duplicates import near_duplicate_groups
 from newstide.llm.neighbours import build_multi_index
@@ -88,8 +88,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a Katz bigram model of six sevenths of the documents."""
     texts = read_corpus_table(spark, data_dir, "documents")
     docs = texts.select("doc_id", in_fold(2, 7).alias("held_out"), "text")
-    model = fit_katz(docs.where("NOT held_out"))
-    scores = model.score(docs, ["doc_id", "held_out"]).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    model, scores = fit_and_score(docs, learns=~F.col("held_out"), carried=["doc_id", "held_out"])
+    scores = scores.withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

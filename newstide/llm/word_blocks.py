@@ -11,29 +11,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from newstide.llm.arrays import lengths_of, runs, to_lists
+from newstide.llm.packing import pack_integers, pack_strings, unpack_integers, unpack_strings
 from newstide.llm.tasks import Columns, arrow_schema, map_cogroups, portions
-from newstide.llm.words import Words
+from newstide.llm.words import Words, hash_strings
 from newstide.llm.workspace import Workspace
 
-_WORDS = "n_words long, n_distinct long, distinct array<string>, slots binary, lengths array<int>"
 
+@dataclass(frozen=True)
+class Block(Words):
+    """The words of a block's documents, and the columns that these carry."""
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are equal ranges of the signed 64-bit keys, so sorted keys stay sorted across them."""
-    return (((keys >> 32) + (1 << 31)) * n_shards) >> 32
+    rows: pa.StructArray
+    number: int
 
+    def parcels(self, keys: np.ndarray, n_shards: int, *values: np.ndarray | pa.Array) -> Columns:
+        """Cut ``values``, which are in the order of the sorted ``keys``, into rows (block, shard, arrays)."""
+        shards = _shard_of(keys, n_shards)
+        starts, lengths = runs(shards)
+        return [np.full(len(starts), self.number), shards[starts], *(to_lists(column, lengths) for column in values)]
 
-def parcels(keys: np.ndarray, n_shards: int, *values: np.ndarray | pa.Array) -> Columns:
-    """Cut ``values``, which are in the order of the sorted ``keys``, into a row of arrays per shard."""
-    shards = shard_of(keys, n_shards)
-    starts, lengths = runs(shards)
-    return [shards[starts], *(to_lists(column, lengths) for column in values)]
+
+def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards are equal ranges of the signed 64-bit keys, so sorted keys stay sorted across them."""
+    return (((keys >> 32) + (1 << 31)) * n_shards) >> 32
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,16 @@ class WordBlocks:
         split: Callable[[pa.Array], pa.ListArray],
         words_per_block: int,
         work: Workspace,
+        hashed: bool = False,
     ) -> "WordBlocks":
-        """Split each ``text`` into words. A document always lies whole in one block."""
+        """Split each ``text`` into words. A document always lies whole in one block.
+
+        With ``hashed``, the dictionaries hold the words' signed 64-bit hashes instead of their spelling.
+        """
         texts = docs.select(F.struct(*carried).alias("row"), "text")
-        schema = StructType.fromDDL(_WORDS).add("rows", ArrayType(texts.schema["row"].dataType.toNullable()))
+        schema = StructType.fromDDL("n_words long, n_distinct long, slots binary, lengths array<int>")
+        schema.add("distinct", ArrayType(LongType()) if hashed else BinaryType())
+        schema.add("rows", ArrayType(texts.schema["row"].dataType.toNullable()))
         layout = arrow_schema(schema)
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,10 +76,10 @@ class WordBlocks:
                     lists.append(split(batch["text"][portion]))
                     size += len(lists[-1].values) + len(lists[-1])
                     if size >= words_per_block:
-                        yield pa.record_batch(_block(rows, lists), schema=layout)
+                        yield pa.record_batch(_pack(rows, lists, hashed), schema=layout)
                         rows, lists, size = [], [], 0
             if rows:
-                yield pa.record_batch(_block(rows, lists), schema=layout)
+                yield pa.record_batch(_pack(rows, lists, hashed), schema=layout)
 
         blocks = texts.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
         return cls(work.store(blocks, bucket_by="block"))
@@ -77,58 +88,60 @@ class WordBlocks:
         """The sum of the blocks' ``n_words`` or ``n_distinct``."""
         return self.table.agg(F.sum(column)).first()[0] or 0
 
-    def ask(self, work: Callable[[Words], Columns], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each block's words, after a column ``block``."""
-        schema = f"block long, {schema}"
+    def ask(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each block."""
         layout = arrow_schema(schema)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at, block in enumerate(batch["block"].to_pylist()):
-                    columns = work(_words_of(batch.slice(at, 1)))
-                    yield pa.record_batch([np.full(len(columns[0]), block), *columns], schema=layout)
+                for at in range(len(batch)):
+                    yield pa.record_batch(work(_unpack(batch.slice(at, 1))), schema=layout)
 
-        return self.table.drop("rows").mapInArrow(run, schema)
+        return self.table.mapInArrow(run, schema)
 
-    def combine(self, answers: DataFrame, work: Callable[[Words, pa.Table], Columns], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each block's words and its ``answers``, in order of ``shard``."""
+    def combine(
+        self, answers: DataFrame, work: Callable[[Block, pa.Table], Columns], schema: StructType | str
+    ) -> DataFrame:
+        """The rows that ``work`` makes of each block and its ``answers``, in order of ``shard``."""
 
         def run(block: pa.Table, own: pa.Table) -> Columns:
-            return work(_words_of(block), own.sort_by("shard"))
+            return work(_unpack(block), own.sort_by("shard"))
 
-        return map_cogroups(self.table.drop("rows"), answers, ["block"], run, schema)
+        return map_cogroups(self.table, answers, ["block"], run, schema)
 
     def per_document(
-        self, answers: DataFrame, work: Callable[[Words, pa.Table], Columns], schema: str
+        self, answers: DataFrame, work: Callable[[Block, pa.Table], Columns], schema: str
     ) -> DataFrame:
         """Like ``combine`` for a row per document, after the carried columns that it doesn't replace."""
         added = StructType.fromDDL(schema)
         carried = self.table.schema["rows"].dataType.elementType
         kept = [field for field in carried if field.name.lower() not in added.names]
 
-        def run(block: pa.Table, own: pa.Table) -> Columns:
-            rows = block["rows"][0].values
-            return [*(rows.field(field.name) for field in kept), *work(_words_of(block), own.sort_by("shard"))]
+        def run(block: Block, own: pa.Table) -> Columns:
+            return [*(block.rows.field(field.name) for field in kept), *work(block, own)]
 
-        return map_cogroups(self.table, answers, ["block"], run, StructType([*kept, *added]))
+        return self.combine(answers, run, StructType([*kept, *added]))
 
 
-def _block(rows: list[pa.Array], lists: list[pa.ListArray]) -> Columns:
+def _pack(rows: list[pa.Array], lists: list[pa.ListArray], hashed: bool) -> Columns:
     encoded = pa.chunked_array([words.flatten() for words in lists]).dictionary_encode().combine_chunks()
     lengths, distinct = lengths_of(pa.chunked_array(lists)), encoded.dictionary
-    # Most slots are small numbers, which compress well once their bytes are grouped by significance.
-    planes = np.asarray(encoded.indices, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return [
         [len(encoded)],
         [len(distinct)],
-        to_lists(distinct, [len(distinct)]),
-        [zstandard.compress(planes, 1)],
+        [pack_integers(encoded.indices)],
         to_lists(lengths, [len(lengths)]),
+        to_lists(hash_strings(distinct).view(np.int64), [len(distinct)]) if hashed else [pack_strings(distinct)],
         to_lists(pa.concat_arrays(rows), [len(lengths)]),
     ]
 
 
-def _words_of(block: pa.RecordBatch | pa.Table) -> Words:
-    planes = np.frombuffer(zstandard.decompress(block["slots"][0].as_buffer()), np.uint8)
-    slots = np.stack(planes.reshape(4, -1), axis=1).view("<i4").ravel()
-    return Words(block["distinct"][0].values, slots, np.asarray(block["lengths"][0].values, np.int64))
+def _unpack(block: pa.RecordBatch | pa.Table) -> Block:
+    distinct, slots, lengths, rows = (block[name][0] for name in ("distinct", "slots", "lengths", "rows"))
+    return Block(
+        unpack_strings(distinct.as_py()) if distinct.type == pa.binary() else distinct.values,
+        unpack_integers(slots.as_py()),
+        np.asarray(lengths.values, np.int64),
+        rows.values,
+        block["block"][0].as_py(),
+    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from newstide.llm import katz
-from newstide.llm.katz import fit_katz, good_turing_discounts
+from newstide.llm.katz import fit_and_score, fit_katz, good_turing_discounts
 from tests.comparison import assert_rows
 from tests.llm.corpora import BLANK_TEXTS, documents, words_of
 
@@ -81,6 +81,14 @@ def test_scores_equal_the_textbook_recursion(spark, monkeypatch, order):
     assert_rows(model.score(documents(spark, scored)), [plain.row(*row) for row in scored])
 
 
+def test_rows_that_are_only_scored_leave_no_trace_in_the_model(spark):
+    rows = [*enumerate([*TRAINING, *zipf_texts(2, range(30))]), (None, "w1 unseen")]
+    docs, plain = documents(spark, rows), PlainKatz(TRAINING, 2)
+    model, scores = fit_and_score(docs, learns=docs.doc_id < len(TRAINING))
+    assert_rows(scores, [plain.row(*row) for row in rows])
+    assert_rows(model.score(docs), [plain.row(*row) for row in rows])
+
+
 def test_the_recursion_is_normalised_in_every_kind_of_context():
     plain = PlainKatz(TRAINING, 3)
     for context in [(START, START), ("w1", "w1"), ("w9", "w2"), (START, "always"), ("new", "w1"), ("new", "new")]:
