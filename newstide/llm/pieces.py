@@ -9,24 +9,24 @@ equals that of the library on every whole text.
 import math
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from newstide.functions.arrays import ColumnOrName
-from newstide.llm.arrays import bytes_of, elements_of, lengths_of, offsets_of, reduce_lists, to_lists
+from newstide.llm.arrays import bytes_of, offsets_of, to_lists
+from newstide.llm.packing import pack_integers, pack_strings, unpack_integers, unpack_strings
 from newstide.llm.tasks import Columns, map_groups
 from newstide.llm.word_blocks import Block, WordBlocks
 from newstide.llm.words import Words, hash_strings
 from newstide.llm.workspace import Workspace
 
-CHUNKS_PER_BLOCK = 4_000_000
+CHUNKS_PER_BLOCK = 2_000_000
 CHUNKS_PER_SHARD = 250_000
 
 _MARKER = "▁"
@@ -48,57 +48,72 @@ class PieceTokenizer:
                 raise ValueError(f"the piece {piece!r} crosses a word boundary")
 
     def encode(
-        self, docs: DataFrame, carried: Sequence[str] = ("doc_id",), begin_and_end: bool = True
+        self,
+        docs: DataFrame,
+        carried: Sequence[str] = ("doc_id",),
+        begin_and_end: bool = True,
+        as_bytes: bool = False,
+        with_decoded: bool = False,
     ) -> DataFrame:
         """Per row of ``docs``, its ``carried`` columns and the ``ids`` of its whole ``text``.
 
+        The ids are an array or, with ``as_bytes``, little-endian 32-bit integers as training jobs read
+        them. ``with_decoded`` adds the text that they ``decoded`` to, more cheaply than ``decode`` would.
+
         A null text is empty, and so has only the begin and end ids. Rows aren't matched by any key, so
         ids may be null or repeated. An empty table gives an empty result.
         """
         processor, segmenter = self._processor, self._segmenter
+        frame = [processor.bos_id(), processor.eos_id()] if begin_and_end else []
+        if any(piece < 0 for piece in frame):
+            raise ValueError("the model has no begin and end ids")
         work = Workspace(docs.sparkSession, "chunks")
         blocks = WordBlocks.store(docs, carried, lambda texts: _chunks(processor, texts), CHUNKS_PER_BLOCK, work)
         n_shards = max(1, math.ceil(blocks.total("n_distinct") / CHUNKS_PER_SHARD))
 
         def ask(chunks: Block) -> Columns:
             keys, order = _in_shard_order(chunks)
-            return chunks.parcels(keys, n_shards, chunks.distinct.take(order))
-
-        asked = blocks.ask(ask, "block long, shard long, chunks array<string>")
-        schema = "block long, shard long, lengths array<int>, ids array<int>"
-        answers = map_groups(asked, ["shard"], lambda shard: _segment(segmenter, shard), schema)
-        encoded = blocks.per_document(answers, _ids_by_position, "ids array<int>")
-        if not begin_and_end:
-            return encoded
-        if min(processor.bos_id(), processor.eos_id()) < 0:
-            raise ValueError("the model has no begin and end ids")
-        begin, end = F.array(F.lit(processor.bos_id())), F.array(F.lit(processor.eos_id()))
-        return encoded.withColumn("ids", F.concat(begin, "ids", end))
+            *address, lists = chunks.parcels(keys, n_shards, chunks.distinct.take(order))
+            return [*address, [pack_strings(parcel.values) for parcel in lists]]
+
+        def assemble(chunks: Block, answers: pa.Table) -> Columns:
+            ids = _ids_by_position(chunks, answers, frame)
+            decoded = [_decode(processor, ids)] if with_decoded else []
+            return [_as_bytes(ids) if as_bytes else ids, *decoded]
+
+        asked = blocks.ask(ask, "block long, shard long, chunks binary")
+        answer = "block long, shard long, lengths binary, ids binary"
+        answers = map_groups(asked, ["shard"], lambda shard: _segment(segmenter, shard), answer)
+        schema = ("ids binary" if as_bytes else "ids array<int>") + (", decoded string" if with_decoded else "")
+        return blocks.per_document(answers, assemble, schema)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of an array of ids. It is null for a null array, or one with a null or unknown id."""
         processor = self._processor
 
-        def text_of(ids: pa.Array | None) -> str | None:
-            if ids is None or ids.null_count:
-                return None
-            values = ids.to_numpy()
-            if not len(values):
-                return ""
-            is_known = 0 <= values.min() and values.max() < processor.vocab_size()
-            return processor.decode(values.astype(np.int32)) if is_known else None
-
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                yield pa.array((text_of(row.values) for row in lists), pa.string(), size=len(lists))
+        def decode(lists: pa.Array) -> pa.Array:
+            return _decode(processor, lists)
 
         return F.arrow_udf(decode, "string")(ids)
 
 
+def _decode(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+    def text_of(ids: pa.Array | None) -> str | None:
+        if ids is None or ids.null_count:
+            return None
+        values = ids.to_numpy()
+        if not len(values):
+            return ""
+        is_known = 0 <= values.min() and values.max() < processor.vocab_size()
+        return processor.decode(values.astype(np.int32)) if is_known else None
+
+    return pa.array([text_of(row.values) for row in lists], pa.string())
+
+
 def _chunks(processor: SentencePieceProcessor, texts: pa.Array) -> pa.ListArray:
     """Normalise each text as the model does, and cut it before every run of markers."""
-    marked = pa.array([processor.normalize(text or "") for text in texts.to_pylist()], pa.string())
-    content, n_bytes = bytes_of(marked)
+    marked = [processor.normalize(text or b"") for text in np.asarray(texts.cast(pa.binary()))]
+    content, n_bytes = bytes_of(pa.array(marked, pa.binary()))
     first, second, third = _MARKER.encode()
     markers = np.flatnonzero(content == first)
     markers = markers[(content[markers + 1] == second) & (content[markers + 2] == third)]
@@ -119,15 +134,26 @@ def _in_shard_order(chunks: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _segment(segmenter: SentencePieceProcessor, shard: pa.Table) -> Columns:
     """Segment each distinct chunk of a shard once, and answer every block that asked for it."""
-    asked = Words.of(shard["chunks"].combine_chunks())
-    table = pa.array(segmenter.encode(asked.distinct.to_pylist(), num_threads=1), pa.list_(pa.int32()))
-    answers = table.take(asked.slots)
-    lengths = lengths_of(answers)
-    ids = to_lists(pc.list_flatten(answers), reduce_lists(np.add, lengths, asked.lengths))
-    return [shard["block"], shard["shard"], to_lists(lengths, asked.lengths), ids]
-
-
-def _ids_by_position(chunks: Words, answers: pa.Table) -> Columns:
-    table = to_lists(elements_of(answers["ids"]), elements_of(answers["lengths"]))
-    by_position = table.take(np.argsort(_in_shard_order(chunks)[1])).take(chunks.slots)
-    return [pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(chunks.lengths)), by_position.values)]
+    parcels = [unpack_strings(packed) for packed in shard["chunks"].to_pylist()]
+    asked = pa.concat_arrays(parcels).dictionary_encode()
+    table = pa.array(segmenter.encode(np.asarray(asked.dictionary).tolist(), num_threads=1), pa.list_(pa.int32()))
+    answers = [answer.values for answer in to_lists(table.take(asked.indices), list(map(len, parcels)))]
+    lengths = [pack_integers(answer.value_lengths()) for answer in answers]
+    return [shard["block"], shard["shard"], lengths, [pack_integers(answer.flatten()) for answer in answers]]
+
+
+def _ids_by_position(chunks: Words, answers: pa.Table, frame: list[int]) -> pa.ListArray:
+    """The ids of each document, between the two of ``frame`` if there are any."""
+    ids, lengths = (list(map(unpack_integers, answers[name].to_pylist())) for name in ("ids", "lengths"))
+    # The begin and the end are two more entries of the table, which every document points to.
+    table = to_lists(np.concatenate([*ids, np.int32(frame)]), np.concatenate([*lengths, [len(frame) // 2] * 2]))
+    bounds = offsets_of(chunks.lengths)
+    entries = np.argsort(_in_shard_order(chunks)[1]).astype(np.int32)[chunks.slots]
+    entries = np.insert(entries, bounds.repeat(2)[1:-1], [len(table) - 2, len(table) - 1] * len(chunks.lengths))
+    by_position = table.take(entries)
+    return pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(chunks.lengths + 2)), by_position.values)
+
+
+def _as_bytes(lists: pa.ListArray) -> pa.Array:
+    offsets, ids = lists.offsets.to_numpy() * 4, np.asarray(lists.values, "<i4")
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])

@@ -1,8 +1,5 @@
 """Ready-made queries: each applies one corpus operator, with production parameters, to its whole table."""
 
-import hashlib
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,14 +133,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of their decoded text."""
-
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists], pa.string())
-
-    tokenizer = PieceTokenizer(TOKENIZER_MODEL)
-    return tokenizer.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = PieceTokenizer(TOKENIZER_MODEL).encode(docs, as_bytes=True, with_decoded=True)
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
