@@ -49,14 +49,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``ids``, their number, and whether they decode to its text. A null text is empty."""
-    tokenizer = PieceTokenizer(TOKENIZER_MODEL)
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    encoded = tokenizer.encode(docs.select("doc_id", digest, "text"), carried=["doc_id", "text_sha256"])
+    texts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
+    encoded = PieceTokenizer(TOKENIZER_MODEL).encode(texts, carried=["doc_id", "digest"], with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (F.sha2(tokenizer.decode("ids"), 256) == F.col("text_sha256")).alias("round_trips"),
+        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trips"),
     )
 
 
