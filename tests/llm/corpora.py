@@ -1,14 +1,18 @@
 """Small corpora for the tests. All their words and texts are made up."""
 
+import os
 import re
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.llm.queries import TOKENIZER_MODEL
 from tests.frames import frame
 
+MODEL = Path(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_MODEL)
 BLANK_TEXTS = [None, "", " \t\r\n\v\f"]
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -40,6 +44,19 @@ class Prose:
         return " ".join(words)
 
 
+def prose_and_junk(seed: int, n: int) -> list[tuple[str, int]]:
+    """Rows of text and label: 1 for prose, and 0 for four kinds of junk."""
+    prose = Prose(seed)
+    junk = [
+        lambda words: " | ".join(words),
+        lambda words: "!! ".join(words).upper(),
+        lambda words: " ".join(words[:2] * len(words)),
+        lambda words: " ".join(f"{word}{at * 7919}" for at, word in enumerate(words)),
+    ]
+    sizes = [prose.chance.randint(4, 40) for _ in range(n)]
+    return [(prose.sentences(s), 1) if at % 3 else (junk[at % 4](prose.words(9 * s)), 0) for at, s in enumerate(sizes)]
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     text = (text or "").encode().lower().decode() if lower else text or ""
     return re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -1,4 +1,3 @@
-from itertools import combinations
 from random import Random
 
 import pytest
@@ -9,29 +8,8 @@ from newstide.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from newstide.llm.workspace import Workspace
 from tests.comparison import assert_rows
 from tests.frames import frame
-from tests.llm.corpora import BLANK_TEXTS, CLASHING, Prose, documents, words_of
-
-
-def least_reachable(nodes, links):
-    least = {node: node for node in nodes}
-    while any(least[one] != least[other] for one, other in links):
-        for one, other in links:
-            least[one] = least[other] = min(least[one], least[other])
-    return least
-
-
-def brute_force(rows, percent):
-    sets = {}
-    for doc_id, text in rows:
-        words = words_of(text, lower=True)
-        sets[doc_id] = {hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, min(len(words), 1)))}
-    links = []
-    for (one, a), (other, b) in combinations(sets.items(), 2):
-        if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-            common = len(a & b)
-            links += [(one, other)] * (100 * common >= percent * (len(a) + len(b) - common))
-    least = least_reachable(sets, links)
-    return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
+from tests.llm.brute_force import groups_from_all_pairs, least_reachable
+from tests.llm.corpora import BLANK_TEXTS, CLASHING, Prose, documents
 
 
 def tangled_texts():
@@ -55,14 +33,14 @@ def tangled_texts():
 
 def test_groups_equal_those_of_all_pairs(spark):
     rows = tangled_texts()
-    assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, 80))
+    assert_rows(near_duplicate_groups(documents(spark, rows)), groups_from_all_pairs(rows, 80))
 
 
 def test_no_link_is_lost_when_groups_span_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODES_PER_BLOCK", 7)
     monkeypatch.setattr("newstide.operators.joins.BROADCAST_BYTES", -1)
     rows = tangled_texts()
-    assert_rows(near_duplicate_groups(documents(spark, rows), Resemblance(0.85)), brute_force(rows, 85))
+    assert_rows(near_duplicate_groups(documents(spark, rows), Resemblance(0.85)), groups_from_all_pairs(rows, 85))
 
 
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_defined_group(spark):

@@ -6,26 +6,13 @@ from newstide.llm import neighbours
 from newstide.llm.neighbours import Quantiser, build_multi_index
 from tests.comparison import assert_rows, rows_of
 from tests.frames import frame
+from tests.llm.brute_force import exact_neighbours, recall
 
 
 def vectors_of(spark, rows):
     return frame(spark, "vec_id long, embedding array<float>, cell string", [(*row, "clashes") for row in rows])
 
 
-def brute_force(vectors, query_ids, k=5):
-    vectors = vectors.astype(float)
-    norms = np.linalg.norm(vectors, axis=1)
-    for query in query_ids:
-        cosines = (vectors * vectors[query]).sum(axis=1) / (norms * norms[query])
-        nearest = [at for at in np.argsort(-cosines, kind="stable").tolist() if at != query][:k]
-        yield from ((query, rank, at, float(cosines[at])) for rank, at in enumerate(nearest, start=1))
-
-
-def recall(found, exact):
-    wanted = {(query, vec_id) for query, _, vec_id, _ in exact}
-    return len(wanted & {(query, vec_id) for query, _, vec_id, _ in found}) / len(wanted)
-
-
 def test_the_walk_meets_every_cell_in_order_of_distance():
     chance = np.random.default_rng(0)
     quantiser, vector = Quantiser(chance.normal(size=(7, 3)), chance.normal(size=(5, 2))), chance.normal(size=5)
@@ -41,7 +28,7 @@ def test_a_measured_budget_gives_high_recall_on_other_queries_for_little_work(sp
     budget = index.budget_for(vectors.where("vec_id % 20 = 1"), k=5)
     assert index.cell_sizes.sum() == 4000 and budget < 800
     found = rows_of(index.search(vectors.where("vec_id % 20 = 0"), k=5, budget=budget))
-    assert recall(found, brute_force(matrix, range(0, 4000, 20))) >= 0.9
+    assert recall(found, exact_neighbours(matrix, range(0, 4000, 20))) >= 0.9
 
 
 def test_a_full_budget_is_exact_when_copies_span_several_shards(spark, monkeypatch):
@@ -51,7 +38,7 @@ def test_a_full_budget_is_exact_when_copies_span_several_shards(spark, monkeypat
     matrix[::3] = matrix[0]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     found = build_multi_index(vectors).search(vectors.where("vec_id % 10 = 0"), k=5, budget=300)
-    assert_rows(found, brute_force(matrix, range(0, 300, 10)))
+    assert_rows(found, exact_neighbours(matrix, range(0, 300, 10)))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -1,5 +1,4 @@
-import os
-from pathlib import Path
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +9,7 @@ from newstide.llm.pieces import PieceTokenizer
 from newstide.llm.queries import TOKENIZER_MODEL
 from tests.comparison import assert_rows
 from tests.frames import evaluate
-from tests.llm.corpora import BLANK_TEXTS, Prose, documents
-
-MODEL = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL)
+from tests.llm.corpora import BLANK_TEXTS, MODEL, Prose, documents
 
 
 def test_ids_and_decoded_texts_equal_those_of_the_library(spark, monkeypatch):
@@ -33,6 +30,10 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, monkeypatch):
         encoded.withColumn("text", tokenizer.decode("ids")),
         [(doc_id, "row", ids, library.decode(ids)) for doc_id, ids in expected],
     )
+    assert_rows(
+        tokenizer.encode(documents(spark, rows), as_bytes=True, with_decoded=True),
+        [(doc_id, struct.pack(f"<{len(ids)}I", *ids), library.decode(ids)) for doc_id, ids in expected],
+    )
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

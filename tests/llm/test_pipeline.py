@@ -7,8 +7,7 @@ from newstide.llm.tables import training_texts
 from newstide.llm.workspace import Workspace
 from tests.comparison import assert_rows
 from tests.frames import frame, local
-from tests.llm.corpora import BLANK_TEXTS, CLASHING, Prose, documents
-from tests.llm.test_quality import labelled_texts
+from tests.llm.corpora import BLANK_TEXTS, CLASHING, Prose, documents, prose_and_junk
 
 
 def write_corpus(spark, folder, rows, labels, items):
@@ -19,7 +18,7 @@ def write_corpus(spark, folder, rows, labels, items):
 
 
 def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):
-    prose, labelled = Prose(11), dict(enumerate(labelled_texts(10, 300)))
+    prose, labelled = Prose(11), dict(enumerate(prose_and_junk(10, 300)))
     original, passage, item = prose.sentences(30), prose.sentences(8), prose.sentences(3)
     first, second = prose.sentences(20), prose.sentences(20)
     rows = [

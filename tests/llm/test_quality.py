@@ -5,20 +5,7 @@ from pyspark.sql import functions as F
 
 from newstide.llm.quality import STATISTICS, document_statistics, fit_quality
 from tests.frames import evaluate, frame
-from tests.llm.corpora import BLANK_TEXTS, Prose
-
-
-def labelled_texts(seed, n):
-    """Prose, and four kinds of junk that are made up for the test."""
-    prose = Prose(seed)
-    junk = [
-        lambda words: " | ".join(words),
-        lambda words: "!! ".join(words).upper(),
-        lambda words: " ".join(words[:2] * len(words)),
-        lambda words: " ".join(f"{word}{at * 7919}" for at, word in enumerate(words)),
-    ]
-    sizes = [prose.chance.randint(4, 40) for _ in range(n)]
-    return [(prose.sentences(s), 1) if at % 3 else (junk[at % 4](prose.words(9 * s)), 0) for at, s in enumerate(sizes)]
+from tests.llm.corpora import BLANK_TEXTS, Prose, prose_and_junk
 
 
 def fitted(spark, rows, **options):
@@ -36,7 +23,7 @@ def test_statistics_of_a_worked_example():
 
 
 def test_scores_are_the_posteriors_of_the_shrunk_gaussians_and_separate_new_texts(spark):
-    training, (texts, labels) = labelled_texts(1, 300), zip(*labelled_texts(2, 200))
+    training, (texts, labels) = prose_and_junk(1, 300), zip(*prose_and_junk(2, 200))
     model = fitted(spark, [*training, (None, 1), ("no label", None), ("odd label", 7)], pooling=0.2, shrinkage=0.3)
     scores = np.array(evaluate(spark, model.score("value"), texts))
     assert np.mean((scores >= 0.5) == labels) >= 0.98
@@ -54,7 +41,7 @@ def test_scores_are_the_posteriors_of_the_shrunk_gaussians_and_separate_new_text
 
 
 def test_odd_texts(spark):
-    score = fitted(spark, labelled_texts(1, 300)).score("value")
+    score = fitted(spark, prose_and_junk(1, 300)).score("value")
     long_prose = Prose(3).sentences(5000)
     texts = [*BLANK_TEXTS, long_prose, long_prose, long_prose + " BUY!!" * 10**5]
     *blank, good, again, spoilt = evaluate(spark, score, texts)

@@ -13,8 +13,8 @@ from sentencepiece import SentencePieceProcessor
 
 from newstide.llm import queries
 from tests.comparison import assert_rows, rows_of
-from tests.llm import test_near_duplicates, test_neighbours, test_pieces
-from tests.llm.corpora import words_of
+from tests.llm.brute_force import exact_neighbours, groups_from_all_pairs, recall
+from tests.llm.corpora import MODEL, words_of
 
 
 def table(data_dir, name, *columns):
@@ -47,7 +47,7 @@ def test_against_sql(spark, sample_dir, query, statement, name):
 
 
 def test_near_duplicates(spark, sample_dir, texts):
-    assert_rows(queries.near_duplicates(spark, sample_dir), test_near_duplicates.brute_force(texts, 85))
+    assert_rows(queries.near_duplicates(spark, sample_dir), groups_from_all_pairs(texts, 85))
 
 
 @pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
@@ -82,9 +82,9 @@ def test_language_model_scores(spark, sample_dir, texts):
 
 def test_nearest_neighbours(spark, data_root):
     matrix = np.array([vector for _, vector in sorted(table(data_root / "sf0.1", "embeddings", "vec_id", "embedding"))])
-    exact = list(test_neighbours.brute_force(matrix, range(0, len(matrix), 50)))
+    exact = list(exact_neighbours(matrix, range(0, len(matrix), 50)))
     found = rows_of(queries.nearest_neighbours(spark, str(data_root / "sf0.1")))
-    assert len(found) == len(exact) and test_neighbours.recall(found, exact) >= 0.9
+    assert len(found) == len(exact) and recall(found, exact) >= 0.9
 
 
 def test_benchmark_contamination(spark, sample_dir, texts):
@@ -95,7 +95,7 @@ def test_benchmark_contamination(spark, sample_dir, texts):
 
 
 def test_piece_round_trip(spark, sample_dir, texts):
-    library, expected = SentencePieceProcessor(model_file=str(test_pieces.MODEL)), []
+    library, expected = SentencePieceProcessor(model_file=str(MODEL)), []
     for doc_id, text in texts:
         ids = library.encode(text, add_bos=True, add_eos=True)
         contents = [np.array(ids, "<u4").tobytes(), library.decode(ids).encode()]
