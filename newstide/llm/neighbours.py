@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.llm.arrays import ArrowColumn, elements_of, offsets_of, ranges, runs
+from newstide.llm.sampling import sample_by_hash
 from newstide.llm.tasks import Columns, arrow_schema, map_cogroups
 from newstide.llm.workspace import Workspace
 from newstide.operators.ordering import top_rows
@@ -152,8 +153,7 @@ def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """The same rows for any partitioning."""
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(size).toArrow().sort_by("vec_id")
+    return sample_by_hash(vectors, F.xxhash64("vec_id"), size).toArrow().sort_by("vec_id")
 
 
 def _matrix(embeddings: ArrowColumn) -> np.ndarray:

@@ -5,8 +5,8 @@ approximated in the span of a few hundred landmark words (Williams and Seeger, 2
 margin is a sum over its words, and each distinct word of a batch is evaluated once. A text is as toxic
 as its worst sentence, so an insult isn't diluted by a long text around it.
 
-Labels may belong to single sentences or to longer texts. All sentences of a clean text are clean. Of a
-toxic text, the only sentence is toxic, or else those with words that give it away.
+Labels may belong to single sentences or to longer texts. All sentences of a clean text are clean. Where a
+toxic text has several sentences, those are toxic that hold a word which gives such texts away.
 """
 
 import math
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.arrays import ColumnOrName
 from newstide.llm.arrays import offsets_of, owners_of, ranges, reduce_lists, runs, to_lists
+from newstide.llm.sampling import sample_by_hash
 from newstide.llm.string_kernel import WORDS_AT_ONCE, SubsequenceKernel
 from newstide.llm.tasks import Columns, map_texts, text_function
 from newstide.llm.words import Words, split_lower_case
@@ -170,11 +171,9 @@ def fit_toxicity(
 
 
 def _draw(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """The distinct rows with the least hashes. Only hashes are ranked, so no task gathers the texts."""
     usable = labelled.where(r"label IN (0, 1) AND text RLIKE r'\S'")
     rows = usable.selectExpr("text", "label = 1 AS toxic", "xxhash64(text, label) AS draw")
-    last = rows.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    return rows.where(F.col("draw") <= last).dropDuplicates(["draw"])
+    return sample_by_hash(rows, F.col("draw"), max_rows).dropDuplicates(["draw"])
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
