@@ -112,7 +112,8 @@ def split_by_size(
     large = _keys_above(rows, keys, limit, size)
     if large is None:
         return rows, None
-    return join_on(rows, large, keys, "left_anti"), join_on(rows, large, keys, "left_semi")
+    large = large.select(*keys)
+    return join_summary(rows, large, keys, "left_anti"), join_summary(rows, large, keys, "left_semi")
 
 
 class SaltedRows:
