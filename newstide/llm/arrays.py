@@ -31,6 +31,14 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def bounded_parts(cuts: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut lists before the positions ``cuts``, and again after ``most`` elements; returns starts and lengths."""
+    bounds = np.sort(np.append(cuts, offsets_of(lengths)))
+    n_parts = -(-np.diff(bounds) // most)
+    starts = np.repeat(bounds[:-1], n_parts) + most * ranges(0, n_parts)
+    return starts, np.diff(starts, append=bounds[-1])
+
+
 def reduce_lists(how: np.ufunc, values: np.ndarray, lengths: np.ndarray, empty: float = 0) -> np.ndarray:
     """The sum, maximum or the like of each list, and ``empty`` for a list without elements."""
     filled = lengths > 0

@@ -21,8 +21,8 @@ class RankedBits:
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         words = positions >> 6
-        within = np.bitwise_count(self._words[words] & self._below[positions & 63])
-        return np.add(self._before[words], within, dtype=np.int64)
+        within = np.bitwise_count(self._words.take(words) & self._below.take(positions & 63))
+        return np.add(self._before.take(words), within, dtype=np.int64)
 
 
 class WaveletTree:
@@ -36,6 +36,7 @@ class WaveletTree:
         self.smaller = smaller = offsets_of(np.bincount(sequence))
         low, high = np.array([0]), np.array([len(smaller) - 1])
         bits, sizes, splits, children, n_nodes = [], [], [], [], 1
+        self._depths = np.zeros(high[0], np.int8)
         while len(low):
             middle = (smaller[low] + smaller[high]) / 2
             split = np.searchsorted(smaller, middle)
@@ -47,6 +48,7 @@ class WaveletTree:
             # The next level has all left children and then all right ones, without those that are leaves.
             low, high = np.concatenate([low, split]), np.concatenate([split, high])
             inner = high - low > 1
+            self._depths[low[~inner]] = len(bits)
             children.append(np.where(inner, n_nodes + np.cumsum(inner) - 1, -1).reshape(2, -1).T)
             sequence = np.concatenate([sequence[~bits[-1]], sequence[bits[-1]]])
             sequence = sequence[np.repeat(inner, smaller[high] - smaller[low])]
@@ -58,16 +60,19 @@ class WaveletTree:
         self._ones_before = self.bits.rank(self._starts)
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        ranks = np.empty(len(symbols), np.int64)
-        waiting, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        while len(waiting):
-            right = symbols >= self._splits[nodes]
-            ones = self.bits.rank(self._starts[nodes] + positions) - self._ones_before[nodes]
-            ranks[waiting] = positions = np.where(right, ones, positions - ones)
-            nodes = self._children[2 * nodes + right]
-            inner = np.flatnonzero(nodes >= 0)
-            if len(inner) < len(nodes):
-                waiting, nodes, symbols, positions = waiting[inner], nodes[inner], symbols[inner], positions[inner]
+        """``positions`` may have several rows, each with a position for every one of the ``symbols``."""
+        # With the longest paths first, those that go on at any level are the leading ones.
+        depths = self._depths.take(symbols)
+        order = np.argsort(-depths, kind="stable")
+        symbols, positions, nodes = symbols.take(order), positions.take(order, axis=-1), np.zeros_like(order)
+        for going in len(order) - np.cumsum(np.bincount(depths))[:-1]:
+            nodes, at = nodes[:going], positions[..., :going]
+            right = symbols[:going] >= self._splits.take(nodes)
+            ones = self.bits.rank(self._starts.take(nodes) + at) - self._ones_before.take(nodes)
+            at[:] = np.where(right, ones, at - ones)
+            nodes = self._children.take(2 * nodes + right)
+        ranks = np.empty_like(positions)
+        ranks[..., order] = positions
         return ranks
 
 
@@ -112,8 +117,7 @@ class FmIndex:
 
     def _prepend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """One step of backward search: the suffix ranges of the matches with a symbol put before each."""
-        ranks = self._transform.rank(np.tile(symbols, 2), np.concatenate([low, high]))
-        return self._transform.smaller[symbols] + ranks.reshape(2, -1)
+        return self._transform.smaller[symbols] + self._transform.rank(symbols, np.stack([low, high]))
 
     def _occurrences(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return high - low + self._repeated.rank(high) - self._repeated.rank(low)

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newstide.llm.arrays import offsets_of, owners_of, ranges, reduce_lists, runs
+from newstide.llm.arrays import bounded_parts, offsets_of, owners_of, ranges, reduce_lists, runs
 from newstide.llm.documents import KEY, keyed_rows, keyed_texts
 from newstide.llm.fm_index import FmIndex
 from newstide.llm.tasks import Columns, map_groups, map_texts
-from newstide.llm.words import Words, extend_hashes, gram_hashes, split_words
+from newstide.llm.words import Words, extend_hashes, gram_hashes, sliding, split_words
 from newstide.llm.workspace import Workspace
 from newstide.operators.joins import fits_broadcast, split_by_size
 
@@ -73,11 +73,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, work: Workspace) -> DataFrame:
     """Spans (KEY, start, end) that together cover the repeated windows of rows (KEY, repeated, text)."""
     stretches = work.store(_stretches(texts, window, anchor_words))
-    recurs = ((F.count("*") > 1) | F.max("repeated")).alias("repeated")
-    anchors = work.store(stretches.groupBy("anchor").agg(recurs).where("repeated").select("anchor"))
-    places = work.store(stretches.join(anchors, "anchor", "left_semi"))
+    counted = stretches.groupBy("anchor").agg(F.expr("sum(n_anchors + int(repeated)) AS n_anchors"))
+    anchors = work.store(counted.where("n_anchors > 1").select("anchor"))
+    places = work.store(stretches.drop("n_anchors").join(anchors, "anchor", "left_semi"))
 
-    distinct = places.groupBy(*_STRETCH).agg(recurs, F.min(F.struct(*KEY, "start", "length")).alias("place"))
+    distinct = places.groupBy(*_STRETCH).agg(
+        F.expr("count(*) > 1 OR max(repeated) AS repeated"), F.min(F.struct(*KEY, "start", "length")).alias("place")
+    )
     excerpts = work.store(_excerpts(texts, distinct.select("*", "place.*")))
     spread, crowded = split_by_size(excerpts, ["anchor"], WORDS_PER_ANCHOR, F.col("length"))
     if crowded is None or anchor_words == window:
@@ -91,6 +93,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, work: Work
 
 def _stretches(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """Cover all windows of each text with stretches, each with a ``digest`` of its words."""
+    choices = window - anchor_words + 1
 
     def cover(batch: pa.RecordBatch) -> Columns:
         words = Words.of(split_words(batch["text"]))
@@ -98,30 +101,26 @@ def _stretches(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         n_windows = np.maximum(words.lengths - window + 1, 0)
         windows = ranges(offsets[:-1], n_windows)
         grams = gram_hashes(hashes, anchor_words)
-        anchors = _sliding_argmin(grams, window - anchor_words + 1)[windows]
-        first, n_sharing = runs(anchors)
+        anchors = sliding(np.minimum, grams, choices)[windows]
+        first, n_sharing = bounded_parts(runs(anchors)[0], n_windows, choices)
         owners, starts, lengths = owners_of(n_windows)[first], windows[first], n_sharing + window - 1
-        placed = extend_hashes(hashes[ranges(starts, lengths)], ranges(0, lengths).view(np.uint64))
+        # A stretch is shorter than two windows, so its first and last one and its length say all of it.
+        whole = gram_hashes(hashes, window)
+        digests = extend_hashes(extend_hashes(whole[starts], whole[starts + n_sharing - 1]), lengths.view(np.uint64))
+        # Where a window begins with the anchor and the next one still has it, the anchor occurs once more.
+        leads = grams[windows] == anchors
+        n_anchors = 1 + reduce_lists(np.add, leads, n_sharing) - leads[first + n_sharing - 1]
         return [
             *batch.select([*KEY, "repeated"]).take(owners).columns,
-            grams[anchors[first]].view(np.int64),
-            reduce_lists(np.add, placed, lengths).view(np.int64),
+            anchors[first].view(np.int64),
+            digests.view(np.int64),
             starts - offsets[owners],
             lengths,
+            n_anchors,
         ]
 
-    schema = "id_key long, text_key long, repeated boolean, anchor long, digest long, start int, length int"
-    return map_texts(texts, cover, schema)
-
-
-def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
-    """The position of the least of every ``width`` consecutive values, the leftmost on a tie."""
-    positions, covered = np.arange(len(values), dtype=np.int32), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        positions = np.where(values[step:] < values[:-step], positions[step:], positions[:-step])
-        values, covered = np.minimum(values[step:], values[:-step]), covered + step
-    return positions
+    stretch = "anchor long, digest long, start int, length int, n_anchors int"
+    return map_texts(texts, cover, f"id_key long, text_key long, repeated boolean, {stretch}")
 
 
 def _excerpts(texts: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.arrays import ColumnOrName
-from newstide.llm.arrays import offsets_of, owners_of, ranges, reduce_lists, runs, to_lists
+from newstide.llm.arrays import bounded_parts, offsets_of, owners_of, ranges, reduce_lists, runs, to_lists
 from newstide.llm.sampling import sample_by_hash
 from newstide.llm.string_kernel import WORDS_AT_ONCE, SubsequenceKernel
 from newstide.llm.tasks import Columns, map_texts, text_function
@@ -53,14 +53,8 @@ class Sentences:
         """Words keep only their letters, in lower case. A longer sentence is taken in parts."""
         raw = _join_spelled_out(Words.of(split_lower_case(texts)))
         ends_sentence = np.asarray(pc.is_in(pc.utf8_slice_codeunits(raw.distinct, -1), pa.array(".!?")), bool)
-        opens = np.append(True, ends_sentence[raw.slots])
-        opens[offsets_of(raw.lengths)] = True
-        bounds = np.flatnonzero(opens)
-        n_parts = -(-np.diff(bounds) // WORDS_PER_SENTENCE)
-        starts = np.repeat(bounds[:-1], n_parts) + WORDS_PER_SENTENCE * ranges(0, n_parts)
-
+        starts, lengths = bounded_parts(np.flatnonzero(ends_sentence[raw.slots]) + 1, raw.lengths, WORDS_PER_SENTENCE)
         letters = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"\PL+", "").dictionary_encode()
-        lengths = np.diff(starts, append=len(raw.slots))
         words = Words(letters.dictionary, np.asarray(letters.indices)[raw.slots], lengths)
         return cls(_each_once(words), np.diff(np.searchsorted(starts, offsets_of(raw.lengths))))
 

@@ -1,5 +1,6 @@
 """Splitting and hashing words inside a task. A word is a run of anything but ASCII whitespace."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,12 +39,18 @@ def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, n: int) -> np.ndarray:
+    """Combine every ``n`` consecutive values by doubling. The last two halves may overlap."""
+    covered = 1
+    while covered < n:
+        step = min(covered, n - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` consecutive word hashes."""
-    hashes = words
-    for skipped in range(1, n):
-        hashes = extend_hashes(hashes[:-1], words[skipped:])
-    return hashes
+    return sliding(extend_hashes, words, n)
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,7 @@ def test_removals_equal_those_of_counting_all_windows(spark, monkeypatch, window
         *(f"{prose.text(n % 40)} a{n} {passages[n % 5]}\nb{n} {prose.text(n % 23)}" for n in range(100)),
         f"{prose.text(20_000)} {passages[4]} {prose.text(9)} {passages[2]} {prose.text(20_000)}",
         *(prose.text(40).join(("", " between ", "")), "echo " * 36, "solo " * 35, passages[4].upper(), copied),
+        *(" ".join((prose.words(period) * 40)[: 34 + period + extra]) for period in range(2, 40) for extra in (0, 1)),
         *BLANK_TEXTS * 2,
     ]
     rows = [*enumerate(texts), (None, copied), (1, prose.text(60)), *[(500, prose.text(45))] * 2]
