@@ -204,7 +204,7 @@ def _learn(blocks: WordBlocks, order: int, reliable: int) -> tuple[KatzModel, li
     tables, answers = [], []
 
     def store(kind: str, n: int, tallies: DataFrame) -> DataFrame:
-        stored = kept.store(tallies, bucket_by="shard")
+        stored = kept.store_bucketed(tallies, "shard", n_shards)
         tables.append(ModelTable(kind, n, n_shards, stored.where("block IS NULL").drop("block")))
         answers.append(stored.where("block IS NOT NULL").drop("keys").withColumn("order", F.lit(n)))
         return tables[-1].rows

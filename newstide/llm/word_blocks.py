@@ -82,7 +82,7 @@ class WordBlocks:
                 yield pa.record_batch(_pack(rows, lists, hashed), schema=layout)
 
         blocks = texts.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
-        return cls(work.store(blocks, bucket_by="block"))
+        return cls(work.store_bucketed(blocks, "block"))
 
     def total(self, column: str) -> int:
         """The sum of the blocks' ``n_words`` or ``n_distinct``."""

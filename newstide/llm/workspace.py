@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from newstide.session import scratch_folder, shuffle_tasks, temporary_defaults
 
@@ -31,21 +31,29 @@ class Workspace:
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
-    def store(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
-        """Write ``rows`` as Parquet and read them back.
-
-        With ``bucket_by``, a later join or cogroup on that column leaves these rows where they lie.
-        """
-        name = f"step_{uuid.uuid4().hex}"
-        path = f"{self._folder}/{name}"
-        writer = rows.write.format("parquet").option("compression", "zstd").option("path", path)
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as Parquet and read them back."""
+        path = f"{self._folder}/{_new_name()}"
+        with temporary_defaults(self._spark, _WHILE_WRITING):
+            _writer(rows).save(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def store_bucketed(self, rows: DataFrame, key: str, min_buckets: int = 1) -> DataFrame:
+        """Like ``store``, but a later join or cogroup on ``key`` leaves these rows where they lie."""
+        name, most = _new_name(), int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        n_buckets = min(max(min_buckets, shuffle_tasks(self._spark)), most)
+        writer = _writer(rows).bucketBy(n_buckets, key)
         with temporary_defaults(self._spark, _WHILE_WRITING):
-            if bucket_by is None:
-                writer.save()
-                return self._spark.read.schema(rows.schema).parquet(path)
-            most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-            writer.bucketBy(min(shuffle_tasks(self._spark), most), bucket_by).saveAsTable(name)
+            writer.saveAsTable(name, path=f"{self._folder}/{name}")
         # The frame remembers files and buckets, so the catalog needn't keep the external table.
         table = self._spark.table(name)
         self._spark.sql(f"DROP TABLE {name}")
         return table
+
+
+def _new_name() -> str:
+    return f"step_{uuid.uuid4().hex}"
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").option("compression", "zstd")

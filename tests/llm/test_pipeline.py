@@ -61,7 +61,7 @@ def test_held_out_and_contradicting_labels_are_never_learned(spark):
 def test_a_workspace_leaves_nothing_behind(spark):
     settings = spark.conf.getAll
     with Workspace(spark, "test") as work:
-        stored = work.store(spark.range(10), bucket_by="id")
+        stored = work.store_bucketed(spark.range(10), "id")
         files = [local(name) for name in stored.inputFiles()]
         assert stored.count() == 10 and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
