@@ -8,7 +8,7 @@ from newstide.llm.arrays import bytes_of
 
 # This byte never occurs in UTF-8.
 _TERMINATOR = 0xFF
-_LEVEL = 1
+_LEVEL = 3
 
 
 def pack_integers(values: np.ndarray | pa.Array) -> bytes:
@@ -21,6 +21,19 @@ def unpack_integers(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").ravel()
 
 
+def pack_slots(slots: np.ndarray) -> bytes:
+    """Places in a dictionary that is in order of first use. A first use is always the next place, so 0 says it."""
+    is_first_use = slots > np.maximum.accumulate(np.append(np.int32(-1), slots))[:-1]
+    return pack_integers(np.where(is_first_use, 0, slots + 1))
+
+
+def unpack_slots(packed: bytes) -> np.ndarray:
+    codes = unpack_integers(packed)
+    first_uses = np.flatnonzero(codes == 0)
+    codes[first_uses] = np.arange(1, len(first_uses) + 1)
+    return codes - 1
+
+
 def pack_strings(strings: pa.Array) -> bytes:
     content, lengths = bytes_of(strings)
     return zstandard.compress(np.insert(content, np.cumsum(lengths), _TERMINATOR), _LEVEL)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from newstide.llm.arrays import lengths_of, runs, to_lists
-from newstide.llm.packing import pack_integers, pack_strings, unpack_integers, unpack_strings
+from newstide.llm.packing import pack_slots, pack_strings, unpack_slots, unpack_strings
 from newstide.llm.tasks import Columns, arrow_schema, map_cogroups, portions
 from newstide.llm.words import Words, hash_strings
 from newstide.llm.workspace import Workspace
@@ -129,7 +129,7 @@ def _pack(rows: list[pa.Array], lists: list[pa.ListArray], hashed: bool) -> Colu
     return [
         [len(encoded)],
         [len(distinct)],
-        [pack_integers(encoded.indices)],
+        [pack_slots(np.asarray(encoded.indices))],
         to_lists(lengths, [len(lengths)]),
         to_lists(hash_strings(distinct).view(np.int64), [len(distinct)]) if hashed else [pack_strings(distinct)],
         to_lists(pa.concat_arrays(rows), [len(lengths)]),
@@ -140,7 +140,7 @@ def _unpack(block: pa.RecordBatch | pa.Table) -> Block:
     distinct, slots, lengths, rows = (block[name][0] for name in ("distinct", "slots", "lengths", "rows"))
     return Block(
         unpack_strings(distinct.as_py()) if distinct.type == pa.binary() else distinct.values,
-        unpack_integers(slots.as_py()),
+        unpack_slots(slots.as_py()),
         np.asarray(lengths.values, np.int64),
         rows.values,
         block["block"][0].as_py(),
