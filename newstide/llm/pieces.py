@@ -29,6 +29,7 @@ from newstide.llm.workspace import Workspace
 CHUNKS_PER_BLOCK = 2_000_000
 CHUNKS_PER_SHARD = 250_000
 
+_CHUNKS_AT_ONCE = 20_000
 _MARKER = "▁"
 # Appended to a serialised model, this overrides three fields of its normaliser: no character map, no
 # dummy prefix and no removal of whitespace. Chunks are cut from text that has been normalised already.
@@ -136,7 +137,11 @@ def _segment(segmenter: SentencePieceProcessor, shard: pa.Table) -> Columns:
     """Segment each distinct chunk of a shard once, and answer every block that asked for it."""
     parcels = [unpack_strings(packed) for packed in shard["chunks"].to_pylist()]
     asked = pa.concat_arrays(parcels).dictionary_encode()
-    table = pa.array(segmenter.encode(np.asarray(asked.dictionary).tolist(), num_threads=1), pa.list_(pa.int32()))
+    encoded = []
+    for start in range(0, len(asked.dictionary), _CHUNKS_AT_ONCE):
+        chunks = np.asarray(asked.dictionary[start : start + _CHUNKS_AT_ONCE]).tolist()
+        encoded.append(pa.array(segmenter.encode(chunks, num_threads=1), pa.list_(pa.int32())))
+    table = pa.concat_arrays(encoded)
     answers = [answer.values for answer in to_lists(table.take(asked.indices), list(map(len, parcels)))]
     lengths = [pack_integers(answer.value_lengths()) for answer in answers]
     return [shard["block"], shard["shard"], lengths, [pack_integers(answer.flatten()) for answer in answers]]

@@ -29,22 +29,48 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
         yield slice(start, start + length)
 
 
+def _share_one_heap() -> None:
+    """Workers outlive their tasks, and would each keep the peak of Arrow's heap beside that of NumPy's."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
+def _group_result(work: Callable[..., Columns], layout: pa.Schema, *groups: pa.Table) -> pa.Table:
+    """The rows of ``work`` in small batches, since the executor holds each batch outside its heap."""
+    _share_one_heap()
+    rows = pa.table(work(*groups), schema=layout)
+    if max(table.get_total_buffer_size() for table in (rows, *groups)) < PORTION_BYTES:
+        return rows
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(rows.to_batches(1 + len(rows) * PORTION_BYTES // (rows.nbytes + 1)), layout)
+
+
 def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to portions of rows that have a column ``text``."""
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: StructType | str
+) -> DataFrame:
+    """Apply ``work`` to the batches of each partition."""
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch["text"]):
-                yield pa.record_batch(work(batch[portion]), schema=layout)
+        _share_one_heap()
+        yield from (pa.record_batch(columns, schema=layout) for columns in work(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to portions of rows that have a column ``text``."""
+
+    def by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (work(batch[portion]) for batch in batches for portion in portions(batch["text"]))
+
+    return map_batches(rows, by_portion, schema)
+
+
 def text_function(
     text: ColumnOrName, work: Callable[[pa.Array], Any], kind: str, portion_bytes: int = PORTION_BYTES
 ) -> Column:
@@ -52,6 +78,7 @@ def text_function(
     layout = to_arrow_type(DataType.fromDDL(kind))
 
     def run(texts: pa.Array) -> pa.Array:
+        _share_one_heap()
         values = [pa.array(work(texts[portion]), layout) for portion in portions(texts, portion_bytes)]
         return pa.chunked_array(values, layout).combine_chunks()
 
@@ -65,7 +92,7 @@ def map_groups(
     layout = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.table(work(group), schema=layout)
+        return _group_result(work, layout, group)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -81,6 +108,6 @@ def map_cogroups(
     layout = arrow_schema(schema)
 
     def run(one: pa.Table, other: pa.Table) -> pa.Table:
-        return pa.table(work(one, other), schema=layout) if one.num_rows else layout.empty_table()
+        return _group_result(work, layout, one, other) if one.num_rows else layout.empty_table()
 
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from newstide.llm.arrays import lengths_of, runs, to_lists
 from newstide.llm.packing import pack_slots, pack_strings, unpack_slots, unpack_strings
-from newstide.llm.tasks import Columns, arrow_schema, map_cogroups, portions
+from newstide.llm.tasks import Columns, map_batches, map_cogroups, portions
 from newstide.llm.words import Words, hash_strings
 from newstide.llm.workspace import Workspace
 
@@ -65,9 +65,8 @@ class WordBlocks:
         schema = StructType.fromDDL("n_words long, n_distinct long, slots binary, lengths array<int>")
         schema.add("distinct", ArrayType(LongType()) if hashed else BinaryType())
         schema.add("rows", ArrayType(texts.schema["row"].dataType.toNullable()))
-        layout = arrow_schema(schema)
 
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             rows, lists, size = [], [], 0
             for batch in batches:
                 for portion in portions(batch["text"]):
@@ -76,12 +75,12 @@ class WordBlocks:
                     lists.append(split(batch["text"][portion]))
                     size += len(lists[-1].values) + len(lists[-1])
                     if size >= words_per_block:
-                        yield pa.record_batch(_pack(rows, lists, hashed), schema=layout)
+                        yield _pack(rows, lists, hashed)
                         rows, lists, size = [], [], 0
             if rows:
-                yield pa.record_batch(_pack(rows, lists, hashed), schema=layout)
+                yield _pack(rows, lists, hashed)
 
-        blocks = texts.mapInArrow(gather, schema).withColumn("block", F.monotonically_increasing_id())
+        blocks = map_batches(texts, gather, schema).withColumn("block", F.monotonically_increasing_id())
         return cls(work.store_bucketed(blocks, "block"))
 
     def total(self, column: str) -> int:
@@ -90,14 +89,11 @@ class WordBlocks:
 
     def ask(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""
-        layout = arrow_schema(schema)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(len(batch)):
-                    yield pa.record_batch(work(_unpack(batch.slice(at, 1))), schema=layout)
+        def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (work(_unpack(batch.slice(at, 1))) for batch in batches for at in range(len(batch)))
 
-        return self.table.mapInArrow(run, schema)
+        return map_batches(self.table, by_block, schema)
 
     def combine(
         self, answers: DataFrame, work: Callable[[Block, pa.Table], Columns], schema: StructType | str

@@ -11,6 +11,8 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ten thousand documents at a time are more than the executor and its Python worker need to hold.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
