@@ -183,7 +183,7 @@ def _links_across_blocks(
     if divided.isEmpty():
         return None
 
-    entries = entries.join(_measured(divided), "value", "left_semi")
+    entries = work.store(entries.join(_measured(divided), "value", "left_semi"))
     members = members.join(entries.select("node").distinct(), "node", "left_semi")
     members = work.store(_linkable(work.store(members), resemblance).drop("block"))
     entries = entries.join(_measured(members.select("node")), "node", "left_semi")
