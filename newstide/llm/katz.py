@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newstide.llm.arrays import elements_of, lengths_of, offsets_of, reduce_lists, to_lists
 from newstide.llm.tasks import Columns, map_cogroups, map_groups
@@ -205,8 +206,8 @@ def _learn(blocks: WordBlocks, order: int, reliable: int) -> tuple[KatzModel, li
 
     def store(kind: str, n: int, tallies: DataFrame) -> DataFrame:
         stored = kept.store_bucketed(tallies, "shard", n_shards)
-        tables.append(ModelTable(kind, n, n_shards, stored.where("block IS NULL").drop("block")))
-        answers.append(stored.where("block IS NOT NULL").drop("keys").withColumn("order", F.lit(n)))
+        tables.append(ModelTable(kind, n, n_shards, stored.where("block IS NULL").select("shard", "entries.*")))
+        answers.append(stored.where("block IS NOT NULL").select("block", "shard", "answer.*", F.lit(n).alias("order")))
         return tables[-1].rows
 
     n_with_count, n_tokens = _counts_of_counts(store("gram", 1, _gram_counts(blocks, 1, n_shards)), reliable + 2)
@@ -243,24 +244,28 @@ def _together(answers: list[DataFrame]) -> DataFrame:
 def _tally(parcels: DataFrame, finish: Callable[..., Columns], values: str) -> DataFrame:
     """Add up the blocks' amounts key by key, and make the table's ``values`` of the sums with ``finish``.
 
-    Each shard gives its row of the table, which has no ``block``, and a row of answers per block. A key
+    Each shard gives a row with its ``entries`` of the table, and one per ``block`` with its ``answer``. A key
     whose first amount is 0 has occurred only in rows that the model doesn't learn from, and is left out.
     """
-    amounts = parcels.drop("block", "shard", "keys").columns
+    amounts, names = parcels.drop("block", "shard", "keys").columns, StructType.fromDDL(values).names
 
     def tally(shard: pa.Table) -> Columns:
         keys, slots = np.unique(elements_of(shard["keys"]), return_inverse=True)
         sums = [np.bincount(slots, elements_of(shard[name])) for name in amounts]
         learned = np.flatnonzero(sums[0])
-        slots, lengths = np.append(slots, learned), np.append(lengths_of(shard["keys"]), len(learned))
+        columns = [np.where(sums[0] > 0, column, 0) for column in finish(*sums)]
+        asked, nothing = lengths_of(shard["keys"]), np.zeros(len(shard), int)
+        entries = [to_lists(column[learned], [*nothing, len(learned)]) for column in (keys, *columns)]
+        answers = [to_lists(column[slots], [*asked, 0]) for column in columns]
         return [
             [*shard["block"].to_pylist(), None],
-            np.full(len(lengths), shard["shard"][0].as_py()),
-            to_lists(keys[learned], np.append(np.zeros(len(shard), int), len(learned))),
-            *(to_lists(np.where(sums[0] > 0, column, 0)[slots], lengths) for column in finish(*sums)),
+            np.full(len(shard) + 1, shard["shard"][0].as_py()),
+            pa.StructArray.from_arrays(entries, ["keys", *names]),
+            pa.StructArray.from_arrays(answers, names),
         ]
 
-    return map_groups(parcels, ["shard"], tally, f"{_PARCEL}, {values}")
+    schema = f"block long, shard long, entries struct<keys array<long>, {values}>, answer struct<{values}>"
+    return map_groups(parcels, ["shard"], tally, schema)
 
 
 def _gram_counts(blocks: WordBlocks, order: int, n_shards: int) -> DataFrame:
