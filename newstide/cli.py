@@ -20,6 +20,7 @@ from newstide.session import build_session
 from newstide.sources.streams import read_inbox
 from newstide.sources.tables import read_stop_words, read_table
 from newstide.streaming.feed import DeliveredCooccurrence, NewsUpsert, RevisedTopicSentiment
+from newstide.streaming.history import RevisionHistory
 from newstide.streaming.news import PublishingBursts, SlidingVolumeAndSentiment, TopicWordCounts
 from newstide.streaming.readings import (
     CollectionMonitor,
@@ -34,6 +35,7 @@ STREAM_JOBS = {
     "volume": (SlidingVolumeAndSentiment, ["news"]),
     "bursts": (PublishingBursts, ["news"]),
     "news-upsert": (NewsUpsert, ["news_feed"]),
+    "history": (RevisionHistory, ["news_feed"]),
     "cooccurrence": (DeliveredCooccurrence, ["news_feed"]),
     "sentiment": (RevisedTopicSentiment, ["news_feed"]),
     "latest-popularity": (LatestPopularity, ["feedback_readings"]),
@@ -77,7 +79,7 @@ def _ingest_feedback(spark: SparkSession, given: argparse.Namespace) -> DataFram
 def _stream(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     job_class, tables = STREAM_JOBS[given.job]
     fixed_inputs = []
-    if job_class in (NewsUpsert, PopularityAlerts, DeliveredCooccurrence):
+    if job_class in (NewsUpsert, RevisionHistory, PopularityAlerts, DeliveredCooccurrence):
         if given.tables is None:
             raise SystemExit(f"{given.job} needs --tables, the folder with the news archive")
         news = read_table(spark, given.tables, "news")
