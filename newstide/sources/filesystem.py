@@ -56,6 +56,18 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move_in(self, source: str, name: str) -> None:
+        """Give a finished file on the same file system its final name, which must be free."""
+        target = self._child(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path_class(source), target):
+            raise OSError(f"{source} could not be moved to {self.path}/{name}")
+
+    def remove_file(self, name: str) -> None:
+        """Remove one file, which the caller must have written itself in this run."""
+        if not self._fs.delete(self._child(name), False):
+            raise OSError(f"{self.path}/{name} could not be removed")
+
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         child = self._child(name)
