@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.models import final_popularity, growth_shapes, text_models, word_vectors
+from newstide.models.factor_effects import factor_effects
 from newstide.models.latent import term_components
 from newstide.models.publication_popularity import PublicationModel
 from newstide.models.themes import Themes, discover_themes
@@ -100,3 +101,8 @@ def word_embedding_neighbours(
     neighbours = word_vectors.nearest_words(vectors, top)
     listed = top.select("topic", "word", F.col("rank").alias("word_rank")).join(neighbours, "word", "left")
     return listed.select("topic", "word", "word_rank", "neighbour", "similarity", "rank")
+
+
+def popularity_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much hour, weekday, topic and outlet each change popularity when the others are held equal."""
+    return factor_effects(read_table(spark, data_dir, "news"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.jobs import layouts
-from newstide.operators import growth, series
+from newstide.jobs.repaired_series import RepairedSeries
+from newstide.operators import backtest, growth, series
 from newstide.plans import sql_terms as sql
 from newstide.schemas import FEEDBACK
 from newstide.session import scratch_folder
@@ -161,3 +162,36 @@ SELECT platform, isodow(start)::INT AS weekday, hour(start)::INT AS hour, count(
     count(*) FILTER (gain > 0) AS n_active, sum(gain)::BIGINT AS total_gain
 FROM placed GROUP BY ALL
 """
+
+
+def feedback_series_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one complete, never-falling series per item and platform; quarantine those never observed."""
+    repaired = RepairedSeries(spark, output or scratch_folder(spark, "feedback_series_repair"))
+    repaired.rebuild(read_table(spark, data_dir, "feedback"))
+    return repaired.read()
+
+
+def hourly_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each hour's ten most shared items, and score the list against their final popularity."""
+    return backtest.hourly_rankings(read_table(spark, data_dir, "feedback"), read_table(spark, data_dir, "news"))
+
+
+HOURLY_RANKING_BACKTEST_SQL = f"""
+WITH records AS (
+    SELECT id_link, platform, slice_no, greatest(last_level, 0) AS final,
+        greatest(max(level) OVER (PARTITION BY id_link, platform ORDER BY slice_no), 0) AS score
+    FROM {sql.SERIES_LEVELS}),
+hours AS (
+    SELECT id_link, topic, publish_date, date_trunc('hour', publish_date) + to_hours(unnest(range(50))) AS as_of
+    FROM news WHERE publish_date IS NOT NULL),
+live AS (
+    SELECT *, (epoch_us(as_of) - epoch_us(publish_date)) // 1200000000 AS slice_no FROM hours
+    WHERE as_of >= publish_date + INTERVAL 20 MINUTE AND as_of < publish_date + INTERVAL 48 HOUR),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY platform, topic, as_of ORDER BY score DESC, id_link) AS place,
+        row_number() OVER (PARTITION BY platform, topic, as_of ORDER BY final DESC) AS final_place
+    FROM live JOIN records USING (id_link, slice_no))
+SELECT platform, topic, as_of, count(*) AS n_live, list(id_link ORDER BY place) FILTER (place <= 10) AS top_items,
+    sum(final) FILTER (place <= 10) / nullif(sum(final) FILTER (final_place <= 10), 0) AS captured
+FROM ranked GROUP BY ALL
+"""

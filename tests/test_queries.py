@@ -22,6 +22,8 @@ WITH_STEPS_THAT_NEED_ROWS = [
     "distinctive_words_per_topic",
     "stream_first_hour_join",
     "news_rollup",
+    "hourly_ranking_backtest",
+    "news_revision_history",
 ]
 
 
