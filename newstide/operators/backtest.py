@@ -46,14 +46,12 @@ def hourly_rankings(feedback: DataFrame, news: DataFrame, k: int = LIST_LENGTH)
 def _hourly_scores(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """Each series with its ``final`` level, and its greatest level so far at every hour of its life."""
 
-    def first_hour_from(age: timedelta) -> Column:
-        return time_cell(F.col("publish_date") + F.lit(age - _INSTANT), _HOUR) + 1
-
     def score(n_slices: Column) -> Column:
         return F.greatest(F.array_max(F.slice("slices", 1, n_slices)), F.lit(0))
 
+    first_hour = time_cell(F.col("publish_date") + F.lit(SLICE - _INSTANT), _HOUR) + 1
     first_age = F.col("first_hour") * micros(_HOUR) - epoch_micros("publish_date")
-    items = with_date(news).withColumn("first_hour", first_hour_from(SLICE))
+    items = with_date(news).withColumn("first_hour", first_hour)
     items = items.select("id_link", "topic", "first_hour", (first_age / micros(SLICE)).cast("int").alias("known"))
     known_slices = F.sequence("known", F.lit(SLICE_COUNT - 1), F.lit(SLICES_PER_HOUR))
     return packed(merged_series(feedback)).join(items, "id_link").select(

@@ -1,10 +1,16 @@
 """Results at known paths, from made-up news."""
 
+from urllib.parse import unquote
+
 import pytest
 
 from newstide.jobs.publication import Publication
+from newstide.plans.catalog import catalog
+from newstide.plans.maintenance import republish_results_at_fixed_paths
+from newstide.plans.sql_terms import REVISED_NEWS
 from newstide.schemas import FEEDBACK
 from newstide.sources.filesystem import Folder
+from tests.comparison import assert_rows, connect
 from tests.frames import frame, news_frame, read_parts, write_files
 
 
@@ -45,3 +51,35 @@ def test_parts_of_another_run_are_left_alone(spark, feedback, tmp_path):
     with pytest.raises(FileExistsError, match="Other__day"):
         Publication(spark, str(tmp_path)).publish(news_frame(spark), feedback)
     assert [path.name for path in tmp_path.glob("*.csv/part-*")] == ["part-0.csv"]
+
+
+def expected_files(data_dir):
+    """What publishing the revised news into an empty folder gives, from the SQL of the single results."""
+    with connect(data_dir) as tables:
+        tables.execute(f"CREATE TABLE revised AS FROM {REVISED_NEWS}; CREATE OR REPLACE VIEW news AS FROM revised")
+
+        def summary(query, measures):
+            return tables.sql(f"SELECT {measures} FROM ({catalog()[query].sql}) GROUP BY ALL").fetchall()
+
+        for query, path in {
+            "word_count_total": "task1/total_{}_word_counts.csv",
+            "word_count_by_publish_time": "task1/per_date_word_counts_{}.csv",
+            "word_count_by_topic": "task1/per_topic_word_counts_{}.csv",
+        }.items():
+            for field, n_rows, total in summary(query, "field, count(*), sum(count)"):
+                yield path.format(field), n_rows, 3, float(total)
+        for horizon in ("hour", "day"):
+            measures = f"platform, count(*), sum({horizon}_mean)"
+            for platform, n_rows, total in summary("early_popularity_means", measures):
+                yield f"{platform}__{horizon}.csv", n_rows, 1, total or 0.0
+        for n_rows, total in summary("topic_sentiment_summary", "count(*), sum(total_sum_sentiment)"):
+            yield "task3/topic_sentiment_summary.csv", n_rows, 3, total
+        measures = "topic, field, count(DISTINCT word1), sum(count)"
+        for topic, field, n_rows, total in summary("cooccurrence_matrices", measures):
+            yield f"task4/co_occurrence_matrix_{topic}_{field.capitalize()}.csv", n_rows, n_rows + 1, float(total)
+
+
+def test_republishing_equals_publishing_the_revised_news_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        files = republish_results_at_fixed_paths(spark, awkward_dir, str(tmp_path)).collect()
+        assert_rows([(unquote(path), *measures) for path, *measures in files], expected_files(awkward_dir))
