@@ -12,7 +12,7 @@ from newstide.functions.times import publish_weekday, time_cell
 from newstide.operators.joins import join_summary
 from newstide.operators.quantiles import median_by_bins
 from newstide.operators.selection import with_date
-from newstide.operators.series import SERIES_KEY, SLICE, merged_series, packed
+from newstide.operators.series import SERIES_KEY, SLICE, merged_series, packed, series_of_items
 from newstide.schemas import SLICE_COLUMNS, SLICE_COUNT, SLICES_PER_DAY, SLICES_PER_HOUR
 from newstide.session import checkpoint
 
@@ -129,9 +129,7 @@ def engagement_by_clock_hour(feedback: DataFrame, news: DataFrame) -> DataFrame:
     # Slices and the week's 20-minute slots advance in step, so whole numbers place every slice.
     slot_of_day = F.pmod(time_cell("publish_date", SLICE), F.lit(SLICES_PER_DAY))
     first_slot = ((publish_weekday() - 1) * SLICES_PER_DAY + slot_of_day).alias("first_slot")
-    # Keyed like the series, the starts can join them without a second shuffle of all their slices.
-    starts = feedback.select(*SERIES_KEY).distinct().join(with_date(news), "id_link")
-    series = packed(merged_series(feedback)).join(starts.select(*SERIES_KEY, first_slot), list(SERIES_KEY))
+    series = series_of_items(feedback, with_date(news).select("id_link", first_slot))
     week_hour = F.expr(f"(first_slot + at) % {_SLICES_PER_WEEK} DIV {SLICES_PER_HOUR}")
     gains = series.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(SLICE_COUNT - 1)))).select(
         "platform", week_hour.alias("week_hour"), gain("slices", "at").alias("gain")

@@ -58,6 +58,17 @@ def merged_series(feedback: DataFrame, columns: Sequence[str] = SLICE_COLUMNS) -
     return feedback.groupBy(*SERIES_KEY).agg(greatest.alias("all")).select(*SERIES_KEY, "all.*")
 
 
+def series_of_items(feedback: DataFrame, items: DataFrame) -> DataFrame:
+    """The merged, packed series of the ``items``, each with the columns of its item.
+
+    Spark sizes an array as if it had one element, and so would take gigabytes of series for a table
+    to broadcast. Both joins are therefore shuffled. Keyed like the series, the items can join them
+    without a second shuffle of all their slices.
+    """
+    keyed = feedback.select(*SERIES_KEY).distinct().join(items.hint("merge"), "id_link")
+    return packed(merged_series(feedback)).join(keyed.hint("shuffle_hash"), list(SERIES_KEY))
+
+
 def early_means(
     feedback: DataFrame, hour_slices: int = SLICES_PER_HOUR, day_slices: int = SLICES_PER_DAY
 ) -> DataFrame:
