@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from newstide.functions.times import cell_start, epoch_micros, micros, time_cell
 from newstide.operators.ordering import top_rows
 from newstide.operators.selection import with_date
-from newstide.operators.series import SLICE, merged_series, packed
+from newstide.operators.series import SLICE, series_of_items
 from newstide.schemas import SLICE_COUNT, SLICES_PER_HOUR
-from newstide.session import materialize
+from newstide.session import materialize, tasks_for
 
 LIST_LENGTH = 10
+SERIES_PER_TASK = 20_000
 _HOUR, _INSTANT = timedelta(hours=1), timedelta(microseconds=1)
-_LIST = ["platform", "topic", "hour"]
+_LIST = ["hour", "platform", "topic"]
 
 
 def hourly_rankings(feedback: DataFrame, news: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -25,6 +26,9 @@ def hourly_rankings(feedback: DataFrame, news: DataFrame, k: int = LIST_LENGTH)
     Each task hands on only its own best ``k`` per list, so a crowded hour is never gathered.
     """
     series = materialize(_hourly_scores(feedback, news))
+    # A series unfolds into 48 rows to sort. Series that are close in time share their lists, so few rows go on.
+    tasks = tasks_for(series.sparkSession, series.count(), SERIES_PER_TASK)
+    series = series.repartitionByRange(tasks, "platform", "topic", "first_hour", "id_link")
     live = series.select("*", F.posexplode("scores").alias("at", "score"))
     live = live.select("platform", "topic", F.expr("first_hour + at AS hour"), "id_link", "score", "final")
 
@@ -54,7 +58,7 @@ def _hourly_scores(feedback: DataFrame, news: DataFrame) -> DataFrame:
     items = with_date(news).withColumn("first_hour", first_hour)
     items = items.select("id_link", "topic", "first_hour", (first_age / micros(SLICE)).cast("int").alias("known"))
     known_slices = F.sequence("known", F.lit(SLICE_COUNT - 1), F.lit(SLICES_PER_HOUR))
-    return packed(merged_series(feedback)).join(items, "id_link").select(
+    return series_of_items(feedback, items).select(
         "platform",
         "topic",
         "id_link",
