@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.functions.text import clean_text, distinct_token_set, phrases, tokenize, words
+from newstide.operators.joins import ROWS_PER_TASK
 from newstide.operators.ordering import number_blocks, sort_into_blocks, top_rows
 from newstide.operators.selection import by_field, filter_text_not_null
 from newstide.schemas import TEXT_FIELDS
+from newstide.session import tasks_for
 
 TOP_WORDS = 100
+ITEMS_PER_TASK = 25_000
 
 
 def most_frequent_first() -> list[Column]:
@@ -83,9 +86,9 @@ class WordLists:
         return number_blocks(self.blocks, ["field", *self.keys], "rank")
 
 
-def sort_within_group(counts: DataFrame, keys: Sequence[str] = ()) -> WordLists:
+def sort_within_group(counts: DataFrame, keys: Sequence[str] = (), n_blocks: int | None = None) -> WordLists:
     """Sort counts into lists. A large group, such as a topic, is spread over many tasks."""
-    return WordLists(keys, sort_into_blocks(counts, [*keys, "field", *most_frequent_first()]))
+    return WordLists(keys, sort_into_blocks(counts, [*keys, "field", *most_frequent_first()], n_blocks))
 
 
 def sort_by_count(counts: DataFrame) -> DataFrame:
@@ -96,8 +99,24 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
 
 
 def lists_by(news: DataFrame, key: str) -> WordLists:
-    """The word lists of every value of ``key``. The texts are read once, and only counts are shuffled."""
-    return sort_within_group(count_words(news, [key]), [key])
+    """The word lists of every value of ``key``. The texts are split into words once.
+
+    With a key such as the time, nearly every occurrence of a word is a count of its own. So the number of
+    tasks that count and sort follows the number of items, and a task's memory doesn't grow with the table.
+    """
+    spark = news.sparkSession
+    n_items, largest = news.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    if (n_items or 0) <= ITEMS_PER_TASK:
+        return sort_within_group(count_words(news, [key]), [key])
+    tasks = tasks_for(spark, n_items, ITEMS_PER_TASK)
+    if largest <= n_items / tasks_for(spark, n_items, ROWS_PER_TASK):
+        # Once the texts lie in ranges of the key, counting and sorting need no shuffle of their own.
+        return sort_within_group(count_words(news.repartitionByRange(tasks, key), [key]), [key])
+    # The items of a crowded key are counted in many parts, which are then added up.
+    parts = news.withColumn("_part", F.expr(f"pmod(xxhash64(id_link), {tasks})")).repartition(tasks, key, "_part")
+    entry = ["field", key, "word"]
+    counts = count_words(parts, [key, "_part"]).drop("_part").repartition(tasks, *entry)
+    return sort_within_group(counts.groupBy(entry).agg(F.sum("count").alias("count")), [key], tasks)
 
 
 def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
