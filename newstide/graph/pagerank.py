@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.graph.word_graph import WordGraph, number_ends, per_topic, split_topics
-from newstide.operators.joins import SaltedRows, fits_broadcast, join_summary
+from newstide.operators.joins import SaltedRows, join_summary
 from newstide.session import checkpoint
 
 DAMPING = 0.85
@@ -65,15 +65,17 @@ def _rank_by_joins(graph: WordGraph, damping: float, tolerance: float) -> DataFr
     nodes = join_summary(graph.nodes, sizes, ["topic"]).withColumn("even", 1 / F.col("count"))
     # A weightless loop at every node carries the node's own values through the same aggregation.
     loops = nodes.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
-    links = checkpoint(graph.links.drop("topic").unionByName(loops).hint("rebalance", "other"))
+    links = graph.links.drop("topic").unionByName(loops).hint("rebalance", "other")
+    # Sorted links compress better, and they are shuffled again after every checkpoint.
+    links = checkpoint(links.sortWithinPartitions("node", "other"))
     scores = checkpoint(nodes.selectExpr("node", "strength", "even", "even score", "even previous"))
-    salted = None if fits_broadcast(scores) else SaltedRows(links, ["node"], reused=True)
+    salted = SaltedRows(links, ["node"], reused=True)
 
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            sent = salted.join(scores) if salted else links.join(F.broadcast(scores), "node")
-            scores = _step(sent, damping, weight)
+            # A broadcast would take all scores through the driver again in every step.
+            scores = _step(salted.join(scores, shuffled=True), damping, weight)
         scores = checkpoint(scores)
         if scores.where(f"abs(score - previous) > {tolerance} * score").isEmpty():
             ranked = graph.nodes.join(scores.select("node", "score"), "node")

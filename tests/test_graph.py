@@ -1,6 +1,7 @@
 """The graph algorithms against dense linear algebra and plain searches."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,7 +11,8 @@ from newstide.graph.communities import communities
 from newstide.graph.components import components
 from newstide.graph.pagerank import pagerank
 from newstide.plans import pairs
-from tests.comparison import assert_rows, connect
+from newstide.session import checkpoint
+from tests.comparison import assert_rows, connect, plan_of
 from tests.frames import frame
 
 EDGES = "topic string, word1 string, word2 string, weight bigint"
@@ -125,3 +127,19 @@ def test_communities_are_the_same_whatever_fits_in_a_task(spark, sample_edges, m
     check_communities(in_tasks, edges)
     monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 500)
     assert_rows(communities(frame(spark, EDGES, edges)), in_tasks.collect())
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 1_000])
+def test_pagerank_steps_send_no_scores_through_the_driver(spark, monkeypatch, rows_per_task):
+    def keep(rows):
+        kept = checkpoint(rows)
+        plans.append(plan_of(rows))
+        return kept
+
+    plans, edges = [], [("clique", *pair, 2) for pair in combinations("abcdefg", 2)]
+    monkeypatch.setattr("newstide.graph.word_graph.EDGES_PER_TASK", 5)
+    monkeypatch.setattr("newstide.operators.joins.ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr("newstide.graph.pagerank.checkpoint", keep)
+    check_pagerank(pagerank(frame(spark, EDGES, edges)), edges)
+    joins = {kind for plan in plans if "partial_sum" in plan for kind in re.findall(r"(\w+)Join.*Inner", plan)}
+    assert joins == {"ShuffledHash"}
