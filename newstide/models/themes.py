@@ -2,16 +2,19 @@
 
 A theme starts from a seed: a term whose company exceeds chance more than that of any term close to it.
 Soft spherical k-means (Dhillon and Modha, 2001) on the whole document-term matrix then lets items choose
-themes by their terms, and themes weigh terms by their items. Every step is a join or a grouping, so
-there is no limit on the terms or the items.
+themes by their terms, and themes weigh terms by their items. Every step is a join, a grouping or a
+pass over blocks of items, so there is no limit on the terms or the items.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.graph.word_graph import both_ways
+from newstide.models.block_matrix import BlockMatrix, block_cells
 from newstide.operators.joins import join_on, join_summary
 from newstide.operators.ordering import number_rows, top_rows
 from newstide.operators.word_sets import pair_association
@@ -51,25 +54,20 @@ class Themes:
 
 def discover_themes(bags: DataFrame, n_themes: int = 12, passes: int = 3) -> Themes:
     """Find up to ``n_themes`` per topic. Every term gets a weight, and every item with a term a mix."""
-    bags = checkpoint(bags.select("id_link", "topic", "bag"))
-    cells = bags.select("id_link", "topic", F.inline("bag"))
-    usage = checkpoint(cells.groupBy("topic", "term").agg(F.count("*").alias("n_holders")))
-    sized = join_summary(usage, bags.groupBy("topic").count(), ["topic"])
-    rarities = sized.selectExpr("topic", "term", "ln(1 + count / n_holders) AS rarity")
-    cells = join_summary(cells, rarities, ["topic", "term"])
-    cells = materialize(cells.selectExpr("id_link", "topic", "term", "tf * rarity AS value"))
+    matrix = BlockMatrix.from_bags(bags)
+    without_terms = matrix.rows.where(F.size("tfs") == 0).selectExpr("id_link", "topic", "int(NULL)", "1D")
+    seeds = materialize(_seeds(matrix, n_themes))
+    rows = join_summary(matrix.rows, seeds.groupBy("topic").agg(F.count("*").alias("n_seeds")), ["topic"])
+    matrix = replace(matrix, rows=rows.withColumn("lent_to", F.expr("pmod(hash(id_link), n_seeds)")).drop("n_seeds"))
 
     # While they are learned, the weights of a term and the shares of an item are a column per theme.
     columns = [f"theme{number}" for number in range(1, n_themes + 1)]
-    seeds = materialize(_seeds(bags, usage, n_themes))
-    n_seeds = seeds.groupBy("topic").agg(F.count("*").alias("n_seeds"))
-    weights = seeds.selectExpr("topic", "term", *(f"double(rank = {n}) {name}" for n, name in enumerate(columns, 1)))
+    weights = seeds.selectExpr("term AS number", *(f"double(rank = {n}) {name}" for n, name in enumerate(columns, 1)))
     for _ in range(passes):
-        weights = _term_weights(_item_shares(cells, weights, n_seeds, columns), columns)
+        weights = _term_weights(matrix, weights, columns)
 
-    mixes = _by_theme(_item_shares(cells, weights, n_seeds, columns), ["id_link", "topic"], columns, "share")
-    without_terms = bags.where(F.size("bag") == 0).selectExpr("id_link", "topic", "int(NULL)", "1D")
-    terms = _by_theme(weights, ["topic", "term"], columns, "weight")
+    mixes = _by_theme(_item_shares(matrix, weights, columns), ["id_link", "topic"], columns, "share")
+    terms = _by_theme(matrix.terms.join(weights.hint("merge"), "number"), ["topic", "term"], columns, "weight")
     totals = terms.groupBy("topic", "theme").agg(F.sum("weight").alias("total"))
     terms = join_summary(terms, totals, ["topic", "theme"])
     terms = terms.selectExpr("topic", "theme", "term", "weight / total AS weight")
@@ -77,9 +75,13 @@ def discover_themes(bags: DataFrame, n_themes: int = 12, passes: int = 3) -> The
     return Themes(ranked, mixes.union(without_terms))
 
 
-def _seeds(bags: DataFrame, usage: DataFrame, n_themes: int) -> DataFrame:
-    """Each topic's strongest terms among those that are close to no stronger one, with their ``rank``."""
-    pairs = pair_association(bags.select("topic", F.col("bag.term").alias("words")), _MIN_SHARED_ITEMS)
+def _seeds(matrix: BlockMatrix, n_themes: int) -> DataFrame:
+    """Each topic's strongest terms among those that are close to no stronger one, with their ``rank``.
+
+    Terms go by their numbers, which sort as they do and make the many pairs far smaller.
+    """
+    usage = matrix.terms.selectExpr("topic", "number AS term", "n_holders")
+    pairs = pair_association(matrix.rows.selectExpr("topic", "numbers AS words"), _MIN_SHARED_ITEMS)
     pairs = pairs.where("lift > 1").withColumn("excess", F.expr("n_both * (1 - 1 / lift)"))
     links = pairs.selectExpr(
         *("topic", "word1 AS term", "word2 AS other", "excess * excess / (n1 + n2) AS affinity"),
@@ -94,34 +96,51 @@ def _seeds(bags: DataFrame, usage: DataFrame, n_themes: int) -> DataFrame:
     return top_rows(leaders, ["topic"], [F.desc("strength"), F.desc("n_holders"), "term"], n_themes)
 
 
-def _item_shares(cells: DataFrame, weights: DataFrame, n_seeds: DataFrame, columns: list[str]) -> DataFrame:
-    """Each item with its ``cells``, and shares that follow its squared likeness to each theme.
+def _block_shares(rows: pa.Table, terms: pa.Table, cells: tuple[np.ndarray, ...], columns: list[str]) -> np.ndarray:
+    """The shares of a block's items, a row per theme. They follow an item's squared likeness to each theme.
 
     An item that is like no theme yet is lent to one, from which its terms can draw others.
     """
-    likenesses = (F.expr(f"coalesce(pow(sum(value * {name}), 2), 0) AS {name}") for name in columns)
-    items = join_summary(cells, weights, ["topic", "term"], "left").groupBy("id_link", "topic")
-    items = items.agg(
-        *likenesses,
-        F.collect_list(F.struct("term", "value")).alias("cells"),
-        F.expr("sqrt(sum(value * value)) AS length"),
-    )
-    items = join_summary(items, n_seeds, ["topic"]).withColumn("total", F.expr(" + ".join(columns)))
-    shares = (
-        f"if(total > 0, {name} / total, double(pmod(hash(id_link), n_seeds) = {at})) AS {name}"
-        for at, name in enumerate(columns)
-    )
-    return items.selectExpr("id_link", "topic", "cells", "length", *shares)
+    items, places, values = cells
+    weights = (terms[name].fill_null(0).to_numpy() for name in columns)
+    likeness = np.square([np.bincount(items, values * weight[places]) for weight in weights])
+    lent, total = np.zeros_like(likeness), likeness.sum(axis=0)
+    lent[rows["lent_to"].to_numpy(), rows["item"].to_numpy()] = 1
+    return np.divide(likeness, total, out=lent, where=total > 0)
+
+
+def _item_shares(matrix: BlockMatrix, weights: DataFrame, columns: list[str]) -> DataFrame:
+    """Each item with its share of every theme."""
 
+    def solve(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        items, firsts = np.unique(rows["item"].to_numpy(), return_index=True)
+        shares = _block_shares(rows, terms, block_cells(rows, terms), columns)[:, items]
+        return pa.table([*rows.select(keys).take(firsts).columns, *shares], [*keys, *columns])
 
-def _term_weights(items: DataFrame, columns: list[str]) -> DataFrame:
+    keys = ["id_link", "topic"]
+    return matrix.per_block(weights, solve, _with_themes(matrix.rows.select(keys), columns))
+
+
+def _term_weights(matrix: BlockMatrix, weights: DataFrame, columns: list[str]) -> DataFrame:
     """Each theme as the direction of its items' sum, every item scaled to length 1 and by its share."""
-    cells = items.select("topic", "length", *columns, F.inline("cells"))
-    sums = cells.groupBy("topic", "term").agg(*(F.expr(f"sum({name} * value / length) {name}") for name in columns))
-    sums = materialize(sums)
+
+    def solve(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        items, places, values = cells = block_cells(rows, terms)
+        scaled = values / np.sqrt(np.bincount(items, values * values))[items]
+        sums = (np.bincount(places, share[items] * scaled) for share in _block_shares(rows, terms, cells, columns))
+        return pa.table([*terms.select(keys).columns, *sums], [*keys, *columns])
+
+    keys = ["topic", "number"]
+    sums = matrix.per_block(weights, solve, _with_themes(matrix.block_terms.select(keys), columns))
+    sums = materialize(sums.groupBy(keys).agg(*(F.sum(name).alias(name) for name in columns)))
     lengths = sums.groupBy("topic").agg(*(F.expr(f"sqrt(sum({name} * {name})) of_{name}") for name in columns))
     scaled = (f"coalesce(try_divide({name}, of_{name}), 0) AS {name}" for name in columns)
-    return join_summary(sums, lengths, ["topic"]).selectExpr("topic", "term", *scaled)
+    return join_summary(sums, lengths, ["topic"]).selectExpr("number", *scaled)
+
+
+def _with_themes(keys: DataFrame, columns: list[str]) -> str:
+    """The schema of ``keys`` with a column per theme."""
+    return ", ".join([*map(" ".join, keys.dtypes), *(f"{name} double" for name in columns)])
 
 
 def _by_theme(rows: DataFrame, keys: list[str], columns: list[str], name: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _strips(long_items: DataFrame, holders: DataFrame) -> DataFrame:
     members = _without_copies(long_items).select(
         "topic",
         "weight",
-        F.sha2(F.array_join("words", " "), 256).alias("text"),
+        F.sha2(F.array_join(F.col("words").cast("array<string>"), " "), 256).alias("text"),
         F.explode("words").alias("word"),
     )
     pruned = (
