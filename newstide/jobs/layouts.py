@@ -1,19 +1,24 @@
 """The CSV layout of each published result: how it is written, and how it is read back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.operators.joins import ROWS_PER_TASK
+from newstide.operators.ordering import sort_rows
 from newstide.operators.word_counts import WordLists
 from newstide.schemas import TEXT_FIELDS
+from newstide.session import materialize, tasks_for
 from newstide.sources.csv_files import read_csv, write_csv
 
 HORIZONS = ("hour", "day")
 SENTIMENT_HEADER = ("Topic", "Total_Sum_Sentiment", "Avg_Sentiment")
 
 
-def _write_per_field(rows: DataFrame, path: str, **options) -> None:
+def _write_per_field(rows: DataFrame, path: str, fields: Sequence[str] = TEXT_FIELDS, **options) -> None:
     """Write each field's rows to a folder of its own. Partitioned writing would sort them anew."""
-    for field in TEXT_FIELDS:
+    for field in fields:
         write_csv(rows.where(F.col("field") == field).drop("field"), f"{path}/field={field}", **options)
 
 
@@ -26,9 +31,9 @@ def read_total_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "position bigint, word string, count bigint, field string")
 
 
-def write_counts_by_time(lists: WordLists, path: str) -> None:
+def write_counts_by_time(lists: WordLists, path: str, fields: Sequence[str] = TEXT_FIELDS) -> None:
     """One folder per field with the columns date, word and count, each time's rows together."""
-    _write_per_field(lists.in_order().withColumnRenamed("publish_date", "date"), path)
+    _write_per_field(lists.in_order().withColumnRenamed("publish_date", "date"), path, fields)
 
 
 def read_counts_by_time(spark: SparkSession, path: str) -> DataFrame:
@@ -49,12 +54,15 @@ def write_means(means: DataFrame, path: str, values_only: bool = False) -> None:
     """One headerless folder per platform and horizon, with rows of topic, item id and mean.
 
     With ``values_only`` a row is just the mean, or an empty quoted field, in order of topic and item id.
+    More rows are then sorted by more tasks, so a task's memory doesn't grow with the table.
     """
     horizons = [F.col(f"{horizon}_mean").alias(horizon) for horizon in HORIZONS]
     rows = means.unpivot(["platform", "topic", "id_link"], horizons, "horizon", "mean")
     if values_only:
+        rows = materialize(rows)
+        tasks = tasks_for(rows.sparkSession, rows.count(), ROWS_PER_TASK)
         value = F.coalesce(F.col("mean").cast("string"), F.lit("")).alias("mean")
-        rows = rows.orderBy("platform", "horizon", "topic", "id_link").select("platform", "horizon", value)
+        rows = sort_rows(rows, ["platform", "horizon", "topic", "id_link"], tasks).select("platform", "horizon", value)
     write_csv(rows, path, header=False, partition_by=["platform", "horizon"])
 
 

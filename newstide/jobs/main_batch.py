@@ -18,6 +18,7 @@ from newstide.operators.selection import union_all
 from newstide.operators.sentiment import sentiment_summary
 from newstide.operators.series import early_means
 from newstide.operators.word_counts import TOP_WORDS, lists_by, sort_by_count
+from newstide.schemas import TEXT_FIELDS
 from newstide.session import side_by_side
 from newstide.sources.csv_files import read_matrix_rows, write_matrices
 from newstide.sources.feedback_files import scan_feedback_fileset
@@ -36,7 +37,10 @@ class TaskFolders:
 
 def write_word_counts(news: DataFrame, path: str) -> None:
     def per_time() -> None:
-        layouts.write_counts_by_time(lists_by(news, "publish_date"), f"{path}/per_date")
+        # These lists are many times the size of the texts, so a task holds one field's and writes them at once.
+        for field in TEXT_FIELDS:
+            lists = lists_by(news, "publish_date", [field], keep=False)
+            layouts.write_counts_by_time(lists, f"{path}/per_date", [field])
 
     def per_topic_and_total() -> None:
         lists = lists_by(news, "topic")

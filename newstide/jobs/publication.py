@@ -21,7 +21,7 @@ from newstide.operators.selection import union_all
 from newstide.operators.sentiment import sentiment_summary
 from newstide.operators.series import early_means
 from newstide.schemas import TEXT_FIELDS
-from newstide.session import side_by_side
+from newstide.session import materialize, side_by_side
 from newstide.sources.csv_files import DIALECT, write_matrices
 from newstide.sources.filesystem import Folder
 from newstide.sources.stored import Output
@@ -88,6 +88,9 @@ class Publication:
         return rows.select(F.concat(F.lit(parent), name).alias("path"), F.expr("array(*)").alias("cells"))
 
     def _stage(self, news: DataFrame, feedback: DataFrame, path: str) -> None:
+        # The results take several passes over the news, each of which would repeat its joins and shuffles.
+        news = materialize(news)
+
         def counts_then_matrices() -> None:
             write_word_counts(news, path)
             saved = layouts.read_counts_by_topic(self.spark, f"{path}/per_topic")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.arrays import is_among
 from newstide.functions.times import publish_day
-from newstide.operators.joins import id_lookup
+from newstide.operators.joins import fits_broadcast, id_lookup
 from newstide.operators.merging import adding, current_versions
 from newstide.operators.selection import with_date
 from newstide.operators.sentiment import daily_summary
@@ -21,8 +21,9 @@ def _standing(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("retracted")).select(*NEWS_COLUMNS)
 
 
-def _overlay(archive: DataFrame, versions: DataFrame) -> DataFrame:
-    untouched = archive.join(versions.select("id_link"), "id_link", "left_anti")
+def _overlay(archive: DataFrame, versions: DataFrame, hint: str | None = None) -> DataFrame:
+    ids = versions.select("id_link")
+    untouched = archive.join(ids.hint(hint) if hint else ids, "id_link", "left_anti")
     return untouched.unionByName(_standing(versions))
 
 
@@ -58,8 +59,13 @@ class RevisedNews:
         self.log.append(deliveries, batch)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The items as they are now, or as they were at ``version``."""
-        return _overlay(self.archive, self.log.read(version))
+        """The items as they are now, or as they were at ``version``.
+
+        A task holds only revised ids and streams the archive past them. A merge join would sort all texts.
+        """
+        versions = self.log.read(version)
+        hint = "broadcast" if fits_broadcast(versions.select("id_link")) else "shuffle_hash"
+        return _overlay(self.archive, versions, hint)
 
     def changes(self, since: int, until: int) -> DataFrame:
         """The items delivered after ``since``: as they were (``sign`` -1) and as of ``until`` (+1)."""

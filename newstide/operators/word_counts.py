@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.text import clean_text, distinct_token_set, phrases, tokenize, words
 from newstide.operators.joins import ROWS_PER_TASK
-from newstide.operators.ordering import number_blocks, sort_into_blocks, top_rows
+from newstide.operators.ordering import number_blocks, sort_into_blocks, sort_rows, top_rows
 from newstide.operators.selection import by_field, filter_text_not_null
 from newstide.schemas import TEXT_FIELDS
 from newstide.session import tasks_for
@@ -72,7 +72,7 @@ def _count_with_items(items: DataFrame, keys: Sequence[str], tokens: Column, nam
 
 @dataclass(frozen=True)
 class WordLists:
-    """Word counts that are sorted and kept: each group's words together, most frequent first."""
+    """Word counts that are sorted: each group's words together, most frequent first."""
 
     keys: Sequence[str]
     blocks: DataFrame
@@ -82,13 +82,19 @@ class WordLists:
         return self.blocks.select("field", *self.keys, "word", "count")
 
     def ranked(self) -> DataFrame:
-        """The rows with each word's ``rank`` in its field and group."""
+        """The rows of kept lists, with each word's ``rank`` in its field and group."""
         return number_blocks(self.blocks, ["field", *self.keys], "rank")
 
 
-def sort_within_group(counts: DataFrame, keys: Sequence[str] = (), n_blocks: int | None = None) -> WordLists:
-    """Sort counts into lists. A large group, such as a topic, is spread over many tasks."""
-    return WordLists(keys, sort_into_blocks(counts, [*keys, "field", *most_frequent_first()], n_blocks))
+def sort_within_group(
+    counts: DataFrame, keys: Sequence[str] = (), n_blocks: int | None = None, keep: bool = True
+) -> WordLists:
+    """Sort counts into lists. A large group, such as a topic, is spread over many tasks.
+
+    Lists that are read only once, and not ranked, can do without the stored copy that ``keep`` makes.
+    """
+    sort = sort_into_blocks if keep else sort_rows
+    return WordLists(keys, sort(counts, [*keys, "field", *most_frequent_first()], n_blocks))
 
 
 def sort_by_count(counts: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
     return numbered.select("field", "position", "word", "count")
 
 
-def lists_by(news: DataFrame, key: str) -> WordLists:
+def lists_by(news: DataFrame, key: str, fields: Sequence[str] = TEXT_FIELDS, keep: bool = True) -> WordLists:
     """The word lists of every value of ``key``. The texts are split into words once.
 
     With a key such as the time, nearly every occurrence of a word is a count of its own. So the number of
@@ -107,16 +113,16 @@ def lists_by(news: DataFrame, key: str) -> WordLists:
     spark = news.sparkSession
     n_items, largest = news.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
     if (n_items or 0) <= ITEMS_PER_TASK:
-        return sort_within_group(count_words(news, [key]), [key])
+        return sort_within_group(count_words(news, [key], fields), [key], keep=keep)
     tasks = tasks_for(spark, n_items, ITEMS_PER_TASK)
     if largest <= n_items / tasks_for(spark, n_items, ROWS_PER_TASK):
         # Once the texts lie in ranges of the key, counting and sorting need no shuffle of their own.
-        return sort_within_group(count_words(news.repartitionByRange(tasks, key), [key]), [key])
+        return sort_within_group(count_words(news.repartitionByRange(tasks, key), [key], fields), [key], keep=keep)
     # The items of a crowded key are counted in many parts, which are then added up.
     parts = news.withColumn("_part", F.expr(f"pmod(xxhash64(id_link), {tasks})")).repartition(tasks, key, "_part")
     entry = ["field", key, "word"]
-    counts = count_words(parts, [key, "_part"]).drop("_part").repartition(tasks, *entry)
-    return sort_within_group(counts.groupBy(entry).agg(F.sum("count").alias("count")), [key], tasks)
+    counts = count_words(parts, [key, "_part"], fields).drop("_part").repartition(tasks, *entry)
+    return sort_within_group(counts.groupBy(entry).agg(F.sum("count").alias("count")), [key], tasks, keep)
 
 
 def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:

@@ -1,11 +1,19 @@
-"""Publishing the word counts of made-up titles in parts of bounded size."""
+"""Publishing the results of made-up news and feedback in tasks and parts of bounded size."""
 
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from newstide.jobs import layouts
+from newstide.jobs.main_batch import write_word_counts
 from newstide.jobs.publication import Publication
+from newstide.jobs.revisions import RevisedNews
 from newstide.operators import word_counts
-from newstide.schemas import FEEDBACK
+from newstide.schemas import FEEDBACK, NEWS_FEED
+from tests.comparison import plan_of
 from tests.frames import frame, news_frame, read_parts
+from tests.large_paths import settings
 
 
 def test_counts_per_time_are_published_in_order_in_bounded_parts(spark, tmp_path, monkeypatch):
@@ -19,3 +27,57 @@ def test_counts_per_time_are_published_in_order_in_bounded_parts(spark, tmp_path
     assert read_parts(folder) == ({("date", "word", "count")}, [[str(date), "up", "2"] for date in dates])
     assert max(len(part.read_text().splitlines()) for part in folder.glob("part-*")) <= 10
     assert read_parts(tmp_path / "task1/per_topic_word_counts_title.csv")[1] == [["a", "up", "200"]]
+
+
+@pytest.mark.parametrize("n_undated", [1, 40])
+def test_counts_per_time_are_written_field_by_field_without_a_copy(spark, tmp_path, monkeypatch, n_undated):
+    monkeypatch.setattr(word_counts, "ITEMS_PER_TASK", 5)
+    plans, write_csv = {}, layouts.write_csv
+
+    def note_plan(rows, path, **options):
+        plans[path] = plan_of(rows)
+        write_csv(rows, path, **options)
+
+    monkeypatch.setattr(layouts, "write_csv", note_plan)
+    dates = [datetime(2016, 3, 14) + timedelta(minutes=n) for n in range(60 - n_undated)]
+    items = ({"publish_date": date} for date in dates[::-1] + [None] * n_undated)
+    write_word_counts(news_frame(spark, *items, title="a up up", headline="b on on"), str(tmp_path))
+
+    times = [("", n_undated), *((str(date), 1) for date in dates)]
+    for field, other, twice, once in [("title", "headline", "up", "a"), ("headline", "title", "on", "b")]:
+        folder = tmp_path / f"per_date/field={field}"
+        expected = [[time, word, str(uses * n)] for time, n in times for word, uses in [(twice, 2), (once, 1)]]
+        assert read_parts(folder) == ({("date", "word", "count")}, expected)
+        assert f"{field}#" in plans[str(folder)] and f"{other}#" not in plans[str(folder)]
+
+
+def test_more_means_make_more_parts_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "ROWS_PER_TASK", 10, raising=False)
+    schema = "platform string, topic string, id_link bigint, hour_mean double, day_mean double"
+    means = frame(spark, schema, [("Facebook", "ab"[n % 2], n, float(-n), None) for n in reversed(range(200))])
+    layouts.write_means(means, str(tmp_path / "means"), values_only=True)
+
+    folder = tmp_path / "means/platform=Facebook"
+    in_order = [[str(float(-n))] for n in [*range(0, 200, 2), *range(1, 200, 2)]]
+    assert read_parts(folder / "horizon=hour", header=False)[1] == in_order
+    assert read_parts(folder / "horizon=day", header=False)[1] == [[""]] * 200
+    assert max(len(part.read_text().splitlines()) for part in folder.glob("*/part-*")) <= 15
+
+
+def test_revising_the_news_never_sorts_the_archive(spark, either_size, tmp_path):
+    news = RevisedNews(news_frame(spark, {}, {}, {}, {"id_link": None}, title="old"), str(tmp_path))
+    times = {"revised_at": datetime(2016, 3, 14), "received_at": datetime(2016, 3, 14)}
+    feed = [{"delivery_id": n, "id_link": n, "retracted": n == 3, "title": "new", **times} for n in (2, 3, 4)]
+    news.merge(frame(spark, NEWS_FEED, feed))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        items = news.read().select("id_link", "title")
+        assert "Sort" not in plan_of(items)
+        assert sorted(map(tuple, items.collect()), key=str) == [(1, "old"), (2, "new"), (4, "new"), (None, "old")]
+
+
+def test_a_publication_computes_the_news_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda title: computed.add(1) or title, "string")
+    news = news_frame(spark, {}, {}, {}, title="up down", topic="a").withColumn("title", counted("title"))
+    Publication(spark, str(tmp_path)).publish(news, frame(spark, FEEDBACK, []))
+    assert computed.value == 3
