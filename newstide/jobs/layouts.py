@@ -14,6 +14,7 @@ from newstide.sources.csv_files import read_csv, write_csv
 
 HORIZONS = ("hour", "day")
 SENTIMENT_HEADER = ("Topic", "Total_Sum_Sentiment", "Avg_Sentiment")
+_MEAN_ORDER = ("platform", "horizon", "topic", "id_link")
 
 
 def _write_per_field(rows: DataFrame, path: str, fields: Sequence[str] = TEXT_FIELDS, **options) -> None:
@@ -50,19 +51,34 @@ def read_counts_by_topic(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "topic string, word string, count bigint, field string")
 
 
+def _by_horizon(means: DataFrame) -> DataFrame:
+    horizons = [F.col(f"{horizon}_mean").alias(horizon) for horizon in HORIZONS]
+    return means.unpivot(["platform", "topic", "id_link"], horizons, "horizon", "mean")
+
+
+def sort_means(means: DataFrame) -> DataFrame:
+    """One row per ``horizon`` and ``mean``, in the order of the values-only files.
+
+    More rows are sorted by more tasks, so a task's memory doesn't grow with the table.
+    """
+    means = materialize(means)
+    tasks = tasks_for(means.sparkSession, means.count() * len(HORIZONS), ROWS_PER_TASK)
+    return sort_rows(_by_horizon(means), _MEAN_ORDER, tasks)
+
+
 def write_means(means: DataFrame, path: str, values_only: bool = False) -> None:
     """One headerless folder per platform and horizon, with rows of topic, item id and mean.
 
     With ``values_only`` a row is just the mean, or an empty quoted field, in order of topic and item id.
-    More rows are then sorted by more tasks, so a task's memory doesn't grow with the table.
+    To write such files more than once, pass a kept result of ``sort_means`` as ``means``.
     """
-    horizons = [F.col(f"{horizon}_mean").alias(horizon) for horizon in HORIZONS]
-    rows = means.unpivot(["platform", "topic", "id_link"], horizons, "horizon", "mean")
     if values_only:
-        rows = materialize(rows)
-        tasks = tasks_for(rows.sparkSession, rows.count(), ROWS_PER_TASK)
+        rows = means if "horizon" in means.columns else sort_means(means)
         value = F.coalesce(F.col("mean").cast("string"), F.lit("")).alias("mean")
-        rows = sort_rows(rows, ["platform", "horizon", "topic", "id_link"], tasks).select("platform", "horizon", value)
+        # Spark forgets the order of kept rows, and would sort them by their folder alone.
+        rows = rows.sortWithinPartitions(*_MEAN_ORDER).select("platform", "horizon", value)
+    else:
+        rows = _by_horizon(means)
     write_csv(rows, path, header=False, partition_by=["platform", "horizon"])
 
 

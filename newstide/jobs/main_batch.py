@@ -17,7 +17,7 @@ from newstide.operators.cooccurrence import cooccurrence_matrix, vocabulary
 from newstide.operators.selection import union_all
 from newstide.operators.sentiment import sentiment_summary
 from newstide.operators.series import early_means
-from newstide.operators.word_counts import TOP_WORDS, lists_by, sort_by_count
+from newstide.operators.word_counts import TOP_WORDS, group_sizes, lists_by, sort_by_count
 from newstide.schemas import TEXT_FIELDS
 from newstide.session import side_by_side
 from newstide.sources.csv_files import read_matrix_rows, write_matrices
@@ -36,14 +36,16 @@ class TaskFolders:
 
 
 def write_word_counts(news: DataFrame, path: str) -> None:
+    sizes = group_sizes(news, ["publish_date", "topic"])
+
     def per_time() -> None:
         # These lists are many times the size of the texts, so a task holds one field's and writes them at once.
         for field in TEXT_FIELDS:
-            lists = lists_by(news, "publish_date", [field], keep=False)
+            lists = lists_by(news, "publish_date", [field], keep=False, sizes=sizes["publish_date"])
             layouts.write_counts_by_time(lists, f"{path}/per_date", [field])
 
     def per_topic_and_total() -> None:
-        lists = lists_by(news, "topic")
+        lists = lists_by(news, "topic", sizes=sizes["topic"])
         layouts.write_counts_by_topic(lists, f"{path}/per_topic")
         totals = lists.in_order().groupBy("field", "word").agg(F.sum("count").alias("count"))
         layouts.write_total_counts(sort_by_count(totals), f"{path}/total")

@@ -9,6 +9,7 @@ import json
 import logging
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from newstide.operators.selection import union_all
 from newstide.operators.sentiment import sentiment_summary
 from newstide.operators.series import early_means
 from newstide.schemas import TEXT_FIELDS
-from newstide.session import materialize, side_by_side
+from newstide.session import checkpoint, materialize, side_by_side
 from newstide.sources.csv_files import DIALECT, write_matrices
 from newstide.sources.filesystem import Folder
 from newstide.sources.stored import Output
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 
 _MOVES = "_moves.json"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_USED_COLUMNS = ("id_link", "topic", "publish_date", *TEXT_FIELDS, *(f"sentiment_{field}" for field in TEXT_FIELDS))
 
 
 class Publication:
@@ -40,13 +42,21 @@ class Publication:
         self._folder = Folder(spark, folder)
         self._staging = Output(spark, f"{folder}/_staging")
         self._own_parts: set[str] = set()
-
-    def publish(self, news: DataFrame, feedback: DataFrame, signature: str | None = None) -> list[str]:
+        self._kept_means: dict[str, DataFrame] = {}
+
+    def publish(
+        self,
+        news: DataFrame,
+        feedback: DataFrame,
+        signature: str | None = None,
+        feedback_signature: str | None = None,
+    ) -> list[str]:
         """Replace all results, and return their paths below the output folder.
 
         A ``signature`` identifies the inputs. With the same one, a stopped publication goes on where it was.
+        While the ``feedback_signature`` stays the same, the mean files are written from the means of the last call.
         """
-        staged = self._staging.publish(lambda path: self._stage(news, feedback, path), signature)
+        staged = self._staging.publish(lambda path: self._stage(news, feedback, feedback_signature, path), signature)
         moves = json.loads(Folder(self.spark, staged).read_text(_MOVES))
         present = {*self._folder.find("task[134]/*.csv/part-*"), *self._folder.find("*__{hour,day}.csv/part-*")}
         outdated = present - moves.keys()
@@ -65,9 +75,9 @@ class Publication:
         means = [path for path in paths if "/" not in path]
         matrices = [path for path in paths if path.startswith("task4/")]
         parts = []
-        for path in sorted(set(paths) - {*means, *matrices}):
-            rows = self._read([path], header=True, multiLine=True, **DIALECT)
-            parts.append(rows.withColumn("summed", F.slice("cells", 2 if path.startswith("task3/") else 3, 1)))
+        for result, alike in groupby(sorted(set(paths) - {*means, *matrices}), _without_field):
+            rows = self._read(list(alike), header=True, multiLine=True, **DIALECT)
+            parts.append(rows.withColumn("summed", F.slice("cells", 2 if result.startswith("task3/") else 3, 1)))
         if means:
             parts.append(self._read(means).withColumn("summed", F.col("cells")))
         if matrices:
@@ -76,20 +86,29 @@ class Publication:
             rows = rows.where(F.col("cells")[0] != "")
             parts.append(rows.withColumn("summed", F.slice("cells", 2, F.size("cells"))))
         row_total = F.expr("aggregate(summed, 0D, (total, cell) -> total + coalesce(double(cell), 0))")
-        return union_all(parts).groupBy("path").agg(
+        measured = union_all(parts).groupBy("path").agg(
             F.count("*").alias("n_rows"), F.max(F.size("cells")).alias("n_columns"), F.sum(row_total).alias("total")
         )
+        return measured.withColumn("path", F.url_decode("path"))
 
     def _read(self, paths: Sequence[str], **options) -> DataFrame:
-        """The rows of results that lie side by side, as their ``path`` and the text of their ``cells``."""
+        """The rows of results that lie side by side, as their URL-encoded ``path`` and the text of their ``cells``."""
         rows = self.spark.read.options(**options).csv([f"{self._folder.path}/{path}" for path in paths])
         parent = "".join(paths[0].rpartition("/")[:2])
-        name = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2))
+        name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         return rows.select(F.concat(F.lit(parent), name).alias("path"), F.expr("array(*)").alias("cells"))
 
-    def _stage(self, news: DataFrame, feedback: DataFrame, path: str) -> None:
+    def _means(self, feedback: DataFrame, signature: str | None) -> DataFrame:
+        """The means to publish. Those of feedback with a signature are computed and sorted once."""
+        if signature is None:
+            return early_means(feedback)
+        if signature not in self._kept_means:
+            self._kept_means = {signature: checkpoint(layouts.sort_means(early_means(feedback)))}
+        return self._kept_means[signature]
+
+    def _stage(self, news: DataFrame, feedback: DataFrame, feedback_signature: str | None, path: str) -> None:
         # The results take several passes over the news, each of which would repeat its joins and shuffles.
-        news = materialize(news)
+        news = materialize(news.select(*_USED_COLUMNS))
 
         def counts_then_matrices() -> None:
             write_word_counts(news, path)
@@ -98,7 +117,7 @@ class Publication:
 
         steps = [
             counts_then_matrices,
-            lambda: layouts.write_means(early_means(feedback), f"{path}/means", values_only=True),
+            lambda: layouts.write_means(self._means(feedback, feedback_signature), f"{path}/means", values_only=True),
             lambda: layouts.write_sentiment_summary(sentiment_summary(news), f"{path}/sentiment"),
         ]
         side_by_side(self.spark, steps)
@@ -134,5 +153,10 @@ def _labels(result: str) -> Iterator[str]:
         yield re.sub(rb"[^A-Za-z0-9]", lambda byte: b"%%%02X" % ord(byte[0]), text.encode()).decode()
 
 
+def _without_field(path: str) -> str:
+    """What the paths of a result's title and headline files have in common. These files have one layout."""
+    return re.sub("|".join(TEXT_FIELDS), "", path)
+
+
 def _folders(parts: Iterable[str]) -> list[str]:
     return sorted({part.rpartition("/")[0] for part in parts})

@@ -104,14 +104,29 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
     return numbered.select("field", "position", "word", "count")
 
 
-def lists_by(news: DataFrame, key: str, fields: Sequence[str] = TEXT_FIELDS, keep: bool = True) -> WordLists:
+def group_sizes(news: DataFrame, keys: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """For each of ``keys``, the number of all items and of those in its largest group, from one pass."""
+    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, F.lit(key)) for key in keys)).alias("_key")
+    groups = news.groupingSets([[key] for key in keys], *keys).agg(grouped_by, F.count("*").alias("count"))
+    sizes = groups.groupBy("_key").agg(F.sum("count"), F.max("count")).collect()
+    return dict.fromkeys(keys, (0, 0)) | {key: (n_items, largest) for key, n_items, largest in sizes}
+
+
+def lists_by(
+    news: DataFrame,
+    key: str,
+    fields: Sequence[str] = TEXT_FIELDS,
+    keep: bool = True,
+    sizes: tuple[int, int] | None = None,
+) -> WordLists:
     """The word lists of every value of ``key``. The texts are split into words once.
 
     With a key such as the time, nearly every occurrence of a word is a count of its own. So the number of
     tasks that count and sort follows the number of items, and a task's memory doesn't grow with the table.
+    A caller that has the key's ``group_sizes`` passes them as ``sizes``, which spares a pass over the items.
     """
     spark = news.sparkSession
-    n_items, largest = news.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    n_items, largest = sizes or news.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
     if (n_items or 0) <= ITEMS_PER_TASK:
         return sort_within_group(count_words(news, [key], fields), [key], keep=keep)
     tasks = tasks_for(spark, n_items, ITEMS_PER_TASK)

@@ -11,7 +11,7 @@ from newstide.jobs.publication import Publication
 from newstide.jobs.revisions import RevisedNews
 from newstide.operators import word_counts
 from newstide.schemas import FEEDBACK, NEWS_FEED
-from tests.comparison import plan_of
+from tests.comparison import assert_rows, plan_of
 from tests.frames import frame, news_frame, read_parts
 from tests.large_paths import settings
 
@@ -81,3 +81,50 @@ def test_a_publication_computes_the_news_once(spark, tmp_path):
     news = news_frame(spark, {}, {}, {}, title="up down", topic="a").withColumn("title", counted("title"))
     Publication(spark, str(tmp_path)).publish(news, frame(spark, FEEDBACK, []))
     assert computed.value == 3
+
+
+def test_means_are_written_each_time_but_computed_only_for_new_feedback(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda id_link: computed.add(1) or id_link, "long")
+    publication, folder = Publication(spark, str(tmp_path)), tmp_path / "Facebook__hour.csv"
+
+    def publish(series, feedback_signature):
+        rows = [
+            {"id_link": id_link, "platform": "Facebook", "topic": topic, "ts1": level, "ts2": level, "ts3": level}
+            for id_link, topic, level in series
+        ]
+        feedback = frame(spark, FEEDBACK, rows).withColumn("id_link", counted("id_link"))
+        publication.publish(news_frame(spark), feedback, feedback_signature=feedback_signature)
+        return [mean for (mean,) in read_parts(folder, header=False)[1]]
+
+    series = [(2, "b", 7), (1, "b", None), (2, "b", 7), (9, None, -1), (None, "a", 4)]
+    assert publish(series, "first") == ["0.0", "4.0", "", "7.0", "7.0"]
+    first_parts = set(folder.glob("part-*"))
+    assert publish(series, "first") == ["0.0", "4.0", "", "7.0", "7.0"]
+    assert computed.value == len(series) and first_parts.isdisjoint(folder.glob("part-*"))
+    assert publish([(1, "a", 3)], "second") == ["3.0"]
+
+
+def test_all_word_lists_share_one_count_of_the_items(spark, tmp_path, monkeypatch):
+    news = news_frame(spark, {"topic": "a"}, {"title": None}, {"id_link": 1}, title="up")
+    counts, collect = [], type(news).collect
+    monkeypatch.setattr(type(news), "collect", lambda rows: counts.append(rows) or collect(rows))
+    write_word_counts(news, str(tmp_path))
+    assert len(counts) == 1
+    assert read_parts(tmp_path / "per_topic/field=title")[1] == [["", "up", "1"], ["a", "up", "1"]]
+
+
+def test_null_is_a_group_of_its_own_for_each_key(spark):
+    keys = ["publish_date", "topic"]
+    news = news_frame(spark, {"topic": "a", "publish_date": datetime(2016, 3, 14)}, {"topic": "b"}, {}, {})
+    assert word_counts.group_sizes(news, keys) == {"publish_date": (4, 3), "topic": (4, 2)}
+    assert word_counts.group_sizes(news_frame(spark), keys) == {"publish_date": (0, 0), "topic": (0, 0)}
+
+
+def test_the_files_of_both_fields_are_read_back_in_one_scan(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    paths = publication.publish(news_frame(spark, {"title": "up up", "headline": "a b"}), frame(spark, FEEDBACK, []))
+    counts = [path for path in paths if path.startswith("task1/")]
+    measured = publication.measure(counts)
+    assert (len(counts), plan_of(measured).count("FileScan")) == (6, 3)
+    assert_rows(measured, [(path, 1 if "title" in path else 2, 3, 2.0) for path in counts])
