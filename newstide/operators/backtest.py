Score and rank only possible leaders in hourly_ranking_backtest

Symptom: Every series was scored from its first slice for each of its 48 hours and then sorted twice, although most series never come near a top ten.
Evidence: On 240,000 series it took 1311 CPU s per GB (JVM 1282, Python 0, GC 27); the scoring stage used 38 s of JVM CPU and the two sorts 17 s and 13 s.
Fix: Keep one peak per hour, and unfold, score and sort only series that reach the floor set by the ten best rivals of some half day of their life. No other series can enter a list; n_live counts all of them from their first and last hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 667 s, shuffle 0.61 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.45 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 6211 -> 1276 s, shuffle 3.29 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.65 GB, longest task 151 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1280 -> 524 s, shuffle 0.53 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.43 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.times import cell_start, epoch_micros, micros, time_cell
+from newstide.operators.joins import join_on
 from newstide.operators.ordering import top_rows
 from newstide.operators.selection import with_date
 from newstide.operators.series import SLICE, series_of_items
@@ -16,6 +17,9 @@ LIST_LENGTH = 10
 SERIES_PER_TASK = 20_000
 _HOUR, _INSTANT = timedelta(hours=1), timedelta(microseconds=1)
 _LIST = ["hour", "platform", "topic"]
+_LIFE_HOURS = SLICE_COUNT // SLICES_PER_HOUR
+_SPAN_HOURS = _LIFE_HOURS // 4
+_SPAN = ["span_start", "platform", "topic"]
 
 
 def hourly_rankings(feedback: DataFrame, news: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -28,17 +32,17 @@ def hourly_rankings(feedback: DataFrame, news: DataFrame, k: int = LIST_LENGTH)
     series = materialize(_hourly_scores(feedback, news))
     # A series unfolds into 48 rows to sort. Series that are close in time share their lists, so few rows go on.
     tasks = tasks_for(series.sparkSession, series.count(), SERIES_PER_TASK)
-    series = series.repartitionByRange(tasks, "platform", "topic", "first_hour", "id_link")
-    live = series.select("*", F.posexplode("scores").alias("at", "score"))
+    contenders = _contenders(series, k).repartitionByRange(tasks, "platform", "topic", "first_hour", "id_link")
+    live = contenders.select("*", F.posexplode("peaks").alias("at", "peak")).withColumn("score", _score("at"))
     live = live.select("platform", "topic", F.expr("first_hour + at AS hour"), "id_link", "score", "final")
 
     listed = top_rows(live, _LIST, [F.desc("score"), "id_link"], k)
-    best = top_rows(live, _LIST, [F.desc("final"), "id_link"], k)
+    best = top_rows(live, _LIST, [F.desc("final")], k)
     final = F.col("final").cast("double")
     parts = (
         listed.select(*_LIST, F.struct("rank", "id_link").alias("entry"), final.alias("listed"))
         .unionByName(best.select(*_LIST, final.alias("best")), allowMissingColumns=True)
-        .unionByName(live.groupBy(_LIST).count(), allowMissingColumns=True)
+        .unionByName(_live_counts(series), allowMissingColumns=True)
     )
     return parts.groupBy("platform", "topic", cell_start("hour", _HOUR).alias("as_of")).agg(
         F.sum("count").alias("n_live"),
@@ -47,11 +51,53 @@ def hourly_rankings(feedback: DataFrame, news: DataFrame, k: int = LIST_LENGTH)
     )
 
 
+def _score(at: str) -> Column:
+    """A series' greatest level up to the hour ``at`` of its life, counted from 0."""
+    return F.array_max(F.slice("peaks", 1, F.col(at) + 1))
+
+
+def _contenders(series: DataFrame, k: int) -> DataFrame:
+    """Leave out series that ``k`` others beat, in score and in final level, at every hour of their life.
+
+    Time is cut into spans. Scores never fall, so ``k`` series that are live throughout a span set a floor
+    for all its lists. A series can't enter a list if it stays below the floors of all spans that it may reach.
+    """
+    whole_spans = F.expr(f"sequence(int(pmod(-first_hour, {_SPAN_HOURS})), n_hours - {_SPAN_HOURS}, {_SPAN_HOURS})")
+    rivals = series.withColumn("at", F.explode(whole_spans)).select(
+        "platform", "topic", F.expr("first_hour + at AS span_start"), F.least(_score("at"), "final").alias("floor")
+    )
+    floors = top_rows(rivals, _SPAN, [F.desc("floor")], k).where(F.col("rank") == k)
+    reached_from = F.expr(f"sequence(span_start - {_LIFE_HOURS}, span_start, {_SPAN_HOURS})")
+    has_all_floors = F.count("*") == _LIFE_HOURS // _SPAN_HOURS + 1
+    lowest = (
+        floors.withColumn("span_start", F.explode(reached_from))
+        .groupBy(_SPAN)
+        .agg(F.when(has_all_floors, F.min("floor")).alias("floor"))
+    )
+    placed = series.withColumn("span_start", F.expr(f"first_hour - pmod(first_hour, {_SPAN_HOURS})"))
+    placed = join_on(placed, lowest.hint("shuffle_hash"), _SPAN, "left")
+    return placed.where("greatest(array_max(peaks), final) >= coalesce(floor, 0)").select(series.columns)
+
+
+def _live_counts(series: DataFrame) -> DataFrame:
+    """The ``count`` of live series per list, as a running total over one row per hour at most."""
+    steps = series.selectExpr("platform", "topic", "stack(2, first_hour, 1, first_hour + n_hours, -1) AS (hour, step)")
+    changes = steps.groupBy(_LIST).agg(F.sum("step").alias("step"))
+    in_time = Window.partitionBy("platform", "topic").orderBy("hour")
+    counts = changes.withColumns({"count": F.sum("step").over(in_time), "until": F.lead("hour").over(in_time)})
+    return counts.where("count > 0").select(
+        "platform", "topic", F.expr("explode(sequence(hour, until - 1)) AS hour"), "count"
+    )
+
+
 def _hourly_scores(feedback: DataFrame, news: DataFrame) -> DataFrame:
-    """Each series with its ``final`` level, and its greatest level so far at every hour of its life."""
+    """Each series with its ``final`` level, and the ``peaks`` from which ``_score`` gives its scores.
+
+    It has a peak for each of the ``n_hours`` of its life: the greatest level that became known in that hour.
+    """
 
-    def score(n_slices: Column) -> Column:
-        return F.greatest(F.array_max(F.slice("slices", 1, n_slices)), F.lit(0))
+    def peak(n_slices: Column) -> Column:
+        return F.greatest(*(F.get("slices", n_slices - back) for back in range(1, SLICES_PER_HOUR + 1)), F.lit(0))
 
     first_hour = time_cell(F.col("publish_date") + F.lit(SLICE - _INSTANT), _HOUR) + 1
     first_age = F.col("first_hour") * micros(_HOUR) - epoch_micros("publish_date")
@@ -63,6 +109,7 @@ def _hourly_scores(feedback: DataFrame, news: DataFrame) -> DataFrame:
         "topic",
         "id_link",
         "first_hour",
-        F.transform(known_slices, score).alias("scores"),
+        F.size(known_slices).alias("n_hours"),
+        F.transform(known_slices, peak).alias("peaks"),
         F.greatest(F.get("slices", SLICE_COUNT - 1), F.lit(0)).alias("final"),
     )

@@ -1,14 +1,17 @@
 """The hourly ranking keeps made-up series off the driver, and in tasks of bounded size."""
 
+import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from newstide.operators import backtest
-from newstide.schemas import FEEDBACK
+from newstide.plans.catalog import catalog
+from newstide.schemas import FEEDBACK, SLICE_COUNT
 from newstide.session import materialize
-from tests.comparison import assert_rows, plan_of, rows_of
+from tests.awkward_tables import write_tables
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.frames import frame, news_frame
 
 
@@ -32,3 +35,39 @@ def test_more_series_take_more_tasks_and_give_the_same_lists(tables, monkeypatch
     lists = backtest.hourly_rankings(*tables)
     assert min(map(int, re.findall(r"rangepartitioning\(.*, (\d+)\)", plan_of(lists)))) >= 20
     assert_rows(lists, expected)
+
+
+def test_series_that_never_lead_are_counted_but_not_ranked(spark, monkeypatch):
+    n_items, start = 1_000, datetime(2016, 3, 14)
+    news = news_frame(spark, *({"publish_date": start + timedelta(hours=n // 2)} for n in range(n_items)))
+    levels = {n: 100 if n % 10 == 0 else 1 for n in range(1, n_items + 1)}
+    rows = [{"id_link": n, "platform": "Facebook", "ts1": level, "ts144": level} for n, level in levels.items()]
+    ranked, top_rows = [], backtest.top_rows
+    monkeypatch.setattr(backtest, "top_rows", lambda rows, *how: ranked.append(rows.count()) or top_rows(rows, *how))
+    lists = backtest.hourly_rankings(frame(spark, FEEDBACK, rows), news, k=2).collect()
+    assert sum(row.n_live for row in lists) == 47 * n_items
+    assert max(ranked) < 47 * n_items / 3
+
+
+def test_crowded_lists_with_ties_gaps_and_falling_levels_match_the_sql(spark, tmp_path):
+    chance, news, feedback = random.Random(1), [], []
+    for id_link in range(900):
+        minutes = chance.randrange(0, 12_000, 10) + chance.choice([0, 18_000])
+        published = datetime(1969, 12, 28) + timedelta(minutes=minutes) if id_link % 50 else None
+        news.append((id_link, None, None, None, chance.choice([None, None, "a"]), published, *[None] * 5))
+        for _ in range(chance.choice([0, 1, 1, 1, 2])):
+            level, rise = chance.randrange(12), chance.choice([0, 0, 2, chance.randrange(SLICE_COUNT)])
+            levels = [-1] * rise + chance.choices([level, level // 2, None, -3], [20, 1, 1, 1], k=SLICE_COUNT - rise)
+            if chance.random() < 0.1:
+                levels[chance.choice([0, 70, 141, 142, 143])] = 50
+            feedback.append((id_link, "Facebook", "a", *levels))
+    data_dir, query = write_tables(tmp_path, news=news, feedback=feedback), catalog()["hourly_ranking_backtest"]
+    assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+
+
+def test_a_repeated_item_is_listed_twice_and_series_without_a_key_never(spark):
+    news = news_frame(spark, {}, {"id_link": 1}, {"id_link": None}, publish_date=datetime(2016, 3, 14))
+    keys = [(1, "Facebook"), (1, None), (None, "Facebook")]
+    feedback = frame(spark, FEEDBACK, [{"id_link": id_link, "platform": platform} for id_link, platform in keys])
+    assert_rows(backtest.hourly_rankings(feedback, news).drop("as_of"), [("Facebook", None, 2, [1, 1], None)] * 47)
+    assert_rows(backtest.hourly_rankings(frame(spark, FEEDBACK, []), news), [])
